@@ -376,3 +376,11 @@ def topic_clusters(texts: DataFrame, seed: int = 42, vocab: int = 1000, min_text
     return names.join(sizes, "cluster_id", "left").select(
         "cluster_id", F.coalesce("cluster_size", F.lit(0)).cast("long").alias("cluster_size"), "top_terms"
     )
+
+
+def sentiment_by_star(scored: DataFrame) -> DataFrame:
+    """Lexicon sentiment per star rating: size, mean, exact median and sample deviation."""
+    return scored.groupBy("review_stars").agg(
+        F.count(F.lit(1)).alias("sample_size"), F.avg("sentiment").alias("mean_polarity"),
+        F.median("sentiment").alias("median_polarity"), F.stddev_samp("sentiment").alias("std_polarity"),
+    )

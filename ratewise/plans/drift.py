@@ -132,3 +132,8 @@ def checkin_sentiment_corr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_city_series(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return C.top_city_series(monthly_sentiment_of(_t(spark, data_dir)), n)
+
+
+def sentiment_by_star(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Lexicon sentiment per star rating over curated texts (all of them unless a sample size is given)."""
+    return C.sentiment_by_star(C.sentiment_score(texts_of(_t(spark, data_dir), n, seed)))
