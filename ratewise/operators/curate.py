@@ -22,24 +22,28 @@ FACT_COLUMNS = [
     "review_year", "review_month", "user_tenure_days",
 ]
 
-# The fact as independent SQL (DuckDB dialect) over tables registered under their own names.
-REVIEW_FACT_SQL = """
-WITH r AS (
+# Distinct reviews and the curated fact as SQL common table expressions (DuckDB dialect) over tables
+# registered under their own names; the independent statements below start from them.
+FACT_CTE = """
+r AS (
     SELECT review_id, any_value(user_id) AS user_id, any_value(business_id) AS business_id,
            any_value(stars) AS stars, any_value(useful) AS useful, any_value(text) AS text, any_value(date) AS date
     FROM review GROUP BY review_id
-)
-SELECT r.review_id, r.user_id, r.business_id, r.stars AS review_stars, CAST(r.date AS DATE) AS review_date,
-       r.useful, CAST(length(r.text) AS INTEGER) AS text_char_count,
-       CAST(len(string_split(trim(r.text, ' '), ' ')) AS INTEGER) AS text_word_count,
-       b.city, b.state, b.categories, b.latitude, b.longitude, CAST(u.member_since AS DATE) AS member_since,
-       CAST(year(r.date) AS INTEGER) AS review_year, CAST(month(r.date) AS INTEGER) AS review_month,
-       CAST(CAST(r.date AS DATE) - CAST(u.member_since AS DATE) AS INTEGER) AS user_tenure_days
-FROM r JOIN business b ON r.business_id = b.business_id JOIN reviewer u ON r.user_id = u.user_id
-WHERE r.date IS NOT NULL AND r.stars IS NOT NULL
-"""
-
-# Dropped reviews with every reason that applies, as independent SQL.
+), fact AS (
+    SELECT r.review_id, r.user_id, r.business_id, r.stars AS review_stars, CAST(r.date AS DATE) AS review_date,
+           r.useful, CAST(length(r.text) AS INTEGER) AS text_char_count,
+           CAST(len(string_split(trim(r.text, ' '), ' ')) AS INTEGER) AS text_word_count,
+           b.city, b.state, b.categories, b.latitude, b.longitude, CAST(u.member_since AS DATE) AS member_since,
+           CAST(year(r.date) AS INTEGER) AS review_year, CAST(month(r.date) AS INTEGER) AS review_month,
+           CAST(CAST(r.date AS DATE) - CAST(u.member_since AS DATE) AS INTEGER) AS user_tenure_days
+    FROM r JOIN business b ON r.business_id = b.business_id JOIN reviewer u ON r.user_id = u.user_id
+    WHERE r.date IS NOT NULL AND r.stars IS NOT NULL
+)"""
+
+# The curated fact.
+REVIEW_FACT_SQL = "WITH " + FACT_CTE + " SELECT * FROM fact"
+
+# Dropped reviews with every reason that applies.
 REVIEW_ORPHANS_SQL = """
 WITH r AS (
     SELECT review_id, any_value(user_id) AS user_id, any_value(business_id) AS business_id,
@@ -56,6 +60,33 @@ WITH r AS (
 SELECT review_id, missing_reason FROM flagged WHERE missing_reason <> ''
 """
 
+# Raw, kept and dropped review counts with the loss gate.
+ROW_LOSS_SQL = "WITH " + FACT_CTE + """
+SELECT raw_rows, kept_rows, raw_rows - kept_rows AS dropped_rows,
+       CASE WHEN raw_rows > 0 THEN (raw_rows - kept_rows) / raw_rows END AS loss_fraction, 0.001 AS max_loss,
+       CASE WHEN raw_rows = 0 OR (raw_rows - kept_rows) / raw_rows > 0.001 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM (SELECT (SELECT count(*) FROM review) AS raw_rows, (SELECT count(*) FROM fact) AS kept_rows)
+"""
+
+# Check-in tokens: trimmed, non-empty, with their parsed time (NULL when invalid).
+_CHECKIN_TOKENS = """
+WITH tok AS (
+    SELECT business_id, regexp_replace(t, '^\\s+|\\s+$', '', 'g') AS token
+    FROM (SELECT business_id, unnest(string_split(date, ',')) AS t FROM checkin)
+), parsed AS (
+    SELECT business_id, token, try_strptime(token, '%Y-%m-%d %H:%M:%S') AS ts FROM tok WHERE token <> ''
+)
+"""
+CHECKIN_EXPAND_SQL = _CHECKIN_TOKENS + "SELECT business_id, ts AS checkin_date FROM parsed WHERE ts IS NOT NULL"
+CHECKIN_REJECTS_SQL = _CHECKIN_TOKENS + "SELECT business_id, token AS raw_checkin_value FROM parsed WHERE ts IS NULL"
+
+# The snapshot date: the later of the latest review and tip dates.
+SNAPSHOT_REFERENCE_SQL = """
+SELECT greatest(coalesce((SELECT max(CAST(date AS DATE)) FROM review), DATE '1900-01-01'),
+                coalesce((SELECT max(CAST(date AS DATE)) FROM tip), DATE '1900-01-01')) AS snapshot_reference_date,
+       'current' AS dataset_release_tag, 'MAX(review_date, tip_date)' AS computed_from
+"""
+
 
 def _review_lengths(review: DataFrame) -> DataFrame:
     """Distinct reviews with text replaced by its lengths (copies are identical, so lengths agree)."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.columns import first_category, normalized_city, safe_div, year_month, year_quarter
 from ratewise.functions.stats import corr_p
+from ratewise.operators.curate import FACT_CTE
 from ratewise.functions.windows import spearman
 
 CITY_KEY = ["city", "normalized_city", "state"]
@@ -384,3 +385,78 @@ def sentiment_by_star(scored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sample_size"), F.avg("sentiment").alias("mean_polarity"),
         F.median("sentiment").alias("median_polarity"), F.stddev_samp("sentiment").alias("std_polarity"),
     )
+
+
+# Independent SQL (DuckDB dialect) over the raw tables for the coverage, volume, lifecycle and check-in
+# tables, starting from the curated fact's common table expressions.
+CITY_COVERAGE_SQL = "WITH " + FACT_CTE + """, rv AS (
+    SELECT city, lower(trim(city)) AS normalized_city, state, count(*) AS review_count,
+           min(review_date) AS first_review_date, max(review_date) AS last_review_date,
+           avg(latitude) AS latitude, avg(longitude) AS longitude
+    FROM fact GROUP BY ALL
+), cat AS (SELECT lower(trim(city)) AS normalized_city, state, count(*) AS business_count FROM business GROUP BY ALL)
+SELECT rv.city, rv.normalized_city, rv.state, rv.review_count, coalesce(cat.business_count, 0) AS business_count,
+       rv.review_count >= 1000 AS is_analyzable, rv.first_review_date, rv.last_review_date, rv.latitude, rv.longitude
+FROM rv LEFT JOIN cat ON rv.normalized_city = cat.normalized_city AND rv.state = cat.state
+"""
+
+STATE_COVERAGE_SQL = CITY_COVERAGE_SQL.replace("\nSELECT rv.city,", "\n, cc AS (SELECT rv.city,", 1) + """)
+SELECT state, count(*) AS city_count, sum(review_count) AS review_count, count(*) FILTER (WHERE is_analyzable) AS analyzable_city_count
+FROM cc GROUP BY state
+"""
+
+CITY_VARIANTS_SQL = "WITH " + FACT_CTE + """, per AS (
+    SELECT lower(trim(city)) AS normalized_city, city, count(*) AS n FROM fact GROUP BY ALL
+)
+SELECT normalized_city, count(*) AS raw_variant_count, string_agg(city, ', ' ORDER BY n DESC, city ASC) AS raw_city_variants,
+       sum(n) AS combined_review_count
+FROM per GROUP BY normalized_city HAVING count(*) >= 2
+"""
+
+CITY_MONTH_VOLUME_SQL = "WITH " + FACT_CTE + """
+SELECT city, lower(trim(city)) AS normalized_city, state, strftime(review_date, '%Y-%m') AS year_month,
+       count(*) AS review_count, count(*) >= 30 AS is_stable_bin
+FROM fact GROUP BY ALL
+"""
+
+CITY_QUARTER_VOLUME_SQL = "WITH " + FACT_CTE + """
+SELECT city, lower(trim(city)) AS normalized_city, state,
+       CAST(year(review_date) AS VARCHAR) || '-Q' || CAST(quarter(review_date) AS VARCHAR) AS year_quarter,
+       count(*) AS review_count, count(*) >= 30 AS is_stable_bin
+FROM fact GROUP BY ALL
+"""
+
+CLOSURE_CANDIDATES_SQL = "WITH " + FACT_CTE + """, snapdate AS (
+    SELECT greatest(coalesce((SELECT max(CAST(date AS DATE)) FROM review), DATE '1900-01-01'),
+                    coalesce((SELECT max(CAST(date AS DATE)) FROM tip), DATE '1900-01-01')) AS d
+), per AS (
+    SELECT business_id, any_value(city) AS city, any_value(state) AS state, min(review_date) AS first_review_date,
+           max(review_date) AS last_review_date, count(*) AS review_count
+    FROM fact GROUP BY business_id
+), lc AS (
+    SELECT p.*, CAST((SELECT d FROM snapdate) - p.last_review_date AS INTEGER) AS days_since_last_review,
+           p.first_review_date AS opening_proxy_date, coalesce(b.is_open, 1) AS is_open
+    FROM per p LEFT JOIN business b USING (business_id)
+)
+SELECT business_id, city, state, first_review_date, last_review_date, review_count, days_since_last_review,
+       opening_proxy_date, is_open = 0 AND days_since_last_review >= 180 AS closure_candidate
+FROM lc
+"""
+
+OPEN_CLOSE_TIMELINE_SQL = CLOSURE_CANDIDATES_SQL.replace("\nSELECT business_id, city, state, first_review_date,", "\n, cl AS (SELECT business_id, city, state, first_review_date,", 1) + """)
+, o AS (SELECT strftime(first_review_date, '%Y-%m') AS year_month, count(*) AS openings FROM cl GROUP BY 1)
+, c AS (SELECT strftime(last_review_date, '%Y-%m') AS year_month, count(*) AS closures FROM cl WHERE closure_candidate GROUP BY 1)
+SELECT coalesce(o.year_month, c.year_month) AS year_month, coalesce(openings, 0) AS openings, coalesce(closures, 0) AS closures
+FROM o FULL JOIN c ON o.year_month = c.year_month
+"""
+
+CHECKIN_MONTHLY_SQL = """
+WITH tok AS (
+    SELECT business_id, regexp_replace(t, '^\\s+|\\s+$', '', 'g') AS token
+    FROM (SELECT business_id, unnest(string_split(date, ',')) AS t FROM checkin)
+), ok AS (
+    SELECT business_id, try_strptime(token, '%Y-%m-%d %H:%M:%S') AS ts FROM tok WHERE token <> ''
+)
+SELECT b.city, lower(trim(b.city)) AS normalized_city, b.state, strftime(ok.ts, '%Y-%m') AS year_month, count(*) AS checkin_count
+FROM ok JOIN business b USING (business_id) WHERE ok.ts IS NOT NULL GROUP BY ALL
+"""

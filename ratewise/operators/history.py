@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import first_category, safe_div, sample_std
-from ratewise.operators.curate import strict_attributes
+from ratewise.operators.curate import FACT_CTE, strict_attributes
 
 HISTORY_COLUMNS = [
     "user_prior_review_count", "user_prior_avg_stars", "user_prior_std_stars",
@@ -19,37 +19,35 @@ HISTORY_COLUMNS = [
 ]
 
 # Per-review history of the reviewer and the business over strictly earlier dates, as independent SQL
-# over a table ``fact`` holding the curated fact.
-RATING_HISTORY_SQL = """
-WITH daily_u AS (
+# (DuckDB dialect) over the raw tables.
+_HISTORY_CTE = FACT_CTE + """, daily_u AS (
     SELECT user_id, review_date, count(*) AS n, sum(review_stars) AS s, sum(review_stars * review_stars) AS ss
     FROM fact GROUP BY user_id, review_date
 ), prior_u AS (
-    SELECT user_id, review_date,
-           coalesce(sum(n) OVER w, 0) AS n, sum(s) OVER w AS s, sum(ss) OVER w AS ss
+    SELECT user_id, review_date, coalesce(sum(n) OVER w, 0) AS n, sum(s) OVER w AS s, sum(ss) OVER w AS ss
     FROM daily_u WINDOW w AS (PARTITION BY user_id ORDER BY review_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), daily_b AS (
     SELECT business_id, review_date, count(*) AS n, sum(review_stars) AS s, sum(review_stars * review_stars) AS ss
     FROM fact GROUP BY business_id, review_date
 ), prior_b AS (
-    SELECT business_id, review_date,
-           coalesce(sum(n) OVER w, 0) AS n, sum(s) OVER w AS s, sum(ss) OVER w AS ss
+    SELECT business_id, review_date, coalesce(sum(n) OVER w, 0) AS n, sum(s) OVER w AS s, sum(ss) OVER w AS ss
     FROM daily_b WINDOW w AS (PARTITION BY business_id ORDER BY review_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-)
-SELECT f.review_id, f.user_id, f.business_id, f.review_date,
-       CAST(u.n AS BIGINT) AS user_prior_review_count,
-       CASE WHEN u.n > 0 THEN u.s / u.n END AS user_prior_avg_stars,
-       CASE WHEN u.n >= 2 THEN sqrt(greatest((u.ss - u.s * u.s / u.n) / (u.n - 1), 0)) END AS user_prior_std_stars,
-       CAST(b.n AS BIGINT) AS biz_prior_review_count,
-       CASE WHEN b.n > 0 THEN b.s / b.n END AS biz_prior_avg_stars,
-       CASE WHEN b.n >= 2 THEN sqrt(greatest((b.ss - b.s * b.s / b.n) / (b.n - 1), 0)) END AS biz_prior_std_stars
-FROM fact f
-JOIN prior_u u ON f.user_id = u.user_id AND f.review_date = u.review_date
-JOIN prior_b b ON f.business_id = b.business_id AND f.review_date = b.review_date
-"""
-
-# History-depth buckets over the per-review history, as independent SQL over a table ``history``.
-HISTORY_DEPTH_SQL = """
+), history AS (
+    SELECT f.review_id, f.user_id, f.business_id, f.review_date,
+           CAST(u.n AS BIGINT) AS user_prior_review_count,
+           CASE WHEN u.n > 0 THEN u.s / u.n END AS user_prior_avg_stars,
+           CASE WHEN u.n >= 2 THEN sqrt(greatest((u.ss - u.s * u.s / u.n) / (u.n - 1), 0)) END AS user_prior_std_stars,
+           CAST(b.n AS BIGINT) AS biz_prior_review_count,
+           CASE WHEN b.n > 0 THEN b.s / b.n END AS biz_prior_avg_stars,
+           CASE WHEN b.n >= 2 THEN sqrt(greatest((b.ss - b.s * b.s / b.n) / (b.n - 1), 0)) END AS biz_prior_std_stars
+    FROM fact f
+    JOIN prior_u u ON f.user_id = u.user_id AND f.review_date = u.review_date
+    JOIN prior_b b ON f.business_id = b.business_id AND f.review_date = b.review_date
+)"""
+RATING_HISTORY_SQL = "WITH " + _HISTORY_CTE + " SELECT * FROM history"
+
+# History-depth buckets over the per-review history.
+HISTORY_DEPTH_SQL = "WITH " + _HISTORY_CTE + """
 SELECT CASE WHEN user_prior_review_count = 0 THEN '0 (first review)'
             WHEN user_prior_review_count < 5 THEN '1-4'
             WHEN user_prior_review_count < 20 THEN '5-19'
@@ -59,6 +57,47 @@ SELECT CASE WHEN user_prior_review_count = 0 THEN '0 (first review)'
 FROM history GROUP BY 1
 """
 
+# Reviews per year, month and star value.
+STARS_BY_MONTH_SQL = "WITH " + FACT_CTE + """
+SELECT review_year, review_month, review_stars, count(*) AS review_count, avg(review_stars) AS mean_stars
+FROM fact GROUP BY ALL
+"""
+
+# Reviews, mean stars and sample deviation per calendar month.
+MONTHLY_VOLUME_SQL = "WITH " + FACT_CTE + """
+SELECT date_trunc('month', review_date)::DATE AS period, count(*) AS review_count, avg(review_stars) AS mean_stars,
+       stddev_samp(review_stars) AS std_stars
+FROM fact GROUP BY 1
+"""
+
+# Length statistics per star value.
+TEXT_LENGTH_STATS_SQL = "WITH " + FACT_CTE + """
+SELECT review_stars, count(*) AS n_reviews, avg(text_word_count) AS mean_words,
+       quantile_cont(text_word_count, 0.5) AS median_words, stddev_samp(text_word_count) AS std_words,
+       min(text_word_count) AS min_words, max(text_word_count) AS max_words, avg(text_char_count) AS mean_chars,
+       quantile_cont(text_char_count, 0.5) AS median_chars, stddev_samp(text_char_count) AS std_chars,
+       count(text_word_count) / count(*) AS nonempty_text_rate
+FROM fact GROUP BY review_stars
+"""
+
+# Share of each star value 1..5 per review year, zeros filled.
+STAR_SHARE_SQL = "WITH " + FACT_CTE + """, grid AS (
+    SELECT y.review_year, s.review_stars FROM (SELECT DISTINCT review_year FROM fact) y
+    CROSS JOIN (SELECT unnest([1.0, 2.0, 3.0, 4.0, 5.0]) AS review_stars) s
+), counts AS (SELECT review_year, review_stars, count(*) AS c FROM fact GROUP BY ALL)
+SELECT g.review_year, g.review_stars, coalesce(c.c, 0) AS review_count,
+       100.0 * coalesce(c.c, 0) / sum(coalesce(c.c, 0)) OVER (PARTITION BY g.review_year) AS pct
+FROM grid g LEFT JOIN counts c USING (review_year, review_stars)
+"""
+
+# Box-plot statistics of word counts per star value.
+LENGTH_QUARTILES_SQL = "WITH " + FACT_CTE + """
+SELECT review_stars, count(*) AS n, min(text_word_count)::DOUBLE AS min_words,
+       quantile_cont(text_word_count, 0.25) AS q1_words, quantile_cont(text_word_count, 0.5) AS median_words,
+       quantile_cont(text_word_count, 0.75) AS q3_words, max(text_word_count)::DOUBLE AS max_words
+FROM fact WHERE text_word_count IS NOT NULL GROUP BY review_stars
+"""
+
 
 def prior_history(fact: DataFrame, key: str, prefix: str) -> DataFrame:
     """(key, review_date) with the count, mean and sample deviation of stars on strictly earlier dates."""

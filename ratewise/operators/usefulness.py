@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.columns import first_category, pearson, safe_div
 from ratewise.functions.windows import top_k_per_group
+from ratewise.operators.curate import FACT_CTE
 
 GROUP_KEY = ["group_type", "group_id", "age_bucket"]
 
@@ -497,3 +498,83 @@ def label_scope_audit(labels: DataFrame) -> DataFrame:
     return agg.select(stack.alias("_f")).select(
         "_f.finding_name", "_f.finding_count", F.when(F.col("_f.finding_count") > 0, "FAIL").otherwise("PASS").alias("status")
     )
+
+
+# The usefulness snapshot as SQL common table expressions (DuckDB dialect) over the raw tables; the
+# independent statements below start from it.
+SNAPSHOT_CTE = FACT_CTE + """, snapdate AS (
+    SELECT greatest(coalesce((SELECT max(CAST(date AS DATE)) FROM review), DATE '1900-01-01'),
+                    coalesce((SELECT max(CAST(date AS DATE)) FROM tip), DATE '1900-01-01')) AS d
+), snap AS (
+    SELECT f.review_id, f.business_id, f.user_id, f.review_stars, f.review_date, f.useful, f.text_word_count,
+           f.text_char_count, f.user_tenure_days, b.is_open, u.fans,
+           CASE WHEN u.elite IS NULL OR trim(u.elite) = '' OR lower(trim(u.elite)) = 'none' THEN 0 ELSE 1 END AS elite_flag,
+           trim(split_part(f.categories, ',', 1)) AS primary_category,
+           CAST((SELECT d FROM snapdate) - f.review_date AS INTEGER) AS review_age_days
+    FROM fact f JOIN business b ON f.business_id = b.business_id JOIN reviewer u ON f.user_id = u.user_id
+    WHERE f.useful >= 0
+), snapshot AS (
+    SELECT *, CASE WHEN review_age_days <= 90 THEN 'A: 0-90d' WHEN review_age_days <= 180 THEN 'B: 91-180d'
+                   WHEN review_age_days <= 365 THEN 'C: 181-365d' WHEN review_age_days <= 730 THEN 'D: 366-730d'
+                   WHEN review_age_days <= 1825 THEN 'E: 731d-5y' ELSE 'F: 5y+' END AS age_bucket
+    FROM snap
+)"""
+
+# The usefulness snapshot.
+USEFULNESS_SNAPSHOT_SQL = "WITH " + SNAPSHOT_CTE + " SELECT * FROM snapshot"
+
+# Reviews per exact useful-vote count.
+VOTE_DISTRIBUTION_SQL = "WITH " + SNAPSHOT_CTE + " SELECT useful, count(*) AS review_count FROM snapshot GROUP BY useful"
+
+# Reviews per useful-vote band with percentage shares.
+VOTE_BUCKETS_SQL = "WITH " + SNAPSHOT_CTE + """
+SELECT useful_bucket, count(*) AS review_count, round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct
+FROM (SELECT CASE WHEN useful <= 0 THEN '0' WHEN useful <= 1 THEN '1' WHEN useful <= 4 THEN '2-4' WHEN useful <= 9 THEN '5-9'
+                  WHEN useful <= 24 THEN '10-24' WHEN useful <= 99 THEN '25-99' ELSE '100+' END AS useful_bucket FROM snapshot)
+GROUP BY useful_bucket
+"""
+
+# Reviews per age in days.
+AGE_DISTRIBUTION_SQL = "WITH " + SNAPSHOT_CTE + " SELECT review_age_days, count(*) AS review_count FROM snapshot GROUP BY 1"
+
+# Vote statistics per age bucket.
+AGE_EFFECT_SQL = "WITH " + SNAPSHOT_CTE + """
+SELECT age_bucket, min(review_age_days) AS min_age_days, max(review_age_days) AS max_age_days, count(*) AS review_count,
+       quantile_cont(useful, 0.5) AS median_useful, round(avg(useful), 4) AS mean_useful,
+       round(avg(CASE WHEN useful = 0 THEN 1.0 ELSE 0.0 END), 4) AS pct_zero_useful,
+       round(avg(text_word_count), 2) AS mean_text_word_count, true AS recommended_for_modeling
+FROM snapshot GROUP BY age_bucket
+"""
+
+# Zero-vote share and mean votes per primary category with at least 1,000 reviews.
+CATEGORY_ZERO_FRACTION_SQL = "WITH " + SNAPSHOT_CTE + """
+SELECT primary_category, count(*) AS review_count, round(avg(CASE WHEN useful = 0 THEN 1.0 ELSE 0.0 END), 4) AS zero_fraction,
+       round(avg(useful), 4) AS mean_useful
+FROM snapshot WHERE primary_category IS NOT NULL AND trim(primary_category) <> ''
+GROUP BY primary_category HAVING count(*) >= 1000
+"""
+
+# Mean votes per age bucket and star value, and per age bucket and elite flag.
+USEFUL_BY_SEGMENT_SQL = "WITH " + SNAPSHOT_CTE + """
+SELECT age_bucket, 'review_stars' AS segment, review_stars AS segment_value, count(*) AS review_count, avg(useful) AS mean_useful
+FROM snapshot GROUP BY ALL
+UNION ALL
+SELECT age_bucket, 'elite_flag', CAST(elite_flag AS DOUBLE), count(*), avg(useful) FROM snapshot GROUP BY ALL
+"""
+
+# Candidate ranking groups with tie counts and whether each qualifies.
+RANKING_GROUPS_SQL = "WITH " + SNAPSHOT_CTE + """, g AS (
+    SELECT 'business' AS group_type, business_id AS group_id, age_bucket, useful FROM snapshot
+    UNION ALL
+    SELECT 'category', primary_category, age_bucket, useful FROM snapshot
+    WHERE primary_category IS NOT NULL AND trim(primary_category) <> ''
+), v AS (SELECT group_type, group_id, age_bucket, useful, count(*) AS c FROM g GROUP BY ALL)
+SELECT group_type, group_id, age_bucket, sum(c) AS review_count, count(*) AS distinct_useful_count,
+       round(sum(CASE WHEN useful = 0 THEN c ELSE 0 END) / sum(c), 4) AS pct_zero_useful,
+       round(sum(useful * c) / sum(c), 4) AS mean_useful, max(useful) AS max_useful,
+       CAST(sum(c * (c - 1) / 2) AS BIGINT) AS tied_pairs,
+       round(CASE WHEN sum(c) < 2 THEN 1.0 ELSE sum(c * (c - 1) / 2) / (sum(c) * (sum(c) - 1) / 2) END, 4) AS tie_rate,
+       sum(c) >= CASE WHEN group_type = 'business' THEN 5 ELSE 10 END
+           AND count(*) >= CASE WHEN group_type = 'business' THEN 2 ELSE 3 END AS qualifies
+FROM v GROUP BY group_type, group_id, age_bucket
+"""

@@ -173,3 +173,27 @@ def photo_contract(manifest: DataFrame) -> DataFrame:
                                  F.coalesce("image_status", F.lit("NULL")), F.lit("/"), F.coalesce("reason_code", F.lit("NULL"))))
     n = F.when(F.col("_known").isNull(), bad.cast("long")).otherwise(F.coalesce(F.col("_n"), F.lit(0)))
     return out.select("image_status", "reason_code", n.cast("long").alias("photo_count"))
+
+
+# Independent SQL (DuckDB dialect) for the photo manifest over the photo and photo_file tables.
+PHOTO_MANIFEST_SQL = """
+WITH p AS (
+    SELECT coalesce(regexp_replace(photo_id, '^\\s+|\\s+$', '', 'g'), '') AS photo_id,
+           coalesce(regexp_replace(business_id, '^\\s+|\\s+$', '', 'g'), '') AS business_id,
+           coalesce(regexp_replace(caption, '^\\s+|\\s+$', '', 'g'), '') AS caption,
+           coalesce(regexp_replace(label, '^\\s+|\\s+$', '', 'g'), '') AS label
+    FROM photo
+), j AS (
+    SELECT p.*, 'file:/data/archive/photos/' || p.photo_id || '.jpg' AS path, f.length
+    FROM p LEFT JOIN photo_file f ON f.path = 'file:/data/archive/photos/' || p.photo_id || '.jpg'
+)
+SELECT photo_id, business_id, caption, label, CASE WHEN photo_id = '' THEN '' ELSE path END AS image_path,
+       CASE WHEN photo_id = '' THEN 'missing' WHEN length IS NULL THEN 'missing' WHEN length = 0 THEN 'unreadable'
+            WHEN label <> '' THEN 'usable' ELSE 'linked' END AS image_status,
+       CASE WHEN photo_id = '' THEN 'metadata_missing_keys' WHEN length IS NULL THEN 'image_file_missing'
+            WHEN length = 0 THEN 'image_unreadable' WHEN label <> '' THEN 'usable' ELSE 'linked' END AS reason_code
+FROM j
+"""
+
+# Review rows without their text column.
+GUARDED_REVIEW_EXPORT_SQL = "SELECT review_id, user_id, business_id, stars, useful, funny, cool, date FROM review"
