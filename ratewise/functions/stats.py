@@ -89,34 +89,34 @@ def corr_p(r: Column, n: Column) -> Column:
 def ks_exact_p(m: int, n: int, d: float) -> float:
     """Exact two-sided p-value P(D >= d) of the two-sample KS statistic for sizes m and n.
 
-    Counts monotone lattice paths from (0, 0) to (m, n) that stay strictly inside |i/m - j/n| < d,
-    walking anti-diagonals so each step is one vector operation; path counts are kept divided by the
-    binomial coefficient of their cell, which keeps every value in [0, 1].
+    Counts monotone lattice paths from (0, 0) to (m, n) that stay strictly inside |i/m - j/n| < d, walking
+    anti-diagonals s = i + j. On each diagonal the inside cells form one contiguous band of i, so each step
+    is a few slice operations over that band. Path counts are kept divided by the binomial coefficient of
+    their cell, which keeps every value in [0, 1].
     """
     g = math.gcd(m, n)
     lcm = (m // g) * n
     h = int(round(d * lcm))
     if h == 0:
         return 1.0
-    bound = h * g
-    prev = np.array([1.0])  # diagonal s = 0: cell (0, 0)
-    for s in range(1, m + n + 1):
-        i_lo, i_hi = max(0, s - n), min(m, s)
-        i = np.arange(i_lo, i_hi + 1)
-        j = s - i
-        cur = np.zeros(len(i))
-        prev_lo = max(0, s - 1 - n)
-        # from (i - 1, j): index in prev is (i - 1) - prev_lo
-        from_left = i - 1 - prev_lo
-        ok = (i >= 1) & (from_left >= 0) & (from_left < len(prev))
-        cur[ok] += prev[from_left[ok]] * i[ok] / s
-        # from (i, j - 1): index in prev is i - prev_lo
-        from_down = i - prev_lo
-        ok = (j >= 1) & (from_down >= 0) & (from_down < len(prev))
-        cur[ok] += prev[from_down[ok]] * j[ok] / s
-        cur[np.abs(i * n - j * m) >= bound] = 0.0
-        prev = cur
-    return float(min(max(1.0 - prev[0], 0.0), 1.0))
+    bound, mn = h * g, m + n
+    prev_lo, prev = 0, np.array([1.0])
+    for s in range(1, mn + 1):
+        lo = max(0, s - n, (s * m - bound) // mn + 1)
+        hi = min(m, s, -((-(s * m + bound)) // mn) - 1)
+        if hi < lo:
+            return 1.0
+        cur = np.zeros(hi - lo + 1)
+        prev_hi = prev_lo + len(prev) - 1
+        a, b = max(lo, prev_lo + 1), min(hi, prev_hi + 1)
+        if a <= b:
+            cur[a - lo:b - lo + 1] += prev[a - 1 - prev_lo:b - prev_lo] * np.arange(a, b + 1) / s
+        a, b = max(lo, prev_lo), min(hi, prev_hi, s - 1)
+        if a <= b:
+            cur[a - lo:b - lo + 1] += prev[a - prev_lo:b - prev_lo + 1] * (s - np.arange(a, b + 1)) / s
+        prev_lo, prev = lo, cur
+    inside = prev[m - prev_lo] if prev_lo <= m < prev_lo + len(prev) else 0.0
+    return float(min(max(1.0 - inside, 0.0), 1.0))
 
 
 def kolmogorov_sf(x: float) -> float:
@@ -139,10 +139,12 @@ def ks_p_value(m: int, n: int, d: float) -> float:
     """Two-sided two-sample KS p-value: exact up to KS_EXACT_MAX_N, else Stephens' corrected asymptotic tail."""
     if m <= 0 or n <= 0 or d is None or np.isnan(d):
         return float("nan")
-    if max(m, n) <= KS_EXACT_MAX_N:
-        return ks_exact_p(int(m), int(n), float(d))
     en = math.sqrt(m * n / (m + n))
-    return kolmogorov_sf((en + 0.12 + 0.11 / en) * d)
+    asymptotic = kolmogorov_sf((en + 0.12 + 0.11 / en) * d)
+    # Far in the tail both forms are zero at any useful precision; skip the path count there.
+    if max(m, n) > KS_EXACT_MAX_N or (min(m, n) >= 50 and asymptotic < 1e-9):
+        return asymptotic
+    return ks_exact_p(int(m), int(n), float(d))
 
 
 @pandas_udf(T.DoubleType())

@@ -19,13 +19,18 @@ def top_k_per_group(
 ) -> DataFrame:
     """Rows ranked 1..k inside each group by ``order_cols`` (ties must be broken by the order itself).
 
-    Two stages keep a hot group from landing whole in one task: the group is first split into
-    ``salt_buckets`` sub-groups by a hash of ``salt_cols`` and each keeps its own top k; the global top k is
-    always among those survivors, so the second stage ranks at most ``k * salt_buckets`` rows per group.
-    ``k`` may be a column holding a per-row limit. ``rank_col`` names an output column with the rank.
+    A hot group never lands whole in one task. For a literal k up to Spark's window group limit threshold,
+    the optimizer already keeps each group's top k inside every map task before the shuffle (a partial
+    WindowGroupLimit), so the plan is a single window. For larger or per-row limits, two stages are used:
+    the group is first split into ``salt_buckets`` sub-groups by a hash of ``salt_cols`` and each keeps its
+    own top k; the global top k is always among those survivors. ``k`` may be a column holding a per-row
+    limit. ``rank_col`` names an output column with the rank.
     """
     orders = [col_or_name(c) for c in order_cols]
     limit = F.lit(k) if isinstance(k, int) else k
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if isinstance(k, int) and k <= threshold:
+        salt_cols = None
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_cols or [])]), F.lit(salt_buckets)) if salt_cols else None
     staged = df
     if salt is not None:

@@ -176,7 +176,10 @@ def pairwise_ks(fact: DataFrame, groups: DataFrame, min_n: int = MIN_N, top: int
         F.first("a._n").alias("n_a"), F.first("b._n").alias("n_b"), F.max(F.abs(F.col("a._f") - F.col("b._f"))).alias("ks_statistic")
     )
     p = ks_p(F.col("n_a"), F.col("n_b"), F.col("ks_statistic"))
-    out = stat.withColumn("p_value", p)
+    # Exact p-values cost up to a few hundred milliseconds per pair: spread the pair rows over many tasks
+    # (an explicit count, which adaptive execution keeps) rather than the one partition their size suggests.
+    spread = 4 * fact.sparkSession.sparkContext.defaultParallelism
+    out = stat.repartition(spread, "subgroup_type", "group_a", "group_b").withColumn("p_value", p)
     return out.select("subgroup_type", "group_a", "group_b", F.col("n_a").cast("long"), F.col("n_b").cast("long"), "ks_statistic",
                       "p_value", F.coalesce(F.col("p_value") < alpha, F.lit(False)).alias("is_significant"))
 

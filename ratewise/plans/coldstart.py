@@ -15,6 +15,7 @@ from ratewise.operators import coldstart as D
 from ratewise.operators import curate
 from ratewise.operators import history as H
 from ratewise.plans.curation import fact_of
+from ratewise.session import cut_lineage
 from ratewise.sources.tables import Tables
 
 
@@ -29,7 +30,10 @@ class ColdStart:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return fact_of(self.t)
+        """The curated fact's columns this track reads, materialised once: every cohort, baseline, list and
+        label below reads it again."""
+        cols = ["review_id", "user_id", "business_id", "review_stars", "review_date", "text_word_count", "city", "categories"]
+        return cut_lineage(fact_of(self.t).select(*cols))
 
     @cached_property
     def dates(self) -> DataFrame:

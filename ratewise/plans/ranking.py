@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratewise.operators import curate
 from ratewise.operators import usefulness as U
 from ratewise.plans.curation import fact_of
+from ratewise.session import cut_lineage
 from ratewise.sources.tables import Tables
 
 # Qualifying groups an age bucket needs before it is recommended for modelling.
@@ -147,7 +148,9 @@ def scored_labels(snap: DataFrame, labels: DataFrame) -> DataFrame:
 def ranking_group_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """NDCG@10 and top-decile recall@10 per group for the length-only and stars-only comparators."""
     snap = _snap(spark, data_dir)
-    scored = scored_labels(snap, U.usefulness_labels(snap, U.ranking_groups(snap)))
+    # Six branches (group sizes, top by score, top by votes, for two scores) read the labelled rows:
+    # they are materialised once in the checkpoint folder instead of being rebuilt per branch.
+    scored = cut_lineage(scored_labels(snap, U.usefulness_labels(snap, U.ranking_groups(snap))))
     parts = [U.ranking_group_metrics(scored, col, name) for name, col in COMPARATORS]
     return parts[0].unionByName(parts[1])
 
