@@ -98,3 +98,24 @@ def hash_unit(seed: int, *cols: str) -> Column:
     """A repeatable pseudo-random number in [0, 1) per row."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
     return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
+
+
+def smallest_n(df: DataFrame, n: int, key: str, tie: str, buckets: int = 1 << 20) -> DataFrame:
+    """Exactly the min(n, rows) rows with the smallest ``key`` in [0, 1) (ties broken by ``tie``).
+
+    No task ever holds n rows: ``key`` is cut into ``buckets`` equal ranges, counts per range (a small
+    aggregate) locate the range where the running count reaches n, every row below it is kept, and only
+    inside that one range are the missing rows chosen by a top-k. Two scalars reach the driver.
+    """
+    b = F.least(F.floor(F.col(key) * buckets), F.lit(buckets - 1)).cast("long")
+    tagged = df.withColumn("_bucket", b)
+    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    run = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    # The running count runs over at most ``buckets`` count rows.
+    edge = counts.withColumn("_cum", F.sum("_c").over(run)).where(F.col("_cum") >= n).orderBy("_bucket").limit(1).collect()
+    if not edge:
+        return df
+    boundary, below = edge[0]["_bucket"], edge[0]["_cum"] - edge[0]["_c"]
+    inside = tagged.where(F.col("_bucket") < boundary)
+    rest = tagged.where(F.col("_bucket") == boundary).orderBy(key, tie).limit(int(n - below))
+    return inside.unionByName(rest).drop("_bucket")

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratewise.functions.columns import char_count, first_category, seeded_hash, word_count, ws_trim
-from ratewise.functions.windows import hash_unit, top_k_per_group
+from ratewise.functions.columns import char_count, first_category, word_count, ws_trim
+from ratewise.functions.windows import hash_unit, smallest_n, top_k_per_group
 from ratewise.sources.tables import distinct_reviews
 
 FACT_COLUMNS = [
@@ -254,7 +254,7 @@ def text_sample(review: DataFrame, fact: DataFrame, n: int | None = 100000, seed
         texts.select("review_id"), "review_id", "left_semi"
     )
     if n is not None:
-        ids = ids.orderBy(seeded_hash(seed, "review_id"), "review_id").limit(int(n))
+        ids = smallest_n(ids.withColumn("_u", hash_unit(seed, "review_id")), int(n), "_u", "review_id").drop("_u")
     return ids.join(texts, "review_id").select(
         "review_id", "business_id", "text", "review_stars", "review_date", "city", "state", "categories"
     )
@@ -281,7 +281,7 @@ def stratified_sample(
     with_quota = eligible.join(F.broadcast(sizes.withColumn("_quota", quota).drop("_s")), list(strata))
     with_quota = with_quota.withColumn("_u", hash_unit(seed, id_col))
     picked = top_k_per_group(with_quota, list(strata), ["_u", id_col], F.col("_quota"), salt_cols=[id_col])
-    cut = picked.withColumn("_u2", hash_unit(seed + 1, id_col)).orderBy("_u2", id_col).limit(n)
+    cut = smallest_n(picked.withColumn("_u2", hash_unit(seed + 1, id_col)), n, "_u2", id_col)
     return cut.drop("_quota", "_u", "_u2")
 
 
