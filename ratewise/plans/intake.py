@@ -38,3 +38,8 @@ def photo_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def photo_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Photos per intake status and reason, zeros included."""
     return S.photo_contract(manifest_of(Tables(spark, data_dir)))
+
+
+def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank, invalid and incomplete delivery lines with the reason each was not loaded."""
+    return S.quarantine(Tables(spark, data_dir).ingest_lines)

@@ -83,3 +83,13 @@ def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = _fact(spark, data_dir)
     return H.feature_availability(fact, temporal_split_of(fact), H.rating_history(fact))
+
+
+def attribute_completeness_by_category(spark: SparkSession, data_dir: str, top_n: int = 15) -> DataFrame:
+    """Fill rate of every attribute for the largest primary categories."""
+    return H.attribute_completeness(Tables(spark, data_dir).business, "primary_category", top_n)
+
+
+def nonempty_text_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overall share of curated reviews with text, with a warning under 0.99."""
+    return H.nonempty_text_rate(_fact(spark, data_dir))
