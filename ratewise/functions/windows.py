@@ -77,18 +77,23 @@ def average_ranks(df: DataFrame, value_col: str, group_cols: list[str] | None =
 def spearman(df: DataFrame, x: str, y: str, group_cols: list[str] | None = None) -> DataFrame:
     """Spearman correlation (Pearson of average ranks) of ``x`` and ``y`` over rows where both are present.
 
+    Rows are first reduced to joint counts per distinct (x, y) pair, and ranks are joined to those pairs, not
+    to rows: a value shared by a third of all rows is one weighted pair. Ranks are centred on their known
+    mean (n + 1) / 2 before the weighted sums, which keeps the sums exact enough at any row count.
     Returns group columns, ``n`` and ``spearman_corr`` (NULL when a side is constant or n < 2).
     """
     groups = group_cols or []
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*groups, x, y)
+    joint = pairs.groupBy(*groups, x, y).agg(F.count(F.lit(1)).alias("_w"))
     rx = average_ranks(pairs, x, groups).select(*groups, x, F.col("_avg_rank").alias("_rx"))
     ry = average_ranks(pairs, y, groups).select(*groups, y, F.col("_avg_rank").alias("_ry"))
-    joined = pairs.join(rx, [*groups, x]).join(ry, [*groups, y])
-    agg = joined.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_sxy("_ry", "_rx").alias("_sxy"),
-        F.regr_sxx("_ry", "_rx").alias("_sxx"),
-        F.regr_syy("_ry", "_rx").alias("_syy"),
+    n = joint.groupBy(*groups).agg(F.sum("_w").alias("n")) if groups else joint.agg(F.sum("_w").alias("n"))
+    ranked = joint.join(rx, [*groups, x]).join(ry, [*groups, y])
+    ranked = ranked.join(n, groups) if groups else ranked.crossJoin(F.broadcast(n))
+    mid = (F.col("n") + 1) / 2.0
+    cx, cy, w = F.col("_rx") - mid, F.col("_ry") - mid, F.col("_w")
+    agg = ranked.groupBy(*groups).agg(
+        F.first("n").alias("n"), F.sum(w * cx * cy).alias("_sxy"), F.sum(w * cx * cx).alias("_sxx"), F.sum(w * cy * cy).alias("_syy"),
     )
     corr = F.when((F.col("n") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0), F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy")))
     return agg.select(*groups, "n", corr.alias("spearman_corr"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.columns import first_category, safe_div, sample_std
 from ratewise.operators.curate import FACT_CTE, strict_attributes
+from ratewise.session import cut_lineage
 
 HISTORY_COLUMNS = [
     "user_prior_review_count", "user_prior_avg_stars", "user_prior_std_stars",
@@ -284,7 +285,9 @@ def split_candidates(
     span bounds. KS statistics are the largest gaps between the splits' star CDFs on the dense star grid.
     """
     spark = fact.sparkSession
-    counts = fact.groupBy("review_date", "review_stars").agg(F.count(F.lit(1)).alias("_c"))
+    # Reviews per (date, star): at most days-in-span x star values rows, read by every branch below, so it is
+    # materialised once instead of re-deriving the fact per branch.
+    counts = cut_lineage(fact.groupBy("review_date", "review_stars").agg(F.count(F.lit(1)).alias("_c")))
     dates = counts.select("review_date").distinct()
     indexed = dates.withColumn("_i", F.row_number().over(Window.orderBy("review_date")) - 1)
     n_dates = dates.agg(F.count(F.lit(1)).alias("_d"))
@@ -295,7 +298,7 @@ def split_candidates(
         return F.bround((F.col("_d") - 1) * F.col(p) / 100.0, 0).cast("int")
 
     # Both sides are tiny: the candidate list and a one-row date count.
-    cand = cand.crossJoin(n_dates).select("candidate_id", "_order", "_d", pos("p1").alias("_i1"), pos("p2").alias("_i2"))
+    cand = cand.crossJoin(F.broadcast(n_dates)).select("candidate_id", "_order", "_d", pos("p1").alias("_i1"), pos("p2").alias("_i2"))
 
     def at(name):
         return indexed.select(F.col("_i").alias(f"_{name}_i"), F.col("review_date").alias(name))
@@ -317,7 +320,8 @@ def split_candidates(
 
     stars = counts.select("review_stars").distinct()
     splits = spark.createDataFrame([("train",), ("val",), ("test",)], "split_name string")
-    grid = cand.select("candidate_id").crossJoin(splits).crossJoin(stars)
+    # Four candidates x three splits x a handful of star values.
+    grid = cand.select("candidate_id").crossJoin(F.broadcast(splits)).crossJoin(F.broadcast(stars))
     dense = grid.join(per_split, ["candidate_id", "split_name", "review_stars"], "left").fillna(0, ["review_count"])
     wc = Window.partitionBy("candidate_id", "split_name").orderBy("review_stars").rowsBetween(Window.unboundedPreceding, 0)
     wt = Window.partitionBy("candidate_id", "split_name")

@@ -30,10 +30,8 @@ class ColdStart:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The curated fact's columns this track reads, materialised once: every cohort, baseline, list and
-        label below reads it again."""
-        cols = ["review_id", "user_id", "business_id", "review_stars", "review_date", "text_word_count", "city", "categories"]
-        return cut_lineage(fact_of(self.t).select(*cols))
+        """The curated fact (materialised once per folder): every cohort, baseline, list and label reads it."""
+        return fact_of(self.t)
 
     @cached_property
     def dates(self) -> DataFrame:

@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import curate
 from ratewise.sources.sinks import parquet_sink, record_sink
+from ratewise.session import cut_lineage
 from ratewise.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 
 def fact_of(t: Tables) -> DataFrame:
-    return curate.review_fact(t.review, t.business, t.reviewer)
+    """The curated fact of a data folder, materialised once in the checkpoint folder.
+
+    Nearly every job reads the fact in several branches; without the cut each branch would re-read reviews,
+    drop repeats and join businesses and reviewers again. The fact carries no text, so it is a small copy.
+    """
+    return t.shared("fact", lambda: cut_lineage(curate.review_fact(t.review, t.business, t.reviewer)))
 
 
 def review_fact(spark: SparkSession, data_dir: str) -> DataFrame:

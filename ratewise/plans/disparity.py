@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators import disparity as E
 from ratewise.plans.curation import fact_of
+from ratewise.session import cut_lineage
 from ratewise.sources.tables import Tables
 
 
@@ -25,7 +26,8 @@ class Audit:
 
     @cached_property
     def groups(self) -> DataFrame:
-        return E.subgroups(self.t.business, self.fact)
+        """Subgroups of every business, materialised once: every audit table joins them."""
+        return cut_lineage(E.subgroups(self.t.business, self.fact))
 
     @cached_property
     def coverage(self) -> DataFrame:

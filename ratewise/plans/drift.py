@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewise.operators import curate
 from ratewise.operators import drift as C
 from ratewise.plans.curation import fact_of
+from ratewise.session import cut_lineage
 from ratewise.sources.tables import Tables
 
 
@@ -23,7 +24,7 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def coverage_of(t: Tables) -> DataFrame:
-    return C.city_coverage(fact_of(t), t.business)
+    return t.shared("city_coverage", lambda: C.city_coverage(fact_of(t), t.business))
 
 
 def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,8 @@ def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_of(t: Tables) -> DataFrame:
-    return C.sentiment_score(texts_of(t))
+    """Sentiment of every curated text, materialised once (ids and scores only, no text)."""
+    return t.shared("sentiment", lambda: cut_lineage(C.sentiment_score(texts_of(t))))
 
 
 def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:

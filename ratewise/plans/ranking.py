@@ -20,10 +20,12 @@ class NoRecommendedBucket(RuntimeError):
 
 
 def snapshot_of(t: Tables) -> DataFrame:
-    """The usefulness snapshot of a data folder's tables."""
-    fact = fact_of(t)
-    snap_date = curate.snapshot_reference(t.review, t.tip)
-    return U.usefulness_snapshot(curate.fact_snapshot(fact, t.business, t.reviewer), snap_date)
+    """The usefulness snapshot of a data folder's tables, materialised once for the jobs that branch on it."""
+    def build() -> DataFrame:
+        fact = fact_of(t)
+        snap_date = curate.snapshot_reference(t.review, t.tip)
+        return cut_lineage(U.usefulness_snapshot(curate.fact_snapshot(fact, t.business, t.reviewer), snap_date))
+    return t.shared("usefulness_snapshot", build)
 
 
 def _snap(spark: SparkSession, data_dir: str) -> DataFrame:

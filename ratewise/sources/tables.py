@@ -19,6 +19,13 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._shared: dict[str, DataFrame] = {}
+
+    def shared(self, name: str, build) -> DataFrame:
+        """A derived table that several branches of one job read, built once and kept for this folder."""
+        if name not in self._shared:
+            self._shared[name] = build()
+        return self._shared[name]
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
