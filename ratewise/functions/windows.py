@@ -124,3 +124,20 @@ def smallest_n(df: DataFrame, n: int, key: str, tie: str, buckets: int = 1 << 20
     inside = tagged.where(F.col("_bucket") < boundary)
     rest = tagged.where(F.col("_bucket") == boundary).orderBy(key, tie).limit(int(n - below))
     return inside.unionByName(rest).drop("_bucket")
+
+
+def ecdf(df: DataFrame, value_col: str, by: list[str] | None = None) -> DataFrame:
+    """Empirical distribution of ``value_col`` per group: each distinct value with its count and the share of
+    the group's rows at or below it. Runs on value counts; the last value of each group has share 1."""
+    by = by or []
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("count"))
+    upto = Window.partitionBy(*by).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    return counts.withColumn("ecdf", F.sum("count").over(upto) / F.sum("count").over(Window.partitionBy(*by)))
+
+
+def metric_matrix(df: DataFrame, row: str, col: str, value: str, columns: list) -> DataFrame:
+    """A wide matrix: one row per ``row`` value and one column per listed ``col`` value holding ``value``.
+
+    The column values are given, so no extra job discovers them and the width is fixed by the caller.
+    """
+    return df.groupBy(row).pivot(col, columns).agg(F.first(value))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import first_category
-from ratewise.functions.windows import top_k_per_group
+from ratewise.functions.windows import ecdf, top_k_per_group
 from ratewise.operators.curate import business_attributes
 
 CITY_TYPES = ["highest_rated_in_city", "most_reviewed_in_city"]
@@ -346,10 +346,7 @@ def activity_ecdf(business_cohorts: DataFrame, user_cohorts: DataFrame) -> DataF
     both = business_cohorts.select("subtrack", "as_of_date", "prior_review_count").unionByName(
         user_cohorts.select("subtrack", "as_of_date", "prior_review_count")
     )
-    counts = both.groupBy("subtrack", "as_of_date", "prior_review_count").agg(F.count(F.lit(1)).alias("entity_count"))
-    key = ["subtrack", "as_of_date"]
-    upto = Window.partitionBy(*key).orderBy("prior_review_count").rowsBetween(Window.unboundedPreceding, 0)
-    return counts.withColumn("ecdf", F.sum("entity_count").over(upto) / F.sum("entity_count").over(Window.partitionBy(*key)))
+    return ecdf(both, "prior_review_count", ["subtrack", "as_of_date"]).withColumnRenamed("count", "entity_count")
 
 
 def first_reviews(fact: DataFrame, n: int = 10) -> DataFrame:

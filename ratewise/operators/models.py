@@ -13,6 +13,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions.windows import smallest_n
 from ratewise.operators.usefulness import GROUP_KEY, ranking_group_metrics
 
 RATING_FEATURES = [
@@ -33,6 +34,12 @@ def category_count(categories: str = "categories") -> F.Column:
     return F.when(blank, F.lit(0)).otherwise(F.size(F.split(c, ",", -1))).cast("int")
 
 
+def hash_cap(df: DataFrame, id_col: str, n: int) -> DataFrame:
+    """The n rows whose ids have the smallest MD5 hash: a repeatable training cap that needs no sort of all rows."""
+    u = F.conv(F.substring(F.md5(F.col(id_col).cast("string")), 1, 13), 16, 10).cast("double") / float(16 ** 13)
+    return smallest_n(df.withColumn("_u", u), n, "_u", id_col).drop("_u")
+
+
 def rating_features(fact: DataFrame, history: DataFrame, splits: DataFrame) -> DataFrame:
     """The fifteen leak-free features of each curated review with its stars and temporal split."""
     hist = history.select("review_id", "user_prior_review_count", "user_prior_avg_stars", "user_prior_std_stars",

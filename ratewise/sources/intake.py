@@ -197,3 +197,41 @@ FROM j
 
 # Review rows without their text column.
 GUARDED_REVIEW_EXPORT_SQL = "SELECT review_id, user_id, business_id, stars, useful, funny, cool, date FROM review"
+
+
+def read_entity_json(spark, path: str, entity: str, key_map: dict[str, str] | None = None) -> DataFrame:
+    """Reads NDJSON files of one entity into its declared columns and types.
+
+    Keys are renamed by ``key_map`` first (for example ``{"yelping_since": "member_since"}``); extra keys are
+    dropped and missing declared keys become NULL. Lines that are not JSON objects, or values that cannot be
+    cast, fail the read (FAILFAST and ANSI casts).
+    """
+    key_map = key_map or {}
+    declared = ENTITY_SCHEMAS[entity]
+    source_names = {v: k for k, v in key_map.items()}
+    # Every value is read as text and cast afterwards, so date text and numbers follow one rule.
+    text_schema = T.StructType([T.StructField(source_names.get(c, c), T.StringType()) for c, _ in declared])
+    raw = spark.read.schema(text_schema).option("mode", "FAILFAST").json(path)
+    cols = []
+    for name, typ in declared:
+        v = F.col(source_names.get(name, name))
+        if typ == "timestamp_ntz":
+            v = F.when(v.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(F.to_timestamp_ntz(v, F.lit(DATE_FORMAT)))
+        else:
+            v = v.cast(typ)
+        cols.append(v.alias(name))
+    return raw.select(*cols)
+
+
+def photo_metadata(lines: DataFrame) -> DataFrame:
+    """Photo metadata from JSON lines (column ``line``): the four fields trimmed, NULL as ''.
+
+    Blank lines are skipped; a line that is not one JSON object fails the job.
+    """
+    blank = F.regexp_replace(F.col("line"), f"{WHITESPACE}+", "") == ""
+    obj = F.from_json(F.col("line"), T.MapType(T.StringType(), T.StringType()))
+    keys = F.json_object_keys(F.col("line"))
+    bad = F.raise_error(F.concat(F.lit("photo metadata line is not a JSON object: "), F.substring(F.col("line"), 1, 80)))
+    rows = lines.where(~blank).select(F.when(keys.isNull(), bad.cast(T.MapType(T.StringType(), T.StringType()))).otherwise(obj).alias("_o"))
+    fields = ["photo_id", "business_id", "caption", "label"]
+    return rows.select(*[F.coalesce(_ws_trim(F.col("_o")[f]), F.lit("")).alias(f) for f in fields])

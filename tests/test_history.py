@@ -95,3 +95,12 @@ def test_value_histogram_closes_last_bin(spark):
     df = spark.createDataFrame([(0,), (5,), (10,), (2000,)], "text_word_count int")
     h = {r["bin"]: r["row_count"] for r in H.value_histogram(df, "text_word_count", bins=10, cap=10).collect()}
     assert len(h) == 10 and h[0] == 1 and h[5] == 1 and h[9] == 2 and sum(h.values()) == 4
+
+
+def test_ecdf_and_matrix(spark):
+    from ratewise.functions.windows import ecdf, metric_matrix
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 3), ("b", 2)], "g string, v long")
+    got = {(r["g"], r["v"]): r["ecdf"] for r in ecdf(df, "v", ["g"]).collect()}
+    assert math.isclose(got[("a", 1)], 2 / 3) and got[("a", 3)] == 1.0 and got[("b", 2)] == 1.0
+    wide = metric_matrix(df.withColumn("m", F.col("v") * 10), "g", "v", "m", [1, 2, 3])
+    assert wide.columns == ["g", "1", "2", "3"]

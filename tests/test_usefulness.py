@@ -90,3 +90,11 @@ def test_feasibility_rollups_include_all_rows(spark, small_dir):
 def test_label_audit_flags_repeats(spark):
     labels = spark.createDataFrame([("a", "A"), ("a", "A"), ("b", None)], "review_id string, age_bucket string")
     assert dict(rows(U.label_scope_audit(labels), "finding_name", "finding_count")) == {"unique_review_id": 1, "age_bucket_not_null": 1}
+
+
+def test_hash_cap_is_exact_and_repeatable(spark):
+    from ratewise.operators.models import hash_cap
+    df = spark.range(1000).withColumn("review_id", F.concat(F.lit("r"), F.col("id").cast("string")))
+    a = rows(hash_cap(df, "review_id", 37), "review_id")
+    assert len(a) == 37 and a == rows(hash_cap(df.repartition(5), "review_id", 37), "review_id")
+    assert hash_cap(df, "review_id", 5000).count() == 1000
