@@ -7,7 +7,7 @@ the data's span however many reviews a hot user or business has, and the join ba
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import first_category, safe_div, sample_std
@@ -281,60 +281,64 @@ def split_candidates(
 ) -> DataFrame:
     """Candidate train/validation/test cut dates at percentiles of the sorted distinct review dates.
 
-    Everything after the first aggregate runs on counts per (date, star), which the data's fixed time
-    span bounds. KS statistics are the largest gaps between the splits' star CDFs on the dense star grid.
+    Everything after the first aggregate runs on counts per (date, star), a table the data's fixed time span
+    bounds (days x star values), materialised once. The KS statistics are the largest gaps between the
+    splits' cumulative star shares on the grid of star values present.
     """
     spark = fact.sparkSession
-    # Reviews per (date, star): at most days-in-span x star values rows, read by every branch below, so it is
-    # materialised once instead of re-deriving the fact per branch.
+    # Reviews per (date, star): at most days-in-span x star values rows, read by every step below.
     counts = cut_lineage(fact.groupBy("review_date", "review_stars").agg(F.count(F.lit(1)).alias("_c")))
+    # One window over the distinct dates (bounded by the span) gives each date its index and the date count.
     dates = counts.select("review_date").distinct()
-    indexed = dates.withColumn("_i", F.row_number().over(Window.orderBy("review_date")) - 1)
-    n_dates = dates.agg(F.count(F.lit(1)).alias("_d"))
+    everything = Window.partitionBy()
+    indexed = dates.select(
+        "review_date", (F.row_number().over(Window.orderBy("review_date")) - 1).alias("_i"),
+        F.count(F.lit(1)).over(everything).alias("_d"),
+    )
     cand = spark.createDataFrame(
         [(f"{a}_{b}", a, b, i) for i, (a, b) in enumerate(percentiles)], "candidate_id string, p1 int, p2 int, _order int"
     )
-    def pos(p):
+
+    def pos(p: str) -> Column:
         return F.bround((F.col("_d") - 1) * F.col(p) / 100.0, 0).cast("int")
 
-    # Both sides are tiny: the candidate list and a one-row date count.
-    cand = cand.crossJoin(F.broadcast(n_dates)).select("candidate_id", "_order", "_d", pos("p1").alias("_i1"), pos("p2").alias("_i2"))
+    # The four candidates meet the few dates at their cut positions.
+    hits = indexed.crossJoin(F.broadcast(cand)).where(
+        (F.col("_i") == pos("p1")) | (F.col("_i") == pos("p2")) | (F.col("_i") == pos("p1") + 1)
+    )
+    cuts = hits.groupBy("candidate_id", "_order").agg(
+        F.max(F.when(F.col("_i") == pos("p1"), F.col("review_date"))).alias("t1"),
+        F.max(F.when(F.col("_i") == pos("p2"), F.col("review_date"))).alias("_t2"),
+        F.max(F.when(F.col("_i") == pos("p1") + 1, F.col("review_date"))).alias("_next"),
+    )
+    cuts = cuts.select("candidate_id", "_order", "t1",
+                       F.when(F.col("_t2") <= F.col("t1"), F.coalesce(F.col("_next"), F.col("_t2"))).otherwise(F.col("_t2")).alias("t2"))
+    split = F.when(F.col("review_date") < F.col("t1"), "train").when(F.col("review_date") >= F.col("t2"), "test").otherwise("val")
+    per_split = counts.crossJoin(F.broadcast(cuts)).groupBy("candidate_id", split.alias("split_name"), "review_stars").agg(
+        F.sum("_c").alias("_c")
+    )
+    # Cumulative counts per candidate, split and star of the grid: a join of a few hundred rows.
+    stars = counts.select(F.col("review_stars").alias("_s")).distinct()
+    cum = per_split.join(F.broadcast(stars), F.col("review_stars") <= F.col("_s")).groupBy("candidate_id", "_s").agg(
+        *[F.sum(F.when(F.col("split_name") == n, F.col("_c")).otherwise(0)).alias(f"_cum_{n}") for n in ("train", "val", "test")]
+    )
+    totals = per_split.groupBy("candidate_id").agg(
+        *[F.sum(F.when(F.col("split_name") == n, F.col("_c")).otherwise(0)).cast("long").alias(f"{n}_rows") for n in ("train", "val", "test")]
+    )
 
-    def at(name):
-        return indexed.select(F.col("_i").alias(f"_{name}_i"), F.col("review_date").alias(name))
+    def share(n: str) -> Column:
+        return F.try_divide(F.col(f"_cum_{n}").cast("double"), F.col(f"{n}_rows").cast("double"))
 
-    cand = (
-        cand.join(at("t1"), F.col("_i1") == F.col("_t1_i"), "left")
-        .join(at("_t2a"), F.col("_i2") == F.col("__t2a_i"), "left")
-        .join(at("_next"), F.least(F.col("_i1") + 1, F.col("_d") - 1) == F.col("__next_i"), "left")
-        .select("candidate_id", "_order", "t1", F.when(F.col("_t2a") <= F.col("t1"), F.col("_next")).otherwise(F.col("_t2a")).alias("t2"))
+    ks = cum.join(totals, "candidate_id").groupBy("candidate_id").agg(
+        F.max(F.abs(share("train") - share("val"))).alias("ks_train_val"),
+        F.max(F.abs(share("train") - share("test"))).alias("ks_train_test"),
+        F.max(F.abs(share("val") - share("test"))).alias("ks_val_test"),
     )
-    split = F.when(F.col("review_date") < F.col("t1"), "train").when(F.col("review_date") >= F.col("t2"), "test").otherwise("val")
-    labelled = counts.crossJoin(F.broadcast(cand)).withColumn("split_name", split)
-    per_split = labelled.groupBy("candidate_id", "split_name", "review_stars").agg(F.sum("_c").alias("review_count"))
-
-    totals = per_split.groupBy("candidate_id").pivot("split_name", ["train", "val", "test"]).agg(F.sum("review_count")).fillna(0)
-    totals = totals.select(
-        "candidate_id", *[F.col(s).cast("long").alias(f"{s}_rows") for s in ("train", "val", "test")]
-    ).withColumn("_total", F.col("train_rows") + F.col("val_rows") + F.col("test_rows"))
-
-    stars = counts.select("review_stars").distinct()
-    splits = spark.createDataFrame([("train",), ("val",), ("test",)], "split_name string")
-    # Four candidates x three splits x a handful of star values.
-    grid = cand.select("candidate_id").crossJoin(F.broadcast(splits)).crossJoin(F.broadcast(stars))
-    dense = grid.join(per_split, ["candidate_id", "split_name", "review_stars"], "left").fillna(0, ["review_count"])
-    wc = Window.partitionBy("candidate_id", "split_name").orderBy("review_stars").rowsBetween(Window.unboundedPreceding, 0)
-    wt = Window.partitionBy("candidate_id", "split_name")
-    dense = dense.withColumn("_cdf", F.try_divide(F.sum("review_count").over(wc).cast("double"), F.sum("review_count").over(wt).cast("double")))
-    cdf = dense.groupBy("candidate_id", "review_stars").pivot("split_name", ["train", "val", "test"]).agg(F.first("_cdf"))
-    ks = cdf.groupBy("candidate_id").agg(
-        F.max(F.abs(F.col("train") - F.col("val"))).alias("ks_train_val"),
-        F.max(F.abs(F.col("train") - F.col("test"))).alias("ks_train_test"),
-        F.max(F.abs(F.col("val") - F.col("test"))).alias("ks_val_test"),
+    out = cuts.join(totals, "candidate_id").join(ks, "candidate_id").withColumn(
+        "_total", F.col("train_rows") + F.col("val_rows") + F.col("test_rows")
     )
-    out = cand.join(totals, "candidate_id").join(ks, "candidate_id")
 
-    def frac(c):
+    def frac(c: Column) -> Column:
         return F.when(F.col("_total") > 0, c / F.col("_total")).otherwise(F.lit(0.0))
 
     out = out.select(
@@ -347,6 +351,7 @@ def split_candidates(
     out = out.withColumn("meets_min_fraction", F.col("min_split_fraction") >= F.lit(min_fraction)).withColumn(
         "meets_ks_threshold", F.coalesce(F.col("ks_train_test") < F.lit(ks_threshold), F.lit(False))
     )
+    # The ranking window covers the four candidate rows.
     rank = Window.orderBy(
         F.desc("meets_min_fraction"), F.desc("meets_ks_threshold"), F.desc("min_split_fraction"),
         F.asc_nulls_last("ks_train_test"), "_order",
