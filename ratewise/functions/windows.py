@@ -141,3 +141,25 @@ def metric_matrix(df: DataFrame, row: str, col: str, value: str, columns: list)
     The column values are given, so no extra job discovers them and the width is fixed by the caller.
     """
     return df.groupBy(row).pivot(col, columns).agg(F.first(value))
+
+
+def rank_by_global_sort(df: DataFrame, group_cols: list[str], order_cols: list[Column | str], rank_col: str = "rank") -> DataFrame:
+    """Row numbers 1..n inside each group by ``order_cols`` (which must order rows uniquely), for groups of any size.
+
+    A window would sort a whole group in one task. Here the rows are sorted globally by (group, order),
+    which range partitioning spreads evenly even when one group holds a third of all rows; each row's
+    position inside its partition comes from the partition-local part of ``monotonically_increasing_id``,
+    and a small table of per-partition counts per group (at most partitions + groups rows) gives the offset
+    of each partition's slice of a group. The sort is deterministic, so a recomputed task numbers the same.
+    """
+    orders = [col_or_name(c) for c in order_cols]
+    ordered = df.orderBy(*[F.col(c) for c in group_cols], *orders)
+    local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    pos = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_local", local)
+    per = pos.groupBy("_pid", *group_cols).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    keys = ["_pid", *group_cols]
+    out = pos.alias("p").join(per.alias("q"), [F.col(f"p.{k}").eqNullSafe(F.col(f"q.{k}")) for k in keys])
+    rank = (F.col("p._local") - F.col("q._first") + 1 + F.col("q._before")).cast("int")
+    return out.select("p.*", rank.alias(rank_col)).drop("_pid", "_local")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import first_category
-from ratewise.functions.windows import ecdf, top_k_per_group
+from ratewise.functions.windows import ecdf, rank_by_global_sort, top_k_per_group
 from ratewise.operators.curate import business_attributes
 
 CITY_TYPES = ["highest_rated_in_city", "most_reviewed_in_city"]
@@ -162,7 +162,8 @@ def cohort_feature_coverage(df: DataFrame, subtrack: str, features: list[str]) -
 def popularity_asof(fact: DataFrame, business: DataFrame, dates: DataFrame, min_support: int = 3) -> DataFrame:
     """Businesses ranked by prior popularity per city and per category at each as-of date, for both subtracks.
 
-    Ranks are row numbers inside one scope (a city or a category) over businesses, not reviews.
+    Ranks are row numbers inside one scope (a city or a category), taken from one global sort so that a
+    city holding a large share of all businesses is still ranked by many tasks.
     """
     daily = fact.groupBy("business_id", "review_date").agg(F.count(F.lit(1)).alias("_n"), F.sum("review_stars").alias("_s"))
     prior = _before(daily, F.col("review_date"), dates).groupBy("business_id", "as_of_date").agg(
@@ -181,11 +182,10 @@ def popularity_asof(fact: DataFrame, business: DataFrame, dates: DataFrame, min_
         rows = ranked.where(F.col(scope).isNotNull())
         if cond is not None:
             rows = rows.where(cond)
-        w = Window.partitionBy("as_of_date", scope).orderBy(*order)
-        parts.append(rows.select(
+        ranked_rows = rank_by_global_sort(rows, ["as_of_date", scope], order, "popularity_rank")
+        parts.append(ranked_rows.select(
             "as_of_date", F.lit(btype).alias("baseline_type"), F.col("city").alias("scope_key"),
-            F.col(scope).alias("scope_value"), "business_id", "prior_review_count", "prior_mean_stars",
-            F.row_number().over(w).cast("int").alias("popularity_rank"),
+            F.col(scope).alias("scope_value"), "business_id", "prior_review_count", "prior_mean_stars", "popularity_rank",
         ))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     subtracks = F.explode(F.array(F.lit("D1"), F.lit("D2"))).alias("subtrack")

@@ -57,7 +57,8 @@ class ColdStart:
 
     @cached_property
     def popularity(self) -> DataFrame:
-        return D.popularity_asof(self.fact, self.t.business, self.dates)
+        """Popularity ranks, materialised once: both candidate builders and the concentration table read them."""
+        return cut_lineage(D.popularity_asof(self.fact, self.t.business, self.dates))
 
     @cached_property
     def business_candidates(self) -> DataFrame:
