@@ -284,7 +284,7 @@ def proxy_correlations(features: DataFrame, groups: DataFrame, r_limit: float =
     fl = long.select(*KEY, vals.alias("_f")).select(*KEY, "_f.feature_name", "_f.v").where(F.col("v").isNotNull())
     glob = merged.select(vals.alias("_f")).select("_f.feature_name", "_f.v").where(F.col("v").isNotNull()).groupBy("feature_name").agg(
         F.count(F.lit(1)).cast("double").alias("_n"), F.sum("v").alias("_S"), F.sum(F.col("v") * F.col("v")).alias("_Q"),
-        F.count_distinct("v").alias("_distinct"),
+        (F.min("v") < F.max("v")).alias("_varies"),
     )
     grp = fl.join(sizes, KEY, "left_semi").groupBy(*KEY, "feature_name").agg(
         F.count(F.lit(1)).cast("double").alias("_n1"), F.sum("v").alias("_S1")
@@ -293,7 +293,7 @@ def proxy_correlations(features: DataFrame, groups: DataFrame, r_limit: float =
     sxy = F.col("_S1") - F.col("_n1") * F.col("_S") / F.col("_n")
     sxx = F.col("_Q") - F.col("_S") * F.col("_S") / F.col("_n")
     syy = F.col("_n1") - F.col("_n1") * F.col("_n1") / F.col("_n")
-    ok = (F.col("_distinct") > 1) & (sxx > 0) & (syy > 0)
+    ok = F.col("_varies") & (sxx > 0) & (syy > 0)
     r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))
     out = out.where(ok).select(
         "feature_name", F.concat_ws("_", "subgroup_type", "subgroup_value").alias("indicator_name"), "subgroup_type",
