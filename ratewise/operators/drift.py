@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.functions.columns import first_category, normalized_city, safe_div, year_month, year_quarter
+from ratewise.functions.columns import first_category, normalized_city, year_month, year_quarter
 from ratewise.functions.stats import corr_p
 from ratewise.operators.curate import FACT_CTE
 from ratewise.functions.windows import spearman
