@@ -202,7 +202,7 @@ GUARDED_REVIEW_EXPORT_SQL = "SELECT review_id, user_id, business_id, stars, usef
 def read_entity_json(spark, path: str, entity: str, key_map: dict[str, str] | None = None) -> DataFrame:
     """Reads NDJSON files of one entity into its declared columns and types.
 
-    Keys are renamed by ``key_map`` first (for example ``{"yelping_since": "member_since"}``); extra keys are
+    Keys are renamed by ``key_map`` first (for example ``{"joined_at": "member_since"}``); extra keys are
     dropped and missing declared keys become NULL. Lines that are not JSON objects, or values that cannot be
     cast, fail the read (FAILFAST and ANSI casts).
     """

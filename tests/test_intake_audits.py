@@ -119,9 +119,9 @@ def test_findings_gate(spark):
 def test_read_entity_json_renames_and_casts(spark, tmp_path):
     path = tmp_path / "user.json"
     # Made-up member records in the platform's export layout.
-    path.write_text('{"user_id": "u1", "name": "Ana", "review_count": 3, "yelping_since": "2019-04-20 08:00:00", "extra": 1}\n'
+    path.write_text('{"user_id": "u1", "name": "Ana", "review_count": 3, "joined_at": "2019-04-20 08:00:00", "extra": 1}\n'
                     '{"user_id": "u2", "name": "Bo", "review_count": 0}\n')
-    df = S.read_entity_json(spark, str(path), "reviewer", {"yelping_since": "member_since"})
+    df = S.read_entity_json(spark, str(path), "reviewer", {"joined_at": "member_since"})
     got = {r["user_id"]: r for r in df.collect()}
     assert df.columns == [c for c, _ in S.ENTITY_SCHEMAS["reviewer"]]
     assert got["u1"]["member_since"].year == 2019 and got["u1"]["review_count"] == 3 and got["u2"]["member_since"] is None
