@@ -460,3 +460,70 @@ WITH tok AS (
 SELECT b.city, lower(trim(b.city)) AS normalized_city, b.state, strftime(ok.ts, '%Y-%m') AS year_month, count(*) AS checkin_count
 FROM ok JOIN business b USING (business_id) WHERE ok.ts IS NOT NULL GROUP BY ALL
 """
+
+
+# Curated reviews with non-blank text, as SQL (DuckDB dialect) over the raw tables: white space as Python's
+# str.strip understands it is listed character by character.
+_WS_CHARS = ("' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || "
+             "chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || "
+             "chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || "
+             "chr(8239) || chr(8287) || chr(12288)")
+TEXTS_CTE = FACT_CTE + f""", texts AS (
+    SELECT f.review_id, f.business_id, r.text, f.review_stars, f.review_date, f.city, f.state, f.categories,
+           trim(r.text, {_WS_CHARS}) AS stripped
+    FROM fact f JOIN r ON f.review_id = r.review_id
+    WHERE r.text IS NOT NULL AND trim(r.text, {_WS_CHARS}) <> ''
+)"""
+
+_POS = ", ".join(f"'{w}'" for w in POSITIVE_WORDS)
+_NEG = ", ".join(f"'{w}'" for w in NEGATIVE_WORDS)
+
+# Lexicon sentiment of every curated text.
+SENTIMENT_SCORE_SQL = "WITH " + TEXTS_CTE + f""", tok AS (
+    SELECT *, regexp_extract_all(lower(text), '[a-z'']+') AS toks FROM texts
+)
+SELECT review_id, business_id, review_stars, review_date, city, state,
+       CASE WHEN len(toks) = 0 THEN 0.0
+            ELSE (len(list_filter(toks, lambda x: x IN ({_POS}))) - len(list_filter(toks, lambda x: x IN ({_NEG})))) / len(toks) END AS sentiment
+FROM tok
+"""
+
+# Lexicon sentiment per star value.
+SENTIMENT_BY_STAR_SQL = "WITH " + TEXTS_CTE + f""", tok AS (
+    SELECT *, regexp_extract_all(lower(text), '[a-z'']+') AS toks FROM texts
+), s AS (
+    SELECT review_stars, CASE WHEN len(toks) = 0 THEN 0.0
+        ELSE (len(list_filter(toks, lambda x: x IN ({_POS}))) - len(list_filter(toks, lambda x: x IN ({_NEG})))) / len(toks) END AS sentiment
+    FROM tok
+)
+SELECT review_stars, count(*) AS sample_size, avg(sentiment) AS mean_polarity, quantile_cont(sentiment, 0.5) AS median_polarity,
+       stddev_samp(sentiment) AS std_polarity
+FROM s GROUP BY review_stars
+"""
+
+# Share of texts per language by the ASCII rule.
+LANGUAGE_MIX_SQL = "WITH " + TEXTS_CTE + """, lang AS (
+    SELECT CASE WHEN length(stripped) = 0 THEN 'unknown'
+                WHEN length(regexp_replace(stripped, '[^\\x00-\\x7F]', '', 'g')) / length(stripped) >= 0.95 THEN 'en'
+                ELSE 'unknown' END AS language
+    FROM texts
+)
+SELECT language, count(*) AS review_count, count(*) / sum(count(*)) OVER () AS fraction FROM lang GROUP BY language
+"""
+
+# Length, non-ASCII and HTML-artifact metrics of the texts.
+TEXT_QUALITY_SQL = "WITH " + TEXTS_CTE + f""", m AS (
+    SELECT CAST(len(regexp_split_to_array(stripped, '[' || {_WS_CHARS} || ']+')) AS DOUBLE) AS words,
+           CASE WHEN length(text) > 0 THEN (length(text) - length(regexp_replace(text, '[^\\x00-\\x7F]', '', 'g'))) / length(text)
+                ELSE 0.0 END AS non_ascii,
+           regexp_matches(text, '(?i)(<[^>]+>|&[a-z]+;)') AS html
+    FROM texts
+), a AS (
+    SELECT count(*)::DOUBLE AS sample_size, avg(words) AS mean_words, quantile_cont(words, 0.5) AS median_words,
+           quantile_cont(words, 0.95) AS p95_words, avg(non_ascii) AS mean_non_ascii_rate,
+           avg(CASE WHEN html THEN 1.0 ELSE 0.0 END) AS html_artifact_rate
+    FROM m
+)
+SELECT metric_name, metric_value FROM a
+UNPIVOT (metric_value FOR metric_name IN (sample_size, mean_words, median_words, p95_words, mean_non_ascii_rate, html_artifact_rate))
+"""
