@@ -527,3 +527,43 @@ TEXT_QUALITY_SQL = "WITH " + TEXTS_CTE + f""", m AS (
 SELECT metric_name, metric_value FROM a
 UNPIVOT (metric_value FOR metric_name IN (sample_size, mean_words, median_words, p95_words, mean_non_ascii_rate, html_artifact_rate))
 """
+
+# Texts of analyzable cities (matched on normalized name; all texts when no city is analyzable).
+_ANALYZABLE_TEXTS = TEXTS_CTE + """, names AS (
+    SELECT DISTINCT lower(trim(city)) AS normalized_city FROM fact GROUP BY city, lower(trim(city)), state HAVING count(*) >= 1000
+), kept AS (
+    SELECT t.*, lower(trim(t.city)) AS normalized_city FROM texts t
+    WHERE NOT EXISTS (SELECT 1 FROM names) OR lower(trim(t.city)) IN (SELECT normalized_city FROM names)
+)"""
+
+# Sentiment per analyzable city key and month.
+SENTIMENT_BY_CITY_MONTH_SQL = "WITH " + _ANALYZABLE_TEXTS + f""", s AS (
+    SELECT *, regexp_extract_all(lower(text), '[a-z'']+') AS toks FROM kept
+), scored AS (
+    SELECT city, normalized_city, state, strftime(review_date, '%Y-%m') AS year_month, review_stars,
+           CASE WHEN len(toks) = 0 THEN 0.0
+                ELSE (len(list_filter(toks, lambda x: x IN ({_POS}))) - len(list_filter(toks, lambda x: x IN ({_NEG})))) / len(toks) END AS sentiment
+    FROM s
+)
+SELECT city, normalized_city, state, year_month, avg(sentiment) AS mean_sentiment, stddev_samp(sentiment) AS std_sentiment,
+       count(*) AS review_count, avg(review_stars) AS mean_stars
+FROM scored GROUP BY ALL
+"""
+
+_KEYWORDS = ", ".join(f"'{k}'" for k in TOPIC_KEYWORDS)
+
+# Quarterly share of texts mentioning each topic keyword per city key and category.
+KEYWORD_TRENDS_SQL = "WITH " + _ANALYZABLE_TEXTS + f""", cells AS (
+    SELECT city, normalized_city, state,
+           CASE WHEN categories IS NULL OR trim(split_part(categories, ',', 1)) = '' THEN 'unknown'
+                ELSE trim(split_part(categories, ',', 1)) END AS category,
+           CAST(year(review_date) AS VARCHAR) || '-Q' || CAST(quarter(review_date) AS VARCHAR) AS year_quarter,
+           lower(text) AS low
+    FROM kept
+), sized AS (SELECT *, count(*) OVER (PARTITION BY city, normalized_city, state, category, year_quarter) AS review_count FROM cells)
+SELECT city, normalized_city, state, category, year_quarter, k AS keyword, count(*) AS frequency, any_value(review_count) AS review_count,
+       count(*) / any_value(review_count) AS relative_frequency
+FROM sized CROSS JOIN (SELECT unnest([{_KEYWORDS}]) AS k) kw
+WHERE contains(low, k)
+GROUP BY city, normalized_city, state, category, year_quarter, k
+"""
