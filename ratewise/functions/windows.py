@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import col_or_name
+from ratewise.session import cut_lineage
 
 
 def top_k_per_group(
@@ -150,12 +151,13 @@ def rank_by_global_sort(df: DataFrame, group_cols: list[str], order_cols: list[C
     which range partitioning spreads evenly even when one group holds a third of all rows; each row's
     position inside its partition comes from the partition-local part of ``monotonically_increasing_id``,
     and a small table of per-partition counts per group (at most partitions + groups rows) gives the offset
-    of each partition's slice of a group. The sort is deterministic, so a recomputed task numbers the same.
+    of each partition's slice of a group. The positioned rows are materialised once, so both readers see the
+    same partition ids and positions whatever a retried task or adaptive coalescing would do.
     """
     orders = [col_or_name(c) for c in order_cols]
     ordered = df.orderBy(*[F.col(c) for c in group_cols], *orders)
     local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    pos = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_local", local)
+    pos = cut_lineage(ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_local", local))
     per = pos.groupBy("_pid", *group_cols).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     per = per.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
