@@ -37,12 +37,6 @@ def char_count(text: Column | str) -> Column:
     return F.length(col_or_name(text))
 
 
-def ws_word_count(text: Column | str) -> Column:
-    """Pieces of the text split on runs of white space, as a reader would count words; 0 for blank text."""
-    t = ws_trim(text)
-    return F.when(t.isNull(), None).when(t == "", F.lit(0)).otherwise(F.size(F.split(t, r"\s+", -1)))
-
-
 def first_category(categories: Column | str, blank: str | None = None, keep_blank: bool = False) -> Column:
     """First comma token of a category list, space-trimmed.
 
@@ -90,8 +84,3 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     """Aggregate Pearson correlation over rows where both values are present; NULL on constant input."""
     x, y = col_or_name(x).cast("double"), col_or_name(y).cast("double")
     return guarded_corr(F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x))
-
-
-def seeded_hash(seed: int, *cols: Column | str) -> Column:
-    """A repeatable pseudo-random order key for sampling."""
-    return F.xxhash64(F.lit(seed), *[col_or_name(c) for c in cols])

@@ -6,7 +6,6 @@ set. Text is reduced to its lengths before any join or shuffle, so the wide colu
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -347,8 +346,3 @@ def business_attributes(business: DataFrame) -> DataFrame:
         filled.alias("attribute_count"),
         has_hours.alias("has_hours"),
     )
-
-
-def stratum_bounds(n: int, total: int, size: int) -> int:
-    """The most rows a stratum of ``size`` may give to a sample of ``n`` out of ``total``."""
-    return min(size, math.ceil(size * n / total))

@@ -456,9 +456,3 @@ def feature_availability(fact: DataFrame, splits: DataFrame, history: DataFrame
         )
         out = out.unionByName(missing)
     return out
-
-
-def split_counts(splits: DataFrame) -> DataFrame:
-    """Reviews per split."""
-    return splits.groupBy("split").agg(F.count(F.lit(1)).alias("review_count"))
-

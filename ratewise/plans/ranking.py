@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratewise.operators import curate
 from ratewise.operators import usefulness as U
@@ -167,10 +166,6 @@ def vote_profile_tables(snap: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def zero_vote_count(snap: DataFrame) -> DataFrame:
-    return snap.agg(F.count_if(F.col("useful") == 0).alias("zero_vote_reviews"))
-
-
 # Small data sets hold far fewer than MIN_GROUPS qualifying groups per age bucket, so these
 # variants recommend every bucket with at least one qualifying group.
 SMALL_DATA_MIN_GROUPS = 1

@@ -8,7 +8,6 @@ receives the columns and filters the later operators ask for.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ENTITY_TABLES = ("business", "reviewer", "review", "tip", "checkin", "photo", "photo_file", "ingest_lines")
 
@@ -52,7 +51,3 @@ def scan(spark: SparkSession, path: str, columns: list[str] | None = None, predi
 def distinct_reviews(review: DataFrame) -> DataFrame:
     """Reviews with repeated deliveries removed; copies share a review_id and are identical, so one is kept."""
     return review.dropDuplicates(["review_id"])
-
-
-def with_ids_only(df: DataFrame, *cols: str) -> DataFrame:
-    return df.select(*[F.col(c) for c in cols])

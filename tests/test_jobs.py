@@ -42,3 +42,15 @@ def test_full_refresh_resumes(spark, tiny, tmp_path):
     assert first["curation"] == second["curation"]
     if first["curation"] == "failed":
         assert second["rating_track"] == "blocked" and second["cold_start_track"] == "blocked"
+
+
+def test_stratified_sample_writes_closure(spark, data_root, tmp_path):
+    from ratewise.plans.curation import write_stratified_sample
+    counts = dict((r["table_name"], r["row_count"]) for r in write_stratified_sample(
+        spark, os.path.join(data_root, "sf0.01"), str(tmp_path / "sample"), n=300).collect())
+    assert counts["fact"] == 300
+    assert {"business", "checkin", "reviewer", "tip_by_business", "tip_by_user"} <= set(counts)
+    sample = spark.read.parquet(str(tmp_path / "sample" / "fact"))
+    users = spark.read.parquet(str(tmp_path / "sample" / "reviewer"))
+    assert users.join(sample.select("user_id").distinct(), "user_id", "left_anti").count() == 0
+    assert (tmp_path / "sample" / "row_counts").exists()
