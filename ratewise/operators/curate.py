@@ -308,6 +308,8 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 ATTRIBUTE_MAP = T.MapType(T.StringType(), T.StringType())
+# Spark's JSON reader accepts single-quoted strings by default; strict JSON does not.
+STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def lenient_attributes(raw: Column | str) -> Column:
@@ -322,13 +324,13 @@ def lenient_attributes(raw: Column | str) -> Column:
         return F.replace(c, F.lit("False"), F.lit("false"))
 
     tries = [text, quoted, literals(text), literals(quoted)]
-    parsed = [F.from_json(t, ATTRIBUTE_MAP) for t in tries]
+    parsed = [F.from_json(t, ATTRIBUTE_MAP, STRICT_JSON) for t in tries]
     return F.coalesce(*parsed, F.create_map().cast(ATTRIBUTE_MAP))
 
 
 def strict_attributes(raw: Column | str) -> Column:
     """Attribute text parsed as strict JSON; NULL when it is not a JSON object."""
-    return F.from_json(F.col(raw) if isinstance(raw, str) else raw, ATTRIBUTE_MAP)
+    return F.from_json(F.col(raw) if isinstance(raw, str) else raw, ATTRIBUTE_MAP, STRICT_JSON)
 
 
 def business_attributes(business: DataFrame) -> DataFrame:
@@ -346,3 +348,30 @@ def business_attributes(business: DataFrame) -> DataFrame:
         filled.alias("attribute_count"),
         has_hours.alias("has_hours"),
     )
+
+
+# Primary category, price range, attribute count and listed hours per business, as independent SQL
+# (DuckDB dialect): attribute text is tried as is, with ' as ", with None/True/False as JSON literals, and both.
+BUSINESS_ATTRIBUTES_SQL = """
+WITH tries AS (
+    SELECT business_id, categories, hours, attributes AS a1, replace(attributes, '''', '"') AS a2,
+           replace(replace(replace(attributes, 'None', 'null'), 'True', 'true'), 'False', 'false') AS a3,
+           replace(replace(replace(replace(attributes, '''', '"'), 'None', 'null'), 'True', 'true'), 'False', 'false') AS a4
+    FROM business
+), parsed AS (
+    SELECT business_id, categories, hours,
+           CASE WHEN json_valid(a1) AND json_type(a1::JSON) = 'OBJECT' THEN a1
+                WHEN json_valid(a2) AND json_type(a2::JSON) = 'OBJECT' THEN a2
+                WHEN json_valid(a3) AND json_type(a3::JSON) = 'OBJECT' THEN a3
+                WHEN json_valid(a4) AND json_type(a4::JSON) = 'OBJECT' THEN a4 END AS attrs
+    FROM tries
+)
+SELECT business_id,
+       CASE WHEN categories IS NULL OR trim(split_part(categories, ',', 1)) = '' THEN NULL ELSE trim(split_part(categories, ',', 1)) END
+           AS primary_category,
+       TRY_CAST(trim(regexp_replace(json_extract_string(attrs, '$.RestaurantsPriceRange2'), '^"+|"+$', '', 'g')) AS INTEGER) AS price_range,
+       CAST(coalesce(len(list_filter(json_keys(attrs), lambda k: coalesce(json_extract_string(attrs, '$."' || k || '"') NOT IN ('', 'None'), false))), 0)
+            AS INTEGER) AS attribute_count,
+       coalesce(hours IS NOT NULL AND hours NOT IN ('', '{}'), false) AS has_hours
+FROM parsed
+"""

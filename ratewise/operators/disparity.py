@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.columns import first_category
 from ratewise.functions.stats import corr_p, ks_p
-from ratewise.operators.curate import business_attributes
+from ratewise.operators.curate import FACT_CTE, business_attributes
 
 DIMENSIONS = ["city", "primary_category", "price_tier", "review_volume_tier"]
 PRICE_TIERS = {1: "low", 2: "medium", 3: "high", 4: "premium"}
@@ -377,3 +377,70 @@ def small_group_audit(tables: dict[str, DataFrame], k: int = MIN_N) -> DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Audit subgroups as SQL common table expressions (DuckDB dialect) over the raw tables. Attribute text is
+# parsed by trying it as is, with ' as ", with None/True/False as JSON literals, and with both.
+SUBGROUPS_CTE = FACT_CTE + """, tries AS (
+    SELECT business_id, city, state, categories, attributes AS a1, replace(attributes, '''', '"') AS a2,
+           replace(replace(replace(attributes, 'None', 'null'), 'True', 'true'), 'False', 'false') AS a3,
+           replace(replace(replace(replace(attributes, '''', '"'), 'None', 'null'), 'True', 'true'), 'False', 'false') AS a4
+    FROM business
+), parsed AS (
+    SELECT business_id, city, state, categories,
+           CASE WHEN json_valid(a1) AND json_type(a1::JSON) = 'OBJECT' THEN a1
+                WHEN json_valid(a2) AND json_type(a2::JSON) = 'OBJECT' THEN a2
+                WHEN json_valid(a3) AND json_type(a3::JSON) = 'OBJECT' THEN a3
+                WHEN json_valid(a4) AND json_type(a4::JSON) = 'OBJECT' THEN a4 END AS attrs
+    FROM tries
+), priced AS (
+    SELECT business_id, city, state, categories,
+           TRY_CAST(trim(regexp_replace(json_extract_string(attrs, '$.RestaurantsPriceRange2'), '^"+|"+$', '', 'g')) AS INTEGER) AS price_range
+    FROM parsed
+), volume AS (SELECT business_id, count(*) AS n FROM fact GROUP BY business_id), subgroups AS (
+    SELECT p.business_id, p.city, p.state,
+           CASE WHEN p.categories IS NULL OR trim(split_part(p.categories, ',', 1)) = '' THEN 'unknown'
+                ELSE trim(split_part(p.categories, ',', 1)) END AS primary_category,
+           CASE p.price_range WHEN 1 THEN 'low' WHEN 2 THEN 'medium' WHEN 3 THEN 'high' WHEN 4 THEN 'premium' ELSE 'missing' END AS price_tier,
+           CASE WHEN coalesce(v.n, 0) < 10 THEN '<10' WHEN coalesce(v.n, 0) < 50 THEN '10-50' ELSE '50+' END AS review_volume_tier
+    FROM priced p LEFT JOIN volume v USING (business_id)
+), long AS (
+    SELECT business_id, 'city' AS subgroup_type, city AS subgroup_value FROM subgroups
+    UNION ALL SELECT business_id, 'primary_category', primary_category FROM subgroups
+    UNION ALL SELECT business_id, 'price_tier', price_tier FROM subgroups
+    UNION ALL SELECT business_id, 'review_volume_tier', review_volume_tier FROM subgroups
+)"""
+
+SUBGROUPS_SQL = "WITH " + SUBGROUPS_CTE + " SELECT * FROM subgroups"
+
+SUBGROUP_SIZES_SQL = "WITH " + SUBGROUPS_CTE + """
+SELECT subgroup_type, subgroup_value, count(*) AS business_count FROM long GROUP BY ALL HAVING count(*) >= 10
+"""
+
+SUBGROUP_COVERAGE_SQL = "WITH " + SUBGROUPS_CTE + """
+SELECT l.subgroup_type, l.subgroup_value, count(DISTINCT f.business_id) AS business_count, count(*) AS review_count,
+       count(DISTINCT f.user_id) AS user_count, avg(f.review_stars) AS mean_stars, avg(f.useful) AS mean_useful
+FROM fact f JOIN long l USING (business_id) GROUP BY ALL HAVING count(DISTINCT f.business_id) >= 10
+"""
+
+STAR_DISPARITY_SQL = "WITH " + SUBGROUPS_CTE + """
+SELECT l.subgroup_type, l.subgroup_value, count(*) AS review_count, avg(f.review_stars) AS mean_stars,
+       quantile_cont(f.review_stars, 0.5) AS median_stars, coalesce(stddev_samp(f.review_stars), 0.0) AS std_stars,
+       avg(CASE WHEN f.review_stars = 5 THEN 1.0 ELSE 0.0 END) AS pct_5star, avg(CASE WHEN f.review_stars = 1 THEN 1.0 ELSE 0.0 END) AS pct_1star
+FROM fact f JOIN long l USING (business_id) GROUP BY ALL HAVING count(*) >= 10
+"""
+
+USEFULNESS_DISPARITY_SQL = "WITH " + SUBGROUPS_CTE + """, overall AS (SELECT avg(CASE WHEN useful = 0 THEN 1.0 ELSE 0.0 END) AS z FROM fact)
+SELECT l.subgroup_type, l.subgroup_value, count(f.useful) AS review_count, avg(f.useful) AS mean_useful,
+       quantile_cont(f.useful, 0.5) AS median_useful, avg(CASE WHEN f.useful = 0 THEN 1.0 ELSE 0.0 END) AS pct_zero_useful,
+       avg(CASE WHEN f.useful = 0 THEN 1.0 ELSE 0.0 END) > 2 * (SELECT z FROM overall) AS is_visibility_desert
+FROM fact f JOIN long l USING (business_id) GROUP BY ALL HAVING count(f.useful) >= 10
+"""
+
+COVERAGE_RETENTION_SQL = SUBGROUP_COVERAGE_SQL.replace("\nSELECT l.subgroup_type", "\n, kept AS (SELECT l.subgroup_type", 1) + """)
+SELECT d.subgroup_type, coalesce(sum(k.review_count), 0) AS retained_reviews,
+       (SELECT count(*) FROM fact WHERE business_id IN (SELECT business_id FROM subgroups)) AS total_reviews,
+       coalesce(sum(k.review_count), 0) / (SELECT count(*) FROM fact WHERE business_id IN (SELECT business_id FROM subgroups)) AS retention_fraction
+FROM (SELECT unnest(['city', 'primary_category', 'price_tier', 'review_volume_tier']) AS subgroup_type) d
+LEFT JOIN kept k USING (subgroup_type) GROUP BY d.subgroup_type
+"""

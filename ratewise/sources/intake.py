@@ -59,7 +59,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     columns = {f: [c for c, _ in ENTITY_SCHEMAS[e]] for f, e in ENTITY_FILES.items()}
     blank = F.regexp_replace(F.col("line"), f"{WHITESPACE}+", "") == ""
     keys = F.json_object_keys(F.col("line"))
-    parsed = F.from_json(F.col("line"), T.MapType(T.StringType(), T.StringType()))
+    parsed = F.from_json(F.col("line"), T.MapType(T.StringType(), T.StringType()), {"allowSingleQuotes": "false"})
     out = lines.where(~blank).select("file_name", "line_number", "line", keys.alias("keys"), parsed.alias("obj"))
     valid = F.col("keys").isNotNull() & F.col("obj").isNotNull()
     required = F.element_at(_lookup(REQUIRED_KEYS), F.col("file_name"))
@@ -211,7 +211,7 @@ def read_entity_json(spark, path: str, entity: str, key_map: dict[str, str] | No
     source_names = {v: k for k, v in key_map.items()}
     # Every value is read as text and cast afterwards, so date text and numbers follow one rule.
     text_schema = T.StructType([T.StructField(source_names.get(c, c), T.StringType()) for c, _ in declared])
-    raw = spark.read.schema(text_schema).option("mode", "FAILFAST").json(path)
+    raw = spark.read.schema(text_schema).option("mode", "FAILFAST").option("allowSingleQuotes", "false").json(path)
     cols = []
     for name, typ in declared:
         v = F.col(source_names.get(name, name))
@@ -229,7 +229,7 @@ def photo_metadata(lines: DataFrame) -> DataFrame:
     Blank lines are skipped; a line that is not one JSON object fails the job.
     """
     blank = F.regexp_replace(F.col("line"), f"{WHITESPACE}+", "") == ""
-    obj = F.from_json(F.col("line"), T.MapType(T.StringType(), T.StringType()))
+    obj = F.from_json(F.col("line"), T.MapType(T.StringType(), T.StringType()), {"allowSingleQuotes": "false"})
     keys = F.json_object_keys(F.col("line"))
     bad = F.raise_error(F.concat(F.lit("photo metadata line is not a JSON object: "), F.substring(F.col("line"), 1, 80)))
     rows = lines.where(~blank).select(F.when(keys.isNull(), bad.cast(T.MapType(T.StringType(), T.StringType()))).otherwise(obj).alias("_o"))
