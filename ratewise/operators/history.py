@@ -456,3 +456,23 @@ def feature_availability(fact: DataFrame, splits: DataFrame, history: DataFrame
         )
         out = out.unionByName(missing)
     return out
+
+# Attribute fill rates for the 15 largest cities, as independent SQL: only strict-JSON attribute objects count.
+ATTRIBUTE_COMPLETENESS_SQL = """
+WITH b AS (
+    SELECT CASE WHEN city IS NULL OR trim(city) = '' THEN 'Unknown' ELSE city END AS group_value,
+           CASE WHEN json_valid(attributes) AND json_type(attributes::JSON) = 'OBJECT' THEN attributes END AS attrs
+    FROM business
+), sizes AS (SELECT group_value, count(*) AS business_count FROM b GROUP BY 1),
+top AS (SELECT * FROM sizes ORDER BY business_count DESC, group_value LIMIT 15),
+keys AS (SELECT DISTINCT unnest(json_keys(attrs)) AS attribute FROM b WHERE attrs IS NOT NULL),
+pairs AS (SELECT group_value, attrs, unnest(json_keys(attrs)) AS attribute FROM b WHERE attrs IS NOT NULL),
+present AS (
+    SELECT group_value, attribute, count(*) AS n FROM pairs
+    WHERE coalesce(json_extract_string(attrs, '$."' || attribute || '"') NOT IN ('', 'None', 'null'), false)
+    GROUP BY ALL
+)
+SELECT t.group_value, k.attribute, t.business_count, coalesce(p.n, 0) / t.business_count AS non_null_fraction,
+       1 - coalesce(p.n, 0) / t.business_count AS null_rate
+FROM top t CROSS JOIN keys k LEFT JOIN present p ON p.group_value = t.group_value AND p.attribute = k.attribute
+"""
