@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.columns import first_category
 from ratewise.functions.windows import ecdf, rank_by_global_sort, top_k_per_group
-from ratewise.operators.curate import business_attributes
+from ratewise.operators.curate import FACT_CTE, business_attributes
 
 CITY_TYPES = ["highest_rated_in_city", "most_reviewed_in_city"]
 CATEGORY_TYPE = "most_reviewed_in_category"
@@ -388,3 +388,30 @@ def popularity_concentration(popularity: DataFrame, top_cities: int = 10) -> Dat
     )
     per = per.withColumn("top10_share", F.col("top10_prior_reviews") / F.col("total_prior_reviews"))
     return top_k_per_group(per, ["as_of_date"], [F.desc("total_prior_reviews"), "city"], top_cities)
+
+
+# Independent SQL (DuckDB dialect) for the review milestones and the accrual curve.
+_FIRST_REVIEWS_CTE = FACT_CTE + """, ranked AS (
+    SELECT business_id, review_date, row_number() OVER (PARTITION BY business_id ORDER BY review_date, review_id) AS rn,
+           min(review_date) OVER (PARTITION BY business_id) AS first_date
+    FROM fact
+)"""
+
+REVIEW_MILESTONES_SQL = "WITH " + _FIRST_REVIEWS_CTE + """, m AS (
+    SELECT business_id, min(review_date) AS first_review_date, max(review_date) AS last_review_date, count(*) AS total_review_count,
+           CAST(max(CASE WHEN rn = 3 THEN review_date - first_date END) AS INTEGER) AS days_to_3rd_review,
+           CAST(max(CASE WHEN rn = 5 THEN review_date - first_date END) AS INTEGER) AS days_to_5th_review,
+           CAST(max(CASE WHEN rn = 10 THEN review_date - first_date END) AS INTEGER) AS days_to_10th_review
+    FROM ranked GROUP BY business_id
+)
+SELECT m.business_id, b.city,
+       CASE WHEN b.categories IS NULL OR trim(split_part(b.categories, ',', 1)) = '' THEN NULL
+            ELSE trim(split_part(b.categories, ',', 1)) END AS primary_category,
+       first_review_date, last_review_date, total_review_count, days_to_3rd_review, days_to_5th_review, days_to_10th_review
+FROM m LEFT JOIN business b USING (business_id)
+"""
+
+ACCRUAL_CURVE_SQL = "WITH " + _FIRST_REVIEWS_CTE + """
+SELECT CAST(rn AS INTEGER) AS review_rank, count(*) AS business_count, quantile_cont(review_date - first_date, 0.5) AS median_days
+FROM ranked WHERE rn <= 10 GROUP BY rn
+"""

@@ -444,3 +444,43 @@ SELECT d.subgroup_type, coalesce(sum(k.review_count), 0) AS retained_reviews,
 FROM (SELECT unnest(['city', 'primary_category', 'price_tier', 'review_volume_tier']) AS subgroup_type) d
 LEFT JOIN kept k USING (subgroup_type) GROUP BY d.subgroup_type
 """
+
+_COVERAGE_ROWS = SUBGROUP_COVERAGE_SQL.replace("\nSELECT l.subgroup_type", "\n, cov AS (SELECT l.subgroup_type", 1) + ")"
+
+# Lorenz points of review volume across the kept subgroups of each dimension.
+LORENZ_CURVE_SQL = _COVERAGE_ROWS + """, ranked AS (
+    SELECT subgroup_type, review_count,
+           row_number() OVER (PARTITION BY subgroup_type ORDER BY review_count, subgroup_value) AS point,
+           sum(review_count) OVER (PARTITION BY subgroup_type ORDER BY review_count, subgroup_value ROWS UNBOUNDED PRECEDING) AS cum,
+           count(*) OVER (PARTITION BY subgroup_type) AS n, sum(review_count) OVER (PARTITION BY subgroup_type) AS tot
+    FROM cov
+), pts AS (
+    SELECT subgroup_type, point, cum, n, tot FROM ranked
+    UNION ALL SELECT subgroup_type, 0, 0, any_value(n), any_value(tot) FROM ranked GROUP BY subgroup_type
+)
+SELECT subgroup_type, CAST(point AS INTEGER) AS point, point / n AS subgroup_share,
+       CASE WHEN tot > 0 THEN cum / tot END AS cumulative_review_share
+FROM pts
+"""
+
+# Gini coefficient and top and bottom 10% shares of review and business counts per dimension.
+IMBALANCE_SQL = _COVERAGE_ROWS + """, measures AS (
+    SELECT subgroup_type, subgroup_value, 'review_count' AS measure, CAST(review_count AS DOUBLE) AS x FROM cov
+    UNION ALL SELECT subgroup_type, subgroup_value, 'business_count', CAST(business_count AS DOUBLE) FROM cov
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY subgroup_type, measure ORDER BY x, subgroup_value) AS i,
+           row_number() OVER (PARTITION BY subgroup_type, measure ORDER BY x DESC, subgroup_value) AS j,
+           count(*) OVER (PARTITION BY subgroup_type, measure) AS n
+    FROM measures
+), agg AS (
+    SELECT subgroup_type, measure, any_value(n) AS n, sum(x) AS tot, sum(i * x) AS ix,
+           sum(CASE WHEN j <= greatest(1, ceil(n * 10 / 100.0)) THEN x ELSE 0 END) AS top,
+           sum(CASE WHEN i <= greatest(1, ceil(n * 10 / 100.0)) THEN x ELSE 0 END) AS bot
+    FROM ranked GROUP BY subgroup_type, measure
+)
+SELECT subgroup_type, measure,
+       CASE WHEN tot > 0 THEN least(1.0, greatest(0.0, 2 * ix / (n * tot) - (n + 1) / n)) ELSE 0.0 END AS gini_coefficient,
+       CASE WHEN tot > 0 THEN top / tot ELSE 0.0 END AS top_10_pct_share,
+       CASE WHEN tot > 0 THEN bot / tot ELSE 0.0 END AS bottom_10_pct_share, n AS subgroup_count
+FROM agg
+"""

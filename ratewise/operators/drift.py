@@ -567,3 +567,16 @@ FROM sized CROSS JOIN (SELECT unnest([{_KEYWORDS}]) AS k) kw
 WHERE contains(low, k)
 GROUP BY city, normalized_city, state, category, year_quarter, k
 """
+
+# Monthly volume and sentiment of the five heaviest city keys.
+TOP_CITY_SERIES_SQL = SENTIMENT_BY_CITY_MONTH_SQL.replace(
+    "\nSELECT city, normalized_city, state, year_month, avg(sentiment)", "\n, monthly AS (SELECT city, normalized_city, state, year_month, avg(sentiment)", 1
+).replace("FROM scored GROUP BY ALL\n", "FROM scored GROUP BY ALL)\n", 1) + """, totals AS (
+    SELECT city, normalized_city, state, sum(review_count) AS t FROM monthly GROUP BY ALL
+), top AS (
+    SELECT city, normalized_city, state, CAST(row_number() OVER (ORDER BY t DESC, city, state) AS INTEGER) AS city_rank
+    FROM totals ORDER BY t DESC, city, state LIMIT 5
+)
+SELECT m.city, m.state, top.city_rank, m.year_month, m.review_count, m.mean_sentiment
+FROM monthly m JOIN top ON m.city = top.city AND m.normalized_city = top.normalized_city AND m.state = top.state
+"""
