@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.columns import first_category
 from ratewise.functions.windows import ecdf, rank_by_global_sort, top_k_per_group
 from ratewise.operators.curate import FACT_CTE, business_attributes
+from ratewise.operators.history import SPLIT_CTE
 
 CITY_TYPES = ["highest_rated_in_city", "most_reviewed_in_city"]
 CATEGORY_TYPE = "most_reviewed_in_category"
@@ -415,3 +416,57 @@ ACCRUAL_CURVE_SQL = "WITH " + _FIRST_REVIEWS_CTE + """
 SELECT CAST(rn AS INTEGER) AS review_rank, count(*) AS business_count, quantile_cont(review_date - first_date, 0.5) AS median_days
 FROM ranked WHERE rn <= 10 GROUP BY rn
 """
+
+# As-of dates (the recommended cut dates) and the cohorts and popularity ranks built on them, as SQL.
+_ASOF_CTE = """, chosen AS (SELECT t1, t2 FROM ranked WHERE recommended),
+asof_dates AS (SELECT t1 AS as_of_date FROM chosen UNION ALL SELECT t2 FROM chosen)"""
+
+BUSINESS_COHORTS_SQL = "WITH " + SPLIT_CTE + _ASOF_CTE + """, prior AS (
+    SELECT b.business_id, a.as_of_date, count(f.review_id) AS n
+    FROM business b CROSS JOIN asof_dates a LEFT JOIN fact f ON f.business_id = b.business_id AND f.review_date < a.as_of_date
+    GROUP BY ALL
+), first_seen AS (SELECT business_id, min(review_date) AS first_seen_date FROM fact GROUP BY business_id)
+SELECT p.business_id, 'D1' AS subtrack, p.as_of_date, p.n AS prior_review_count, s.first_seen_date,
+       CASE WHEN p.n <= 0 THEN 'zero_history' WHEN p.n <= 3 THEN 'sparse_history' WHEN p.n <= 10 THEN 'emerging' ELSE 'established' END AS cohort_label,
+       coalesce(s.first_seen_date <= p.as_of_date AND p.as_of_date - s.first_seen_date <= 30, false) AS seen_within_30d,
+       coalesce(s.first_seen_date <= p.as_of_date AND p.as_of_date - s.first_seen_date <= 90, false) AS seen_within_90d
+FROM prior p LEFT JOIN first_seen s USING (business_id)
+"""
+
+USER_COHORTS_SQL = "WITH " + SPLIT_CTE + _ASOF_CTE + """, ev AS (
+    SELECT user_id, review_date AS d, 1 AS r, 0 AS t FROM fact UNION ALL SELECT user_id, CAST(date AS DATE), 0, 1 FROM tip
+), users AS (SELECT DISTINCT user_id FROM ev), prior AS (
+    SELECT u.user_id, a.as_of_date, coalesce(sum(e.r), 0) AS r, coalesce(sum(e.t), 0) AS t
+    FROM users u CROSS JOIN asof_dates a LEFT JOIN ev e ON e.user_id = u.user_id AND e.d < a.as_of_date GROUP BY ALL
+)
+SELECT user_id, 'D2' AS subtrack, as_of_date, CAST(r AS BIGINT) AS prior_review_count, CAST(t AS BIGINT) AS prior_tip_count,
+       CAST(r + t AS BIGINT) AS prior_total,
+       CASE WHEN r + t <= 0 THEN 'zero_history' WHEN r + t = 1 THEN 'first_interaction' WHEN r + t <= 3 THEN 'early' ELSE 'established' END AS cohort_label,
+       r + t <= 0 AS is_primary_cohort
+FROM prior
+"""
+
+POPULARITY_ASOF_SQL = "WITH " + SPLIT_CTE + _ASOF_CTE + """, prior AS (
+    SELECT f.business_id, a.as_of_date, count(*) AS prior_review_count, avg(f.review_stars) AS prior_mean_stars
+    FROM fact f JOIN asof_dates a ON f.review_date < a.as_of_date GROUP BY ALL
+), meta AS (
+    SELECT business_id, city, CASE WHEN categories IS NULL OR trim(split_part(categories, ',', 1)) = '' THEN NULL
+                                   ELSE trim(split_part(categories, ',', 1)) END AS primary_category
+    FROM business
+), rated AS (SELECT p.*, m.city, m.primary_category FROM prior p JOIN meta m USING (business_id)), ranks AS (
+    SELECT as_of_date, 'most_reviewed_in_city' AS baseline_type, city AS scope_key, city AS scope_value, business_id, prior_review_count,
+           prior_mean_stars, row_number() OVER (PARTITION BY as_of_date, city ORDER BY prior_review_count DESC, prior_mean_stars DESC, business_id) AS popularity_rank
+    FROM rated WHERE city IS NOT NULL
+    UNION ALL
+    SELECT as_of_date, 'highest_rated_in_city', city, city, business_id, prior_review_count, prior_mean_stars,
+           row_number() OVER (PARTITION BY as_of_date, city ORDER BY prior_mean_stars DESC, prior_review_count DESC, business_id)
+    FROM rated WHERE city IS NOT NULL AND prior_review_count >= 3
+    UNION ALL
+    SELECT as_of_date, 'most_reviewed_in_category', city, primary_category, business_id, prior_review_count, prior_mean_stars,
+           row_number() OVER (PARTITION BY as_of_date, primary_category ORDER BY prior_review_count DESC, prior_mean_stars DESC, business_id)
+    FROM rated WHERE primary_category IS NOT NULL
+)
+SELECT s.subtrack, as_of_date, baseline_type, scope_key, scope_value, business_id, prior_review_count, prior_mean_stars,
+       CAST(popularity_rank AS INTEGER) AS popularity_rank
+FROM ranks CROSS JOIN (SELECT unnest(['D1', 'D2']) AS subtrack) s
+"""

@@ -476,3 +476,64 @@ SELECT t.group_value, k.attribute, t.business_count, coalesce(p.n, 0) / t.busine
        1 - coalesce(p.n, 0) / t.business_count AS null_rate
 FROM top t CROSS JOIN keys k LEFT JOIN present p ON p.group_value = t.group_value AND p.attribute = k.attribute
 """
+
+# The four candidate temporal splits with their fractions, KS gaps and the recommendation, as independent SQL.
+SPLIT_CTE = FACT_CTE + """, counts AS (SELECT review_date, review_stars, count(*) AS c FROM fact GROUP BY ALL),
+dates AS (
+    SELECT review_date, row_number() OVER (ORDER BY review_date) - 1 AS i, count(*) OVER () AS d
+    FROM (SELECT DISTINCT review_date FROM counts)
+), cand AS (
+    SELECT * FROM (VALUES ('65_82', 65, 82, 0), ('70_85', 70, 85, 1), ('70_90', 70, 90, 2), ('75_88', 75, 88, 3)) v(candidate_id, p1, p2, ord)
+), pos AS (
+    SELECT c.*, CAST(round_even((n.d - 1) * c.p1 / 100.0, 0) AS BIGINT) AS i1, CAST(round_even((n.d - 1) * c.p2 / 100.0, 0) AS BIGINT) AS i2
+    FROM cand c CROSS JOIN (SELECT DISTINCT d FROM dates) n
+), cuts AS (
+    SELECT p.candidate_id, p.ord, d1.review_date AS t1,
+           CASE WHEN d2.review_date <= d1.review_date THEN coalesce(d3.review_date, d2.review_date) ELSE d2.review_date END AS t2
+    FROM pos p JOIN dates d1 ON d1.i = p.i1 JOIN dates d2 ON d2.i = p.i2 LEFT JOIN dates d3 ON d3.i = p.i1 + 1
+), per AS (
+    SELECT k.candidate_id, CASE WHEN c.review_date < k.t1 THEN 'train' WHEN c.review_date >= k.t2 THEN 'test' ELSE 'val' END AS split_name,
+           c.review_stars, sum(c.c) AS c
+    FROM counts c CROSS JOIN cuts k GROUP BY ALL
+), tot AS (
+    SELECT candidate_id, sum(CASE WHEN split_name = 'train' THEN c ELSE 0 END) AS train_rows,
+           sum(CASE WHEN split_name = 'val' THEN c ELSE 0 END) AS val_rows, sum(CASE WHEN split_name = 'test' THEN c ELSE 0 END) AS test_rows
+    FROM per GROUP BY candidate_id
+), cum AS (
+    SELECT p.candidate_id, s.s, sum(CASE WHEN split_name = 'train' THEN c ELSE 0 END) AS ctr,
+           sum(CASE WHEN split_name = 'val' THEN c ELSE 0 END) AS cva, sum(CASE WHEN split_name = 'test' THEN c ELSE 0 END) AS cte
+    FROM per p JOIN (SELECT DISTINCT review_stars AS s FROM counts) s ON p.review_stars <= s.s GROUP BY ALL
+), ks AS (
+    SELECT c.candidate_id,
+           max(abs(CASE WHEN train_rows > 0 THEN ctr / train_rows END - CASE WHEN val_rows > 0 THEN cva / val_rows END)) AS ks_train_val,
+           max(abs(CASE WHEN train_rows > 0 THEN ctr / train_rows END - CASE WHEN test_rows > 0 THEN cte / test_rows END)) AS ks_train_test,
+           max(abs(CASE WHEN val_rows > 0 THEN cva / val_rows END - CASE WHEN test_rows > 0 THEN cte / test_rows END)) AS ks_val_test
+    FROM cum c JOIN tot t USING (candidate_id) GROUP BY c.candidate_id
+), scored AS (
+    SELECT k.candidate_id, k.ord, k.t1, k.t2, t.train_rows, t.val_rows, t.test_rows,
+           t.train_rows / (t.train_rows + t.val_rows + t.test_rows) AS train_fraction,
+           t.val_rows / (t.train_rows + t.val_rows + t.test_rows) AS val_fraction,
+           t.test_rows / (t.train_rows + t.val_rows + t.test_rows) AS test_fraction,
+           least(t.train_rows, t.val_rows, t.test_rows) / (t.train_rows + t.val_rows + t.test_rows) AS min_split_fraction,
+           s.ks_train_val, s.ks_train_test, s.ks_val_test
+    FROM cuts k JOIN tot t USING (candidate_id) JOIN ks s USING (candidate_id)
+), candidates AS (
+    SELECT *, min_split_fraction >= 0.1 AS meets_min_fraction, coalesce(ks_train_test < 0.05, false) AS meets_ks_threshold FROM scored
+), ranked AS (
+    SELECT *, row_number() OVER (ORDER BY meets_min_fraction DESC, meets_ks_threshold DESC, min_split_fraction DESC,
+                                          ks_train_test ASC NULLS LAST, ord) = 1 AS recommended
+    FROM candidates
+)"""
+
+SPLIT_CANDIDATES_SQL = "WITH " + SPLIT_CTE + """
+SELECT candidate_id, t1, t2, train_rows, val_rows, test_rows, train_fraction, val_fraction, test_fraction, min_split_fraction,
+       ks_train_val, ks_train_test, ks_val_test, meets_min_fraction, meets_ks_threshold, recommended
+FROM ranked
+"""
+
+# Every curated review's temporal split under the recommended cut dates.
+TEMPORAL_SPLIT_SQL = "WITH " + SPLIT_CTE + """, chosen AS (SELECT t1, t2 FROM ranked WHERE recommended)
+SELECT f.review_id, f.review_date, c.t1, c.t2,
+       CASE WHEN f.review_date < c.t1 THEN 'train' WHEN f.review_date < c.t2 THEN 'validation' ELSE 'test' END AS split
+FROM fact f CROSS JOIN chosen c
+"""
