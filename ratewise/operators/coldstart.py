@@ -470,3 +470,126 @@ SELECT s.subtrack, as_of_date, baseline_type, scope_key, scope_value, business_i
        CAST(popularity_rank AS INTEGER) AS popularity_rank
 FROM ranks CROSS JOIN (SELECT unnest(['D1', 'D2']) AS subtrack) s
 """
+
+# Candidate sets and their evaluation (k = 100, cap = 10,000, primary cohort zero_history), as SQL.
+_CANDIDATES_CTE = SPLIT_CTE + _ASOF_CTE.replace(
+    "asof_dates AS (SELECT t1 AS as_of_date FROM chosen UNION ALL SELECT t2 FROM chosen)",
+    "asof_dates AS (SELECT t1 AS as_of_date, t2 AS label_end FROM chosen UNION ALL "
+    "SELECT t2, (SELECT max(review_date) FROM fact) FROM chosen)",
+) + """, bprior AS (
+    SELECT b.business_id, a.as_of_date, count(f.review_id) AS n
+    FROM business b CROSS JOIN asof_dates a LEFT JOIN fact f ON f.business_id = b.business_id AND f.review_date < a.as_of_date GROUP BY ALL
+), bcoh AS (
+    SELECT business_id, as_of_date,
+           CASE WHEN n <= 0 THEN 'zero_history' WHEN n <= 3 THEN 'sparse_history' WHEN n <= 10 THEN 'emerging' ELSE 'established' END AS cohort_label
+    FROM bprior
+), ev AS (SELECT user_id, review_date AS d, 1 AS r, 0 AS t FROM fact UNION ALL SELECT user_id, CAST(date AS DATE), 0, 1 FROM tip),
+uprior AS (
+    SELECT u.user_id, a.as_of_date, coalesce(sum(e.r), 0) + coalesce(sum(e.t), 0) AS n
+    FROM (SELECT DISTINCT user_id FROM ev) u CROSS JOIN asof_dates a LEFT JOIN ev e ON e.user_id = u.user_id AND e.d < a.as_of_date GROUP BY ALL
+), ucoh AS (
+    SELECT user_id, as_of_date,
+           CASE WHEN n <= 0 THEN 'zero_history' WHEN n = 1 THEN 'first_interaction' WHEN n <= 3 THEN 'early' ELSE 'established' END AS cohort_label
+    FROM uprior
+), meta AS (
+    SELECT business_id, city, CASE WHEN categories IS NULL OR trim(split_part(categories, ',', 1)) = '' THEN NULL
+                                   ELSE trim(split_part(categories, ',', 1)) END AS primary_category
+    FROM business
+), prior_pop AS (
+    SELECT f.business_id, a.as_of_date, count(*) AS n, avg(f.review_stars) AS m FROM fact f JOIN asof_dates a ON f.review_date < a.as_of_date GROUP BY ALL
+), rated AS (SELECT p.*, m.city, m.primary_category FROM prior_pop p JOIN meta m USING (business_id)), pool AS (
+    SELECT * FROM (
+        SELECT as_of_date, 'most_reviewed_in_city' AS baseline_type, city AS scope_value, business_id,
+               row_number() OVER (PARTITION BY as_of_date, city ORDER BY n DESC, m DESC, business_id) AS rk
+        FROM rated WHERE city IS NOT NULL
+        UNION ALL
+        SELECT as_of_date, 'highest_rated_in_city', city, business_id,
+               row_number() OVER (PARTITION BY as_of_date, city ORDER BY m DESC, n DESC, business_id)
+        FROM rated WHERE city IS NOT NULL AND n >= 3
+        UNION ALL
+        SELECT as_of_date, 'most_reviewed_in_category', primary_category, business_id,
+               row_number() OVER (PARTITION BY as_of_date, primary_category ORDER BY n DESC, m DESC, business_id)
+        FROM rated WHERE primary_category IS NOT NULL
+    ) WHERE rk <= 100
+), bent AS (
+    SELECT c.business_id, c.as_of_date, c.cohort_label, m.city, m.primary_category FROM (
+        SELECT *, row_number() OVER (PARTITION BY cohort_label, as_of_date ORDER BY business_id) AS q FROM bcoh
+    ) c JOIN meta m USING (business_id) WHERE q <= 10000
+), bfirst AS (
+    SELECT e.business_id, e.as_of_date, e.cohort_label, p.business_id AS cand,
+           min(struct_pack(part := CASE WHEN p.baseline_type = 'most_reviewed_in_category' THEN 1 ELSE 0 END,
+                           t := p.baseline_type, rk := p.rk, id := p.business_id)) AS o
+    FROM bent e JOIN pool p ON p.as_of_date = e.as_of_date AND (
+        (p.baseline_type <> 'most_reviewed_in_category' AND p.scope_value = e.city)
+        OR (p.baseline_type = 'most_reviewed_in_category' AND p.scope_value = e.primary_category))
+    GROUP BY ALL
+), blabel AS (
+    SELECT DISTINCT f.business_id, a.as_of_date FROM fact f JOIN asof_dates a ON f.review_date > a.as_of_date AND f.review_date <= a.label_end
+), bcands AS (
+    SELECT 'D1' AS subtrack, b.as_of_date, b.business_id, b.cohort_label,
+           CAST(row_number() OVER (PARTITION BY b.business_id, b.as_of_date ORDER BY b.o) AS INTEGER) AS candidate_rank,
+           b.cand AS candidate_business_id, l.business_id IS NOT NULL AS has_label
+    FROM bfirst b LEFT JOIN blabel l ON l.business_id = b.business_id AND l.as_of_date = b.as_of_date
+    QUALIFY candidate_rank <= 100
+), uent AS (
+    SELECT user_id, as_of_date, cohort_label FROM (
+        SELECT *, row_number() OVER (PARTITION BY cohort_label, as_of_date ORDER BY user_id) AS q FROM ucoh WHERE cohort_label = 'zero_history'
+    ) WHERE q <= 10000
+), uprof AS (
+    SELECT e.user_id, e.as_of_date, list_distinct(list(f.city)) AS cities,
+           list_filter(list_distinct(list(trim(split_part(f.categories, ',', 1)))), lambda x: x <> '') AS cats
+    FROM uent e LEFT JOIN fact f ON f.user_id = e.user_id AND f.review_date < e.as_of_date GROUP BY ALL
+), uscoped AS (
+    SELECT u.user_id, u.as_of_date, p.business_id AS cand,
+           min(struct_pack(part := CASE WHEN p.baseline_type = 'most_reviewed_in_category' THEN 1 ELSE 0 END,
+                           t := p.baseline_type, rk := p.rk, id := p.business_id)) AS o
+    FROM uprof u JOIN pool p ON p.as_of_date = u.as_of_date AND (
+        (p.baseline_type <> 'most_reviewed_in_category' AND list_contains(u.cities, p.scope_value))
+        OR (p.baseline_type = 'most_reviewed_in_category' AND list_contains(u.cats, p.scope_value)))
+    WHERE NOT EXISTS (SELECT 1 FROM fact s WHERE s.user_id = u.user_id AND s.business_id = p.business_id AND s.review_date < u.as_of_date)
+    GROUP BY ALL
+), uglobal AS (
+    SELECT as_of_date, business_id AS cand, min(struct_pack(t := baseline_type, rk := rk, id := business_id)) AS o FROM pool GROUP BY ALL
+), ulists AS (
+    SELECT user_id, as_of_date, cand, row_number() OVER (PARTITION BY user_id, as_of_date ORDER BY o) AS candidate_rank FROM uscoped
+    UNION ALL
+    SELECT u.user_id, u.as_of_date, g.cand, row_number() OVER (PARTITION BY u.user_id, u.as_of_date ORDER BY g.o)
+    FROM uprof u JOIN uglobal g ON g.as_of_date = u.as_of_date
+    WHERE coalesce(len(list_filter(u.cities, lambda x: x IS NOT NULL)), 0) + coalesce(len(u.cats), 0) = 0
+), ulabel AS (
+    SELECT f.user_id, a.as_of_date, arg_min(f.business_id, struct_pack(d := f.review_date, id := f.review_id)) AS label_business_id
+    FROM fact f JOIN asof_dates a ON f.review_date > a.as_of_date AND f.review_date <= a.label_end GROUP BY ALL
+), ucands AS (
+    SELECT 'D2' AS subtrack, l.as_of_date, l.user_id, e.cohort_label, CAST(l.candidate_rank AS INTEGER) AS candidate_rank,
+           l.cand AS candidate_business_id, b.label_business_id, coalesce(l.cand = b.label_business_id, false) AS is_label
+    FROM ulists l JOIN uent e USING (user_id, as_of_date) LEFT JOIN ulabel b USING (user_id, as_of_date)
+    WHERE l.candidate_rank <= 100
+), evals AS (
+    SELECT 'D1' AS subtrack, business_id AS entity_id, as_of_date, cohort_label, bool_or(has_label) AS has_label,
+           CASE WHEN bool_or(has_label) THEN business_id END AS label_business_id, CAST(count(*) AS INTEGER) AS candidate_set_size
+    FROM bcands GROUP BY business_id, as_of_date, cohort_label
+    UNION ALL
+    SELECT 'D2', user_id, as_of_date, cohort_label, any_value(label_business_id) IS NOT NULL, any_value(label_business_id),
+           CAST(count(*) AS INTEGER)
+    FROM ucands GROUP BY user_id, as_of_date, cohort_label
+)"""
+
+BUSINESS_CANDIDATES_SQL = "WITH " + _CANDIDATES_CTE + """
+SELECT subtrack, as_of_date, business_id, cohort_label, candidate_rank, candidate_business_id, has_label,
+       has_label AND candidate_business_id = business_id AS is_label
+FROM bcands
+"""
+
+USER_CANDIDATES_SQL = "WITH " + _CANDIDATES_CTE + " SELECT * FROM ucands"
+
+EVAL_COHORTS_SQL = "WITH " + _CANDIDATES_CTE + """
+SELECT subtrack || ':' || entity_id || ':' || strftime(as_of_date, '%Y-%m-%d') AS candidate_set_id, subtrack, entity_id, as_of_date,
+       cohort_label, has_label, label_business_id, candidate_set_size
+FROM evals
+"""
+
+COLD_START_TRACK_SQL = "WITH " + _CANDIDATES_CTE + """
+SELECT subtrack, as_of_date, cohort_label, count(*) AS entity_count, avg(CASE WHEN has_label THEN 1.0 ELSE 0.0 END) AS label_rate,
+       avg(candidate_set_size) AS avg_candidate_set_size
+FROM evals GROUP BY ALL
+"""
