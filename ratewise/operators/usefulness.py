@@ -563,18 +563,118 @@ SELECT age_bucket, 'elite_flag', CAST(elite_flag AS DOUBLE), count(*), avg(usefu
 """
 
 # Candidate ranking groups with tie counts and whether each qualifies.
-RANKING_GROUPS_SQL = "WITH " + SNAPSHOT_CTE + """, g AS (
+GROUPS_CTE = SNAPSHOT_CTE + """, g AS (
     SELECT 'business' AS group_type, business_id AS group_id, age_bucket, useful FROM snapshot
     UNION ALL
     SELECT 'category', primary_category, age_bucket, useful FROM snapshot
     WHERE primary_category IS NOT NULL AND trim(primary_category) <> ''
-), v AS (SELECT group_type, group_id, age_bucket, useful, count(*) AS c FROM g GROUP BY ALL)
-SELECT group_type, group_id, age_bucket, sum(c) AS review_count, count(*) AS distinct_useful_count,
-       round(sum(CASE WHEN useful = 0 THEN c ELSE 0 END) / sum(c), 4) AS pct_zero_useful,
-       round(sum(useful * c) / sum(c), 4) AS mean_useful, max(useful) AS max_useful,
-       CAST(sum(c * (c - 1) / 2) AS BIGINT) AS tied_pairs,
-       round(CASE WHEN sum(c) < 2 THEN 1.0 ELSE sum(c * (c - 1) / 2) / (sum(c) * (sum(c) - 1) / 2) END, 4) AS tie_rate,
-       sum(c) >= CASE WHEN group_type = 'business' THEN 5 ELSE 10 END
-           AND count(*) >= CASE WHEN group_type = 'business' THEN 2 ELSE 3 END AS qualifies
-FROM v GROUP BY group_type, group_id, age_bucket
+), v AS (SELECT group_type, group_id, age_bucket, useful, count(*) AS c FROM g GROUP BY ALL),
+groups AS (
+    SELECT group_type, group_id, age_bucket, sum(c) AS review_count, count(*) AS distinct_useful_count,
+           round(sum(CASE WHEN useful = 0 THEN c ELSE 0 END) / sum(c), 4) AS pct_zero_useful,
+           round(sum(useful * c) / sum(c), 4) AS mean_useful, max(useful) AS max_useful,
+           CAST(sum(c * (c - 1) / 2) AS BIGINT) AS tied_pairs,
+           round(CASE WHEN sum(c) < 2 THEN 1.0 ELSE sum(c * (c - 1) / 2) / (sum(c) * (sum(c) - 1) / 2) END, 4) AS tie_rate,
+           sum(c) >= CASE WHEN group_type = 'business' THEN 5 ELSE 10 END
+               AND count(*) >= CASE WHEN group_type = 'business' THEN 2 ELSE 3 END AS qualifies
+    FROM v GROUP BY group_type, group_id, age_bucket
+)"""
+RANKING_GROUPS_SQL = "WITH " + GROUPS_CTE + " SELECT * FROM groups"
+
+# Qualifying groups per age bucket against the default minimum of 1,000.
+RECOMMENDED_BUCKETS_SQL = "WITH " + GROUPS_CTE + """
+SELECT age_bucket, count(*) FILTER (WHERE qualifies AND group_type = 'business') AS business_qualifying_groups,
+       count(*) FILTER (WHERE qualifies AND group_type = 'category') AS category_qualifying_groups,
+       count(*) FILTER (WHERE qualifies) AS total_qualifying_groups, count(*) FILTER (WHERE qualifies) >= 1000 AS recommended_for_modeling
+FROM groups GROUP BY age_bucket
+"""
+
+# Within-group labels: business group first, else category group; shares of rows with useful <= the row's.
+LABELS_CTE = GROUPS_CTE + """, assigned AS (
+    SELECT s.review_id, s.age_bucket, s.useful,
+           CASE WHEN gb.group_id IS NOT NULL THEN 'business' ELSE 'category' END AS group_type,
+           CASE WHEN gb.group_id IS NOT NULL THEN s.business_id ELSE s.primary_category END AS group_id
+    FROM snapshot s
+    LEFT JOIN groups gb ON gb.group_type = 'business' AND gb.qualifies AND gb.group_id = s.business_id AND gb.age_bucket = s.age_bucket
+    LEFT JOIN groups gc ON gc.group_type = 'category' AND gc.qualifies AND gc.group_id = s.primary_category AND gc.age_bucket = s.age_bucket
+    WHERE gb.group_id IS NOT NULL OR gc.group_id IS NOT NULL
+), labels AS (
+    SELECT review_id, group_type, group_id, age_bucket, useful, CASE WHEN useful > 0 THEN 1 ELSE 0 END AS binary_useful,
+           CASE WHEN useful <= 0 THEN '0' WHEN useful <= 1 THEN '1' WHEN useful <= 4 THEN '2-4' WHEN useful <= 9 THEN '5-9' ELSE '10+' END
+               AS graded_useful,
+           round(cume_dist() OVER (PARTITION BY group_type, group_id, age_bucket ORDER BY useful), 6) AS within_group_percentile,
+           CASE WHEN cume_dist() OVER (PARTITION BY group_type, group_id, age_bucket ORDER BY useful) >= 0.9 THEN 1 ELSE 0 END AS top_decile_label
+    FROM assigned
+)"""
+USEFULNESS_LABELS_SQL = "WITH " + LABELS_CTE + " SELECT * FROM labels"
+
+# Pairs per labelled group in closed form.
+PAIRS_CTE = LABELS_CTE + """, vals AS (
+    SELECT group_type, group_id, age_bucket, useful, count(*) AS c, any_value(binary_useful) AS b, any_value(graded_useful) AS gr,
+           any_value(top_decile_label) AS td, any_value(within_group_percentile) AS wp
+    FROM labels GROUP BY ALL
+), pairs AS (
+    SELECT group_type, group_id, age_bucket, sum(c) AS group_size, CAST(sum(c) * (sum(c) - 1) / 2 AS BIGINT) AS raw_pairs,
+           CAST(sum(c * (c - 1) / 2) AS BIGINT) AS tied_pairs,
+           CAST(sum(c) * (sum(c) - 1) / 2 - sum(c * (c - 1) / 2) AS BIGINT) AS valid_pairs,
+           count(*) AS distinct_useful, count(DISTINCT b) AS distinct_binary, count(DISTINCT gr) AS distinct_graded,
+           count(DISTINCT td) AS distinct_top_decile, max(wp) - min(wp) AS percentile_range
+    FROM vals GROUP BY group_type, group_id, age_bucket
+)"""
+GROUP_PAIR_COUNTS_SQL = "WITH " + PAIRS_CTE + " SELECT * FROM pairs"
+
+# Pairwise feasibility per group type and bucket, with 'ALL' roll-ups.
+PAIRWISE_STATS_SQL = "WITH " + PAIRS_CTE + """, rolled AS (
+    SELECT CASE WHEN grouping(group_type) = 1 THEN 'ALL' ELSE group_type END AS group_type,
+           CASE WHEN grouping(age_bucket) = 1 THEN 'ALL' ELSE age_bucket END AS age_bucket,
+           count(*) AS represented_groups, sum(raw_pairs) AS raw_pairs, sum(tied_pairs) AS tied_pairs, sum(valid_pairs) AS valid_pairs,
+           avg(raw_pairs) AS avg_raw_pairs, avg(valid_pairs) AS avg_valid_pairs,
+           avg(CASE WHEN valid_pairs > 0 THEN 1.0 ELSE 0.0 END) AS pct_groups_with_valid_pairs
+    FROM pairs GROUP BY GROUPING SETS ((group_type, age_bucket), (age_bucket), ())
+)
+SELECT group_type, age_bucket, represented_groups, raw_pairs, tied_pairs, valid_pairs, avg_raw_pairs, avg_valid_pairs,
+       pct_groups_with_valid_pairs, CASE WHEN raw_pairs > 0 THEN valid_pairs / raw_pairs ELSE 0.0 END AS valid_pair_fraction,
+       represented_groups >= 1000 AS meets_min_group_gate, represented_groups >= 1000 AND valid_pairs > 0 AS feasibility_signoff
+FROM rolled
+"""
+
+# Listwise feasibility per group type and bucket, with 'ALL' roll-ups and qualifying groups.
+LISTWISE_STATS_SQL = "WITH " + PAIRS_CTE + """, rolled AS (
+    SELECT CASE WHEN grouping(group_type) = 1 THEN 'ALL' ELSE group_type END AS group_type,
+           CASE WHEN grouping(age_bucket) = 1 THEN 'ALL' ELSE age_bucket END AS age_bucket,
+           count(*) AS represented, sum(group_size) AS total_reviews, avg(group_size) AS avg_list_length,
+           quantile_cont(group_size, 0.5) AS median_list_length,
+           avg(CASE WHEN distinct_useful >= 2 THEN 1.0 ELSE 0.0 END) AS pct_non_degenerate_useful,
+           avg(CASE WHEN distinct_binary >= 2 THEN 1.0 ELSE 0.0 END) AS pct_non_degenerate_binary,
+           avg(CASE WHEN distinct_graded >= 2 THEN 1.0 ELSE 0.0 END) AS pct_non_degenerate_graded,
+           avg(CASE WHEN distinct_top_decile >= 2 THEN 1.0 ELSE 0.0 END) AS pct_non_degenerate_top_decile
+    FROM pairs GROUP BY GROUPING SETS ((group_type, age_bucket), (age_bucket), ())
+), qual AS (
+    SELECT CASE WHEN grouping(group_type) = 1 THEN 'ALL' ELSE group_type END AS group_type,
+           CASE WHEN grouping(age_bucket) = 1 THEN 'ALL' ELSE age_bucket END AS age_bucket, count(*) AS q
+    FROM groups WHERE qualifies GROUP BY GROUPING SETS ((group_type, age_bucket), (age_bucket), ())
+)
+SELECT r.group_type, r.age_bucket, total_reviews, avg_list_length, median_list_length, pct_non_degenerate_useful,
+       pct_non_degenerate_binary, pct_non_degenerate_graded, pct_non_degenerate_top_decile,
+       coalesce(q.q, r.represented) AS qualifying_groups_available, r.represented / coalesce(q.q, r.represented) AS represented_group_fraction
+FROM rolled r LEFT JOIN qual q ON q.group_type = r.group_type AND q.age_bucket = r.age_bucket
+"""
+
+# Stable hashed split per labelled group.
+GROUP_HASH_SPLIT_SQL = "WITH " + LABELS_CTE + """, hashed AS (
+    SELECT group_type, group_id, age_bucket, count(*) AS group_size,
+           CAST(CAST(('0x' || substr(md5(group_type || '|' || group_id || '|' || age_bucket), 1, 8)) AS UBIGINT) % 10 AS INTEGER) AS hash_bucket
+    FROM labels GROUP BY ALL
+)
+SELECT group_type, group_id, age_bucket, hash_bucket,
+       CASE WHEN hash_bucket <= 6 THEN 'train' WHEN hash_bucket = 7 THEN 'validation' ELSE 'test' END AS split, group_size
+FROM hashed
+"""
+
+# Repeated reviews and missing age buckets among the labels.
+LABEL_SCOPE_AUDIT_SQL = "WITH " + LABELS_CTE + """, f AS (
+    SELECT 'unique_review_id' AS finding_name, count(*) - count(DISTINCT review_id) AS finding_count FROM labels
+    UNION ALL SELECT 'age_bucket_not_null', count(*) FILTER (WHERE age_bucket IS NULL) FROM labels
+)
+SELECT finding_name, finding_count, CASE WHEN finding_count > 0 THEN 'FAIL' ELSE 'PASS' END AS status FROM f
 """
