@@ -87,3 +87,12 @@ def enforce_gate(gate: DataFrame) -> None:
 
 def as_findings(df: DataFrame, track: str, name: F.Column) -> DataFrame:
     return df.select(F.lit(track).alias("track"), name.alias("finding_name"), F.col("status"))
+
+# Forbidden claims in distinct review texts, as independent SQL (DuckDB dialect).
+CLAIM_SCAN_SQL = """
+WITH docs AS (SELECT review_id AS document_id, any_value(text) AS text FROM review GROUP BY review_id),
+pats AS (SELECT * FROM (VALUES """ + ", ".join(f"('{n}', '(?i){p}')" for n, p in CLAIM_PATTERNS) + """) v(pattern_name, pattern)),
+hits AS (SELECT d.document_id, p.pattern_name, 'FAIL' AS status FROM docs d JOIN pats p ON regexp_matches(d.text, p.pattern))
+SELECT * FROM hits
+UNION ALL SELECT NULL, 'no_claims', 'PASS' WHERE NOT EXISTS (SELECT 1 FROM hits)
+"""

@@ -593,3 +593,56 @@ SELECT subtrack, as_of_date, cohort_label, count(*) AS entity_count, avg(CASE WH
        avg(candidate_set_size) AS avg_candidate_set_size
 FROM evals GROUP BY ALL
 """
+
+_BOTH_COHORTS = SPLIT_CTE + _ASOF_CTE + """, bprior AS (
+    SELECT b.business_id, a.as_of_date, count(f.review_id) AS n
+    FROM business b CROSS JOIN asof_dates a LEFT JOIN fact f ON f.business_id = b.business_id AND f.review_date < a.as_of_date GROUP BY ALL
+), ev AS (SELECT user_id, review_date AS d, 1 AS r, 0 AS t FROM fact UNION ALL SELECT user_id, CAST(date AS DATE), 0, 1 FROM tip),
+uprior AS (
+    SELECT u.user_id, a.as_of_date, coalesce(sum(e.r), 0) AS r, coalesce(sum(e.r), 0) + coalesce(sum(e.t), 0) AS n
+    FROM (SELECT DISTINCT user_id FROM ev) u CROSS JOIN asof_dates a LEFT JOIN ev e ON e.user_id = u.user_id AND e.d < a.as_of_date GROUP BY ALL
+), cohorts AS (
+    SELECT 'D1' AS subtrack, as_of_date, n AS prior_review_count,
+           CASE WHEN n <= 0 THEN 'zero_history' WHEN n <= 3 THEN 'sparse_history' WHEN n <= 10 THEN 'emerging' ELSE 'established' END AS cohort_label
+    FROM bprior
+    UNION ALL
+    SELECT 'D2', as_of_date, r,
+           CASE WHEN n <= 0 THEN 'zero_history' WHEN n = 1 THEN 'first_interaction' WHEN n <= 3 THEN 'early' ELSE 'established' END
+    FROM uprior
+)"""
+
+COHORT_SIZES_SQL = "WITH " + _BOTH_COHORTS + " SELECT subtrack, as_of_date, cohort_label, count(*) AS entity_count FROM cohorts GROUP BY ALL"
+
+ACTIVITY_ECDF_SQL = "WITH " + _BOTH_COHORTS + """, c AS (SELECT subtrack, as_of_date, prior_review_count, count(*) AS entity_count FROM cohorts GROUP BY ALL)
+SELECT subtrack, as_of_date, CAST(prior_review_count AS BIGINT) AS prior_review_count, entity_count,
+       sum(entity_count) OVER (PARTITION BY subtrack, as_of_date ORDER BY prior_review_count) / sum(entity_count) OVER (PARTITION BY subtrack, as_of_date) AS ecdf
+FROM c
+"""
+
+POPULARITY_CONCENTRATION_SQL = POPULARITY_ASOF_SQL.replace(
+    "\nSELECT s.subtrack, as_of_date, baseline_type,", "\n, pop AS (SELECT s.subtrack, as_of_date, baseline_type,", 1
+) + """), city_totals AS (
+    SELECT as_of_date, scope_value AS city, sum(prior_review_count) AS total_prior_reviews,
+           sum(CASE WHEN popularity_rank <= 10 THEN prior_review_count ELSE 0 END) AS top10_prior_reviews
+    FROM pop WHERE subtrack = 'D1' AND baseline_type = 'most_reviewed_in_city' GROUP BY ALL
+)
+SELECT as_of_date, city, total_prior_reviews, top10_prior_reviews, top10_prior_reviews / total_prior_reviews AS top10_share
+FROM city_totals QUALIFY row_number() OVER (PARTITION BY as_of_date ORDER BY total_prior_reviews DESC, city) <= 10
+"""
+
+USER_WARMUP_SQL = "WITH " + SPLIT_CTE + _ASOF_CTE + """, ev AS (
+    SELECT user_id, review_date AS d, 1 AS r, 0 AS t FROM fact UNION ALL SELECT user_id, CAST(date AS DATE), 0, 1 FROM tip
+), uprior AS (
+    SELECT u.user_id, a.as_of_date, coalesce(sum(e.r), 0) + coalesce(sum(e.t), 0) AS n
+    FROM (SELECT DISTINCT user_id FROM ev) u CROSS JOIN asof_dates a LEFT JOIN ev e ON e.user_id = u.user_id AND e.d < a.as_of_date GROUP BY ALL
+), prof AS (
+    SELECT f.user_id, a.as_of_date, string_agg(DISTINCT trim(split_part(f.categories, ',', 1)), '|' ORDER BY trim(split_part(f.categories, ',', 1))) AS prior_categories,
+           string_agg(DISTINCT f.city, '|' ORDER BY f.city) AS prior_cities, avg(f.review_stars) AS prior_avg_stars,
+           avg(f.text_word_count) AS prior_review_length_mean, count(DISTINCT f.business_id) AS prior_unique_business_count
+    FROM fact f JOIN asof_dates a ON f.review_date < a.as_of_date GROUP BY ALL
+)
+SELECT u.user_id, u.as_of_date,
+       CASE WHEN n <= 0 THEN 'zero_history' WHEN n = 1 THEN 'first_interaction' WHEN n <= 3 THEN 'early' ELSE 'established' END AS cohort_label,
+       p.prior_categories, p.prior_cities, p.prior_avg_stars, p.prior_review_length_mean, p.prior_unique_business_count
+FROM uprior u LEFT JOIN prof p USING (user_id, as_of_date)
+"""

@@ -375,3 +375,21 @@ SELECT business_id,
        coalesce(hours IS NOT NULL AND hours NOT IN ('', '{}'), false) AS has_hours
 FROM parsed
 """
+
+# Row counts, key null rates and date ranges per entity table and key column.
+ENTITY_QUALITY_SQL = """
+WITH q AS (
+    SELECT 'business' AS table_name, 'business_id' AS key_column, count(*) AS row_count, count(*) FILTER (WHERE business_id IS NULL) AS nulls,
+           NULL::DATE AS min_date, NULL::DATE AS max_date FROM business
+    UNION ALL SELECT 'reviewer', 'user_id', count(*), count(*) FILTER (WHERE user_id IS NULL), min(member_since)::DATE, max(member_since)::DATE FROM reviewer
+    UNION ALL SELECT 'review', 'review_id', count(*), count(*) FILTER (WHERE review_id IS NULL), min(date)::DATE, max(date)::DATE FROM review
+    UNION ALL SELECT 'review', 'user_id', count(*), count(*) FILTER (WHERE user_id IS NULL), min(date)::DATE, max(date)::DATE FROM review
+    UNION ALL SELECT 'review', 'business_id', count(*), count(*) FILTER (WHERE business_id IS NULL), min(date)::DATE, max(date)::DATE FROM review
+    UNION ALL SELECT 'tip', 'user_id', count(*), count(*) FILTER (WHERE user_id IS NULL), min(date)::DATE, max(date)::DATE FROM tip
+    UNION ALL SELECT 'tip', 'business_id', count(*), count(*) FILTER (WHERE business_id IS NULL), min(date)::DATE, max(date)::DATE FROM tip
+    UNION ALL SELECT 'checkin', 'business_id', count(*), count(*) FILTER (WHERE business_id IS NULL), NULL, NULL FROM checkin
+)
+SELECT table_name, key_column, row_count, CASE WHEN row_count = 0 THEN 0.0 ELSE nulls / row_count END AS null_rate, min_date, max_date,
+       CASE WHEN row_count > 0 AND nulls / row_count > 0.01 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM q
+"""

@@ -478,7 +478,7 @@ FROM top t CROSS JOIN keys k LEFT JOIN present p ON p.group_value = t.group_valu
 """
 
 # The four candidate temporal splits with their fractions, KS gaps and the recommendation, as independent SQL.
-SPLIT_CTE = FACT_CTE + """, counts AS (SELECT review_date, review_stars, count(*) AS c FROM fact GROUP BY ALL),
+SPLIT_STEPS = """, counts AS (SELECT review_date, review_stars, count(*) AS c FROM fact GROUP BY ALL),
 dates AS (
     SELECT review_date, row_number() OVER (ORDER BY review_date) - 1 AS i, count(*) OVER () AS d
     FROM (SELECT DISTINCT review_date FROM counts)
@@ -524,6 +524,7 @@ dates AS (
                                           ks_train_test ASC NULLS LAST, ord) = 1 AS recommended
     FROM candidates
 )"""
+SPLIT_CTE = FACT_CTE + SPLIT_STEPS
 
 SPLIT_CANDIDATES_SQL = "WITH " + SPLIT_CTE + """
 SELECT candidate_id, t1, t2, train_rows, val_rows, test_rows, train_fraction, val_fraction, test_fraction, min_split_fraction,
@@ -537,3 +538,38 @@ SELECT f.review_id, f.review_date, c.t1, c.t2,
        CASE WHEN f.review_date < c.t1 THEN 'train' WHEN f.review_date < c.t2 THEN 'validation' ELSE 'test' END AS split
 FROM fact f CROSS JOIN chosen c
 """
+
+# Reviews per candidate, split and star with within-split shares.
+SPLIT_STAR_BALANCE_SQL = "WITH " + SPLIT_CTE + """
+SELECT candidate_id, split_name, review_stars, c AS review_count, c / sum(c) OVER (PARTITION BY candidate_id, split_name) AS review_fraction
+FROM per
+"""
+
+_SPLIT_ROW_STEPS = """, chosen AS (SELECT t1, t2 FROM ranked WHERE recommended), split_rows AS (
+    SELECT f.*, CASE WHEN f.review_date < c.t1 THEN 'train' WHEN f.review_date < c.t2 THEN 'validation' ELSE 'test' END AS split
+    FROM fact f CROSS JOIN chosen c
+)"""
+_SPLIT_ROWS = SPLIT_CTE + _SPLIT_ROW_STEPS
+
+# User-business pairs present in more than one temporal split.
+SPLIT_OVERLAP_SQL = "WITH " + _SPLIT_ROWS + """, flags AS (
+    SELECT user_id, business_id, bool_or(split = 'train') AS tr, bool_or(split = 'validation') AS va, bool_or(split = 'test') AS te
+    FROM split_rows GROUP BY ALL
+), c AS (
+    SELECT 'train_validation' AS check_name, count(*) FILTER (WHERE tr AND va) AS pair_count FROM flags
+    UNION ALL SELECT 'train_test', count(*) FILTER (WHERE tr AND te) FROM flags
+    UNION ALL SELECT 'validation_test', count(*) FILTER (WHERE va AND te) FROM flags
+    UNION ALL SELECT 'all_three', count(*) FILTER (WHERE tr AND va AND te) FROM flags
+)
+SELECT check_name, pair_count, CASE WHEN pair_count > 0 THEN 'WARN' ELSE 'PASS' END AS status FROM c
+"""
+
+# The fifteen leak-free rating features with stars and split.
+RATING_FEATURES_SQL = "WITH " + _HISTORY_CTE + SPLIT_STEPS + _SPLIT_ROW_STEPS + """
+SELECT s.review_id, s.split, s.review_stars, s.text_char_count, s.text_word_count, s.user_tenure_days, s.review_year, s.review_month,
+       s.latitude, s.longitude, h.user_prior_review_count, h.user_prior_avg_stars, h.user_prior_std_stars, h.biz_prior_review_count,
+       h.biz_prior_avg_stars, h.biz_prior_std_stars,
+       CAST(CASE WHEN s.categories IS NULL OR trim(s.categories) = '' THEN 0 ELSE len(string_split(s.categories, ',')) END AS INTEGER) AS category_count,
+       coalesce(h.user_prior_review_count, 0) = 0 AS is_first_review
+FROM split_rows s JOIN history h USING (review_id)
+"""

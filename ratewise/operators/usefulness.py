@@ -678,3 +678,58 @@ LABEL_SCOPE_AUDIT_SQL = "WITH " + LABELS_CTE + """, f AS (
 )
 SELECT finding_name, finding_count, CASE WHEN finding_count > 0 THEN 'FAIL' ELSE 'PASS' END AS status FROM f
 """
+
+# Vote and age checks of the curated fact before any vote filter.
+SNAPSHOT_QUALITY_SQL = "WITH " + FACT_CTE + """, snapdate AS (
+    SELECT greatest(coalesce((SELECT max(CAST(date AS DATE)) FROM review), DATE '1900-01-01'),
+                    coalesce((SELECT max(CAST(date AS DATE)) FROM tip), DATE '1900-01-01')) AS d
+), q AS (
+    SELECT count(*) AS row_count, count(useful) / count(*) AS useful_nonnull_rate, count(*) FILTER (WHERE useful < 0) AS negative_useful_rows,
+           count(*) FILTER (WHERE review_date > (SELECT d FROM snapdate)) AS negative_age_rows
+    FROM fact
+)
+SELECT *, CASE WHEN coalesce(useful_nonnull_rate, 0) < 0.999 OR negative_age_rows > 0 THEN 'FAIL'
+               WHEN negative_useful_rows > 0 THEN 'WARN' ELSE 'PASS' END AS status
+FROM q
+"""
+
+_RECOMMENDED_ROWS = GROUPS_CTE + """, rec AS (SELECT DISTINCT age_bucket FROM groups WHERE qualifies),
+rows AS (SELECT * FROM snapshot WHERE age_bucket IN (SELECT age_bucket FROM rec))"""
+
+# Pearson correlation of votes with numeric features in buckets with a qualifying group.
+NUMERIC_CORRELATES_SQL = "WITH " + _RECOMMENDED_ROWS + """, long AS (
+    SELECT age_bucket, 'text_word_count' AS feature_name, useful, CAST(text_word_count AS DOUBLE) AS x FROM rows
+    UNION ALL SELECT age_bucket, 'text_char_count', useful, text_char_count FROM rows
+    UNION ALL SELECT age_bucket, 'review_stars', useful, review_stars FROM rows
+    UNION ALL SELECT age_bucket, 'fans', useful, fans FROM rows
+    UNION ALL SELECT age_bucket, 'user_tenure_days', useful, user_tenure_days FROM rows
+)
+SELECT age_bucket, feature_name, 'numeric' AS feature_kind, 'pearson_r' AS metric_name,
+       CASE WHEN count(*) FILTER (WHERE x IS NOT NULL AND useful IS NOT NULL) >= 2
+                 AND var_pop(x) FILTER (WHERE useful IS NOT NULL) > 0 AND var_pop(useful) FILTER (WHERE x IS NOT NULL) > 0
+            THEN corr(useful, x) END AS metric_value,
+       count(*) FILTER (WHERE x IS NOT NULL AND useful IS NOT NULL) AS review_count
+FROM long GROUP BY age_bucket, feature_name
+"""
+
+# Mean-vote differences of flagged and unflagged reviews in buckets with a qualifying group.
+BINARY_EFFECTS_SQL = "WITH " + _RECOMMENDED_ROWS + """, long AS (
+    SELECT age_bucket, 'elite_flag' AS feature_name, useful, CAST(elite_flag AS BIGINT) AS flag FROM rows
+    UNION ALL SELECT age_bucket, 'is_open', useful, is_open FROM rows
+)
+SELECT age_bucket, feature_name, 'binary' AS feature_kind, 'mean_useful_delta' AS metric_name,
+       avg(useful) FILTER (WHERE flag = 1) - avg(useful) FILTER (WHERE flag = 0) AS metric_value, count(flag) AS review_count
+FROM long GROUP BY age_bucket, feature_name
+"""
+
+# Relative mean votes of each bucket's five largest categories.
+CATEGORY_EFFECTS_SQL = "WITH " + _RECOMMENDED_ROWS + """, bm AS (SELECT age_bucket, avg(useful) AS m FROM rows GROUP BY 1),
+cats AS (
+    SELECT age_bucket, primary_category, count(*) AS review_count, avg(useful) AS subgroup_mean_useful,
+           row_number() OVER (PARTITION BY age_bucket ORDER BY count(*) DESC, primary_category) AS rk
+    FROM rows WHERE primary_category IS NOT NULL AND trim(primary_category) <> '' GROUP BY age_bucket, primary_category
+)
+SELECT c.age_bucket, c.primary_category AS subgroup_value, c.review_count, c.subgroup_mean_useful,
+       'relative_mean_useful' AS metric_name, CASE WHEN bm.m <> 0 THEN c.subgroup_mean_useful / bm.m END AS metric_value
+FROM cats c JOIN bm USING (age_bucket) WHERE c.rk <= 5
+"""

@@ -235,3 +235,12 @@ def photo_metadata(lines: DataFrame) -> DataFrame:
     rows = lines.where(~blank).select(F.when(keys.isNull(), bad.cast(T.MapType(T.StringType(), T.StringType()))).otherwise(obj).alias("_o"))
     fields = ["photo_id", "business_id", "caption", "label"]
     return rows.select(*[F.coalesce(_ws_trim(F.col("_o")[f]), F.lit("")).alias(f) for f in fields])
+
+# Photos per allowed intake status and reason, zeros included.
+PHOTO_CONTRACT_SQL = "WITH m AS (" + PHOTO_MANIFEST_SQL + """), vocab AS (
+    SELECT * FROM (VALUES ('usable', 'usable'), ('linked', 'linked'), ('unreadable', 'image_unreadable'),
+        ('missing', 'metadata_missing_keys'), ('missing', 'archive_missing'), ('missing', 'image_file_missing')) v(image_status, reason_code)
+)
+SELECT v.image_status, v.reason_code, count(m.photo_id) AS photo_count
+FROM vocab v LEFT JOIN m ON m.image_status = v.image_status AND m.reason_code = v.reason_code GROUP BY ALL
+"""
