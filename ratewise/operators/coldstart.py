@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.columns import first_category
 from ratewise.functions.windows import ecdf, rank_by_global_sort, top_k_per_group
-from ratewise.operators.curate import FACT_CTE, business_attributes
+from ratewise.operators.curate import ATTRIBUTES_CTE, FACT_CTE, business_attributes
 from ratewise.operators.history import SPLIT_CTE
 
 CITY_TYPES = ["highest_rated_in_city", "most_reviewed_in_city"]
@@ -646,3 +646,33 @@ SELECT u.user_id, u.as_of_date,
        p.prior_categories, p.prior_cities, p.prior_avg_stars, p.prior_review_length_mean, p.prior_unique_business_count
 FROM uprior u LEFT JOIN prof p USING (user_id, as_of_date)
 """
+
+# Early signals of each business cohort row, as SQL (a statement prefix ending in the ``signals`` table).
+EARLY_SIGNALS_CTE = BUSINESS_COHORTS_SQL.replace(
+    "\nSELECT p.business_id, 'D1' AS subtrack,", "\n, bcoh AS (SELECT p.business_id, 'D1' AS subtrack,", 1
+) + """), """ + ATTRIBUTES_CTE + """, tok AS (
+    SELECT business_id, regexp_replace(t, '^\\s+|\\s+$', '', 'g') AS token
+    FROM (SELECT business_id, unnest(string_split(date, ',')) AS t FROM checkin)
+), chk AS (SELECT business_id, CAST(try_strptime(token, '%Y-%m-%d %H:%M:%S') AS DATE) AS d FROM tok WHERE token <> ''),
+signals AS (
+    SELECT c.business_id, c.as_of_date, c.cohort_label, a.price_range, a.has_hours, a.attribute_count, b.latitude, b.longitude,
+           (SELECT avg(f.review_stars) FROM fact f WHERE f.business_id = c.business_id AND f.review_date < c.as_of_date) AS prior_review_mean_stars,
+           (SELECT avg(f.text_word_count) FROM fact f WHERE f.business_id = c.business_id AND f.review_date < c.as_of_date) AS prior_review_mean_length,
+           CASE WHEN c.prior_review_count > 0 THEN
+               (SELECT count(*) FROM tip t WHERE t.business_id = c.business_id AND CAST(t.date AS DATE) < c.as_of_date) END AS prior_tip_count,
+           CASE WHEN c.prior_review_count > 0 THEN
+               (SELECT count(*) FROM chk k WHERE k.business_id = c.business_id AND k.d IS NOT NULL AND k.d < c.as_of_date) END AS prior_checkin_count
+    FROM bcoh c LEFT JOIN business_attrs a USING (business_id) LEFT JOIN business b USING (business_id)
+)"""
+
+BUSINESS_EARLY_SIGNALS_SQL = EARLY_SIGNALS_CTE + " SELECT * FROM signals"
+
+# Candidates the user had reviewed before the as-of date.
+CANDIDATE_CONTAMINATION_SQL = "WITH " + _CANDIDATES_CTE + """
+SELECT count(*) AS candidate_rows,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM fact f WHERE f.user_id = u.user_id AND f.business_id = u.candidate_business_id
+                                       AND f.review_date < u.as_of_date)) AS contaminated_rows,
+       CASE WHEN count(*) FILTER (WHERE EXISTS (SELECT 1 FROM fact f WHERE f.user_id = u.user_id AND f.business_id = u.candidate_business_id
+                                                 AND f.review_date < u.as_of_date)) > 0 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM ucands u
+"""

@@ -352,8 +352,7 @@ def business_attributes(business: DataFrame) -> DataFrame:
 
 # Primary category, price range, attribute count and listed hours per business, as independent SQL
 # (DuckDB dialect): attribute text is tried as is, with ' as ", with None/True/False as JSON literals, and both.
-BUSINESS_ATTRIBUTES_SQL = """
-WITH tries AS (
+ATTRIBUTES_CTE = """tries AS (
     SELECT business_id, categories, hours, attributes AS a1, replace(attributes, '''', '"') AS a2,
            replace(replace(replace(attributes, 'None', 'null'), 'True', 'true'), 'False', 'false') AS a3,
            replace(replace(replace(replace(attributes, '''', '"'), 'None', 'null'), 'True', 'true'), 'False', 'false') AS a4
@@ -365,7 +364,7 @@ WITH tries AS (
                 WHEN json_valid(a3) AND json_type(a3::JSON) = 'OBJECT' THEN a3
                 WHEN json_valid(a4) AND json_type(a4::JSON) = 'OBJECT' THEN a4 END AS attrs
     FROM tries
-)
+), business_attrs AS (
 SELECT business_id,
        CASE WHEN categories IS NULL OR trim(split_part(categories, ',', 1)) = '' THEN NULL ELSE trim(split_part(categories, ',', 1)) END
            AS primary_category,
@@ -374,7 +373,8 @@ SELECT business_id,
             AS INTEGER) AS attribute_count,
        coalesce(hours IS NOT NULL AND hours NOT IN ('', '{}'), false) AS has_hours
 FROM parsed
-"""
+)"""
+BUSINESS_ATTRIBUTES_SQL = "WITH " + ATTRIBUTES_CTE + " SELECT * FROM business_attrs"
 
 # Row counts, key null rates and date ranges per entity table and key column.
 ENTITY_QUALITY_SQL = """
