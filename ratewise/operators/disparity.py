@@ -484,3 +484,77 @@ SELECT subgroup_type, measure,
        CASE WHEN tot > 0 THEN bot / tot ELSE 0.0 END AS bottom_10_pct_share, n AS subgroup_count
 FROM agg
 """
+
+# KS statistics between the 20 largest eligible subgroups of each dimension (no p-values).
+_KS_STEPS = """, star_counts AS (
+    SELECT l.subgroup_type, l.subgroup_value, f.review_stars, count(*) AS c FROM fact f JOIN long l USING (business_id) GROUP BY ALL
+), sizes AS (
+    SELECT subgroup_type, subgroup_value, sum(c) AS n FROM star_counts GROUP BY ALL HAVING sum(c) >= 10
+), chosen AS (
+    SELECT * FROM sizes QUALIFY row_number() OVER (PARTITION BY subgroup_type ORDER BY n DESC, subgroup_value) <= 20
+), grid AS (
+    SELECT c.subgroup_type, c.subgroup_value, c.n, s.review_stars
+    FROM chosen c JOIN (SELECT DISTINCT subgroup_type, review_stars FROM star_counts) s USING (subgroup_type)
+), cdf AS (
+    SELECT g.subgroup_type, g.subgroup_value, g.n, g.review_stars,
+           sum(coalesce(sc.c, 0)) OVER (PARTITION BY g.subgroup_type, g.subgroup_value ORDER BY g.review_stars) / g.n AS f
+    FROM grid g LEFT JOIN star_counts sc USING (subgroup_type, subgroup_value, review_stars)
+), ks AS (
+    SELECT a.subgroup_type, a.subgroup_value AS group_a, b.subgroup_value AS group_b, any_value(a.n) AS n_a, any_value(b.n) AS n_b,
+           max(abs(a.f - b.f)) AS ks_statistic
+    FROM cdf a JOIN cdf b ON a.subgroup_type = b.subgroup_type AND a.review_stars = b.review_stars AND a.subgroup_value < b.subgroup_value
+    GROUP BY ALL
+)"""
+
+# City pairs whose overall star gap reverses inside a shared primary category.
+SIMPSON_FLAGS_SQL = "WITH " + SUBGROUPS_CTE + _KS_STEPS + """, pairs AS (SELECT group_a, group_b FROM ks WHERE subgroup_type = 'city'),
+overall AS (SELECT s.city, count(*) AS n, sum(f.review_stars) AS t FROM fact f JOIN subgroups s USING (business_id) GROUP BY ALL),
+strata AS (
+    SELECT s.city, s.primary_category, count(*) AS n, sum(f.review_stars) AS t
+    FROM fact f JOIN subgroups s USING (business_id) WHERE s.primary_category IS NOT NULL GROUP BY ALL
+), base AS (
+    SELECT p.group_a, p.group_b, oa.t / oa.n - ob.t / ob.n AS overall_diff, sign(oa.t * ob.n - ob.t * oa.n) AS so
+    FROM pairs p JOIN overall oa ON oa.city = p.group_a JOIN overall ob ON ob.city = p.group_b
+), shared AS (
+    SELECT p.group_a, p.group_b, sign(sa.t * sb.n - sb.t * sa.n) AS ss
+    FROM pairs p JOIN strata sa ON sa.city = p.group_a JOIN strata sb ON sb.city = p.group_b AND sb.primary_category = sa.primary_category
+)
+SELECT b.group_a, b.group_b, b.overall_diff, count(s.ss) AS shared_strata,
+       coalesce(bool_or(s.ss <> 0 AND s.ss <> b.so), false) AS simpson_flag
+FROM base b LEFT JOIN shared s USING (group_a, group_b) GROUP BY b.group_a, b.group_b, b.overall_diff
+"""
+
+# Star, vote and coverage parity per dimension and the largest KS gap.
+DISPARITY_AUDIT_TRACK_SQL = "WITH " + SUBGROUPS_CTE + _KS_STEPS + """, stars AS (
+    SELECT l.subgroup_type, l.subgroup_value, avg(f.review_stars) AS v FROM fact f JOIN long l USING (business_id) GROUP BY ALL HAVING count(*) >= 10
+), useful AS (
+    SELECT l.subgroup_type, l.subgroup_value, avg(f.useful) AS v FROM fact f JOIN long l USING (business_id) GROUP BY ALL HAVING count(f.useful) >= 10
+), cov AS (
+    SELECT l.subgroup_type, l.subgroup_value, count(*) AS v FROM fact f JOIN long l USING (business_id) GROUP BY ALL
+    HAVING count(DISTINCT f.business_id) >= 10
+), hi_lo AS (
+    SELECT 'demographic_parity_gap_stars' AS metric_name, subgroup_type, subgroup_value, v,
+           row_number() OVER (PARTITION BY subgroup_type ORDER BY v DESC, subgroup_value) AS hi,
+           row_number() OVER (PARTITION BY subgroup_type ORDER BY v ASC, subgroup_value) AS lo FROM stars
+    UNION ALL
+    SELECT 'demographic_parity_gap_useful', subgroup_type, subgroup_value, v,
+           row_number() OVER (PARTITION BY subgroup_type ORDER BY v DESC, subgroup_value),
+           row_number() OVER (PARTITION BY subgroup_type ORDER BY v ASC, subgroup_value) FROM useful
+    UNION ALL
+    SELECT 'coverage_parity_ratio', subgroup_type, subgroup_value, v,
+           row_number() OVER (PARTITION BY subgroup_type ORDER BY v DESC, subgroup_value),
+           row_number() OVER (PARTITION BY subgroup_type ORDER BY v ASC, subgroup_value) FROM cov
+), pairs AS (
+    SELECT a.metric_name, a.subgroup_type, a.subgroup_value AS group_a, b.subgroup_value AS group_b,
+           CAST(a.v AS DOUBLE) AS value_a, CAST(b.v AS DOUBLE) AS value_b
+    FROM hi_lo a JOIN hi_lo b ON a.metric_name = b.metric_name AND a.subgroup_type = b.subgroup_type AND a.hi = 1 AND b.lo = 1
+)
+SELECT subgroup_type, metric_name, group_a, group_b, value_a, value_b, value_a - value_b AS gap,
+       CASE WHEN metric_name = 'coverage_parity_ratio' THEN CASE WHEN value_a <> 0 THEN value_b / value_a ELSE 0.0 END END AS ratio,
+       CASE WHEN metric_name = 'coverage_parity_ratio' THEN (CASE WHEN value_a <> 0 THEN value_b / value_a ELSE 0.0 END) < 0.5
+            ELSE value_a - value_b > 0.1 END AS exceeds_threshold
+FROM pairs
+UNION ALL
+SELECT subgroup_type, 'calibration_gap', group_a, group_b, NULL, NULL, ks_statistic, NULL, false
+FROM ks QUALIFY row_number() OVER (PARTITION BY subgroup_type ORDER BY ks_statistic DESC, group_a, group_b) = 1
+"""
