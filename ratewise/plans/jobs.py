@@ -187,12 +187,21 @@ def _run_stage(spark: SparkSession, name: str, data_dir: str, out: str) -> None:
         write_disparity_track(spark, data_dir, out)
 
 
+def _next_attempt(spark: SparkSession, stage_dir: str) -> str:
+    """The first ``attempt-N`` folder under ``stage_dir`` that does not exist yet."""
+    n = 1
+    while _exists(spark, f"{stage_dir}/attempt-{n}"):
+        n += 1
+    return f"{stage_dir}/attempt-{n}"
+
+
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Runs every stage whose inputs are ready and which has not finished before; returns one status row per stage.
 
-    A finished stage leaves a marker table in ``out_dir/_done``; a rerun reports it 'reused'. A failing stage is
-    'failed' with its error, and stages that need it are 'blocked'. Without ``out_dir`` the run writes under the
-    session's shared checkpoint folder, one sub-folder per data folder.
+    Each try of a stage writes into a new ``out_dir/<stage>/attempt-N`` folder, so nothing already written is
+    ever deleted; a finished stage leaves a marker naming its attempt in ``out_dir/_done``, and a rerun reports
+    it 'reused'. A failing stage is 'failed' with its error, and stages that need it are 'blocked'. Without
+    ``out_dir`` the run writes under the session's shared checkpoint folder, one sub-folder per data folder.
     """
     if out_dir is None:
         key = hashlib.md5(data_dir.encode()).hexdigest()[:12]
@@ -207,13 +216,14 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             status[name] = ("reused", "", 0.0)
             continue
         start = time.perf_counter()
+        attempt = _next_attempt(spark, f"{out_dir}/{name}")
         try:
-            _run_stage(spark, name, data_dir, f"{out_dir}/{name}")
+            _run_stage(spark, name, data_dir, attempt)
         except Exception as exc:
             log.warning("stage %s failed: %s", name, exc)
             status[name] = ("failed", f"{type(exc).__name__}: {str(exc)[:300]}", time.perf_counter() - start)
             continue
-        spark.createDataFrame([(name,)], "stage string").write.mode("overwrite").parquet(marker)
-        status[name] = ("done", "", time.perf_counter() - start)
+        spark.createDataFrame([(name, attempt)], "stage string, output string").write.mode("errorifexists").parquet(marker)
+        status[name] = ("done", attempt, time.perf_counter() - start)
     rows = [(i, n, *status[n]) for i, (n, _) in enumerate(STAGES)]
     return spark.createDataFrame(rows, "stage_order int, stage string, status string, detail string, seconds double")

@@ -15,14 +15,17 @@ class BannedColumnError(ValueError):
 
 
 def parquet_sink(df: DataFrame, path: str, codec: str = "zstd") -> DataFrame:
-    """Overwrites ``path`` with ``df`` as Parquet (an empty input keeps its schema) and returns the written table."""
-    df.write.mode("overwrite").option("compression", codec).parquet(path)
+    """Writes ``df`` as Parquet to a new ``path`` (an empty input keeps its schema) and returns the written table.
+
+    An existing path is an error: outputs are never replaced, so a caller's folder is never deleted.
+    """
+    df.write.mode("errorifexists").option("compression", codec).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def record_sink(df: DataFrame, path: str, fmt: str) -> None:
-    """Writes JSON Lines (``jsonl``), JSON records (``json``) or CSV with a header (``csv``)."""
-    writer = df.write.mode("overwrite")
+    """Writes JSON Lines (``jsonl``), JSON records (``json``) or CSV with a header (``csv``) to a new path."""
+    writer = df.write.mode("errorifexists")
     if fmt in ("jsonl", "json"):
         writer.json(path)
     elif fmt == "csv":

@@ -4,7 +4,8 @@ Delivery files land in a folder over time (``review.json``, ``review-2024-06-01.
 name before the first '-' or '.' names the entity). A file-source stream picks up new files only, and its
 checkpoint records which files are done, so a stopped run resumes without re-reading finished files. Each
 micro-batch is audited and loaded with the same operators as the batch intake; its outputs go to folders
-keyed by the batch id, written in overwrite mode, so a retried batch replaces its own partial output.
+keyed by the batch id. A retried batch skips every output already committed (its ``_SUCCESS`` file exists)
+and appends the others, so nothing written is ever deleted or doubled.
 """
 
 from __future__ import annotations
@@ -30,17 +31,24 @@ def delivery_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return raw.select(F.element_at(mapping, stem).alias("file_name"), "source_file", "line")
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _load_batch(out_dir: str):
+    def write_once(df: DataFrame, path: str) -> None:
+        if not _committed(df.sparkSession, path):
+            df.write.mode("append").parquet(path)
+
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("file_name").isNotNull()).withColumn("line_number", F.lit(None).cast("long"))
         lines = lines.persist()
         try:
             for file_name, entity in S.ENTITY_FILES.items():
-                typed = S.typed_entity(lines, file_name)
-                typed.write.mode("overwrite").parquet(f"{out_dir}/{entity}/batch_id={batch_id}")
-            S.ingest_audit(lines).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{out_dir}/ingest_audit/batch_id={batch_id}")
-            S.quarantine(lines.drop("source_file")).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+                write_once(S.typed_entity(lines, file_name), f"{out_dir}/{entity}/batch_id={batch_id}")
+            write_once(S.ingest_audit(lines).withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/ingest_audit/batch_id={batch_id}")
+            write_once(S.quarantine(lines.drop("source_file")), f"{out_dir}/quarantine/batch_id={batch_id}")
         finally:
             lines.unpersist()
     return load

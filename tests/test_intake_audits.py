@@ -133,3 +133,12 @@ def test_photo_metadata_lines(spark):
     broken = spark.createDataFrame([("[1, 2]",)], "line string")
     with pytest.raises(Exception):
         S.photo_metadata(broken).collect()
+
+
+def test_sinks_never_replace_existing_outputs(spark, tmp_path):
+    from ratewise.sources.sinks import parquet_sink
+    target = str(tmp_path / "out")
+    parquet_sink(spark.createDataFrame([(1,)], "x int"), target)
+    with pytest.raises(Exception):
+        parquet_sink(spark.createDataFrame([(2,)], "x int"), target)
+    assert [r["x"] for r in spark.read.parquet(target).collect()] == [1]
