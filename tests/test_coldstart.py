@@ -17,6 +17,7 @@ def _d(day):
 
 
 def _setup(spark):
+    # Made-up curated reviews, businesses and tips for the test.
     fact = spark.createDataFrame([
         ("r1", "u1", "b1", 5.0, _d(1), 10, "A", "Food"),
         ("r2", "u2", "b1", 4.0, _d(2), 20, "A", "Food"),

@@ -16,6 +16,7 @@ REVIEWER_SCHEMA = "user_id string, member_since timestamp_ntz, fans long, elite
 
 
 def _tables(spark):
+    # Made-up reviews, businesses and members for the test.
     t = dt.datetime
     review = spark.createDataFrame([
         ("r1", "u1", "b1", 5.0, 1, "great  food", t(2020, 1, 2, 10)),

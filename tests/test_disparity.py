@@ -27,6 +27,7 @@ def test_lorenz_curve_starts_at_origin(spark):
 
 
 def _fact_groups(spark):
+    """Made-up reviews of four businesses in two cities."""
     # City A beats B overall, yet B beats A inside both shared categories.
     fact = [("a1", "A", 5.0)] * 8 + [("a2", "A", 2.0)] * 2 + [("b1", "B", 5.0)] * 1 + [("b2", "B", 3.0)] * 9
     fact = spark.createDataFrame([(f"r{i}", b, "u", s, 0) for i, (b, _, s) in enumerate(fact)],

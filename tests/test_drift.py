@@ -15,6 +15,7 @@ from ratewise.operators import drift as C
 
 
 def test_lexicon_sentiment_example(spark):
+    # Made-up review texts.
     df = spark.createDataFrame([("Great food, great staff, slow bar",), ("",), (None,), ("Très BAD!!",)], "text string")
     got = [r[0] for r in df.select(C.lexicon_sentiment(F.col("text"))).collect()]
     assert math.isclose(got[0], 1 / 6) and got[1] == 0.0 and got[2] == 0.0
@@ -66,6 +67,7 @@ def test_p_values_against_closed_forms():
 
 
 def test_keyword_trends_count_substrings(spark):
+    # Made-up review texts.
     texts = spark.createDataFrame([
         ("r1", "b", "The waitress was slow", 4.0, dt.date(2020, 1, 5), "A", "S", "Food, Bars"),
         ("r2", "b", "No DELIVERY here", 4.0, dt.date(2020, 2, 5), "A", "S", "Food"),
@@ -83,6 +85,7 @@ def test_analyzable_filter_matches_normalized_names(spark):
 
 
 def test_text_quality_and_language(spark):
+    # Made-up texts with markup, accents and blanks.
     texts = spark.createDataFrame([("a b  c",), ("<br>ok",), ("ééé a",), ("  \n ",)], "text string")
     q = dict(rows(C.text_quality(texts)))
     assert q["sample_size"] == 4 and math.isclose(q["html_artifact_rate"], 0.25)

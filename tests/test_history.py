@@ -14,6 +14,7 @@ FACT = "review_id string, user_id string, business_id string, review_date date,
 
 
 def _fact(spark, data):
+    """Made-up curated reviews: (review_id, user, business, day of January 2020, stars)."""
     return spark.createDataFrame([(r, u, b, dt.date(2020, 1, d), s) for r, u, b, d, s in data], FACT)
 
 

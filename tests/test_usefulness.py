@@ -13,6 +13,7 @@ SNAP = "review_id string, business_id string, primary_category string, age_bucke
 
 
 def _snap(spark, data):
+    """Made-up snapshot rows for the test."""
     return spark.createDataFrame(data, SNAP)
 
 
