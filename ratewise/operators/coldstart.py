@@ -676,3 +676,35 @@ SELECT count(*) AS candidate_rows,
                                                  AND f.review_date < u.as_of_date)) > 0 THEN 'FAIL' ELSE 'PASS' END AS status
 FROM ucands u
 """
+
+# Coverage of each early-signal and warm-up feature per cohort label, dates pooled.
+COHORT_FEATURE_COVERAGE_SQL = EARLY_SIGNALS_CTE + """, ev AS (
+    SELECT user_id, review_date AS d, 1 AS r, 0 AS t FROM fact UNION ALL SELECT user_id, CAST(date AS DATE), 0, 1 FROM tip
+), uprior AS (
+    SELECT u.user_id, a.as_of_date, coalesce(sum(e.r), 0) + coalesce(sum(e.t), 0) AS n
+    FROM (SELECT DISTINCT user_id FROM ev) u CROSS JOIN asof_dates a LEFT JOIN ev e ON e.user_id = u.user_id AND e.d < a.as_of_date GROUP BY ALL
+), prof AS (
+    SELECT f.user_id, a.as_of_date, string_agg(DISTINCT trim(split_part(f.categories, ',', 1)), '|') AS prior_categories,
+           string_agg(DISTINCT f.city, '|') AS prior_cities, avg(f.review_stars) AS prior_avg_stars,
+           avg(f.text_word_count) AS prior_review_length_mean, count(DISTINCT f.business_id) AS prior_unique_business_count
+    FROM fact f JOIN asof_dates a ON f.review_date < a.as_of_date GROUP BY ALL
+), warm AS (
+    SELECT CASE WHEN n <= 0 THEN 'zero_history' WHEN n = 1 THEN 'first_interaction' WHEN n <= 3 THEN 'early' ELSE 'established' END AS cohort_label,
+           p.prior_categories, p.prior_cities, p.prior_avg_stars, p.prior_review_length_mean, p.prior_unique_business_count
+    FROM uprior u LEFT JOIN prof p USING (user_id, as_of_date)
+), long AS (
+    SELECT 'D1' AS subtrack, cohort_label, f.feature_name, f.present FROM signals, LATERAL (VALUES
+        ('price_range', price_range IS NOT NULL), ('has_hours', has_hours IS NOT NULL), ('attribute_count', attribute_count IS NOT NULL),
+        ('latitude', latitude IS NOT NULL), ('longitude', longitude IS NOT NULL),
+        ('prior_review_mean_stars', prior_review_mean_stars IS NOT NULL), ('prior_review_mean_length', prior_review_mean_length IS NOT NULL),
+        ('prior_tip_count', prior_tip_count IS NOT NULL), ('prior_checkin_count', prior_checkin_count IS NOT NULL)) f(feature_name, present)
+    UNION ALL
+    SELECT 'D2', cohort_label, f.feature_name, f.present FROM warm, LATERAL (VALUES
+        ('prior_categories', prior_categories IS NOT NULL), ('prior_cities', prior_cities IS NOT NULL),
+        ('prior_avg_stars', prior_avg_stars IS NOT NULL), ('prior_review_length_mean', prior_review_length_mean IS NOT NULL),
+        ('prior_unique_business_count', prior_unique_business_count IS NOT NULL)) f(feature_name, present)
+)
+SELECT subtrack, cohort_label AS segment_label, feature_name, count(*) AS row_count, count(*) FILTER (WHERE present) AS non_null_count,
+       count(*) FILTER (WHERE present) / count(*) AS coverage_rate
+FROM long GROUP BY ALL
+"""

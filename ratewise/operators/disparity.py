@@ -558,3 +558,35 @@ UNION ALL
 SELECT subgroup_type, 'calibration_gap', group_a, group_b, NULL, NULL, ks_statistic, NULL, false
 FROM ks QUALIFY row_number() OVER (PARTITION BY subgroup_type ORDER BY ks_statistic DESC, group_a, group_b) = 1
 """
+
+# Counts under ten left in the published disparity tables, with up to three example subgroups.
+SMALL_GROUP_AUDIT_SQL = "WITH " + SUBGROUPS_CTE + """, sizes AS (
+    SELECT subgroup_type, subgroup_value, count(*) AS business_count FROM long GROUP BY ALL HAVING count(*) >= 10
+), cov AS (
+    SELECT l.subgroup_type, l.subgroup_value, count(DISTINCT f.business_id) AS business_count, count(*) AS review_count,
+           count(DISTINCT f.user_id) AS user_count
+    FROM fact f JOIN long l USING (business_id) GROUP BY ALL HAVING count(DISTINCT f.business_id) >= 10
+), stars AS (
+    SELECT l.subgroup_type, l.subgroup_value, count(*) AS review_count FROM fact f JOIN long l USING (business_id) GROUP BY ALL HAVING count(*) >= 10
+), useful AS (
+    SELECT l.subgroup_type, l.subgroup_value, count(f.useful) AS review_count FROM fact f JOIN long l USING (business_id)
+    GROUP BY ALL HAVING count(f.useful) >= 10
+), cells AS (
+    SELECT 'subgroup_sizes' AS table_name, 'business_count' AS count_column, subgroup_value, business_count AS v FROM sizes
+    UNION ALL SELECT 'subgroup_coverage', 'business_count', subgroup_value, business_count FROM cov
+    UNION ALL SELECT 'subgroup_coverage', 'review_count', subgroup_value, review_count FROM cov
+    UNION ALL SELECT 'subgroup_coverage', 'user_count', subgroup_value, user_count FROM cov
+    UNION ALL SELECT 'star_disparity', 'review_count', subgroup_value, review_count FROM stars
+    UNION ALL SELECT 'usefulness_disparity', 'review_count', subgroup_value, review_count FROM useful
+), tabs AS (
+    SELECT * FROM (VALUES ('subgroup_sizes', 'business_count'), ('subgroup_coverage', 'business_count'), ('subgroup_coverage', 'review_count'),
+        ('subgroup_coverage', 'user_count'), ('star_disparity', 'review_count'), ('usefulness_disparity', 'review_count')) t(table_name, count_column)
+), low AS (
+    SELECT table_name, count_column, subgroup_value, row_number() OVER (PARTITION BY table_name, count_column ORDER BY subgroup_value) AS k
+    FROM cells WHERE coalesce(v, 0) < 10
+)
+SELECT t.table_name, t.count_column, count(l.subgroup_value) AS violation_count,
+       coalesce(string_agg(l.subgroup_value, ', ' ORDER BY l.subgroup_value) FILTER (WHERE l.k <= 3), '') AS examples,
+       CASE WHEN count(l.subgroup_value) > 0 THEN 'WARN' ELSE 'PASS' END AS status
+FROM tabs t LEFT JOIN low l USING (table_name, count_column) GROUP BY ALL
+"""

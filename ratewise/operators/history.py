@@ -573,3 +573,26 @@ SELECT s.review_id, s.split, s.review_stars, s.text_char_count, s.text_word_coun
        coalesce(h.user_prior_review_count, 0) = 0 AS is_first_review
 FROM split_rows s JOIN history h USING (review_id)
 """
+
+# Share of reviews per split with each base and history feature present.
+FEATURE_AVAILABILITY_SQL = "WITH " + _HISTORY_CTE + SPLIT_STEPS + _SPLIT_ROW_STEPS + """, j AS (
+    SELECT s.*, h.user_prior_review_count, h.user_prior_avg_stars, h.user_prior_std_stars, h.biz_prior_review_count,
+           h.biz_prior_avg_stars, h.biz_prior_std_stars
+    FROM split_rows s LEFT JOIN history h USING (review_id)
+), long AS (
+    SELECT split, f.feature_name, f.source, f.present FROM j, LATERAL (VALUES
+        ('review_stars', 'fact', review_stars IS NOT NULL), ('text_char_count', 'fact', text_char_count IS NOT NULL),
+        ('text_word_count', 'fact', text_word_count IS NOT NULL), ('user_tenure_days', 'fact', user_tenure_days IS NOT NULL),
+        ('review_year', 'fact', review_year IS NOT NULL), ('review_month', 'fact', review_month IS NOT NULL),
+        ('latitude', 'fact', latitude IS NOT NULL), ('longitude', 'fact', longitude IS NOT NULL),
+        ('user_prior_review_count', 'history', user_prior_review_count IS NOT NULL),
+        ('user_prior_avg_stars', 'history', user_prior_avg_stars IS NOT NULL),
+        ('user_prior_std_stars', 'history', user_prior_std_stars IS NOT NULL),
+        ('biz_prior_review_count', 'history', biz_prior_review_count IS NOT NULL),
+        ('biz_prior_avg_stars', 'history', biz_prior_avg_stars IS NOT NULL),
+        ('biz_prior_std_stars', 'history', biz_prior_std_stars IS NOT NULL)) f(feature_name, source, present)
+)
+SELECT feature_name, split, count(*) AS total_reviews, count(*) FILTER (WHERE present) AS non_null_reviews,
+       count(*) FILTER (WHERE present) / count(*) AS availability_fraction, 'ok' AS artifact_status, any_value(source) AS source_artifact
+FROM long GROUP BY feature_name, split
+"""

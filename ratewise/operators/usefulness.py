@@ -733,3 +733,32 @@ SELECT c.age_bucket, c.primary_category AS subgroup_value, c.review_count, c.sub
        'relative_mean_useful' AS metric_name, CASE WHEN bm.m <> 0 THEN c.subgroup_mean_useful / bm.m END AS metric_value
 FROM cats c JOIN bm USING (age_bucket) WHERE c.rk <= 5
 """
+
+# Balance, degeneracy and ties of each label scheme, ranked.
+LABEL_SCHEME_SUMMARY_SQL = "WITH " + LABELS_CTE + """, long AS (
+    SELECT group_type, group_id, age_bucket, s.scheme, s.label FROM labels, LATERAL (VALUES
+        ('binary_useful', CAST(binary_useful AS VARCHAR)), ('graded_useful', graded_useful),
+        ('within_group_percentile', CAST(within_group_percentile AS VARCHAR)), ('top_decile_label', CAST(top_decile_label AS VARCHAR))
+    ) s(scheme, label)
+), counts AS (SELECT scheme, group_type, group_id, age_bucket, label, count(*) AS c FROM long WHERE label IS NOT NULL GROUP BY ALL),
+per_group AS (
+    SELECT scheme, sum(c) AS n, count(*) AS d, sum(c * (c - 1) / 2) AS tied FROM counts GROUP BY scheme, group_type, group_id, age_bucket
+), grp AS (
+    SELECT scheme, avg(CASE WHEN d >= 2 THEN 1.0 ELSE 0.0 END) AS nd, avg(CASE WHEN n < 2 THEN 1.0 ELSE tied / (n * (n - 1) / 2) END) AS tr
+    FROM per_group GROUP BY scheme
+), cls AS (
+    SELECT scheme, sum(c) AS labeled_reviews, count(*) AS distinct_label_count, max(c) AS mx, sum(CASE WHEN label = '1' THEN c ELSE 0 END) AS pos
+    FROM (SELECT scheme, label, sum(c) AS c FROM counts GROUP BY ALL) GROUP BY scheme
+), summary AS (
+    SELECT c.scheme, c.labeled_reviews, c.distinct_label_count, round(c.mx / c.labeled_reviews, 6) AS max_class_fraction,
+           round(CASE WHEN c.scheme IN ('binary_useful', 'top_decile_label') THEN c.pos / c.labeled_reviews ELSE 0 END, 6) AS positive_fraction,
+           round(g.nd, 6) AS non_degenerate_fraction, round(g.tr, 6) AS mean_tie_rate,
+           round(c.mx / c.labeled_reviews, 6) < 0.95 AS passes_balance_gate
+    FROM cls c JOIN grp g USING (scheme)
+), ranked AS (
+    SELECT *, CAST(row_number() OVER (ORDER BY passes_balance_gate DESC, non_degenerate_fraction DESC, mean_tie_rate, max_class_fraction,
+                                       CASE WHEN scheme = 'top_decile_label' THEN 0 ELSE 1 END, scheme) AS INTEGER) AS rank
+    FROM summary
+)
+SELECT *, CASE WHEN rank = 1 THEN 'primary' WHEN rank = 2 THEN 'secondary' ELSE '' END AS selection FROM ranked
+"""
