@@ -590,3 +590,20 @@ SELECT t.table_name, t.count_column, count(l.subgroup_value) AS violation_count,
        CASE WHEN count(l.subgroup_value) > 0 THEN 'WARN' ELSE 'PASS' END AS status
 FROM tabs t LEFT JOIN low l USING (table_name, count_column) GROUP BY ALL
 """
+
+# Price-tier coverage and populated dimensions of the subgroups.
+SUBGROUP_DIAGNOSTICS_SQL = "WITH " + SUBGROUPS_CTE + """, d AS (
+    SELECT count(*) AS total_businesses, count(*) FILTER (WHERE price_tier <> 'missing') AS businesses_with_price_tier,
+           CAST((count(*) FILTER (WHERE city IS NOT NULL AND city NOT IN ('missing', 'unknown')) > 0)::INT
+              + (count(*) FILTER (WHERE primary_category IS NOT NULL AND primary_category NOT IN ('missing', 'unknown')) > 0)::INT
+              + (count(*) FILTER (WHERE price_tier IS NOT NULL AND price_tier NOT IN ('missing', 'unknown')) > 0)::INT
+              + (count(*) FILTER (WHERE review_volume_tier IS NOT NULL AND review_volume_tier NOT IN ('missing', 'unknown')) > 0)::INT AS INTEGER)
+               AS populated_dimensions
+    FROM subgroups
+)
+SELECT total_businesses, businesses_with_price_tier,
+       CASE WHEN total_businesses > 0 THEN 1 - businesses_with_price_tier / total_businesses ELSE 1.0 END AS null_rate,
+       coalesce(businesses_with_price_tier / total_businesses >= 0.25, false) AS meets_min_coverage, populated_dimensions,
+       CASE WHEN populated_dimensions < 3 THEN 'WARN' ELSE 'PASS' END AS status
+FROM d
+"""

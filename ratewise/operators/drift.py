@@ -580,3 +580,59 @@ TOP_CITY_SERIES_SQL = SENTIMENT_BY_CITY_MONTH_SQL.replace(
 SELECT m.city, m.state, top.city_rank, m.year_month, m.review_count, m.mean_sentiment
 FROM monthly m JOIN top ON m.city = top.city AND m.normalized_city = top.normalized_city AND m.state = top.state
 """
+
+# Spearman correlation (average ranks) of stars and sentiment per review and over city-month means.
+SENTIMENT_STAR_SPEARMAN_SQL = SENTIMENT_BY_CITY_MONTH_SQL.replace(
+    "\nSELECT city, normalized_city, state, year_month, avg(sentiment)", "\n, monthly AS (SELECT city, normalized_city, state, year_month, avg(sentiment)", 1
+).replace("FROM scored GROUP BY ALL\n", "FROM scored GROUP BY ALL)\n", 1) + f""", all_scores AS (
+    SELECT review_stars AS x, CASE WHEN len(toks) = 0 THEN 0.0
+        ELSE (len(list_filter(toks, lambda w: w IN ({_POS}))) - len(list_filter(toks, lambda w: w IN ({_NEG})))) / len(toks) END AS y
+    FROM (SELECT review_stars, regexp_extract_all(lower(text), '[a-z'']+') AS toks FROM texts)
+), pairs AS (
+    SELECT 'review' AS level, x, y FROM all_scores WHERE x IS NOT NULL AND y IS NOT NULL
+    UNION ALL SELECT 'city_month', mean_stars, mean_sentiment FROM monthly WHERE mean_stars IS NOT NULL AND mean_sentiment IS NOT NULL
+), ranked AS (
+    SELECT level, rank() OVER (PARTITION BY level ORDER BY x) + (count(*) OVER (PARTITION BY level, x) - 1) / 2.0 AS rx,
+           rank() OVER (PARTITION BY level ORDER BY y) + (count(*) OVER (PARTITION BY level, y) - 1) / 2.0 AS ry
+    FROM pairs
+), c AS (
+    SELECT level, count(*) AS n, CASE WHEN count(*) >= 2 AND var_pop(rx) > 0 AND var_pop(ry) > 0 THEN corr(rx, ry) END AS spearman_corr
+    FROM ranked GROUP BY level
+)
+SELECT level, n, spearman_corr,
+       CASE WHEN level = 'city_month' THEN 'INFO' WHEN spearman_corr IS NULL OR spearman_corr < 0.3 THEN 'WARN' ELSE 'PASS' END AS status
+FROM c
+"""
+
+# Same-month and one-step-lagged Pearson and Spearman correlations of check-ins and sentiment per city.
+CHECKIN_SENTIMENT_CORR_SQL = SENTIMENT_BY_CITY_MONTH_SQL.replace(
+    "\nSELECT city, normalized_city, state, year_month, avg(sentiment)", "\n, monthly AS (SELECT city, normalized_city, state, year_month, avg(sentiment)", 1
+).replace("FROM scored GROUP BY ALL\n", "FROM scored GROUP BY ALL)\n", 1) + """, ctok AS (
+    SELECT business_id, regexp_replace(t, '^\\\\s+|\\\\s+$', '', 'g') AS token
+    FROM (SELECT business_id, unnest(string_split(date, ',')) AS t FROM checkin)
+), cok AS (SELECT business_id, try_strptime(token, '%Y-%m-%d %H:%M:%S') AS ts FROM ctok WHERE token <> ''),
+chk AS (
+    SELECT b.city, b.state, strftime(cok.ts, '%Y-%m') AS year_month, count(*) AS checkin_count
+    FROM cok JOIN business b USING (business_id) WHERE cok.ts IS NOT NULL GROUP BY ALL
+), paired AS (
+    SELECT c.city, c.state, c.year_month, c.checkin_count, m.mean_sentiment,
+           lag(c.checkin_count) OVER (PARTITION BY c.city, c.state ORDER BY c.year_month) AS prev
+    FROM chk c JOIN monthly m ON m.city = c.city AND m.state = c.state AND m.year_month = c.year_month
+), ranked AS (
+    SELECT city, state, checkin_count AS x, mean_sentiment AS y, 'same' AS kind FROM paired
+    UNION ALL SELECT city, state, prev, mean_sentiment, 'lag' FROM paired WHERE prev IS NOT NULL
+), rr AS (
+    SELECT *, rank() OVER (PARTITION BY city, state, kind ORDER BY x) + (count(*) OVER (PARTITION BY city, state, kind, x) - 1) / 2.0 AS rx,
+           rank() OVER (PARTITION BY city, state, kind ORDER BY y) + (count(*) OVER (PARTITION BY city, state, kind, y) - 1) / 2.0 AS ry
+    FROM ranked
+), stats AS (
+    SELECT city, state, kind, count(*) AS n,
+           CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS p,
+           CASE WHEN count(*) >= 2 AND var_pop(rx) > 0 AND var_pop(ry) > 0 THEN corr(rx, ry) END AS s
+    FROM rr GROUP BY ALL
+)
+SELECT a.city, a.state, a.n AS paired_months, a.p AS pearson_corr, a.s AS spearman_corr,
+       CASE WHEN b.n >= 2 THEN b.p END AS lag1_pearson_corr, CASE WHEN b.n >= 2 THEN b.s END AS lag1_spearman_corr
+FROM stats a LEFT JOIN stats b ON b.city = a.city AND b.state = a.state AND b.kind = 'lag'
+WHERE a.kind = 'same'
+"""

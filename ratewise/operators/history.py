@@ -596,3 +596,29 @@ SELECT feature_name, split, count(*) AS total_reviews, count(*) FILTER (WHERE pr
        count(*) FILTER (WHERE present) / count(*) AS availability_fraction, 'ok' AS artifact_status, any_value(source) AS source_artifact
 FROM long GROUP BY feature_name, split
 """
+
+# Histogram of word counts capped at 1,000 in 100 equal-width bins, last bin closed.
+VALUE_HISTOGRAM_SQL = "WITH " + FACT_CTE + """, v AS (
+    SELECT CAST(least(text_word_count, 1000) AS DOUBLE) AS x FROM fact WHERE text_word_count IS NOT NULL
+), b AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+binned AS (
+    SELECT CAST(CASE WHEN b.hi = b.lo THEN 0 ELSE least(floor((v.x - b.lo) / ((b.hi - b.lo) / 100)), 99) END AS INTEGER) AS bin, count(*) AS c
+    FROM v CROSS JOIN b GROUP BY 1
+)
+SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + g.bin * ((b.hi - b.lo) / 100) AS bin_start, b.lo + (g.bin + 1) * ((b.hi - b.lo) / 100) AS bin_end,
+       coalesce(binned.c, 0) AS row_count
+FROM (SELECT unnest(range(100)) AS bin) g CROSS JOIN b LEFT JOIN binned USING (bin)
+"""
+
+# The overall share of curated reviews with text.
+NONEMPTY_TEXT_RATE_SQL = "WITH " + FACT_CTE + """
+SELECT count(text_word_count) / count(*) AS nonempty_text_rate,
+       CASE WHEN count(text_word_count) / count(*) < 0.99 THEN 'WARN' ELSE 'PASS' END AS status
+FROM fact
+"""
+
+# Attribute fill rates for the 15 largest primary categories.
+ATTRIBUTE_COMPLETENESS_BY_CATEGORY_SQL = ATTRIBUTE_COMPLETENESS_SQL.replace(
+    "CASE WHEN city IS NULL OR trim(city) = '' THEN 'Unknown' ELSE city END AS group_value",
+    "CASE WHEN categories IS NULL OR trim(split_part(categories, ',', 1)) = '' THEN 'Unknown' ELSE trim(split_part(categories, ',', 1)) END AS group_value",
+)

@@ -762,3 +762,29 @@ per_group AS (
 )
 SELECT *, CASE WHEN rank = 1 THEN 'primary' WHEN rank = 2 THEN 'secondary' ELSE '' END AS selection FROM ranked
 """
+
+# NDCG@10 and top-decile recall@10 per group for the length-only and stars-only comparators.
+RANKING_GROUP_METRICS_SQL = "WITH " + LABELS_CTE + """, scored AS (
+    SELECT l.*, s.text_word_count, s.review_stars FROM labels l JOIN snapshot s USING (review_id)
+), long AS (
+    SELECT 'text_length_only' AS model, group_type, group_id, age_bucket, review_id, useful, top_decile_label,
+           CAST(text_word_count AS DOUBLE) AS score FROM scored
+    UNION ALL
+    SELECT 'review_stars_only', group_type, group_id, age_bucket, review_id, useful, top_decile_label, review_stars FROM scored
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY model, group_type, group_id, age_bucket ORDER BY score DESC NULLS LAST, review_id) AS r,
+           row_number() OVER (PARTITION BY model, group_type, group_id, age_bucket ORDER BY useful DESC, review_id) AS ri,
+           count(*) OVER (PARTITION BY model, group_type, group_id, age_bucket) AS n,
+           sum(top_decile_label) OVER (PARTITION BY model, group_type, group_id, age_bucket) AS pos
+    FROM long
+), per_group AS (
+    SELECT model, group_type, group_id, age_bucket, any_value(n) AS group_size, any_value(pos) AS pos,
+           sum(CASE WHEN r <= 10 THEN useful / log2(r + 1) ELSE 0 END) AS dcg,
+           sum(CASE WHEN ri <= 10 THEN useful / log2(ri + 1) ELSE 0 END) AS idcg,
+           sum(CASE WHEN r <= 10 THEN top_decile_label ELSE 0 END) AS hits
+    FROM ranked GROUP BY model, group_type, group_id, age_bucket
+)
+SELECT model, group_type, group_id, age_bucket, group_size, CASE WHEN idcg > 0 THEN dcg / idcg ELSE 0.0 END AS ndcg_at_10,
+       CASE WHEN pos > 0 THEN hits / pos END AS recall_at_10_top_decile
+FROM per_group WHERE group_size >= 2
+"""

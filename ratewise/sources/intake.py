@@ -244,3 +244,43 @@ PHOTO_CONTRACT_SQL = "WITH m AS (" + PHOTO_MANIFEST_SQL + """), vocab AS (
 SELECT v.image_status, v.reason_code, count(m.photo_id) AS photo_count
 FROM vocab v LEFT JOIN m ON m.image_status = v.image_status AND m.reason_code = v.reason_code GROUP BY ALL
 """
+
+# The raw delivery's lines classified (DuckDB dialect): object keys, missing and extra keys.
+_REQUIRED_VALUES = ", ".join(f"('{f}', [{', '.join(repr(k) for k in ks)}])" for f, ks in REQUIRED_KEYS.items())
+_DECLARED_VALUES = ", ".join(
+    f"('{f}', [{', '.join(repr(c) for c, _ in ENTITY_SCHEMAS[e])}])" for f, e in ENTITY_FILES.items()
+)
+INGEST_LINES_CTE = f"""req AS (SELECT * FROM (VALUES {_REQUIRED_VALUES}) v(file_name, required)),
+decl AS (SELECT * FROM (VALUES {_DECLARED_VALUES}) v(file_name, declared)),
+lines AS (
+    SELECT l.file_name, l.line_number, l.line,
+           CASE WHEN json_valid(l.line) AND json_type(l.line::JSON) = 'OBJECT' THEN json_keys(l.line::JSON) END AS keys
+    FROM ingest_lines l WHERE regexp_replace(l.line, '\\s', '', 'g') <> ''
+), classified AS (
+    SELECT l.*, keys IS NOT NULL AS is_object, list_filter(r.required, lambda k: NOT list_contains(l.keys, k)) AS missing,
+           list_filter(l.keys, lambda k: NOT list_contains(d.declared, k)) AS extra
+    FROM lines l LEFT JOIN req r USING (file_name) LEFT JOIN decl d USING (file_name)
+)"""
+
+# Per delivery file: lines checked, invalid JSON, incomplete objects, extra keys and loaded rows.
+RAW_INGEST_SQL = "WITH " + INGEST_LINES_CTE + """, extras AS (
+    SELECT file_name, string_agg(DISTINCT k, ', ' ORDER BY k) AS extra_keys_observed
+    FROM (SELECT file_name, unnest(extra) AS k FROM classified WHERE is_object) GROUP BY file_name
+), counts AS (
+    SELECT file_name, count(*) AS lines_checked, count(*) FILTER (WHERE NOT is_object) AS invalid_json_lines,
+           count(*) FILTER (WHERE is_object AND len(missing) > 0) AS missing_key_lines,
+           count(*) FILTER (WHERE is_object AND len(missing) = 0) AS loaded_rows
+    FROM classified GROUP BY file_name
+)
+SELECT c.file_name, lines_checked, invalid_json_lines, missing_key_lines, coalesce(e.extra_keys_observed, '') AS extra_keys_observed, loaded_rows,
+       CASE WHEN invalid_json_lines > 0 OR missing_key_lines > 0 THEN 'WARN' ELSE 'PASS' END AS status
+FROM counts c LEFT JOIN extras e USING (file_name)
+"""
+
+# Blank, invalid and incomplete delivery lines with their reason.
+INGEST_QUARANTINE_SQL = "WITH " + INGEST_LINES_CTE + """
+SELECT file_name, line_number, line, 'blank' AS reason FROM ingest_lines WHERE regexp_replace(line, '\\s', '', 'g') = ''
+UNION ALL
+SELECT file_name, line_number, line, CASE WHEN NOT is_object THEN 'invalid_json' ELSE 'missing_keys:' || array_to_string(missing, ',') END
+FROM classified WHERE NOT is_object OR len(missing) > 0
+"""
