@@ -7,8 +7,10 @@ missing flag per feature) is fitted on training rows only.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,11 +57,9 @@ def rating_features(fact: DataFrame, history: DataFrame, splits: DataFrame) -> D
 
 
 def gbt_pipeline(features: list[str], label: str, seed: int = 42, max_iter: int = 200) -> Pipeline:
-    """Median imputation and missing flags, then boosted trees: squared loss, rate 0.05, depth 6, 50 rows per leaf."""
-    imputed = [f"_imp_{f}" for f in features]
+    """Imputed features and missing flags, then boosted trees: squared loss, rate 0.05, depth 6, 50 rows per leaf."""
     return Pipeline(stages=[
-        Imputer(inputCols=[f"_x_{f}" for f in features], outputCols=imputed, strategy="median"),
-        VectorAssembler(inputCols=imputed + [f"_miss_{f}" for f in features], outputCol="_features"),
+        VectorAssembler(inputCols=[f"_imp_{f}" for f in features] + [f"_miss_{f}" for f in features], outputCol="_features"),
         GBTRegressor(featuresCol="_features", labelCol=label, predictionCol="prediction", lossType="squared",
                      maxIter=max_iter, stepSize=0.05, maxDepth=6, minInstancesPerNode=50, seed=seed),
     ])
@@ -74,12 +74,31 @@ def model_inputs(df: DataFrame, features: list[str]) -> DataFrame:
     return df.select("*", *extra)
 
 
-def fit(train: DataFrame, features: list[str], label: str, seed: int = 42, max_iter: int = 200) -> PipelineModel:
-    return gbt_pipeline(features, label, seed, max_iter).fit(model_inputs(train, features))
+@dataclass
+class Fitted:
+    """A fitted model with the per-feature fill values learned from its training rows."""
+
+    model: PipelineModel
+    fills: dict[str, float]
+
+
+def _imputed(df: DataFrame, features: list[str], fills: dict[str, float]) -> DataFrame:
+    return df.select("*", *[F.coalesce(F.col(f"_x_{f}"), F.lit(fills[f])).alias(f"_imp_{f}") for f in features])
+
+
+def fit(train: DataFrame, features: list[str], label: str, seed: int = 42, max_iter: int = 200) -> Fitted:
+    """Fits the fill values (training medians, 0 for a feature missing on every training row) and the trees.
+
+    The medians are one aggregate over the training rows: one number per feature reaches the driver.
+    """
+    inputs = model_inputs(train, features)
+    row = inputs.agg(*[F.median(f"_x_{f}").alias(f) for f in features]).first()
+    fills = {f: float(row[f]) if row[f] is not None else 0.0 for f in features}
+    return Fitted(gbt_pipeline(features, label, seed, max_iter).fit(_imputed(inputs, features, fills)), fills)
 
 
-def score(model: PipelineModel, df: DataFrame, features: list[str]) -> DataFrame:
-    out = model.transform(model_inputs(df, features))
+def score(fitted: Fitted, df: DataFrame, features: list[str]) -> DataFrame:
+    out = fitted.model.transform(_imputed(model_inputs(df, features), features, fitted.fills))
     return out.drop(*[c for c in out.columns if c.startswith(("_x_", "_miss_", "_imp_")) or c == "_features"])
 
 
