@@ -54,8 +54,6 @@ def test_sentiment_drift_matches_numpy(spark, data_root):
 def test_pairwise_ks_statistics_by_enumeration(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     from ratewise.plans.curation import review_fact
-    from ratewise.sources.tables import Tables
-    t = Tables(spark, d)
     groups = disparity.subgroups(spark, d).toPandas()
     fact = review_fact(spark, d).select("business_id", "review_stars").toPandas().merge(groups, on="business_id")
     ks = disparity.pairwise_ks(spark, d).where(F.col("subgroup_type") == "price_tier").collect()
@@ -68,7 +66,6 @@ def test_pairwise_ks_statistics_by_enumeration(spark, data_root):
         assert (r["n_a"], r["n_b"]) == (len(a), len(b))
         assert math.isclose(r["ks_statistic"], stat, abs_tol=1e-12)
         assert math.isclose(r["p_value"], ks_p_value(len(a), len(b), stat), abs_tol=1e-12)
-    del t
 
 
 def test_topic_clusters_recover_planted_topics(spark):
@@ -105,3 +102,44 @@ def test_rating_model_beats_naive_on_planted_signal(spark):
     metrics = {(r["model"], r["split"]): r for r in M.regression_metrics(M.score(model, df.where("split <> 'train'"), M.RATING_FEATURES), train).collect()}
     assert metrics[("gbt", "test")]["mae"] < 0.5 * metrics[("naive_mean", "test")]["mae"]
     assert metrics[("naive_mean", "test")]["row_count"] == 500
+
+
+def test_proxy_correlations_match_numpy(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    from ratewise.operators import disparity as E
+    from ratewise.plans.curation import review_fact
+    feats = E.proxy_features(review_fact(spark, d)).toPandas()
+    groups = disparity.subgroups(spark, d).toPandas()
+    merged = feats.merge(groups, on="business_id")
+    got = {(r["feature_name"], r["indicator_name"]): r for r in disparity.proxy_correlations(spark, d).collect()}
+    assert got
+    for (feature, indicator), r in list(got.items())[:40]:
+        dim = next(x for x in ["primary_category", "review_volume_tier", "price_tier", "state", "city"] if indicator.startswith(x + "_"))
+        value = indicator[len(dim) + 1:]
+        sub = merged[merged[feature].notna()]
+        ind = (sub[dim].astype(str) == value).astype(float).to_numpy()
+        x = sub[feature].to_numpy(dtype=float)
+        corr = float(np.corrcoef(x, ind)[0, 1])
+        n = len(x)
+        t = corr * math.sqrt((n - 2) / (1 - corr * corr))
+        assert r["n"] == n and math.isclose(r["correlation"], corr, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r["p_value"], _t_two_sided(t, n - 2), abs_tol=1e-6)
+
+
+def test_topic_drift_matches_numpy(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    trends = drift.keyword_trends(spark, d).toPandas()
+    got = {(r["city"], r["state"], r["keyword"]): r for r in drift.topic_drift(spark, d).collect()}
+    checked = 0
+    for (city, state, kw), g in trends.groupby(["city", "state", "keyword"]):
+        g = g.sort_values(["year_quarter", "category"])
+        y = g["relative_frequency"].to_numpy()
+        r = got[(city, state, kw)]
+        assert r["n_periods"] == len(y) and r["period_start"] == g["year_quarter"].min()
+        if len(y) < 3 or np.ptp(y) == 0:
+            assert r["slope"] is None and not r["is_significant"]
+            continue
+        x = np.arange(len(y), dtype=float)
+        assert math.isclose(r["slope"], np.polyfit(x, y, 1)[0], rel_tol=1e-6, abs_tol=1e-12)
+        checked += 1
+    assert checked > 5
