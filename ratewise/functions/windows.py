@@ -165,3 +165,43 @@ def rank_by_global_sort(df: DataFrame, group_cols: list[str], order_cols: list[C
     out = pos.alias("p").join(per.alias("q"), [F.col(f"p.{k}").eqNullSafe(F.col(f"q.{k}")) for k in keys])
     rank = (F.col("p._local") - F.col("q._first") + 1 + F.col("q._before")).cast("int")
     return out.select("p.*", rank.alias(rank_col)).drop("_pid", "_local")
+
+
+def exact_percentile(df: DataFrame, group_cols: list[str], value_col: str, p: float, out_col: str,
+                     buckets: int = 1 << 16) -> DataFrame:
+    """The exact, linearly interpolated ``p`` percentile of ``value_col`` per group, without gathering a group.
+
+    Values are reduced to counts per distinct value, then cut into ``buckets`` equal ranges per group. Running
+    counts over the ranges (at most ``buckets`` rows per group) locate the two ranks the percentile needs, and
+    only the distinct values inside those one or two ranges are ranked. NULL values are ignored; a group with
+    no value is absent.
+    """
+    g = group_cols
+    vc = df.where(F.col(value_col).isNotNull()).groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    stats = vc.groupBy(*g).agg(F.sum("_c").alias("_n"), F.min(value_col).alias("_lo"), F.max(value_col).alias("_hi"))
+    v, lo, hi = F.col(value_col).cast("double"), F.col("_lo").cast("double"), F.col("_hi").cast("double")
+    bucket = F.when(hi == lo, F.lit(0)).otherwise(F.least(F.floor((v - lo) / (hi - lo) * buckets), F.lit(buckets - 1))).cast("long")
+    vcb = vc.join(stats, g) if g else vc.crossJoin(F.broadcast(stats))
+    vcb = vcb.withColumn("_b", bucket)
+    pos = (F.col("_n") - 1) * p
+    per_b = vcb.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"), F.first("_n").alias("_n"))
+    run = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_b = per_b.withColumn("_before", F.coalesce(F.sum("_bc").over(run), F.lit(0)))
+    k1, k2 = F.floor(pos), F.ceil(pos)
+    def inside(k: Column) -> Column:
+        return (F.col("_before") <= k) & (k < F.col("_before") + F.col("_bc"))
+
+    need = per_b.where(inside(k1) | inside(k2)).select(*g, "_b", "_before")
+    cand = vcb.join(need, [*g, "_b"])
+    below = Window.partitionBy(*g, "_b").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    cand = cand.withColumn("_start", F.col("_before") + F.coalesce(F.sum("_c").over(below), F.lit(0)))
+    def holds(k: Column) -> Column:
+        return (F.col("_start") <= k) & (k < F.col("_start") + F.col("_c"))
+
+    picked = cand.groupBy(*g).agg(
+        F.first("_n").alias("_n"),
+        F.max(F.when(holds(k1), v)).alias("_v1"),
+        F.max(F.when(holds(k2), v)).alias("_v2"),
+    )
+    frac = (F.col("_n") - 1) * p - F.floor((F.col("_n") - 1) * p)
+    return picked.select(*g, (F.col("_v1") + frac * (F.col("_v2") - F.col("_v1"))).alias(out_col))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.columns import first_category, normalized_city, year_month, year_quarter
 from ratewise.functions.stats import corr_p
 from ratewise.operators.curate import FACT_CTE
-from ratewise.functions.windows import spearman
+from ratewise.functions.windows import exact_percentile, spearman
 
 CITY_KEY = ["city", "normalized_city", "state"]
 
@@ -380,11 +380,17 @@ def topic_clusters(texts: DataFrame, seed: int = 42, vocab: int = 1000, min_text
 
 
 def sentiment_by_star(scored: DataFrame) -> DataFrame:
-    """Lexicon sentiment per star rating: size, mean, exact median and sample deviation."""
-    return scored.groupBy("review_stars").agg(
-        F.count(F.lit(1)).alias("sample_size"), F.avg("sentiment").alias("mean_polarity"),
-        F.median("sentiment").alias("median_polarity"), F.stddev_samp("sentiment").alias("std_polarity"),
+    """Lexicon sentiment per star rating: size, mean, exact median and sample deviation.
+
+    Scores take many distinct values, so the median comes from bucketed value counts rather than from a
+    per-group map of every distinct score.
+    """
+    stats = scored.groupBy("review_stars").agg(
+        F.count(F.lit(1)).alias("sample_size"), F.avg("sentiment").alias("mean_polarity"), F.stddev_samp("sentiment").alias("std_polarity"),
     )
+    median = exact_percentile(scored, ["review_stars"], "sentiment", 0.5, "median_polarity")
+    out = stats.join(median, "review_stars", "left")
+    return out.select("review_stars", "sample_size", "mean_polarity", "median_polarity", "std_polarity")
 
 
 # Independent SQL (DuckDB dialect) over the raw tables for the coverage, volume, lifecycle and check-in

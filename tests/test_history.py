@@ -105,3 +105,15 @@ def test_ecdf_and_matrix(spark):
     assert math.isclose(got[("a", 1)], 2 / 3) and got[("a", 3)] == 1.0 and got[("b", 2)] == 1.0
     wide = metric_matrix(df.withColumn("m", F.col("v") * 10), "g", "v", "m", [1, 2, 3])
     assert wide.columns == ["g", "1", "2", "3"]
+
+
+def test_exact_percentile_matches_spark_percentile(spark):
+    from ratewise.functions.windows import exact_percentile
+    df = spark.range(5000).select(
+        (F.col("id") % 3).alias("g"), F.when(F.col("id") % 7 == 0, F.lit(0.0)).otherwise(F.round(F.rand(5), 3)).alias("v")
+    ).union(spark.createDataFrame([(9, 1.5), (10, 2.0), (10, 4.0), (11, None)], "g long, v double"))
+    for p in (0.5, 0.95):
+        expected = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.percentile("v", p).alias("m")).collect() if r["m"] is not None}
+        got = {r["g"]: r["m"] for r in exact_percentile(df, ["g"], "v", p, "m").collect()}
+        assert got.keys() == expected.keys()
+        assert all(math.isclose(got[k], expected[k], abs_tol=1e-12) for k in got)
