@@ -167,18 +167,18 @@ STAGES = [
 ]
 
 
-def _run_stage(spark: SparkSession, name: str, data_dir: str, out: str) -> None:
+def _run_stage(spark: SparkSession, name: str, data_dir: str, out: str, max_loss: float, min_groups: int) -> None:
     if name == "raw_ingest":
         intake.load_delivery(spark, data_dir, out)
     elif name == "photo_intake":
         manifest = parquet_sink(intake.manifest_of(Tables(spark, data_dir)), f"{out}/manifest")
         parquet_sink(intake.S.photo_contract(manifest), f"{out}/photo_contract")
     elif name == "curation":
-        curation.review_fact_build(spark, data_dir, out)
+        curation.review_fact_build(spark, data_dir, out, max_loss=max_loss)
     elif name == "rating_track":
         write_rating_track(spark, data_dir, out)
     elif name == "ranking_track":
-        write_ranking_track(spark, data_dir, out)
+        write_ranking_track(spark, data_dir, out, min_groups=min_groups)
     elif name == "drift_track":
         write_drift_track(spark, data_dir, out)
     elif name == "cold_start_track":
@@ -195,13 +195,15 @@ def _next_attempt(spark: SparkSession, stage_dir: str) -> str:
     return f"{stage_dir}/attempt-{n}"
 
 
-def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_loss: float = 0.001,
+                 min_groups: int = ranking.MIN_GROUPS) -> DataFrame:
     """Runs every stage whose inputs are ready and which has not finished before; returns one status row per stage.
 
     Each try of a stage writes into a new ``out_dir/<stage>/attempt-N`` folder, so nothing already written is
     ever deleted; a finished stage leaves a marker naming its attempt in ``out_dir/_done``, and a rerun reports
     it 'reused'. A failing stage is 'failed' with its error, and stages that need it are 'blocked'. Without
     ``out_dir`` the run writes under the session's shared checkpoint folder, one sub-folder per data folder.
+    ``max_loss`` is the curation row-loss gate and ``min_groups`` the ranking track's bucket minimum.
     """
     if out_dir is None:
         key = hashlib.md5(data_dir.encode()).hexdigest()[:12]
@@ -218,7 +220,7 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         start = time.perf_counter()
         attempt = _next_attempt(spark, f"{out_dir}/{name}")
         try:
-            _run_stage(spark, name, data_dir, attempt)
+            _run_stage(spark, name, data_dir, attempt, max_loss, min_groups)
         except Exception as exc:
             log.warning("stage %s failed: %s", name, exc)
             status[name] = ("failed", f"{type(exc).__name__}: {str(exc)[:300]}", time.perf_counter() - start)

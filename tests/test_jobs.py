@@ -54,3 +54,10 @@ def test_stratified_sample_writes_closure(spark, data_root, tmp_path):
     users = spark.read.parquet(str(tmp_path / "sample" / "reviewer"))
     assert users.join(sample.select("user_id").distinct(), "user_id", "left_anti").count() == 0
     assert (tmp_path / "sample" / "row_counts").exists()
+
+
+def test_full_refresh_runs_every_stage_when_gates_allow(spark, tiny, tmp_path):
+    status = {r["stage"]: r["status"] for r in jobs.full_refresh(
+        spark, tiny, str(tmp_path / "all"), max_loss=0.05, min_groups=1).collect()}
+    assert set(status.values()) == {"done"}, status
+    assert (tmp_path / "all" / "cold_start_track" / "attempt-1" / "eval_summary" / "_SUCCESS").exists()
