@@ -172,23 +172,26 @@ def popularity_asof(fact: DataFrame, business: DataFrame, dates: DataFrame, min_
     )
     meta = business.select("business_id", "city", first_category("categories").alias("primary_category"))
     ranked = prior.join(meta, "business_id")
-    n, m, b = F.col("prior_review_count"), F.col("prior_mean_stars"), F.col("business_id")
+    n, m = F.col("prior_review_count").cast("double"), F.col("prior_mean_stars")
+    # Rows of the three rankings, each with its scope and a two-part sort key, so one sort ranks them all.
     specs = [
-        ("most_reviewed_in_city", "city", [F.desc(n), F.desc(m), b], None),
-        ("highest_rated_in_city", "city", [F.desc(m), F.desc(n), b], n >= min_support),
-        ("most_reviewed_in_category", "primary_category", [F.desc(n), F.desc(m), b], None),
+        ("most_reviewed_in_city", "city", n, m, None),
+        ("highest_rated_in_city", "city", m, n, F.col("prior_review_count") >= min_support),
+        ("most_reviewed_in_category", "primary_category", n, m, None),
     ]
     parts = []
-    for btype, scope, order, cond in specs:
+    for btype, scope, first, second, cond in specs:
         rows = ranked.where(F.col(scope).isNotNull())
         if cond is not None:
             rows = rows.where(cond)
-        ranked_rows = rank_by_global_sort(rows, ["as_of_date", scope], order, "popularity_rank")
-        parts.append(ranked_rows.select(
-            "as_of_date", F.lit(btype).alias("baseline_type"), F.col("city").alias("scope_key"),
-            F.col(scope).alias("scope_value"), "business_id", "prior_review_count", "prior_mean_stars", "popularity_rank",
+        parts.append(rows.select(
+            "as_of_date", F.lit(btype).alias("baseline_type"), F.col("city").alias("scope_key"), F.col(scope).alias("scope_value"),
+            "business_id", "prior_review_count", "prior_mean_stars", first.alias("_k1"), second.alias("_k2"),
         ))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    out = rank_by_global_sort(
+        rows, ["as_of_date", "baseline_type", "scope_value"], [F.desc("_k1"), F.desc("_k2"), F.asc("business_id")], "popularity_rank"
+    ).drop("_k1", "_k2")
     subtracks = F.explode(F.array(F.lit("D1"), F.lit("D2"))).alias("subtrack")
     return out.select(subtracks, *out.columns)
 
