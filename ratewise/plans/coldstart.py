@@ -78,36 +78,44 @@ def _cs(spark: SparkSession, data_dir: str) -> ColdStart:
 
 
 def review_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewed business: review span, total and days to its 3rd, 5th and 10th review."""
     t = Tables(spark, data_dir)
     return D.review_milestones(fact_of(t), t.business)
 
 
 def accrual_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median days from a business's first review to its n-th review, n = 1..10."""
     return D.accrual_curve(fact_of(Tables(spark, data_dir)))
 
 
 def business_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every business at both cut dates, labelled by how many curated reviews it had before the date."""
     return _cs(spark, data_dir).business_cohorts
 
 
 def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reviewing or tipping user at both cut dates, labelled by prior interactions."""
     return _cs(spark, data_dir).user_cohorts
 
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses and users per cohort label and date."""
     cs = _cs(spark, data_dir)
     return D.cohort_sizes(cs.business_cohorts, cs.user_cohorts)
 
 
 def business_early_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing attributes and pre-date review, tip and check-in activity of each business cohort row."""
     return _cs(spark, data_dir).early_signals
 
 
 def user_warmup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's pre-date categories, cities, stars, lengths and businesses."""
     return _cs(spark, data_dir).warmup
 
 
 def cohort_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each early-signal and warm-up feature is present, per cohort label."""
     cs = _cs(spark, data_dir)
     return D.cohort_feature_coverage(cs.early_signals, "D1", D.BUSINESS_FEATURES).unionByName(
         D.cohort_feature_coverage(cs.warmup, "D2", D.USER_FEATURES)
@@ -115,27 +123,33 @@ def cohort_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popularity_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses ranked by prior popularity per city and per category at both cut dates."""
     return _cs(spark, data_dir).popularity
 
 
 def popularity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each city's prior reviews held by its ten most-reviewed businesses, top cities per date."""
     return D.popularity_concentration(_cs(spark, data_dir).popularity)
 
 
 def business_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity candidate lists for businesses, labelled by a review in the label window."""
     return _cs(spark, data_dir).business_candidates
 
 
 def user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity candidate lists for new users without businesses they already reviewed, with the next review as label."""
     return _cs(spark, data_dir).user_candidates
 
 
 def candidate_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit that no user candidate is a business the user reviewed before the date."""
     cs = _cs(spark, data_dir)
     return D.candidate_contamination(cs.user_candidates, cs.fact)
 
 
 def eval_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One evaluation record per candidate set with its label and size."""
     return _cs(spark, data_dir).evals
 
 
@@ -145,5 +159,6 @@ def cold_start_track(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empirical distribution of prior review counts per subtrack and date."""
     cs = _cs(spark, data_dir)
     return D.activity_ecdf(cs.business_cohorts, cs.user_cohorts)

@@ -62,6 +62,7 @@ def snapshot_reference(spark: SparkSession, data_dir: str, release_tag: str = "c
 
 
 def entity_tables(t: Tables) -> dict[str, DataFrame]:
+    """The five entity tables of a folder by name."""
     return {"business": t.business, "reviewer": t.reviewer, "review": t.review, "tip": t.tip, "checkin": t.checkin}
 
 

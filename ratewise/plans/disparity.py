@@ -63,52 +63,64 @@ def _a(spark: SparkSession, data_dir: str) -> Audit:
 
 
 def subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business with its city, primary category, price tier and review-volume tier."""
     return _a(spark, data_dir).groups
 
 
 def subgroup_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses per subgroup of each dimension, small groups suppressed."""
     return E.subgroup_sizes(_a(spark, data_dir).groups)
 
 
 def subgroup_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price-tier coverage and the number of populated dimensions."""
     return E.subgroup_diagnostics(_a(spark, data_dir).groups)
 
 
 def subgroup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewed businesses, reviews, users, mean stars and votes per subgroup."""
     return _a(spark, data_dir).coverage
 
 
 def coverage_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reviews left after small-group suppression, per dimension."""
     a = _a(spark, data_dir)
     return E.coverage_retention(a.coverage, a.fact, a.groups)
 
 
 def star_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star distribution per subgroup."""
     return _a(spark, data_dir).stars
 
 
 def usefulness_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote distribution per subgroup with visibility-desert flags."""
     return _a(spark, data_dir).useful
 
 
 def pairwise_ks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KS tests of star distributions between the largest subgroups of each dimension."""
     return _a(spark, data_dir).ks
 
 
 def simpson_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City pairs whose overall star gap reverses inside a shared category."""
     a = _a(spark, data_dir)
     return E.simpson_flags(a.fact, a.groups, a.ks)
 
 
 def imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini and top/bottom shares of reviews and businesses across subgroups."""
     return _a(spark, data_dir).imbalance
 
 
 def lorenz_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lorenz points of review volume across subgroups."""
     return E.lorenz_curve(_a(spark, data_dir).coverage)
 
 
 def proxy_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity features that correlate with subgroup membership."""
     return _a(spark, data_dir).proxies.drop("subgroup_type")
 
 
@@ -118,11 +130,13 @@ def disparity_audit_track(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mitigation_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged gaps, proxies and the worst concentration, ranked for mitigation."""
     a = _a(spark, data_dir)
     return E.mitigation_priority(a.fairness, a.proxies, a.imbalance)
 
 
 def small_group_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts under the minimum group size left in the published disparity tables."""
     a = _a(spark, data_dir)
     return E.small_group_audit({
         "subgroup_sizes": E.subgroup_sizes(a.groups), "subgroup_coverage": a.coverage,

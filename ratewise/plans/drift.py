@@ -16,6 +16,7 @@ from ratewise.sources.tables import Tables
 
 
 def texts_of(t: Tables, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Curated reviews with non-blank text (all of them unless a sample size is given)."""
     return curate.text_sample(t.review, fact_of(t), n, seed)
 
 
@@ -24,34 +25,42 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def coverage_of(t: Tables) -> DataFrame:
+    """City coverage of a folder, built once per folder."""
     return t.shared("city_coverage", lambda: C.city_coverage(fact_of(t), t.business))
 
 
 def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review and catalogue coverage per raw city spelling, with the analyzable flag."""
     return coverage_of(_t(spark, data_dir))
 
 
 def state_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City coverage rolled up to states."""
     return C.state_coverage(coverage_of(_t(spark, data_dir)))
 
 
 def city_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities written with several raw spellings."""
     return C.city_variants(fact_of(_t(spark, data_dir)))
 
 
 def city_month_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per city and month with stable-bin flags."""
     return C.city_month_volume(fact_of(_t(spark, data_dir)))
 
 
 def city_quarter_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per city and quarter with stable-bin flags."""
     return C.city_quarter_volume(C.city_month_volume(fact_of(_t(spark, data_dir))))
 
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, non-ASCII and HTML-artifact metrics of the review texts."""
     return C.text_quality(texts_of(_t(spark, data_dir)))
 
 
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of texts per language by the ASCII rule."""
     return C.language_mix(texts_of(_t(spark, data_dir)))
 
 
@@ -61,39 +70,48 @@ def scored_of(t: Tables) -> DataFrame:
 
 
 def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon sentiment of every curated text."""
     return scored_of(_t(spark, data_dir))
 
 
 def monthly_sentiment_of(t: Tables) -> DataFrame:
+    """Sentiment per analyzable city and month of a folder."""
     return C.sentiment_by_city_month(scored_of(t), coverage_of(t))
 
 
 def sentiment_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of sentiment per analyzable city and month."""
     return monthly_sentiment_of(_t(spark, data_dir))
 
 
 def sentiment_star_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman agreement of sentiment with stars, per review and per city-month."""
     t = _t(spark, data_dir)
     return C.sentiment_star_spearman(scored_of(t), monthly_sentiment_of(t))
 
 
 def trends_of(t: Tables) -> DataFrame:
+    """Keyword trends of a folder."""
     return C.keyword_trends(texts_of(t), coverage_of(t))
 
 
 def keyword_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly share of reviews mentioning each topic keyword per city and category."""
     return trends_of(_t(spark, data_dir))
 
 
 def topic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear trend tests of each city's keyword shares."""
     return C.topic_drift(trends_of(_t(spark, data_dir)))
 
 
 def topic_clusters(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """TF-IDF k-means topics of the review texts with their top terms."""
     return C.topic_clusters(texts_of(_t(spark, data_dir)), seed)
 
 
 def drift_of(t: Tables) -> DataFrame:
+    """Sentiment drift per city of a folder."""
     return C.sentiment_drift(monthly_sentiment_of(t))
 
 
@@ -103,36 +121,44 @@ def sentiment_drift_track(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lifecycle_of(t: Tables) -> DataFrame:
+    """Closure candidates of a folder."""
     return C.closure_candidates(fact_of(t), t.business, curate.snapshot_reference(t.review, t.tip))
 
 
 def closure_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewed businesses with their review span and closure flag."""
     return lifecycle_of(_t(spark, data_dir))
 
 
 def city_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Openings, closure candidates and significant drifts per city."""
     t = _t(spark, data_dir)
     return C.city_events(lifecycle_of(t), drift_of(t))
 
 
 def open_close_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly openings and closures, zero-filled."""
     return C.open_close_timeline(lifecycle_of(_t(spark, data_dir)))
 
 
 def checkins_monthly_of(t: Tables) -> DataFrame:
+    """Check-ins per city and month of a folder."""
     return C.checkin_monthly(curate.checkin_expand(t.checkin), t.business)
 
 
 def checkin_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check-ins per city and month."""
     return checkins_monthly_of(_t(spark, data_dir))
 
 
 def checkin_sentiment_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-month and lagged correlations of check-ins with sentiment per city."""
     t = _t(spark, data_dir)
     return C.checkin_sentiment_corr(checkins_monthly_of(t), monthly_sentiment_of(t))
 
 
 def top_city_series(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Monthly volume and sentiment of the five heaviest cities."""
     return C.top_city_series(monthly_sentiment_of(_t(spark, data_dir)), n)
 
 

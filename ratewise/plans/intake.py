@@ -27,6 +27,7 @@ def load_delivery(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
 
 
 def manifest_of(t: Tables, archive_dir: str = PHOTO_ARCHIVE_DIR) -> DataFrame:
+    """The photo manifest of a folder."""
     return S.photo_manifest(t.photo, t.photo_file, archive_dir)
 
 

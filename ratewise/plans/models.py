@@ -20,6 +20,7 @@ ROUNDS = 200
 
 
 def features_of(t: Tables) -> DataFrame:
+    """Rating features of a folder."""
     fact = fact_of(t)
     return M.rating_features(fact, H.rating_history(fact), temporal_split_of(fact))
 
@@ -49,6 +50,7 @@ def rating_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 
 def rating_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating model metrics against the naive baselines (nothing written)."""
     return rating_model(spark, data_dir)
 
 
@@ -82,4 +84,5 @@ def ranking_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def ranking_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranker and comparator evaluation per split and age bucket (nothing written)."""
     return ranking_model(spark, data_dir)

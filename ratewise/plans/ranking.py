@@ -32,43 +32,53 @@ def _snap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usefulness_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated reviews with votes, age at the snapshot date and grouping columns."""
     return _snap(spark, data_dir)
 
 
 def snapshot_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote and age checks of the curated fact before vote filtering."""
     t = Tables(spark, data_dir)
     return U.snapshot_quality(fact_of(t), curate.snapshot_reference(t.review, t.tip))
 
 
 def vote_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per exact useful-vote count."""
     return U.vote_distribution(_snap(spark, data_dir))
 
 
 def vote_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per useful-vote band with percentage shares."""
     return U.vote_buckets(_snap(spark, data_dir))
 
 
 def category_zero_fraction(spark: SparkSession, data_dir: str, min_n: int = 1000) -> DataFrame:
+    """Zero-vote share and mean votes per large primary category."""
     return U.category_zero_fraction(_snap(spark, data_dir), min_n)
 
 
 def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per age in days."""
     return U.age_distribution(_snap(spark, data_dir))
 
 
 def age_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote statistics per age bucket."""
     return U.age_effect(_snap(spark, data_dir))
 
 
 def useful_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean votes per age bucket and star value or elite flag."""
     return U.useful_by_segment(_snap(spark, data_dir))
 
 
 def ranking_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate ranking groups with tie counts and whether each qualifies."""
     return U.ranking_groups(_snap(spark, data_dir))
 
 
 def recommended_buckets(spark: SparkSession, data_dir: str, min_groups: int = MIN_GROUPS) -> DataFrame:
+    """Age buckets with enough qualifying ranking groups."""
     return U.recommended_buckets(U.ranking_groups(_snap(spark, data_dir)), min_groups)
 
 
@@ -93,22 +103,27 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_scheme_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label schemes compared on balance, degeneracy and ties, with a primary and secondary choice."""
     return U.label_scheme_summary(_labels(spark, data_dir))
 
 
 def label_scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated reviews and missing age buckets among the labels."""
     return U.label_scope_audit(_labels(spark, data_dir))
 
 
 def group_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs per labelled group, in closed form."""
     return U.group_pair_counts(_labels(spark, data_dir))
 
 
 def pairwise_stats(spark: SparkSession, data_dir: str, min_groups: int = MIN_GROUPS) -> DataFrame:
+    """Pairwise training feasibility per group type and age bucket."""
     return U.pairwise_stats(U.group_pair_counts(_labels(spark, data_dir)), min_groups)
 
 
 def listwise_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listwise training feasibility per group type and age bucket."""
     snap = _snap(spark, data_dir)
     groups = U.ranking_groups(snap)
     return U.listwise_stats(U.group_pair_counts(U.usefulness_labels(snap, groups)), groups)
@@ -120,18 +135,22 @@ def _bucketed(spark: SparkSession, data_dir: str, min_groups: int):
 
 
 def numeric_correlates(spark: SparkSession, data_dir: str, min_groups: int = MIN_GROUPS) -> DataFrame:
+    """Pearson correlation of votes with numeric features per recommended bucket."""
     return U.numeric_correlates(*_bucketed(spark, data_dir, min_groups))
 
 
 def binary_effects(spark: SparkSession, data_dir: str, min_groups: int = MIN_GROUPS) -> DataFrame:
+    """Mean-vote differences of flagged and unflagged reviews per recommended bucket."""
     return U.binary_effects(*_bucketed(spark, data_dir, min_groups))
 
 
 def category_effects(spark: SparkSession, data_dir: str, min_groups: int = MIN_GROUPS, k: int = 5) -> DataFrame:
+    """Relative mean votes of each bucket's largest categories."""
     return U.category_effects(*_bucketed(spark, data_dir, min_groups), k)
 
 
 def group_hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled group's stable hashed split."""
     return U.group_hash_split(_labels(spark, data_dir))
 
 
@@ -157,6 +176,7 @@ def ranking_group_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vote_profile_tables(snap: DataFrame) -> dict[str, DataFrame]:
+    """The vote, age and category profile tables of a snapshot."""
     return {
         "vote_distribution": U.vote_distribution(snap),
         "vote_buckets": U.vote_buckets(snap),
@@ -172,16 +192,20 @@ SMALL_DATA_MIN_GROUPS = 1
 
 
 def usefulness_label_track_small(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels with a minimum of one qualifying group per bucket."""
     return usefulness_label_track(spark, data_dir, SMALL_DATA_MIN_GROUPS)
 
 
 def numeric_correlates_small(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric correlates over buckets with any qualifying group."""
     return numeric_correlates(spark, data_dir, SMALL_DATA_MIN_GROUPS)
 
 
 def binary_effects_small(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binary effects over buckets with any qualifying group."""
     return binary_effects(spark, data_dir, SMALL_DATA_MIN_GROUPS)
 
 
 def category_effects_small(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category effects over buckets with any qualifying group."""
     return category_effects(spark, data_dir, SMALL_DATA_MIN_GROUPS)

@@ -24,18 +24,22 @@ def history_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stars_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated reviews per year, month and star value."""
     return H.stars_by_month(_fact(spark, data_dir))
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly review volume with star mean and spread."""
     return H.monthly_volume(_fact(spark, data_dir))
 
 
 def text_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length statistics per star value."""
     return H.text_length_stats(_fact(spark, data_dir))
 
 
 def star_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each star value per year, zeros filled."""
     return H.star_share(_fact(spark, data_dir))
 
 
@@ -45,18 +49,22 @@ def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of word counts per star value."""
     return H.length_quartiles(_fact(spark, data_dir))
 
 
 def attribute_completeness(spark: SparkSession, data_dir: str, by: str = "city", top_n: int = 15) -> DataFrame:
+    """Attribute fill rates for the largest cities."""
     return H.attribute_completeness(Tables(spark, data_dir).business, by, top_n)
 
 
 def split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four candidate temporal splits with their balance and the recommended one."""
     return H.split_candidates(_fact(spark, data_dir))
 
 
 def split_star_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star distribution inside each split of each candidate."""
     fact = _fact(spark, data_dir)
     return H.split_star_balance(fact, H.split_candidates(fact))
 
@@ -67,20 +75,24 @@ def cut_dates(fact: DataFrame, strict: bool = True):
 
 
 def temporal_split_of(fact: DataFrame) -> DataFrame:
+    """The recommended temporal split of a fact."""
     t1, t2 = cut_dates(fact)
     return H.temporal_split(fact, t1, t2)
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each curated review's train, validation or test split."""
     return temporal_split_of(_fact(spark, data_dir))
 
 
 def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-business pairs present in more than one split."""
     fact = _fact(spark, data_dir)
     return H.split_overlap(fact, temporal_split_of(fact))
 
 
 def feature_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reviews per split with each model feature present."""
     fact = _fact(spark, data_dir)
     return H.feature_availability(fact, temporal_split_of(fact), H.rating_history(fact))
 
