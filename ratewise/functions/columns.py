@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 
 def col_or_name(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -56,10 +57,12 @@ def normalized_city(city: Column | str) -> Column:
 
 
 def year_month(d: Column | str) -> Column:
+    """'YYYY-MM' of a date."""
     return F.date_format(col_or_name(d), "yyyy-MM")
 
 
 def year_quarter(d: Column | str) -> Column:
+    """'YYYY-Qn' of a date."""
     d = col_or_name(d)
     return F.concat(F.year(d).cast("string"), F.lit("-Q"), F.quarter(d).cast("string"))
 

@@ -86,6 +86,7 @@ def enforce_gate(gate: DataFrame) -> None:
 
 
 def as_findings(df: DataFrame, track: str, name: F.Column) -> DataFrame:
+    """Audit rows as (track, finding_name, status) findings."""
     return df.select(F.lit(track).alias("track"), name.alias("finding_name"), F.col("status"))
 
 # Forbidden claims in distinct review texts, as independent SQL (DuckDB dialect).

@@ -44,10 +44,12 @@ def _before(df: DataFrame, date_col: Column, dates: DataFrame) -> DataFrame:
 
 
 def business_cohort_label(n: Column) -> Column:
+    """zero_history, sparse_history (<= 3), emerging (<= 10) or established, by prior reviews."""
     return F.when(n <= 0, "zero_history").when(n <= 3, "sparse_history").when(n <= 10, "emerging").otherwise("established")
 
 
 def user_cohort_label(n: Column) -> Column:
+    """zero_history, first_interaction (1), early (<= 3) or established, by prior interactions."""
     return F.when(n <= 0, "zero_history").when(n == 1, "first_interaction").when(n <= 3, "early").otherwise("established")
 
 
@@ -94,6 +96,7 @@ def user_cohorts(fact: DataFrame, tip: DataFrame, dates: DataFrame, primary_k: i
 
 
 def cohort_sizes(business_cohorts: DataFrame, user_cohorts: DataFrame) -> DataFrame:
+    """Businesses and users per subtrack, date and cohort label."""
     both = business_cohorts.select("subtrack", "as_of_date", "cohort_label").unionByName(
         user_cohorts.select("subtrack", "as_of_date", "cohort_label")
     )
@@ -326,6 +329,7 @@ def eval_cohorts(business_cands: DataFrame, user_cands: DataFrame) -> DataFrame:
 
 
 def eval_summary(evals: DataFrame) -> DataFrame:
+    """Entities with candidates, their label rate and mean list size per subtrack, date and label."""
     return evals.groupBy("subtrack", "as_of_date", "cohort_label").agg(
         F.count(F.lit(1)).alias("entity_count"),
         F.avg(F.when(F.col("has_label"), 1.0).otherwise(0.0)).alias("label_rate"),
@@ -347,6 +351,7 @@ def candidate_contamination(user_cands: DataFrame, fact: DataFrame) -> DataFrame
 
 
 def activity_ecdf(business_cohorts: DataFrame, user_cohorts: DataFrame) -> DataFrame:
+    """Empirical distribution of prior review counts per subtrack and date."""
     both = business_cohorts.select("subtrack", "as_of_date", "prior_review_count").unionByName(
         user_cohorts.select("subtrack", "as_of_date", "prior_review_count")
     )
@@ -364,6 +369,7 @@ def first_reviews(fact: DataFrame, n: int = 10) -> DataFrame:
 
 
 def review_milestones(fact: DataFrame, business: DataFrame) -> DataFrame:
+    """Per reviewed business: review span, total and days to its 3rd, 5th and 10th review."""
     firsts = first_reviews(fact).groupBy("business_id").agg(
         *[F.max(F.when(F.col("review_rank") == r, F.col("days"))).alias(f"days_to_{r}{s}_review") for r, s in ((3, "rd"), (5, "th"), (10, "th"))]
     )
@@ -379,12 +385,14 @@ def review_milestones(fact: DataFrame, business: DataFrame) -> DataFrame:
 
 
 def accrual_curve(fact: DataFrame) -> DataFrame:
+    """Businesses reaching each review rank 1..10 and the median days since their first review."""
     return first_reviews(fact).groupBy(F.col("review_rank").cast("int").alias("review_rank")).agg(
         F.count(F.lit(1)).alias("business_count"), F.median(F.col("days").cast("double")).alias("median_days")
     )
 
 
 def popularity_concentration(popularity: DataFrame, top_cities: int = 10) -> DataFrame:
+    """Share of each city's prior reviews held by its ten most-reviewed businesses, top cities per date."""
     p = popularity.where((F.col("subtrack") == "D1") & (F.col("baseline_type") == "most_reviewed_in_city"))
     per = p.groupBy("as_of_date", F.col("scope_value").alias("city")).agg(
         F.sum("prior_review_count").alias("total_prior_reviews"),

@@ -40,6 +40,7 @@ def subgroups(business: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def subgroups_long(groups: DataFrame, dims: list[str] = DIMENSIONS) -> DataFrame:
+    """One (business, dimension, value) row per audit dimension."""
     stack = F.explode(F.array(*[F.struct(F.lit(d).alias("subgroup_type"), F.col(d).cast("string").alias("subgroup_value")) for d in dims]))
     return groups.select("business_id", stack.alias("_g")).select("business_id", "_g.subgroup_type", "_g.subgroup_value")
 
@@ -52,10 +53,12 @@ def suppress(df: DataFrame, count_col: str, k: int = MIN_N) -> DataFrame:
 
 
 def subgroup_sizes(groups: DataFrame, min_n: int = MIN_N) -> DataFrame:
+    """Businesses per subgroup value, suppressed under ``min_n``."""
     return suppress(subgroups_long(groups).groupBy(*KEY).agg(F.count(F.lit(1)).alias("business_count")), "business_count", min_n)
 
 
 def subgroup_diagnostics(groups: DataFrame, min_coverage: float = 0.25) -> DataFrame:
+    """Price-tier coverage and populated dimensions; WARN under three."""
     def populated(d: str) -> Column:
         return F.when(F.count_if(F.col(d).isNotNull() & ~F.col(d).isin("missing", "unknown")) > 0, 1).otherwise(0)
 
@@ -95,6 +98,7 @@ def subgroup_coverage(fact: DataFrame, groups: DataFrame, min_n: int = MIN_N) ->
 
 
 def coverage_retention(coverage: DataFrame, fact: DataFrame, groups: DataFrame) -> DataFrame:
+    """Share of reviews of subgrouped businesses kept after suppression, per dimension."""
     kept = coverage.groupBy("subgroup_type").agg(F.sum("review_count").alias("retained_reviews"))
     total = fact.join(groups.select("business_id"), "business_id", "left_semi").agg(F.count(F.lit(1)).alias("total_reviews"))
     dims = fact.sparkSession.createDataFrame([(d,) for d in DIMENSIONS], "subgroup_type string")
@@ -112,6 +116,7 @@ def _value_counts(fact: DataFrame, groups: DataFrame, value: str) -> DataFrame:
 
 
 def star_disparity(fact: DataFrame, groups: DataFrame, min_n: int = MIN_N) -> DataFrame:
+    """Star count, mean, exact median, deviation and 5- and 1-star shares per subgroup, from star counts per business."""
     vc = _value_counts(fact, groups, "review_stars")
     s = F.col("review_stars")
     n = F.sum("_c")
@@ -131,6 +136,7 @@ def star_disparity(fact: DataFrame, groups: DataFrame, min_n: int = MIN_N) -> Da
 
 
 def usefulness_disparity(fact: DataFrame, groups: DataFrame, min_n: int = MIN_N) -> DataFrame:
+    """Vote count, mean, exact median and zero share per subgroup, flagging visibility deserts."""
     vc = _value_counts(fact, groups, "useful")
     u = F.col("useful")
     has = u.isNotNull()
@@ -338,6 +344,7 @@ def fairness_metrics(stars: DataFrame, useful: DataFrame, coverage: DataFrame, k
 
 def mitigation_priority(fairness: DataFrame, proxies: DataFrame, imbal: DataFrame, gap_limit: float = 0.1,
                         ratio_limit: float = 0.5) -> DataFrame:
+    """Flagged fairness gaps, proxy risks and the most concentrated dimension, ranked by priority score."""
     score = F.when(F.col("metric_name") == "coverage_parity_ratio", F.greatest(F.lit(0.0), ratio_limit - F.coalesce("ratio", F.lit(1.0)))).otherwise(
         F.greatest(F.lit(0.0), F.coalesce("gap", F.lit(0.0)) - gap_limit)
     )

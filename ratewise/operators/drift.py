@@ -29,6 +29,7 @@ WHITESPACE = "[\\s\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u20
 
 
 def with_city_key(df: DataFrame) -> DataFrame:
+    """Adds the normalized city name."""
     return df.withColumn("normalized_city", normalized_city("city"))
 
 
@@ -53,6 +54,7 @@ def city_coverage(fact: DataFrame, business: DataFrame, min_reviews: int = 1000)
 
 
 def state_coverage(cities: DataFrame) -> DataFrame:
+    """Cities, reviews and analyzable cities per state."""
     return cities.groupBy("state").agg(
         F.count(F.lit(1)).alias("city_count"),
         F.sum("review_count").alias("review_count"),
@@ -75,6 +77,7 @@ def city_variants(fact: DataFrame) -> DataFrame:
 
 
 def city_month_volume(fact: DataFrame, min_n: int = 30) -> DataFrame:
+    """Reviews per city key and month with the stable-bin flag."""
     out = with_city_key(fact).groupBy(*CITY_KEY, year_month("review_date").alias("year_month")).agg(
         F.count(F.lit(1)).alias("review_count")
     )
@@ -82,6 +85,7 @@ def city_month_volume(fact: DataFrame, min_n: int = 30) -> DataFrame:
 
 
 def city_quarter_volume(monthly: DataFrame, min_n: int = 30) -> DataFrame:
+    """Monthly volumes summed to quarters with the stable-bin flag."""
     month_start = F.to_date(F.concat(F.col("year_month"), F.lit("-01")))
     out = monthly.groupBy(*CITY_KEY, year_quarter(month_start).alias("year_quarter")).agg(
         F.sum("review_count").alias("review_count")
@@ -90,6 +94,7 @@ def city_quarter_volume(monthly: DataFrame, min_n: int = 30) -> DataFrame:
 
 
 def ws_strip(text: Column) -> Column:
+    """Removes leading and trailing white space of any kind."""
     return F.regexp_replace(text, f"^{WHITESPACE}+|{WHITESPACE}+$", "")
 
 
@@ -100,6 +105,7 @@ def ws_words(text: Column) -> Column:
 
 
 def non_ascii_count(text: Column) -> Column:
+    """Characters outside ASCII."""
     return F.length(text) - F.length(F.regexp_replace(text, "[^\\x00-\\x7F]", ""))
 
 
@@ -132,6 +138,7 @@ def ascii_language(text: Column, min_ascii: float = 0.95) -> Column:
 
 
 def language_mix(texts: DataFrame) -> DataFrame:
+    """Texts per language by the ASCII rule, with their share."""
     per = texts.groupBy(ascii_language(F.col("text")).alias("language")).agg(F.count(F.lit(1)).alias("review_count"))
     # At most one row per language.
     return per.withColumn("fraction", F.col("review_count") / F.sum("review_count").over(Window.partitionBy()))
@@ -147,6 +154,7 @@ def lexicon_sentiment(text: Column) -> Column:
 
 
 def sentiment_score(texts: DataFrame) -> DataFrame:
+    """Lexicon sentiment of every text with its review's fact columns."""
     return texts.select(
         "review_id", "business_id", "review_stars", "review_date", "city", "state",
         lexicon_sentiment(F.col("text")).alias("sentiment"),
@@ -163,6 +171,7 @@ def analyzable_filter(df: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def sentiment_by_city_month(scored: DataFrame, cities: DataFrame) -> DataFrame:
+    """Mean and spread of sentiment per analyzable city key and month."""
     rows = analyzable_filter(scored, cities)
     return rows.groupBy(*CITY_KEY, year_month("review_date").alias("year_month")).agg(
         F.avg("sentiment").alias("mean_sentiment"),
@@ -173,6 +182,7 @@ def sentiment_by_city_month(scored: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def sentiment_star_spearman(scored: DataFrame, monthly: DataFrame, min_corr: float = 0.3) -> DataFrame:
+    """Spearman agreement of stars and sentiment per review (WARN under ``min_corr``) and per city-month."""
     review = spearman(scored, "review_stars", "sentiment").select(F.lit("review").alias("level"), "n", "spearman_corr")
     cm = spearman(monthly, "mean_stars", "mean_sentiment").select(F.lit("city_month").alias("level"), "n", "spearman_corr")
     out = review.unionByName(cm)
@@ -263,6 +273,7 @@ def closure_candidates(fact: DataFrame, business: DataFrame, snapshot: DataFrame
 
 
 def city_events(lifecycle: DataFrame, drift: DataFrame) -> DataFrame:
+    """Openings, closure candidates, idle days and significant drifts per city and state."""
     per = lifecycle.groupBy("city", "state").agg(
         F.count(F.lit(1)).alias("opening_count"),
         F.count_if("closure_candidate").alias("closure_candidate_count"),
@@ -279,6 +290,7 @@ def city_events(lifecycle: DataFrame, drift: DataFrame) -> DataFrame:
 
 
 def checkin_monthly(checkins: DataFrame, business: DataFrame) -> DataFrame:
+    """Valid check-ins per city key and month."""
     biz = with_city_key(business.select("business_id", "city", "state"))
     per_biz = checkins.groupBy("business_id", year_month("checkin_date").alias("year_month")).agg(F.count(F.lit(1)).alias("_n"))
     return per_biz.join(biz, "business_id").groupBy(*CITY_KEY, "year_month").agg(F.sum("_n").alias("checkin_count"))
@@ -317,6 +329,7 @@ def checkin_sentiment_corr(checkins_monthly: DataFrame, sentiment_monthly: DataF
 
 
 def open_close_timeline(lifecycle: DataFrame) -> DataFrame:
+    """Monthly openings (first reviews) and closures (candidates' last reviews), zero-filled."""
     opens = lifecycle.groupBy(year_month("first_review_date").alias("year_month")).agg(F.count(F.lit(1)).alias("openings"))
     closes = lifecycle.where("closure_candidate").groupBy(year_month("last_review_date").alias("year_month")).agg(
         F.count(F.lit(1)).alias("closures")
@@ -329,6 +342,7 @@ def open_close_timeline(lifecycle: DataFrame) -> DataFrame:
 
 
 def top_city_series(monthly: DataFrame, n: int = 5) -> DataFrame:
+    """Monthly volume and sentiment of the ``n`` heaviest city keys with their rank."""
     totals = monthly.groupBy(*CITY_KEY).agg(F.sum("review_count").alias("_total"))
     top = totals.orderBy(F.desc("_total"), "city", "state").limit(n)
     # The ranking window covers the n kept rows only.

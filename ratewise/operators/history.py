@@ -132,6 +132,7 @@ def rating_history(fact: DataFrame) -> DataFrame:
 
 
 def history_bucket(count_col: str = "user_prior_review_count"):
+    """Depth bucket of the reviewer's prior review count."""
     c = F.col(count_col)
     return (
         F.when(c == 0, "0 (first review)").when(c < 5, "1-4").when(c < 20, "5-19").when(c < 100, "20-99").otherwise("100+")

@@ -98,6 +98,7 @@ def fit(train: DataFrame, features: list[str], label: str, seed: int = 42, max_i
 
 
 def score(fitted: Fitted, df: DataFrame, features: list[str]) -> DataFrame:
+    """Predictions of a fitted model with the same fills applied."""
     out = fitted.model.transform(_imputed(model_inputs(df, features), features, fitted.fills))
     return out.drop(*[c for c in out.columns if c.startswith(("_x_", "_miss_", "_imp_")) or c == "_features"])
 

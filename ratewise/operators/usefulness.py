@@ -43,6 +43,7 @@ def _banded(c: Column, bands: list[tuple[int, str]], top: str) -> Column:
 
 
 def age_bucket(age_days: Column | str) -> Column:
+    """Age bucket label of a review age in days."""
     c = F.col(age_days) if isinstance(age_days, str) else age_days
     return _banded(c, AGE_BUCKETS, AGE_BUCKET_OLDEST)
 
@@ -95,6 +96,7 @@ def snapshot_quality(fact: DataFrame, snapshot: DataFrame, min_nonnull: float =
 
 
 def vote_distribution(snap: DataFrame) -> DataFrame:
+    """Reviews per exact useful-vote count."""
     return snap.groupBy("useful").agg(F.count(F.lit(1)).alias("review_count"))
 
 
@@ -109,6 +111,7 @@ def vote_buckets(snap: DataFrame) -> DataFrame:
 
 
 def category_zero_fraction(snap: DataFrame, min_n: int = 1000) -> DataFrame:
+    """Zero-vote share and mean votes per primary category with at least ``min_n`` reviews."""
     cat = F.col("primary_category")
     return (
         snap.where(cat.isNotNull() & (F.trim(cat) != ""))
@@ -123,10 +126,12 @@ def category_zero_fraction(snap: DataFrame, min_n: int = 1000) -> DataFrame:
 
 
 def age_distribution(snap: DataFrame) -> DataFrame:
+    """Reviews per age in days."""
     return snap.groupBy("review_age_days").agg(F.count(F.lit(1)).alias("review_count"))
 
 
 def age_effect(snap: DataFrame) -> DataFrame:
+    """Age range, size, median, mean and zero share of votes and mean length per age bucket."""
     return snap.groupBy("age_bucket").agg(
         F.min("review_age_days").alias("min_age_days"),
         F.max("review_age_days").alias("max_age_days"),
@@ -211,6 +216,7 @@ def recommended_buckets(groups: DataFrame, min_groups: int = 1000) -> DataFrame:
 
 
 def graded_useful(useful: Column | str) -> Column:
+    """Graded vote label: '0', '1', '2-4', '5-9' or '10+'."""
     c = F.col(useful) if isinstance(useful, str) else useful
     return _banded(c, GRADED_BANDS, GRADED_TOP)
 
@@ -336,6 +342,7 @@ def _type_bucket_sets(df: DataFrame, *aggs: Column) -> DataFrame:
 
 
 def pairwise_stats(pairs: DataFrame, min_groups: int = 1000) -> DataFrame:
+    """Pairwise training feasibility per group type and age bucket, with 'ALL' roll-ups and a sign-off."""
     out = _type_bucket_sets(
         pairs,
         F.count(F.lit(1)).alias("represented_groups"),
@@ -356,6 +363,7 @@ def pairwise_stats(pairs: DataFrame, min_groups: int = 1000) -> DataFrame:
 
 
 def listwise_stats(pairs: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """List lengths and label variety per group type and age bucket, with 'ALL' roll-ups."""
     def nondeg(c: str) -> Column:
         return F.avg(F.when(F.col(c) >= 2, 1.0).otherwise(0.0))
 
@@ -396,6 +404,7 @@ BINARY_FEATURES = ["elite_flag", "is_open"]
 
 
 def numeric_correlates(snap: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Pearson correlation of votes with each numeric feature per recommended age bucket."""
     rows = recommended_rows(snap, buckets)
     aggs = []
     for f in NUMERIC_FEATURES:
@@ -413,6 +422,7 @@ def numeric_correlates(snap: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def binary_effects(snap: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Mean votes of flagged minus unflagged reviews per recommended age bucket."""
     rows = recommended_rows(snap, buckets)
     aggs = []
     for f in BINARY_FEATURES:
@@ -434,6 +444,7 @@ def binary_effects(snap: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def category_effects(snap: DataFrame, buckets: DataFrame, k: int = 5) -> DataFrame:
+    """Relative mean votes of the ``k`` largest categories of each recommended age bucket."""
     rows = recommended_rows(snap, buckets)
     bucket_mean = rows.groupBy("age_bucket").agg(F.avg("useful").alias("_bucket_mean"))
     cat = F.col("primary_category")

@@ -35,6 +35,7 @@ def record_sink(df: DataFrame, path: str, fmt: str) -> None:
 
 
 def banned_columns(df: DataFrame, banned: tuple[str, ...] = TEXT_COLUMNS) -> list[str]:
+    """Columns of ``df`` whose names are banned, compared case-insensitively."""
     names = {b.lower() for b in banned}
     return [c for c in df.columns if c.lower() in names]
 
