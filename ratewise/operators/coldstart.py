@@ -291,7 +291,9 @@ def user_candidates(cohorts: DataFrame, warmup: DataFrame, popularity: DataFrame
     # Users without prior cities or categories share one list per date: the pool's first k distinct ids.
     firsts = pool.groupBy("as_of_date", "business_id").agg(F.min(F.struct("baseline_type", "popularity_rank", "business_id")).alias("_o"))
     global_list = top_k_per_group(firsts, ["as_of_date"], ["_o"], k, rank_col="candidate_rank").select("as_of_date", "business_id", "candidate_rank")
-    fallback = prof.where(~has_prior).select(*key, "cohort_label").join(global_list, "as_of_date")
+    # The shared list has at most k rows per date, and the join key has one value per date: broadcast it so
+    # users are never grouped into one task per date.
+    fallback = prof.where(~has_prior).select(*key, "cohort_label").join(F.broadcast(global_list), "as_of_date")
 
     members = scoped.select(*key, "cohort_label", "candidate_rank", "business_id").unionByName(
         fallback.select(*key, "cohort_label", "candidate_rank", "business_id")
