@@ -14,32 +14,24 @@ def top_k_per_group(
     group_cols: list[str],
     order_cols: list[Column | str],
     k: int | Column,
-    salt_cols: list[str] | None = None,
-    salt_buckets: int = 32,
     rank_col: str | None = None,
 ) -> DataFrame:
     """Rows ranked 1..k inside each group by ``order_cols`` (ties must be broken by the order itself).
 
     A hot group never lands whole in one task. For a literal k up to Spark's window group limit threshold,
-    the optimizer already keeps each group's top k inside every map task before the shuffle (a partial
-    WindowGroupLimit), so the plan is a single window. For larger or per-row limits, two stages are used:
-    the group is first split into ``salt_buckets`` sub-groups by a hash of ``salt_cols`` and each keeps its
-    own top k; the global top k is always among those survivors. ``k`` may be a column holding a per-row
-    limit. ``rank_col`` names an output column with the rank.
+    the optimizer keeps each group's top k inside every map task before the shuffle (a partial
+    WindowGroupLimit), so the plan is a single window. Larger limits, or a per-row limit given as a column,
+    rank through one global range-partitioned sort (``rank_by_global_sort``), which spreads a dominant group
+    over many tasks. ``rank_col`` names an output column with the rank.
     """
     orders = [col_or_name(c) for c in order_cols]
-    limit = F.lit(k) if isinstance(k, int) else k
     threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     if isinstance(k, int) and k <= threshold:
-        salt_cols = None
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_cols or [])]), F.lit(salt_buckets)) if salt_cols else None
-    staged = df
-    if salt is not None:
-        staged = staged.withColumn("_salt", salt)
-        w1 = Window.partitionBy(*group_cols, "_salt").orderBy(*orders)
-        staged = staged.withColumn("_rn1", F.row_number().over(w1)).where(F.col("_rn1") <= limit).drop("_rn1", "_salt")
-    w2 = Window.partitionBy(*group_cols).orderBy(*orders)
-    out = staged.withColumn("_rn", F.row_number().over(w2)).where(F.col("_rn") <= limit)
+        w = Window.partitionBy(*group_cols).orderBy(*orders)
+        out = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
+    else:
+        limit = F.lit(k) if isinstance(k, int) else k
+        out = rank_by_global_sort(df, group_cols, orders, "_rn").where(F.col("_rn") <= limit)
     if rank_col:
         return out.withColumnRenamed("_rn", rank_col)
     return out.drop("_rn")

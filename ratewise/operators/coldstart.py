@@ -203,7 +203,7 @@ def cap_per_group(df: DataFrame, id_col: str, cap: int = 10000) -> DataFrame:
     """The first ``cap`` ids per cohort label and date in string order (all when cap <= 0)."""
     if cap <= 0:
         return df
-    return top_k_per_group(df, ["cohort_label", "as_of_date"], [id_col], cap, salt_cols=[id_col])
+    return top_k_per_group(df, ["cohort_label", "as_of_date"], [id_col], cap)
 
 
 def _pool(popularity: DataFrame, subtrack: str, k: int) -> DataFrame:
@@ -285,7 +285,7 @@ def user_candidates(cohorts: DataFrame, warmup: DataFrame, popularity: DataFrame
         F.broadcast(dates.select("as_of_date")), F.col("review_date") < F.col("as_of_date")
     ).select("user_id", "business_id", "as_of_date")
     scoped = scoped.join(seen, [*key, "business_id"], "left_anti")
-    scoped = top_k_per_group(scoped, key, ["_o"], k, salt_cols=["business_id"], rank_col="candidate_rank")
+    scoped = top_k_per_group(scoped, key, ["_o"], k, rank_col="candidate_rank")
     scoped = scoped.join(prof.select(*key, "cohort_label"), key)
 
     # Users without prior cities or categories share one list per date: the pool's first k distinct ids.
@@ -363,8 +363,7 @@ def activity_ecdf(business_cohorts: DataFrame, user_cohorts: DataFrame) -> DataF
 def first_reviews(fact: DataFrame, n: int = 10) -> DataFrame:
     """Each business's first n reviews by date then review_id, with their rank and days since the first."""
     ranked = top_k_per_group(
-        fact.select("business_id", "review_id", "review_date"), ["business_id"], ["review_date", "review_id"], n,
-        salt_cols=["review_id"], rank_col="review_rank",
+        fact.select("business_id", "review_id", "review_date"), ["business_id"], ["review_date", "review_id"], n, rank_col="review_rank",
     )
     first = F.min("review_date").over(Window.partitionBy("business_id"))
     return ranked.withColumn("days", F.datediff(F.col("review_date"), first))

@@ -265,8 +265,8 @@ def stratified_sample(
     """A repeatable stratified sample of exactly min(N, n) rows.
 
     Each stratum of size s keeps its min(s, ceil(s*n/N)) rows of smallest seeded hash, then the union is cut
-    to n by a second hash. Rows with a NULL stratum are never drawn once N > n. Per-stratum ranking is
-    salted, so a dominant stratum is ranked by many tasks.
+    to n by a second hash. Rows with a NULL stratum are never drawn once N > n. Per-stratum ranks
+    come from one global sort, so a dominant stratum is ranked by many tasks.
     """
     total = fact.count()
     if total <= n:
@@ -279,7 +279,7 @@ def stratified_sample(
     quota = F.least(F.col("_s"), F.ceil(F.col("_s") * F.lit(n) / F.lit(n_eligible)))
     with_quota = eligible.join(F.broadcast(sizes.withColumn("_quota", quota).drop("_s")), list(strata))
     with_quota = with_quota.withColumn("_u", hash_unit(seed, id_col))
-    picked = top_k_per_group(with_quota, list(strata), ["_u", id_col], F.col("_quota"), salt_cols=[id_col])
+    picked = top_k_per_group(with_quota, list(strata), ["_u", id_col], F.col("_quota"))
     cut = smallest_n(picked.withColumn("_u2", hash_unit(seed + 1, id_col)), n, "_u2", id_col)
     return cut.drop("_quota", "_u", "_u2")
 

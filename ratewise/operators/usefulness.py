@@ -477,7 +477,7 @@ def ranking_group_metrics(scored: DataFrame, score_col: str, model: str, k: int
     """NDCG@k with linear gain on useful votes and top-decile recall@k per group of two or more rows.
 
     Rows rank by score descending, ties by review_id. Only the top k by score and the top k by useful are
-    ever ranked, each with a two-stage (salted) top-k so one huge group is spread over many tasks.
+    ever ranked, each through a per-group top-k that keeps k rows per map task before any shuffle.
     """
     rows = scored.select(*GROUP_KEY, "review_id", "useful", "top_decile_label", F.col(score_col).cast("double").alias("_score"))
     sizes = rows.groupBy(*GROUP_KEY).agg(
@@ -485,12 +485,12 @@ def ranking_group_metrics(scored: DataFrame, score_col: str, model: str, k: int
     ).where(F.col("group_size") >= 2)
     disc = F.lit(1.0) / F.log2(F.col("_rank") + 1)
     by_score = top_k_per_group(
-        rows, GROUP_KEY, [F.desc_nulls_last("_score"), F.asc("review_id")], k, salt_cols=["review_id"], rank_col="_rank"
+        rows, GROUP_KEY, [F.desc_nulls_last("_score"), F.asc("review_id")], k, rank_col="_rank"
     ).groupBy(*GROUP_KEY).agg(
         F.sum(F.col("useful") * disc).alias("_dcg"), F.sum("top_decile_label").alias("_hits")
     )
     ideal = top_k_per_group(
-        rows, GROUP_KEY, [F.desc("useful"), F.asc("review_id")], k, salt_cols=["review_id"], rank_col="_rank"
+        rows, GROUP_KEY, [F.desc("useful"), F.asc("review_id")], k, rank_col="_rank"
     ).groupBy(*GROUP_KEY).agg(F.sum(F.col("useful") * disc).alias("_idcg"))
     out = sizes.join(by_score, GROUP_KEY).join(ideal, GROUP_KEY)
     ndcg = F.when(F.col("_idcg") > 0, F.col("_dcg") / F.col("_idcg")).otherwise(F.lit(0.0))
