@@ -22,3 +22,18 @@ def test_plan_shape(spark, data_root, job):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("job", [ranking.usefulness_label_track_small, coldstart.popularity_asof, coldstart.user_candidates],
+                         ids=["labels", "popularity", "user_candidates"])
+def test_results_do_not_depend_on_shuffle_partitions(spark, data_root, job):
+    folder = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(tuple(r) for r in job(spark, folder).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        b = sorted(tuple(r) for r in job(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b and a
