@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import byte_bpe, context_tree, embedding_groups, jaccard_join, language_spans, quality_model, secret_formats, token_shards
+from ratewise.llm import byte_bpe, context_tree, embedding_groups, jaccard_join, language_spans, line_dedup, quality_model, secret_formats, templates, token_shards
 from ratewise.sources.tables import Tables
 
 
@@ -62,3 +62,14 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document."""
     return secret_formats.find_secrets(Tables(spark, folder).read("documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, each long line kept only where it first occurs."""
+    return line_dedup.drop_repeated_lines(Tables(spark, folder).read("documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, one row per document and item."""
+    tables = Tables(spark, folder)
+    return templates.benchmark_passages(tables.read("documents"), tables.read("benchmark"))
