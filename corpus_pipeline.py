@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm import byte_bpe, jaccard_join, line_dedup, quality_model, templates
-from ratewise.llm.graph import saved
+from ratewise.llm.graph import saved, small_side
 from ratewise.sources.tables import Tables
 
 GOOD = 0.7
@@ -21,7 +21,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = Tables(spark, sf_dir).read("labels").select("doc_id", F.col("quality").alias("label"))
     scores = quality_model.score_quality(docs, labels, F.lit(True))
     rejected = saved(scores.where(F.col("score") < GOOD).select("doc_id"))
-    return docs.join(rejected.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small_side(rejected), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Keep the document with the smallest id of each group of near copies."""
     groups = jaccard_join.jaccard_components(docs)
     others = saved(groups.where("doc_id <> component_id").select("doc_id"))
-    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small_side(others), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def small_side(df: DataFrame, most: int = 1 << 19) -> DataFrame:
+    """A saved table as the side of a join that others look up: sent to all executors if it has at most ``most`` rows."""
+    return F.broadcast(df) if df.count() <= most else df.hint("shuffle_hash")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges`` (long columns a and b) can reach: columns node and component.
 

@@ -1,6 +1,7 @@
 """Exact Jaccard join of documents on their word shingles, with a prefix tree of ordered n-gram sets.
 
-1. One pass counts n-grams in a table of fixed size, which then orders all n-grams, rare ones first.
+1. One pass counts n-grams in a hashed table of fixed size, which then orders all n-grams, rare ones first. Any such order
+   gives the same result; a good one leaves few candidates.
 2. Two sets that are similar enough share an n-gram among the first few of each. Documents that share one are
    candidates and form a group, named after the smallest set that holds the n-gram; most documents have none.
 3. The sets of a group are stored in a prefix tree. A walk through the tree carries the overlap with all other
@@ -20,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm.graph import components, saved
+from ratewise.llm.graph import components, saved, small_side
 from ratewise.llm.wordhash import chunks, shingle_sets
 
-CELL_BITS = 24
+CELL_BITS = 26
 CELL_SHIFT = np.uint64(64 - CELL_BITS)
 POSTINGS_PER_PART = 1 << 21
 GRAMS_PER_BLOCK = 1 << 21
@@ -41,11 +42,11 @@ def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[n
 
 
 def _pack(cells: np.ndarray) -> bytes:
-    return pa.compress(cells.tobytes(), codec="zstd", asbytes=True)
+    return pa.compress(pa.py_buffer(cells), codec="zstd", asbytes=True)
 
 
 def _unpack(cells: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(cells, 2 << CELL_BITS, codec="zstd", asbytes=True), np.uint16)
+    return np.frombuffer(pa.decompress(cells, 1 << CELL_BITS, codec="zstd"), np.uint8)
 
 
 def _profile(width: int):
@@ -53,10 +54,10 @@ def _profile(width: int):
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64()), ("cells", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << CELL_BITS, np.uint16)
+        cells = np.zeros(1 << CELL_BITS, np.uint8)
         for ids, sets in _shingled(batches, width):
             cell, count = np.unique((np.concatenate(sets) >> CELL_SHIFT).astype(np.int32), return_counts=True)
-            cells[cell] += np.minimum(count, 65535 - cells[cell]).astype(np.uint16)
+            cells[cell] += np.minimum(count, 255 - cells[cell]).astype(np.uint8)
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                                    pa.array([_set_key(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.binary())], schema=schema)
         yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([_pack(cells)], pa.binary())], schema=schema)
@@ -64,12 +65,26 @@ def _profile(width: int):
     return run
 
 
+_unpacked: dict[int, np.ndarray] = {}
+
+
+def _levels(packed) -> np.ndarray:
+    """The counts of all n-grams, unpacked once per process; a new table replaces the one before."""
+    key = hash(packed.value)
+    if key not in _unpacked:
+        _unpacked.clear()
+        _unpacked[key] = _unpack(packed.value)
+    return _unpacked[key]
+
+
 def _add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << CELL_BITS, np.uint16)
+    total = np.zeros(1 << CELL_BITS, np.uint8)
     for batch in batches:
         for cells in batch.column("cells"):
             more = _unpack(cells.as_py())
-            total += np.minimum(more, 65535 - total)
+            for at in range(0, len(total), 1 << 20):
+                own = total[at : at + (1 << 20)]
+                own += np.minimum(more[at : at + (1 << 20)], 255 - own)
     yield pa.record_batch({"cells": pa.array([_pack(total)], pa.binary())})
 
 
@@ -93,7 +108,7 @@ def _postings(width: int, percent: int, parts: int, levels):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level = levels.value
+        level = _levels(levels)
         grams, keys, held = [], [], 0
 
         def out() -> Iterator[pa.RecordBatch]:
@@ -254,12 +269,12 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     profile = saved(docs.mapInArrow(_profile(width), "doc_id long, n_shingles long, set_key long, cells binary"))
     sums = profile.where("cells is not null").select("cells").repartition(16).mapInArrow(_add_cells, "cells binary").repartition(1).mapInArrow(_add_cells, "cells binary")
-    cells = _unpack(sums.first()[0])
-    levels = spark.sparkContext.broadcast(np.floor(8 * np.log2(cells.astype(np.float32) + 1)).astype(np.uint8))
+    levels = spark.sparkContext.broadcast(bytes(sums.first()[0]))
     profile = profile.where("cells is null").drop("cells")
+    total = profile.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
 
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(cells.sum(dtype=np.int64)) // POSTINGS_PER_PART)
-    postings = saved(docs.mapInArrow(_postings(width, percent, parts, levels), "part long, grams binary, keys binary, gram long, anchor long, set_key long"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // POSTINGS_PER_PART)
+    postings = docs.mapInArrow(_postings(width, percent, parts, levels), "part long, grams binary, keys binary, gram long, anchor long, set_key long")
     met = saved(postings.where("part is not null").groupBy("part").applyInArrow(_meet, "gram long, anchor long, set_key long"))
     local = postings.where("part is null").select("gram", "anchor", "set_key")
     local = local.join(met.groupBy("gram").agg(F.min("anchor").alias("over_all")), "gram", "left").select("gram", F.coalesce("over_all", "anchor").alias("anchor"), "set_key", F.col("anchor").alias("near"))
@@ -271,8 +286,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     classes = profile.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     sized = groups.join(classes, "set_key")
     blocks = sized.groupBy("anchor").agg(F.ceil(F.sum("n") / GRAMS_PER_BLOCK).cast("int").alias("blocks"), F.count("*").alias("sets")).where("sets > 1")
-    members = sized.join(blocks, "anchor").groupBy("doc_id", "set_key").agg(F.collect_list(F.struct("anchor", "blocks")).alias("anchors"))
-    sets = docs.join(members.hint("shuffle_hash"), "doc_id").select("text", "set_key", "anchors")
+    members = saved(sized.join(blocks, "anchor").groupBy("doc_id", "set_key").agg(F.collect_list(F.struct("anchor", "blocks")).alias("anchors")))
+    sets = docs.join(small_side(members), "doc_id").select("text", "set_key", "anchors")
     sets = sets.mapInArrow(_grams(width), "set_key long, anchors array<struct<anchor: long, blocks: int>>, grams binary")
     dealt = sets.select("set_key", "grams", F.explode("anchors").alias("at")).select("set_key", "grams", "at.*")
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -10,14 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.graph import components, saved
+from ratewise.llm.graph import components, saved, small_side
 
 EDITS = 2
 LEAST = 80
 #: Letters whose counts tell most unlike lines apart before their texts are compared.
 LETTERS = "etaonisrhldu"
-#: Hashes of compared lines that may be sent to all executors; beyond, they are joined by a shuffle.
-BROADCAST_LINES = 1 << 21
 
 
 def _segment(length: Column, k: int) -> tuple[Column, Column]:
@@ -57,9 +55,8 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     unlike = sum((F.abs(F.col(f"x.c{k}") - F.col(f"y.c{k}")) for k in range(len(LETTERS))), F.lit(0))
     near = (F.col("x.key") == F.col("y.key")) & (F.col("x.hash") != F.col("y.hash")) & (unlike <= 2 * EDITS)
     pairs = saved(own.alias("x").join(other.alias("y"), near).select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")).distinct())
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    asked = F.broadcast(asked) if asked.count() <= BROADCAST_LINES else asked
-    texts = saved(lines.select("hash", "line").join(asked, "hash").dropDuplicates(["hash"]))
+    asked = saved(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct())
+    texts = saved(lines.select("hash", "line").join(small_side(asked), "hash").dropDuplicates(["hash"]))
     pairs = pairs.join(texts.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a").join(texts.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b")
     return pairs.where(F.levenshtein("line_a", "line_b", EDITS) >= 0).select("a", "b")
 
@@ -78,8 +75,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = firsts.withColumn("component", F.coalesce("component", "hash"))
     kept = firsts.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("copies")).where("copies > 1")
     again = firsts.join(kept, "component").select("hash", "kept")
-    gone = places.join(again, "hash").where(F.struct("doc_id", "at") != F.col("kept")).groupBy("doc_id").agg(F.collect_set("at").alias("gone"))
-    out = docs.join(gone.hint("shuffle_hash"), "doc_id", "left")
+    gone = saved(places.join(again, "hash").where(F.struct("doc_id", "at") != F.col("kept")).groupBy("doc_id").agg(F.collect_set("at").alias("gone")))
+    out = docs.join(small_side(gone), "doc_id", "left")
     lines = F.split("text", "\n")
     rest = F.filter(lines, lambda x, k: ~F.array_contains("gone", k))
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))

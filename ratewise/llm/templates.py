@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.graph import saved
+from ratewise.llm.graph import saved, small_side
 
 WINDOW = 8
 SHARE = 0.25
@@ -72,7 +72,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, share: float = SHA
     met = met.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("begin")).agg(F.count("*").alias("n"))
     met = saved(met.join(total, "item_id").withColumn("share", F.col("n") / F.col("total")).where(F.col("share") >= share))
 
-    both = texts.join(met.hint("shuffle_hash"), "doc_id").join(items, "item_id")
+    both = texts.join(small_side(met), "doc_id").join(items, "item_id")
     # A passage may begin before the text does when only its later part was copied.
     skip = F.greatest(F.lit(0), -F.col("begin"))
     size = F.size("item_words") - skip
@@ -88,4 +88,5 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, share: float = SHA
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a passage of ``benchmark``."""
-    return docs.join(benchmark_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = saved(benchmark_passages(docs, benchmark).select("doc_id").distinct())
+    return docs.join(small_side(found), "doc_id", "left_anti").select(docs.columns)

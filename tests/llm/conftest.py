@@ -1,0 +1,13 @@
+"""One local Spark session with a checkpoint folder."""
+
+import pytest
+
+from ratewise.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    session = build_session("local[4]", app="ratewise-tests", shuffle_partitions=4)
+    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoint")))
+    return session
