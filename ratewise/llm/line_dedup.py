@@ -7,6 +7,8 @@ lines that share one are compared by edit distance. All steps are DataFrame expr
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ratewise.llm.graph import components, saved, small_side
 EDITS = 2
 LEAST = 80
 #: Letters whose counts tell most unlike lines apart before their texts are compared.
-LETTERS = "etaonisrhldu"
+LETTERS = "etaonisr"
 
 
 def _segment(length: Column, k: int) -> tuple[Column, Column]:
@@ -24,20 +26,29 @@ def _segment(length: Column, k: int) -> tuple[Column, Column]:
     return size * k, size if k < EDITS else length - size * EDITS
 
 
-def _keys(line: Column, length: Column) -> Column:
-    """Hashes of the line's own segments, and of its substrings where a line of this length or shorter can have one."""
+def _own_keys(line: Column, length: Column) -> Column:
+    """Hashes of the line's own segments."""
+    cuts = [(k, *_segment(length, k)) for k in range(EDITS + 1)]
+    return F.array(*[F.xxhash64(length, F.lit(k), F.substr(line, begin + 1, size)) for k, begin, size in cuts])
+
+
+def _other_keys(line: Column, length: Column) -> Column:
+    """Hashes of the substrings where a line of this length or a little less can have one of its segments."""
     out = []
     for k in range(EDITS + 1):
-        begin, size = _segment(length, k)
-        out.append(F.struct(F.xxhash64(length, F.lit(k), F.substr(line, begin + 1, size)).alias("key"), F.lit(True).alias("own")))
         for less in range(EDITS + 1):
             begin, size = _segment(length - less, k)
-            low, high = max(-k, less - (EDITS - k)), min(k, less + (EDITS - k))
-            for shift in range(low, high + 1):
-                out.append(F.struct(F.xxhash64(length - less, F.lit(k), F.substr(line, begin + 1 + shift, size)).alias("key"), F.lit(False).alias("own")))
+            for shift in range(max(-k, less - (EDITS - k)), min(k, less + (EDITS - k)) + 1):
+                out.append(F.xxhash64(length - less, F.lit(k), F.substr(line, begin + 1 + shift, size)))
     return F.array(*out)
 
 
+def _letters(line: Column) -> Column:
+    """How often each of LETTERS occurs, up to 255, a byte each."""
+    counts = [F.least(F.length(line) - F.length(F.replace(line, F.lit(c))), F.lit(255)).cast("long") for c in LETTERS]
+    return reduce(Column.bitwiseOR, [F.shiftleft(n, 8 * k) for k, n in enumerate(counts)])
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines that are long enough, with their place and hash."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).withColumn("length", F.length("line"))
@@ -47,12 +58,11 @@ def _lines(docs: DataFrame) -> DataFrame:
 def similar_lines(docs: DataFrame) -> DataFrame:
     """Pairs of different lines within ``EDITS`` edits: columns a and b hold their hashes."""
     lines = _lines(docs)
-    counts = [(F.length("line") - F.length(F.replace(F.col("line"), F.lit(c)))).cast("short") for c in LETTERS]
-    keyed = lines.select("hash", "length", F.array(*counts).alias("letters"), _keys(F.col("line"), F.col("length")).alias("keys"))
-    keyed = saved(keyed.dropDuplicates(["hash"]))
-    dealt = keyed.select("hash", "length", *[F.col("letters")[k].alias(f"c{k}") for k in range(len(LETTERS))], F.explode("keys").alias("k"))
-    own, other = (dealt.where(c).select("*", "k.key").drop("k") for c in ("k.own", "not k.own"))
-    unlike = sum((F.abs(F.col(f"x.c{k}") - F.col(f"y.c{k}")) for k in range(len(LETTERS))), F.lit(0))
+    line, length = F.col("line"), F.col("length")
+    keyed = saved(lines.select("hash", _letters(line).alias("letters"), _own_keys(line, length).alias("own"), _other_keys(line, length).alias("other")).dropDuplicates(["hash"]))
+    own, other = (keyed.select("hash", "letters", F.explode(c).alias("key")) for c in ("own", "other"))
+    byte = lambda c, k: F.shiftrightunsigned(c, 8 * k).bitwiseAND(255)
+    unlike = sum((F.abs(byte("x.letters", k) - byte("y.letters", k)) for k in range(len(LETTERS))), F.lit(0))
     near = (F.col("x.key") == F.col("y.key")) & (F.col("x.hash") != F.col("y.hash")) & (unlike <= 2 * EDITS)
     pairs = saved(own.alias("x").join(other.alias("y"), near).select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")).distinct())
     asked = saved(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct())

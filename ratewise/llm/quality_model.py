@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.wordhash import chunks, span_hashes, word_bounds
 
-SAMPLE = 6000
+SAMPLE = 4000
 BUCKET_BITS = 16
 DIMENSIONS = 8
 EPOCHS = 6
@@ -52,9 +52,9 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys, shares = [], []
             for k, count in zip(np.cumsum(n) - n, n):
                 found, times = np.unique(features[k : k + count], return_counts=True)
-                keys.append(found.astype(np.uint16 if BUCKET_BITS <= 16 else np.uint32).tobytes())
+                keys.append(found.astype(np.uint16).tobytes())
                 shares.append((times / max(count, 1)).astype(np.float32).tobytes())
-            yield pa.record_batch({"label": batch.column("label")[first:end], "keys": pa.array(keys, pa.binary()), "shares": pa.array(shares, pa.binary())})
+            yield pa.record_batch({"doc_id": batch.column("doc_id")[first:end], "label": batch.column("label")[first:end], "keys": pa.array(keys, pa.binary()), "shares": pa.array(shares, pa.binary())})
 
 
 def train(texts: list[tuple[int, np.ndarray, np.ndarray]], seed: int = 7) -> tuple[np.ndarray, float]:
@@ -80,6 +80,14 @@ def train(texts: list[tuple[int, np.ndarray, np.ndarray]], seed: int = 7) -> tup
     return vectors @ weights, float(bias)
 
 
+def _train_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train on all sampled texts, in the order of their ids."""
+    rows = pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("label", pa.int32()), ("keys", pa.binary()), ("shares", pa.binary())])).sort_by("doc_id")
+    texts = [(y.as_py(), np.frombuffer(k.as_buffer(), np.uint16), np.frombuffer(s.as_buffer(), np.float32)) for y, k, s in zip(rows["label"], rows["keys"], rows["shares"]) if len(k.as_buffer())]
+    gains, bias = train(texts)
+    yield pa.record_batch({"gains": pa.array([gains.tobytes()], pa.binary()), "bias": [bias]})
+
+
 def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gains, bias = model.value
@@ -102,8 +110,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: Column, sample:
     id. Returns doc_id and score. NULL and empty texts, and all texts when no label can be learned, get one common score.
     """
     drawn = labels.where(training & F.col("label").isin(0, 1)).select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", F.col("label").cast("int"))
-    rows = texts.mapInArrow(_sampled, "label int, keys binary, shares binary").toArrow()
-    made = sorted((x["label"], x["keys"], x["shares"]) for x in rows.to_pylist())
-    model = train([(y, np.frombuffer(k, np.uint16).astype(np.int32), np.frombuffer(s, np.float32)) for y, k, s in made])
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "text", F.col("label").cast("int"))
+    features = texts.mapInArrow(_sampled, "doc_id long, label int, keys binary, shares binary")
+    made = features.repartition(1).mapInArrow(_train_one, "gains binary, bias double").first()
+    model = (np.frombuffer(made.gains, np.float32), made.bias) if made else (np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
     return docs.select("doc_id", "text").mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(model)), "doc_id long, score double")
