@@ -149,7 +149,7 @@ def rank_by_global_sort(df: DataFrame, group_cols: list[str], order_cols: list[C
     orders = [col_or_name(c) for c in order_cols]
     ordered = df.orderBy(*[F.col(c) for c in group_cols], *orders)
     local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    pos = cut_lineage(ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_local", local))
+    pos = cut_lineage(ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_local", local), needed=True)
     per = pos.groupBy("_pid", *group_cols).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     per = per.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -136,14 +136,22 @@ def business_early_signals(cohorts: DataFrame, business: DataFrame, fact: DataFr
 
 
 def user_warmup(cohorts: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """Each user's curated reviews before each as-of date: categories, cities, stars, length, businesses."""
+    """Each user's curated reviews before each as-of date: categories, cities, stars, length, businesses.
+
+    Categories and cities are NULL when none is known.
+    """
     rows = fact.select(
         "user_id", "business_id", "review_date", "review_stars", "text_word_count", "city",
         F.trim(F.split_part(F.col("categories"), F.lit(","), F.lit(1))).alias("_cat"),
     )
+
+    def joined(name: str) -> Column:
+        known = F.array_sort(F.collect_set(name))
+        return F.when(F.size(known) > 0, F.array_join(known, "|"))
+
     prior = _before(rows, F.col("review_date"), dates).groupBy("user_id", "as_of_date").agg(
-        F.array_join(F.array_sort(F.collect_set("_cat")), "|").alias("prior_categories"),
-        F.array_join(F.array_sort(F.collect_set("city")), "|").alias("prior_cities"),
+        joined("_cat").alias("prior_categories"),
+        joined("city").alias("prior_cities"),
         F.avg("review_stars").alias("prior_avg_stars"),
         F.avg("text_word_count").alias("prior_review_length_mean"),
         F.count_distinct("business_id").alias("prior_unique_business_count"),
@@ -199,7 +207,7 @@ def popularity_asof(fact: DataFrame, business: DataFrame, dates: DataFrame, min_
     return out.select(subtracks, *out.columns)
 
 
-def cap_per_group(df: DataFrame, id_col: str, cap: int = 10000) -> DataFrame:
+def cap_per_group(df: DataFrame, id_col: str, cap: int = 0) -> DataFrame:
     """The first ``cap`` ids per cohort label and date in string order (all when cap <= 0)."""
     if cap <= 0:
         return df
@@ -227,7 +235,7 @@ def _label_window(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def business_candidates(cohorts: DataFrame, business: DataFrame, popularity: DataFrame, fact: DataFrame,
-                        dates: DataFrame, k: int = 100, cap: int = 10000) -> DataFrame:
+                        dates: DataFrame, k: int = 100, cap: int = 0) -> DataFrame:
     """Candidate lists for businesses: their city's pool rows, then their category's, first occurrences, cut to k."""
     pool = _pool(popularity, "D1", k)
     city_lists = _ordered_ids(
@@ -258,7 +266,7 @@ def _split_list(c: str) -> Column:
 
 
 def user_candidates(cohorts: DataFrame, warmup: DataFrame, popularity: DataFrame, fact: DataFrame,
-                    dates: DataFrame, k: int = 100, cap: int = 10000) -> DataFrame:
+                    dates: DataFrame, k: int = 100, cap: int = 0) -> DataFrame:
     """Candidate lists for primary-cohort users.
 
     Pool rows of the user's prior cities come first, then those of the prior categories, each part in pool

@@ -159,13 +159,13 @@ def row_loss(review: DataFrame, fact: DataFrame, max_loss: float = 0.001) -> Dat
     return out.select("raw_rows", "kept_rows", "dropped_rows", "loss_fraction", F.lit(float(max_loss)).alias("max_loss"), status.alias("status"))
 
 
-CHECKIN_STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+CHECKIN_STAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def _checkin_tokens(checkin: DataFrame) -> DataFrame:
     tokens = checkin.select("business_id", F.explode(F.split("date", ",")).alias("_raw"))
     tokens = tokens.select("business_id", ws_trim("_raw").alias("token")).where(F.col("token") != "")
-    parsed = F.try_to_timestamp(F.col("token"), F.lit(CHECKIN_STAMP_FORMAT)).cast("timestamp_ntz")
+    parsed = F.when(F.col("token").rlike(CHECKIN_STAMP), F.col("token").try_cast("timestamp_ntz"))
     return tokens.withColumn("_ts", parsed)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewise.operators import coldstart as D
 from ratewise.operators import curate
 from ratewise.operators import history as H
-from ratewise.plans.curation import fact_of
+from ratewise.plans.curation import fact_of, saved_fact_of
 from ratewise.session import cut_lineage
 from ratewise.sources.tables import Tables
 
@@ -25,13 +25,13 @@ class ColdStart:
 
     t: Tables
     k: int = 100
-    cap: int = 10000
+    cap: int = 0
     primary_k: int = 0
 
     @cached_property
     def fact(self) -> DataFrame:
         """The curated fact (materialised once per folder): every cohort, baseline, list and label reads it."""
-        return fact_of(self.t)
+        return saved_fact_of(self.t)
 
     @cached_property
     def dates(self) -> DataFrame:

@@ -20,12 +20,16 @@ log = logging.getLogger(__name__)
 
 
 def fact_of(t: Tables) -> DataFrame:
-    """The curated fact of a data folder, materialised once in the checkpoint folder.
+    """The curated fact of a data folder, as a plan: a job reads only the columns that it uses, and text only if it needs it."""
+    return curate.review_fact(t.review, t.business, t.reviewer)
 
-    Nearly every job reads the fact in several branches; without the cut each branch would re-read reviews,
-    drop repeats and join businesses and reviewers again. The fact carries no text, so it is a small copy.
+
+def saved_fact_of(t: Tables) -> DataFrame:
+    """The curated fact, written once to the checkpoint folder, for tracks that read it in many branches.
+
+    Without the cut, each branch would read reviews, drop repeats and join businesses and reviewers again.
     """
-    return t.shared("fact", lambda: cut_lineage(curate.review_fact(t.review, t.business, t.reviewer)))
+    return t.shared("fact", lambda: cut_lineage(fact_of(t)))
 
 
 def review_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators import disparity as E
-from ratewise.plans.curation import fact_of
+from ratewise.plans.curation import saved_fact_of
 from ratewise.session import cut_lineage
 from ratewise.sources.tables import Tables
 
@@ -22,7 +22,7 @@ class Audit:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return fact_of(self.t)
+        return saved_fact_of(self.t)
 
     @cached_property
     def groups(self) -> DataFrame:

@@ -24,7 +24,7 @@ from ratewise.operators import history as H
 from ratewise.operators import usefulness as U
 from ratewise.plans import curation, intake, ranking
 from ratewise.plans.coldstart import ColdStart
-from ratewise.plans.curation import fact_of
+from ratewise.plans.curation import saved_fact_of
 from ratewise.plans.disparity import Audit
 from ratewise.plans.drift import coverage_of, drift_of, lifecycle_of, monthly_sentiment_of, scored_of, texts_of, trends_of
 from ratewise.session import checkpoint_dir
@@ -43,7 +43,7 @@ def write_rating_track(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     """Profiles, split candidates and the recommended split, history, history depth, leakage findings and
     feature availability of the rating-history track."""
     t = Tables(spark, data_dir)
-    fact = fact_of(t)
+    fact = saved_fact_of(t)
     # The model-facing history passes the track's lifetime-aggregate ban; profiles only the raw-text ban.
     history = guarded_sink(H.rating_history(fact), f"{out_dir}/rating_history", tuple(G.BANNED_BY_POLICY["A"]))
     candidates = parquet_sink(H.split_candidates(fact), f"{out_dir}/split_candidates")
@@ -92,7 +92,7 @@ def write_drift_track(spark: SparkSession, data_dir: str, out_dir: str) -> dict[
     """Coverage, spellings, volumes, text quality, language mix, sentiment and its drift, keyword trends
     and topic drift, closures, city events and check-in links; no output may carry text."""
     t = Tables(spark, data_dir)
-    fact = fact_of(t)
+    fact = saved_fact_of(t)
     texts = texts_of(t)
     cities = coverage_of(t)
     monthly_volume = C.city_month_volume(fact)
@@ -206,6 +206,8 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     ``max_loss`` is the curation row-loss gate and ``min_groups`` the ranking track's bucket minimum.
     """
     if out_dir is None:
+        if checkpoint_dir(spark) is None:
+            raise ValueError("name an output folder, or set spark.checkpoint.dir")
         key = hashlib.md5(data_dir.encode()).hexdigest()[:12]
         out_dir = f"{checkpoint_dir(spark)}/full_refresh/{key}"
     status: dict[str, tuple[str, str, float]] = {}

@@ -15,7 +15,7 @@ from ratewise.operators import history as H
 from ratewise.operators import usefulness as U
 from ratewise.plans import ranking
 from ratewise.plans.coldstart import ColdStart
-from ratewise.plans.curation import fact_of
+from ratewise.plans.curation import saved_fact_of
 from ratewise.plans.disparity import Audit
 from ratewise.plans.drift import coverage_of, drift_of, lifecycle_of, monthly_sentiment_of, trends_of
 from ratewise.plans.rating import temporal_split_of
@@ -41,7 +41,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def rating_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span, totals, length summary, first-review share, split dates, finding counts and the weakest feature."""
-    fact = fact_of(Tables(spark, data_dir))
+    fact = saved_fact_of(Tables(spark, data_dir))
     history = H.rating_history(fact)
     splits = temporal_split_of(fact)
     overlap = H.split_overlap(fact, splits)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,22 +29,21 @@ def build_session(master: str | None = None, app: str = "ratewise", shuffle_part
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder that the session names in ``spark.checkpoint.dir`` or has been given, else None."""
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(named)
+    return named or spark.sparkContext.getCheckpointDir()
+
+
+def cut_lineage(df: DataFrame, needed: bool = False) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, so that lost executors do not recompute its lineage.
 
-    Only when the session has none (a local run or a test) is a fresh local folder created and set.
+    Without such a folder ``df`` comes back as it is, unless the caller needs rows that never change.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    local = tempfile.mkdtemp(prefix="ratewise-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so that lost executors do not recompute its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if checkpoint_dir(df.sparkSession) is not None:
+        return df.checkpoint(eager=True)
+    if needed:
+        raise ValueError("this job keeps intermediate tables: set spark.checkpoint.dir to a folder that all executors share")
+    return df

@@ -54,11 +54,21 @@ def _lookup(mapping: dict[str, list[str]]) -> F.Column:
     return F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.array(*[F.lit(c) for c in v]))])
 
 
+def _object_keys(line: F.Column) -> F.Column:
+    """The keys of a line that is one JSON object, else NULL.
+
+    The parser ignores what follows an object. So the line is also read as a member between two others, which anything
+    after the object would break.
+    """
+    between = F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit(',"end":1}')))
+    return F.when(between == F.array(F.lit("line"), F.lit("end")), F.json_object_keys(line))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Each non-blank line with its object keys (NULL when not one JSON object) and missing and extra keys."""
     columns = {f: [c for c, _ in ENTITY_SCHEMAS[e]] for f, e in ENTITY_FILES.items()}
     blank = F.regexp_replace(F.col("line"), f"{WHITESPACE}+", "") == ""
-    keys = F.json_object_keys(F.col("line"))
+    keys = _object_keys(F.col("line"))
     parsed = F.from_json(F.col("line"), T.MapType(T.StringType(), T.StringType()), {"allowSingleQuotes": "false"})
     out = lines.where(~blank).select("file_name", "line_number", "line", keys.alias("keys"), parsed.alias("obj"))
     valid = F.col("keys").isNotNull() & F.col("obj").isNotNull()
@@ -84,7 +94,8 @@ def ingest_audit(lines: DataFrame) -> DataFrame:
     extras = c.select("file_name", F.explode("extra_keys").alias("_k")).distinct().groupBy("file_name").agg(
         F.array_join(F.array_sort(F.collect_list("_k")), ", ").alias("extra_keys_observed")
     )
-    out = counts.join(extras, "file_name", "left")
+    files = lines.select("file_name").distinct()
+    out = files.join(counts.join(extras, "file_name", "left"), "file_name", "left").fillna(0)
     status = F.when((F.col("invalid_json_lines") > 0) | (F.col("missing_key_lines") > 0), "WARN").otherwise("PASS")
     return out.select("file_name", "lines_checked", "invalid_json_lines", "missing_key_lines",
                       F.coalesce("extra_keys_observed", F.lit("")).alias("extra_keys_observed"), "loaded_rows", status.alias("status"))
@@ -230,7 +241,7 @@ def photo_metadata(lines: DataFrame) -> DataFrame:
     """
     blank = F.regexp_replace(F.col("line"), f"{WHITESPACE}+", "") == ""
     obj = F.from_json(F.col("line"), T.MapType(T.StringType(), T.StringType()), {"allowSingleQuotes": "false"})
-    keys = F.json_object_keys(F.col("line"))
+    keys = _object_keys(F.col("line"))
     bad = F.raise_error(F.concat(F.lit("photo metadata line is not a JSON object: "), F.substring(F.col("line"), 1, 80)))
     rows = lines.where(~blank).select(F.when(keys.isNull(), bad.cast(T.MapType(T.StringType(), T.StringType()))).otherwise(obj).alias("_o"))
     fields = ["photo_id", "business_id", "caption", "label"]

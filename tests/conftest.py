@@ -6,13 +6,15 @@ import os
 
 import pytest
 
-from ratewise.session import build_session
+from ratewise.session import build_session, checkpoint_dir
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     s = build_session("local[4]", app="ratewise-tests", shuffle_partitions=4)
     s.sparkContext.setLogLevel("ERROR")
+    if checkpoint_dir(s) is None:
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoint")))
     yield s
 
 

@@ -136,3 +136,15 @@ def test_text_sample_is_repeatable_and_whole_when_large(spark, small_dir):
     everything = text_sample(spark, small_dir, n=None)
     assert everything.where(F.regexp_replace("text", r"\s", "") == "").count() == 0
     assert text_sample(spark, small_dir, n=10**9).count() == everything.count()
+
+
+def test_checkin_times_do_not_depend_on_the_session_time_zone(spark):
+    from ratewise.operators.curate import checkin_expand
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = checkin_expand(spark.createDataFrame([("b", "2019-03-10 02:30:00, 2019-02-30 11:00:00, N/A")], "business_id string, date string"))
+        assert [str(r.checkin_date) for r in found.collect()] == ["2019-03-10 02:30:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

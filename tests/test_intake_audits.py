@@ -142,3 +142,14 @@ def test_sinks_never_replace_existing_outputs(spark, tmp_path):
     with pytest.raises(Exception):
         parquet_sink(spark.createDataFrame([(2,)], "x int"), target)
     assert [r["x"] for r in spark.read.parquet(target).collect()] == [1]
+
+
+def test_text_after_an_object_is_invalid(spark):
+    from ratewise.sources.intake import ingest_audit
+
+    good = '{"user_id":"u","business_id":"b","text":"t","date":"2020-01-01 00:00:00","compliment_count":1}'
+    lines = [good, good + " x", good + good, good + " ,", good + "}", good + "]", f"[{good}]", good + "  "]
+    data = [("tip.json", n, line) for n, line in enumerate(lines)] + [("user.json", 1, " "), ("user.json", 2, "")]
+    found = {r.file_name: r for r in ingest_audit(spark.createDataFrame(data, "file_name string, line_number long, line string")).collect()}
+    assert (found["tip.json"].lines_checked, found["tip.json"].invalid_json_lines, found["tip.json"].loaded_rows) == (8, 6, 2)
+    assert (found["user.json"].lines_checked, found["user.json"].status) == (0, "PASS")

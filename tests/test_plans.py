@@ -37,3 +37,10 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, data_root, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b and a
+
+
+def test_counts_do_not_read_review_text(spark, small_dir):
+    from ratewise.plans import rating
+
+    plan = rating.stars_by_month(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "review_id" in plan and "text" not in plan.replace("text_word_count", "").lower().split("readschema")[1]
