@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.graph import saved
-from ratewise.llm.wordhash import LOWER, chunks, span_hashes, word_bounds
+from ratewise.llm.wordhash import LOWER, chunks, named, numbered, span_hashes, word_bounds
 
 DEPTH = 7
 CONTEXTS = 32768
@@ -236,14 +236,12 @@ def _apply(parts: int, model):
                 base = np.where(known, log_often[place], 0)
                 doc = np.repeat(np.arange(end - first), np.diff(bounds))
                 rows = np.zeros((5, end - first))
-                rows[0] = batch.column("doc_id")[first:end].to_numpy(zero_copy_only=False)
+                # Ids keep their bits in this table of doubles.
+                rows[0] = numbered(batch.column("doc_id")[first:end]).view(np.float64)
                 rows[1] = np.diff(bounds)
                 rows[2] = np.bincount(doc, score[where], end - first) + end_log[1]
                 rows[3] = np.bincount(doc, base[where], end - first)
                 rows[4] = np.bincount(doc, known[where], end - first)
-                ids = rows[0].copy()
-                ids.view(np.int64)[:] = batch.column("doc_id")[first:end].to_numpy(zero_copy_only=False)
-                rows[0] = ids
                 yield pa.record_batch([pa.array([0], pa.int32()), pa.array([chunk % parts], pa.int32()), pa.array([chunk]), pa.array([rows.tobytes()], pa.binary()), pa.nulls(1, pa.binary())], schema=_ROWS)
                 rare = ~known[where]
                 ask = _spread(1, found[where[rare]], doc[rare].astype(np.int32), found[where[rare]], parts)
@@ -284,13 +282,13 @@ def _finish(table: pa.Table) -> pa.Table:
         if x.is_valid:
             more = np.frombuffer(x.as_py()).reshape(2, -1)
             rows[3:, : more.shape[1]] += more
-    return pa.table({"doc_id": rows[0].view(np.int64), "n_words": rows[1].astype(np.int64), "n_known": rows[4].astype(np.int64), "base_score": rows[3], "score": rows[2]})
+    return pa.table({"doc_id": named(rows[0].view(np.int64)), "n_words": rows[1].astype(np.int64), "n_known": rows[4].astype(np.int64), "base_score": rows[3], "score": rows[2]})
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """log10 of the probability of every text under a context tree learned from the rows where ``training`` holds.
 
-    ``docs`` has doc_id (unique, not NULL) and text; other columns serve ``training`` only. NULL counts as an empty
+    ``docs`` has doc_id and text; other columns serve ``training`` only. NULL counts as an empty
     text, which is one end. Returns doc_id, n_tokens (words and the end), n_known (tokens seen in training),
     train_tokens, base_score (smoothed single-token frequencies) and score (the context tree). Without training
     rows, every byte and token has the same chance.

@@ -102,10 +102,10 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     """Groups of vectors linked by a cosine of ``least`` or more, in double precision.
 
     ``vectors`` has vec_id (unique) and embedding. Vectors that are NULL, empty, zero or hold NULL, NaN or infinite parts
-    link with nothing, and neither do vectors of different length. Returns vec_id, n_links (vectors linked directly),
+    link with nothing, and neither do vectors of different length or a vector without vec_id. Returns vec_id, n_links (vectors linked directly),
     component_id (the smallest vec_id that links reach) and kept (whether that is the vector itself).
     """
-    units = saved(vectors.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(_unit, "vec_id long, set_key long, unit binary"))
+    units = saved(vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), "embedding").mapInArrow(_unit, "vec_id long, set_key long, unit binary"))
     classes = saved(units.groupBy("set_key").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), F.first("unit").alias("unit")))
     dealt = saved(classes.select("set_key", "copies", "unit").mapInArrow(_deal, "table int, bucket long, set_key long, copies long, unit binary, all binary"))
     sizes = dealt.groupBy("table", "bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -121,4 +121,4 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     found = units.select("vec_id", "set_key").join(named, "set_key").select("vec_id", "n_links", "component_id")
     out = vectors.select(F.col("vec_id").cast("long")).join(found, "vec_id", "left")
     out = out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-    return out.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -34,11 +34,10 @@ def _set_key(grams: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for first, end, data, offsets in chunks(batch.column("text")):
-            yield ids[first:end], list(shingle_sets(data, offsets, width))
+            yield batch.column("doc_id")[first:end], list(shingle_sets(data, offsets, width))
 
 
 def _pack(cells: np.ndarray) -> bytes:
@@ -58,7 +57,7 @@ def _profile(width: int):
         for ids, sets in _shingled(batches, width):
             cell, count = np.unique((np.concatenate(sets) >> CELL_SHIFT).astype(np.int32), return_counts=True)
             cells[cell] += np.minimum(count, 255 - cells[cell]).astype(np.uint8)
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+            yield pa.record_batch([ids, pa.array([len(s) for s in sets], pa.int64()),
                                    pa.array([_set_key(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.binary())], schema=schema)
         yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([_pack(cells)], pa.binary())], schema=schema)
 
@@ -171,9 +170,12 @@ def _grams(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in chunks(batch.column("text")):
-                sets = [s.tobytes() for s in shingle_sets(data, offsets, width)]
                 part = batch.slice(first, end - first)
-                yield pa.record_batch({"set_key": part.column("set_key"), "anchors": part.column("anchors"), "grams": pa.array(sets, pa.binary())})
+                sets = list(shingle_sets(data, offsets, width))
+                # Where an id comes twice, each of its texts has met the keys of both.
+                own = pa.array([_set_key(s) == k for s, k in zip(sets, part.column("set_key").to_pylist())], pa.bool_())
+                out = pa.record_batch({"set_key": part.column("set_key"), "anchors": part.column("anchors"), "grams": pa.array([s.tobytes() for s in sets], pa.binary())})
+                yield out.filter(own)
 
     return run
 
@@ -263,7 +265,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     Two documents link when ``100 * common shingles >= percent * all their shingles``. ``docs`` has doc_id (unique)
     and text; other columns are ignored. A text shorter than ``width`` words is one shingle; a NULL or blank text
     has none and links with nothing. Returns doc_id, n_shingles and component_id, the smallest doc_id that links
-    reach. Shingles count as equal when their 64-bit hashes are.
+    reach. Shingles count as equal when their 64-bit hashes are. Each row of a repeated id has the group of its own text. A
+    row without doc_id makes no links; it has the group of rows with the same shingles, or NULL.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -283,7 +286,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
 
     groups = groups.join(_covered(groups), "anchor", "left_anti")
 
-    classes = profile.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    classes = profile.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     sized = groups.join(classes, "set_key")
     blocks = sized.groupBy("anchor").agg(F.ceil(F.sum("n") / GRAMS_PER_BLOCK).cast("int").alias("blocks"), F.count("*").alias("sets")).where("sets > 1")
     members = saved(sized.join(blocks, "anchor").groupBy("doc_id", "set_key").agg(F.collect_list(F.struct("anchor", "blocks")).alias("anchors")))

@@ -77,7 +77,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Lines of ``LEAST`` characters or more count as the same when edits of at most ``EDITS`` characters each lead from one to
     the other; shorter lines always stay. ``docs`` has doc_id (unique), text and any other columns, which come back
     unchanged but for n_chars, the length of the text where there is such a column. Documents without any line left go;
-    NULL and empty texts stay as they are.
+    NULL and empty texts stay as they are, and so do rows without doc_id. Where an id comes twice, its rows keep the
+    lines that both have at the same place.
     """
     places = saved(_lines(docs).select("doc_id", "at", "hash"))
     groups = components(similar_lines(docs)).select(F.col("node").alias("hash"), "component")
@@ -85,12 +86,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = firsts.withColumn("component", F.coalesce("component", "hash"))
     kept = firsts.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("copies")).where("copies > 1")
     again = firsts.join(kept, "component").select("hash", "kept")
-    gone = saved(places.join(again, "hash").where(F.struct("doc_id", "at") != F.col("kept")).groupBy("doc_id").agg(F.collect_set("at").alias("gone")))
-    out = docs.join(small_side(gone), "doc_id", "left")
-    lines = F.split("text", "\n")
-    rest = F.filter(lines, lambda x, k: ~F.array_contains("gone", k))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    out = out.where(F.col("gone").isNull() | (F.size("gone") < F.size(lines))).withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("gone").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
-    return out.select(docs.columns)
+    gone = saved(places.join(again, "hash").where(F.struct("doc_id", "at") != F.col("kept")).groupBy("doc_id").agg(F.collect_set(F.struct("at", "hash")).alias("gone")))
+    out = docs.alias("docs").join(small_side(gone.alias("again")), "doc_id", "left")
+    lines, gone = F.split("docs.text", "\n"), F.col("again.gone")
+    rest = F.filter(lines, lambda x, k: ~F.array_contains(gone, F.struct(k.alias("at"), F.xxhash64(x).alias("hash"))))
+    # The document is one column here, so that its columns may have any name.
+    out = out.select(F.struct(*[F.col(f"docs.`{c}`") for c in docs.columns]).alias("doc"), F.when(gone.isNotNull(), F.array_join(F.nullif(rest, F.array().cast("array<string>")), "\n")).alias("rest"), gone.isNotNull().alias("changed"))
+    out = out.where("not changed or rest is not null")
+    new = {"text": F.col("rest"), "n_chars": F.length("rest").cast("long")}
+    return out.select([F.when(F.col("changed"), new[c]).otherwise(F.col(f"doc.`{c}`")).alias(c) if c in new else F.col(f"doc.`{c}`") for c in docs.columns])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.byte_bpe import PATTERN, Coder, Memo, read_ranks, rank_file
 from ratewise.llm.graph import saved
-from ratewise.llm.wordhash import chunks
+from ratewise.llm.wordhash import chunks, named, numbered
 
 END = 50256
 ROUNDS = 4
@@ -52,11 +52,11 @@ def _pack(ranks, length: int):
             new[:, 1:] = own[:, 1:] != own[:, :-1]
             return pa.record_batch({
                 "part": pa.array(np.full(n, part), pa.int32()), "place": pa.array(np.arange(made, made + n)),
-                "doc_ids": pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(new.sum(1))], pa.int32()), pa.array(own[new])),
+                "doc_ids": pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(new.sum(1))], pa.int32()), named(own[new])),
                 "tokens": pa.array([x.tobytes() for x in ids[: n * length].astype("<u2").reshape(n, length)], pa.binary())})
 
         for batch in batches:
-            names = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            names = numbered(batch.column("doc_id"))
             for first, end, data, offsets in chunks(batch.column("text")):
                 new, at = code.encode(data, offsets)
                 ids = np.r_[ids, np.insert(new, at[1:], END).astype(np.uint16)]

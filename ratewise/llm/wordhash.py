@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 21
+#: Stands for a NULL id in arrays of numbers.
+NO_ID = -(1 << 63)
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[32, 9, 10, 11, 12, 13]] = True
@@ -33,6 +35,16 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def numbered(ids: pa.Array) -> np.ndarray:
+    """Ids as 64-bit numbers, with ``NO_ID`` for NULL."""
+    return ids.cast(pa.int64()).fill_null(NO_ID).to_numpy(zero_copy_only=False)
+
+
+def named(ids: np.ndarray) -> pa.Array:
+    """The reverse of ``numbered``."""
+    return pa.array(ids, pa.int64(), mask=ids == NO_ID)
+
+
 def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the hash base and of its inverse modulo 2**64."""
     if len(_powers.get("up", ())) < n:

@@ -37,5 +37,5 @@ def test_first_occurrence_stays(spark):
     long = "a line that is long enough to be compared with others in every document of the table"
     rows = [(1, f"{long}\nshort\nshort", "k"), (2, f"short\n{long}!", None), (3, long, "k"), (4, None, "k"), (5, "", "k")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, gone string")
-    found = {r.doc_id: r.text for r in drop_repeated_lines(docs.withColumnRenamed("gone", "hash")).collect()}
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert found == {1: f"{long}\nshort\nshort", 2: "short", 4: None, 5: ""}
