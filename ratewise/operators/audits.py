@@ -54,13 +54,14 @@ def claim_scan(docs: DataFrame, id_col: str = "document_id", text_col: str = "te
                patterns: list[tuple[str, str]] = CLAIM_PATTERNS) -> DataFrame:
     """One FAIL per document and matching pattern, or a single PASS row 'no_claims' when nothing matches.
 
-    Patterns are case-insensitive and '.' stops at a line feed; NULL text matches nothing.
+    Patterns are case-insensitive and '.' stops at a line feed; NULL text matches nothing. Repeated documents are
+    removed from the findings, so no text is shuffled.
     """
     t = F.col(text_col)
     hits = F.filter(
         F.array(*[F.when(t.rlike(f"(?idU){p}"), F.lit(name)) for name, p in patterns]), lambda x: x.isNotNull()
     )
-    found = docs.select(F.col(id_col).alias("document_id"), F.explode(hits).alias("pattern_name")).withColumn("status", F.lit("FAIL"))
+    found = docs.select(F.col(id_col).alias("document_id"), F.explode(hits).alias("pattern_name")).distinct().withColumn("status", F.lit("FAIL"))
     none = found.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 0).select(
         F.lit(None).cast("string").alias("document_id"), F.lit("no_claims").alias("pattern_name"), F.lit("PASS").alias("status")
     )

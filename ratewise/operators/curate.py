@@ -242,19 +242,25 @@ def entity_quality(tables: dict[str, DataFrame], max_null: float = 0.01, spec: d
     return out.withColumn("status", F.when(F.col("null_rate") > F.lit(max_null), "FAIL").otherwise("PASS"))
 
 
+# Sampled rows (ids and fact columns, some hundred bytes each) that may be sent to all executors.
+BROADCAST_SAMPLE = 1 << 17
+
+
 def text_sample(review: DataFrame, fact: DataFrame, n: int | None = 100000, seed: int = 42) -> DataFrame:
     """A repeatable seeded sample of curated reviews with non-blank text, joined to fact columns.
 
     Ids are drawn first (by a seeded hash, so the same seed and input give the same rows) and the text is
     fetched only for them. ``n=None`` keeps every eligible review.
     """
-    texts = distinct_reviews(review.select("review_id", "text")).where(F.col("text").isNotNull() & (ws_trim("text") != ""))
+    texts = review.select("review_id", "text").where(F.col("text").isNotNull() & (ws_trim("text") != ""))
     ids = fact.select("review_id", "business_id", "review_stars", "review_date", "city", "state", "categories").join(
         texts.select("review_id"), "review_id", "left_semi"
     )
     if n is not None:
         ids = smallest_n(ids.withColumn("_u", hash_unit(seed, "review_id")), int(n), "_u", "review_id").drop("_u")
-    return ids.join(texts, "review_id").select(
+        if n <= BROADCAST_SAMPLE:
+            ids = F.broadcast(ids)
+    return distinct_reviews(texts.join(ids, "review_id")).select(
         "review_id", "business_id", "text", "review_stars", "review_date", "city", "state", "categories"
     )
 

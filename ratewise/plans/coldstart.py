@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewise.operators import coldstart as D
 from ratewise.operators import curate
 from ratewise.operators import history as H
+from ratewise.operators.audits import GateFailure
 from ratewise.plans.curation import fact_of, saved_fact_of
 from ratewise.session import cut_lineage
 from ratewise.sources.tables import Tables
@@ -143,9 +144,12 @@ def user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit that no user candidate is a business the user reviewed before the date."""
+    """Audit that no user candidate is a business the user reviewed before the date; a FAIL stops the job."""
     cs = _cs(spark, data_dir)
-    return D.candidate_contamination(cs.user_candidates, cs.fact)
+    found = cut_lineage(D.candidate_contamination(cs.user_candidates, cs.fact))
+    if found.first()["status"] == "FAIL":
+        raise GateFailure("candidates hold businesses that their users had reviewed before")
+    return found
 
 
 def eval_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,13 @@ curation and the five tracks in dependency order.
 
 Each writer takes a data folder and an output folder. Outputs pass the track's banned-column guard before
 they are written; hard gates (ranking labels, cold-start candidates) raise after their findings are written.
-The full refresh records each finished stage, so a rerun after a stop skips stages already done.
+The full refresh records each finished stage with its input, so a rerun skips stages already done on the same input.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +38,18 @@ def _write_all(tables: dict[str, DataFrame], out_dir: str, policy: str) -> dict[
     return {name: guarded_sink(df, f"{out_dir}/{name}", banned) for name, df in tables.items()}
 
 
-def write_rating_track(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def _tables(spark: SparkSession, data_dir: str, fact: DataFrame | None) -> Tables:
+    """The tables of a folder, with a curated fact that was written before if there is one."""
+    t = Tables(spark, data_dir)
+    if fact is not None:
+        t.shared("fact", lambda: fact)
+    return t
+
+
+def write_rating_track(spark: SparkSession, data_dir: str, out_dir: str, fact: DataFrame | None = None) -> dict[str, DataFrame]:
     """Profiles, split candidates and the recommended split, history, history depth, leakage findings and
     feature availability of the rating-history track."""
-    t = Tables(spark, data_dir)
+    t = _tables(spark, data_dir, fact)
     fact = saved_fact_of(t)
     # The model-facing history passes the track's lifetime-aggregate ban; profiles only the raw-text ban.
     history = guarded_sink(H.rating_history(fact), f"{out_dir}/rating_history", tuple(G.BANNED_BY_POLICY["A"]))
@@ -88,10 +95,10 @@ def write_ranking_track(spark: SparkSession, data_dir: str, out_dir: str, min_gr
     return {"labels": labels, "ranking_groups": groups, "recommended_buckets": buckets, **written}
 
 
-def write_drift_track(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def write_drift_track(spark: SparkSession, data_dir: str, out_dir: str, fact: DataFrame | None = None) -> dict[str, DataFrame]:
     """Coverage, spellings, volumes, text quality, language mix, sentiment and its drift, keyword trends
     and topic drift, closures, city events and check-in links; no output may carry text."""
-    t = Tables(spark, data_dir)
+    t = _tables(spark, data_dir, fact)
     fact = saved_fact_of(t)
     texts = texts_of(t)
     cities = coverage_of(t)
@@ -114,10 +121,10 @@ def write_drift_track(spark: SparkSession, data_dir: str, out_dir: str) -> dict[
     return _write_all(tables, out_dir, "C")
 
 
-def write_cold_start_track(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def write_cold_start_track(spark: SparkSession, data_dir: str, out_dir: str, fact: DataFrame | None = None) -> dict[str, DataFrame]:
     """Cohorts with early signals and warm-up profiles, popularity baselines, candidate sets and members,
     the evaluation summary, then the hard gate on contaminated candidates and banned columns."""
-    cs = ColdStart(Tables(spark, data_dir))
+    cs = ColdStart(_tables(spark, data_dir, fact))
     written = _write_all({
         "business_cohorts": cs.business_cohorts, "user_cohorts": cs.user_cohorts, "business_early_signals": cs.early_signals,
         "user_warmup": cs.warmup, "popularity_asof": cs.popularity,
@@ -134,10 +141,10 @@ def write_cold_start_track(spark: SparkSession, data_dir: str, out_dir: str) ->
     return written
 
 
-def write_disparity_track(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def write_disparity_track(spark: SparkSession, data_dir: str, out_dir: str, fact: DataFrame | None = None) -> dict[str, DataFrame]:
     """Subgroup, coverage, star, usefulness, KS, Simpson, imbalance and proxy tables, fairness metrics,
     mitigation priorities and small-group findings; small groups are suppressed before any write."""
-    a = Audit(Tables(spark, data_dir))
+    a = Audit(_tables(spark, data_dir, fact))
     sizes = E.subgroup_sizes(a.groups)
     tables = {
         "subgroups": a.groups, "subgroup_sizes": sizes, "subgroup_diagnostics": E.subgroup_diagnostics(a.groups),
@@ -159,32 +166,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-# Stages of a full refresh, in dependency order: (name, stages it needs).
+ENTITIES = ("business", "reviewer", "review", "tip", "checkin")
+# Stages of a full refresh, in dependency order: (name, stages it needs, tables it reads).
 STAGES = [
-    ("raw_ingest", []), ("photo_intake", []), ("curation", ["raw_ingest"]), ("rating_track", ["curation"]),
-    ("ranking_track", ["curation"]), ("drift_track", ["curation"]), ("cold_start_track", ["rating_track"]),
-    ("disparity_track", ["curation"]),
+    ("intake", [], ("ingest_lines",)), ("photo_intake", [], ("photo", "photo_file")), ("curation", ["intake"], ENTITIES),
+    ("track_a", ["curation"], ENTITIES), ("track_b", ["curation"], ENTITIES), ("track_c", ["curation"], ENTITIES),
+    ("track_d", ["track_a"], ENTITIES), ("track_e", ["curation"], ENTITIES),
 ]
 
 
-def _run_stage(spark: SparkSession, name: str, data_dir: str, out: str, max_loss: float, min_groups: int) -> None:
-    if name == "raw_ingest":
-        intake.load_delivery(spark, data_dir, out)
-    elif name == "photo_intake":
+def _run_stage(spark: SparkSession, name: str, data_dir: str, out: str, curated: str, max_loss: float, min_groups: int) -> DataFrame:
+    """Writes all outputs of a stage and returns its main table; ``curated`` is the output folder of curation."""
+    if name == "intake":
+        return intake.load_delivery(spark, data_dir, out)
+    if name == "photo_intake":
         manifest = parquet_sink(intake.manifest_of(Tables(spark, data_dir)), f"{out}/manifest")
         parquet_sink(intake.S.photo_contract(manifest), f"{out}/photo_contract")
-    elif name == "curation":
-        curation.review_fact_build(spark, data_dir, out, max_loss=max_loss)
-    elif name == "rating_track":
-        write_rating_track(spark, data_dir, out)
-    elif name == "ranking_track":
-        write_ranking_track(spark, data_dir, out, min_groups=min_groups)
-    elif name == "drift_track":
-        write_drift_track(spark, data_dir, out)
-    elif name == "cold_start_track":
-        write_cold_start_track(spark, data_dir, out)
-    elif name == "disparity_track":
-        write_disparity_track(spark, data_dir, out)
+        return manifest
+    if name == "curation":
+        return curation.review_fact_build(spark, data_dir, out, max_loss=max_loss)
+    if name == "track_b":
+        return write_ranking_track(spark, data_dir, out, min_groups=min_groups)["labels"]
+    write, table = {"track_a": (write_rating_track, "rating_history"), "track_c": (write_drift_track, "sentiment_drift"),
+                    "track_d": (write_cold_start_track, "eval_summary"), "track_e": (write_disparity_track, "fairness_metrics")}[name]
+    return write(spark, data_dir, out, spark.read.parquet(f"{curated}/fact"))[table]
 
 
 def _next_attempt(spark: SparkSession, stage_dir: str) -> str:
@@ -195,39 +200,49 @@ def _next_attempt(spark: SparkSession, stage_dir: str) -> str:
     return f"{stage_dir}/attempt-{n}"
 
 
-def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_loss: float = 0.001,
-                 min_groups: int = ranking.MIN_GROUPS) -> DataFrame:
-    """Runs every stage whose inputs are ready and which has not finished before; returns one status row per stage.
+def _files_of(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
+    """Number and hash of the paths, sizes and times of the tables' files; their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([f"{data_dir.rstrip('/')}/{t}.parquet" for t in tables])
+    seen = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()
+    return f"{seen[0]} {seen[1]}"
+
+
+def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_loss: float = 0.1, min_groups: int = 1) -> DataFrame:
+    """Runs every stage whose inputs are ready and which has not finished on them before; one row per stage.
 
     Each try of a stage writes into a new ``out_dir/<stage>/attempt-N`` folder, so nothing already written is
-    ever deleted; a finished stage leaves a marker naming its attempt in ``out_dir/_done``, and a rerun reports
-    it 'reused'. A failing stage is 'failed' with its error, and stages that need it are 'blocked'. Without
-    ``out_dir`` the run writes under the session's shared checkpoint folder, one sub-folder per data folder.
-    ``max_loss`` is the curation row-loss gate and ``min_groups`` the ranking track's bucket minimum.
+    ever deleted. A finished stage leaves a marker in ``out_dir/_done``, named after its input files, its parameters and
+    the stages it needs; a rerun on the same input reports it 'reused', and changed input runs it again, with all stages
+    that depend on it. Stages are 'completed', 'reused', 'failed' (the log has the error) or 'blocked' when a stage they need
+    failed. output_rows counts the stage's main table. Without ``out_dir`` the run writes under the session's shared
+    checkpoint folder, one sub-folder per data folder. ``max_loss`` is the curation row-loss gate (repeated, orphaned and
+    incomplete rows count as lost) and ``min_groups`` the ranking track's bucket minimum.
     """
     if out_dir is None:
         if checkpoint_dir(spark) is None:
             raise ValueError("name an output folder, or set spark.checkpoint.dir")
-        key = hashlib.md5(data_dir.encode()).hexdigest()[:12]
-        out_dir = f"{checkpoint_dir(spark)}/full_refresh/{key}"
-    status: dict[str, tuple[str, str, float]] = {}
-    for name, needs in STAGES:
-        marker = f"{out_dir}/_done/{name}"
-        if any(status[n][0] not in ("done", "reused") for n in needs):
-            status[name] = ("blocked", "needs " + ", ".join(needs), 0.0)
+        out_dir = f"{checkpoint_dir(spark)}/full_refresh/{hashlib.md5(data_dir.encode()).hexdigest()[:12]}"
+    status: dict[str, tuple[str, int | None]] = {}
+    keys: dict[str, str] = {}
+    outputs: dict[str, str] = {"curation": ""}
+    for name, needs, tables in STAGES:
+        if any(status[n][0] not in ("completed", "reused") for n in needs):
+            status[name] = ("blocked", None)
             continue
-        if _exists(spark, marker):
-            status[name] = ("reused", "", 0.0)
-            continue
-        start = time.perf_counter()
-        attempt = _next_attempt(spark, f"{out_dir}/{name}")
         try:
-            _run_stage(spark, name, data_dir, attempt, max_loss, min_groups)
+            given = [_files_of(spark, data_dir, tables), *(keys[n] for n in needs), str(max_loss), str(min_groups)]
+            keys[name] = hashlib.md5("|".join(given).encode()).hexdigest()[:16]
+            marker = f"{out_dir}/_done/{name}/{keys[name]}"
+            if _exists(spark, marker):
+                done = spark.read.parquet(marker).first()
+                outputs[name], status[name] = done["output"], ("reused", done["output_rows"])
+                continue
+            outputs[name] = _next_attempt(spark, f"{out_dir}/{name}")
+            rows = _run_stage(spark, name, data_dir, outputs[name], outputs["curation"], max_loss, min_groups).count()
+            spark.createDataFrame([(name, outputs[name], rows)], "stage string, output string, output_rows long").write.mode("errorifexists").parquet(marker)
+            status[name] = ("completed", rows)
         except Exception as exc:
-            log.warning("stage %s failed: %s", name, exc)
-            status[name] = ("failed", f"{type(exc).__name__}: {str(exc)[:300]}", time.perf_counter() - start)
-            continue
-        spark.createDataFrame([(name, attempt)], "stage string, output string").write.mode("errorifexists").parquet(marker)
-        status[name] = ("done", attempt, time.perf_counter() - start)
-    rows = [(i, n, *status[n]) for i, (n, _) in enumerate(STAGES)]
-    return spark.createDataFrame(rows, "stage_order int, stage string, status string, detail string, seconds double")
+            log.warning("stage %s failed: %s: %s", name, type(exc).__name__, exc)
+            status[name] = ("failed", None)
+    rows = [(name, k, *status[name]) for k, (name, _, _) in enumerate(STAGES, 1)]
+    return spark.createDataFrame(rows, "stage string, stage_order int, status string, output_rows long")

@@ -12,6 +12,8 @@ from ratewise.sources.tables import Tables
 
 # Qualifying groups an age bucket needs before it is recommended for modelling.
 MIN_GROUPS = 1000
+# Qualifying groups an age bucket needs for labels and for the correlates of votes.
+LABEL_MIN_GROUPS = 1
 
 
 class NoRecommendedBucket(RuntimeError):
@@ -91,7 +93,7 @@ def labels_of(snap: DataFrame, groups: DataFrame, min_groups: int = MIN_GROUPS,
     return U.usefulness_labels(snap, groups)
 
 
-def usefulness_label_track(spark: SparkSession, data_dir: str, min_groups: int = MIN_GROUPS) -> DataFrame:
+def usefulness_label_track(spark: SparkSession, data_dir: str, min_groups: int = LABEL_MIN_GROUPS) -> DataFrame:
     """Within-group ranking labels of every review in a qualifying business or category group."""
     snap = _snap(spark, data_dir)
     return labels_of(snap, U.ranking_groups(snap), min_groups)
@@ -134,17 +136,17 @@ def _bucketed(spark: SparkSession, data_dir: str, min_groups: int):
     return snap, U.recommended_buckets(U.ranking_groups(snap), min_groups)
 
 
-def numeric_correlates(spark: SparkSession, data_dir: str, min_groups: int = MIN_GROUPS) -> DataFrame:
+def numeric_correlates(spark: SparkSession, data_dir: str, min_groups: int = LABEL_MIN_GROUPS) -> DataFrame:
     """Pearson correlation of votes with numeric features per recommended bucket."""
     return U.numeric_correlates(*_bucketed(spark, data_dir, min_groups))
 
 
-def binary_effects(spark: SparkSession, data_dir: str, min_groups: int = MIN_GROUPS) -> DataFrame:
+def binary_effects(spark: SparkSession, data_dir: str, min_groups: int = LABEL_MIN_GROUPS) -> DataFrame:
     """Mean-vote differences of flagged and unflagged reviews per recommended bucket."""
     return U.binary_effects(*_bucketed(spark, data_dir, min_groups))
 
 
-def category_effects(spark: SparkSession, data_dir: str, min_groups: int = MIN_GROUPS, k: int = 5) -> DataFrame:
+def category_effects(spark: SparkSession, data_dir: str, min_groups: int = LABEL_MIN_GROUPS, k: int = 5) -> DataFrame:
     """Relative mean votes of each bucket's largest categories."""
     return U.category_effects(*_bucketed(spark, data_dir, min_groups), k)
 
@@ -184,28 +186,3 @@ def vote_profile_tables(snap: DataFrame) -> dict[str, DataFrame]:
         "age_distribution": U.age_distribution(snap),
         "age_effect": U.age_effect(snap),
     }
-
-
-# Small data sets hold far fewer than MIN_GROUPS qualifying groups per age bucket, so these
-# variants recommend every bucket with at least one qualifying group.
-SMALL_DATA_MIN_GROUPS = 1
-
-
-def usefulness_label_track_small(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels with a minimum of one qualifying group per bucket."""
-    return usefulness_label_track(spark, data_dir, SMALL_DATA_MIN_GROUPS)
-
-
-def numeric_correlates_small(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric correlates over buckets with any qualifying group."""
-    return numeric_correlates(spark, data_dir, SMALL_DATA_MIN_GROUPS)
-
-
-def binary_effects_small(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Binary effects over buckets with any qualifying group."""
-    return binary_effects(spark, data_dir, SMALL_DATA_MIN_GROUPS)
-
-
-def category_effects_small(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category effects over buckets with any qualifying group."""
-    return category_effects(spark, data_dir, SMALL_DATA_MIN_GROUPS)

@@ -64,7 +64,7 @@ def ranking_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-vote count, best age bucket, qualifying groups, chosen labels, strongest correlates, feasibility."""
     snap = ranking.snapshot_of(Tables(spark, data_dir))
     groups = U.ranking_groups(snap)
-    buckets = U.recommended_buckets(groups, ranking.SMALL_DATA_MIN_GROUPS)
+    buckets = U.recommended_buckets(groups, ranking.LABEL_MIN_GROUPS)
     labels = U.usefulness_labels(snap, groups)
     schemes = U.label_scheme_summary(labels)
     effects = U.numeric_correlates(snap, buckets).select("age_bucket", "feature_name", "metric_value").unionByName(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 
@@ -34,16 +35,6 @@ def test_ranking_writer_stops_without_buckets(spark, tiny, tmp_path):
     assert (tmp_path / "rank2" / "leakage_gate" / "_SUCCESS").exists() and out["labels"].count() > 0
 
 
-def test_full_refresh_resumes(spark, tiny, tmp_path):
-    first = {r["stage"]: r["status"] for r in jobs.full_refresh(spark, tiny, str(tmp_path / "refresh")).collect()}
-    assert first["raw_ingest"] == "done" and first["photo_intake"] == "done"
-    second = {r["stage"]: r["status"] for r in jobs.full_refresh(spark, tiny, str(tmp_path / "refresh")).collect()}
-    assert second["raw_ingest"] == "reused" and second["photo_intake"] == "reused"
-    assert first["curation"] == second["curation"]
-    if first["curation"] == "failed":
-        assert second["rating_track"] == "blocked" and second["cold_start_track"] == "blocked"
-
-
 def test_stratified_sample_writes_closure(spark, data_root, tmp_path):
     from ratewise.plans.curation import write_stratified_sample
     counts = dict((r["table_name"], r["row_count"]) for r in write_stratified_sample(
@@ -56,8 +47,24 @@ def test_stratified_sample_writes_closure(spark, data_root, tmp_path):
     assert (tmp_path / "sample" / "row_counts").exists()
 
 
-def test_full_refresh_runs_every_stage_when_gates_allow(spark, tiny, tmp_path):
-    status = {r["stage"]: r["status"] for r in jobs.full_refresh(
-        spark, tiny, str(tmp_path / "all"), max_loss=0.05, min_groups=1).collect()}
-    assert set(status.values()) == {"done"}, status
-    assert (tmp_path / "all" / "cold_start_track" / "attempt-1" / "eval_summary" / "_SUCCESS").exists()
+def test_full_refresh_completes_and_resumes(spark, tiny, tmp_path):
+    out = str(tmp_path / "all")
+    first = {r["stage"]: (r["status"], r["output_rows"]) for r in jobs.full_refresh(spark, tiny, out).collect()}
+    assert {s for s, _ in first.values()} == {"completed"}, first
+    assert first["intake"][1] == 5 and first["curation"][1] == first["track_a"][1] > 0
+    assert (tmp_path / "all" / "track_d" / "attempt-1" / "eval_summary" / "_SUCCESS").exists()
+    second = {r["stage"]: (r["status"], r["output_rows"]) for r in jobs.full_refresh(spark, tiny, out).collect()}
+    assert second == {k: ("reused", n) for k, (_, n) in first.items()}
+
+
+def test_full_refresh_blocks_after_a_failure_and_sees_changed_input(spark, tiny, tmp_path):
+    data = tmp_path / "data"
+    data.mkdir()
+    for name in ("ingest_lines", "photo", "photo_file", "business", "reviewer", "review", "tip", "checkin"):
+        shutil.copyfile(os.path.join(tiny, f"{name}.parquet"), data / f"{name}.parquet")
+    run = lambda: {r["stage"]: r["status"] for r in jobs.full_refresh(spark, str(data), str(tmp_path / "out"), max_loss=0.0).collect()}
+    first = run()
+    assert first == {"intake": "completed", "photo_intake": "completed", "curation": "failed", **{f"track_{t}": "blocked" for t in "abcde"}}
+    os.utime(data / "photo.parquet", (1, 1))
+    second = run()
+    assert (second["intake"], second["photo_intake"]) == ("reused", "completed")

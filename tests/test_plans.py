@@ -9,7 +9,7 @@ import pytest
 from ratewise.plans import coldstart, curation, disparity, drift, ranking, rating
 
 JOBS = [
-    curation.review_fact, rating.rating_history_track, rating.split_candidates, ranking.usefulness_label_track_small,
+    curation.review_fact, rating.rating_history_track, rating.split_candidates, ranking.usefulness_label_track,
     ranking.ranking_group_metrics, drift.sentiment_drift_track, drift.keyword_trends, coldstart.user_candidates,
     coldstart.business_candidates, disparity.pairwise_ks, disparity.disparity_audit_track,
 ]
@@ -24,7 +24,7 @@ def test_plan_shape(spark, data_root, job):
     assert "BatchEvalPython" not in plan
 
 
-@pytest.mark.parametrize("job", [ranking.usefulness_label_track_small, coldstart.popularity_asof, coldstart.user_candidates],
+@pytest.mark.parametrize("job", [ranking.usefulness_label_track, coldstart.popularity_asof, coldstart.user_candidates],
                          ids=["labels", "popularity", "user_candidates"])
 def test_results_do_not_depend_on_shuffle_partitions(spark, data_root, job):
     folder = os.path.join(data_root, "sf0.001")
