@@ -25,7 +25,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each long line only where it first occurs."""
+    """Keep each line only where it first occurs."""
     return line_dedup.drop_repeated_lines(docs)
 
 

@@ -65,7 +65,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, each long line kept only where it first occurs."""
+    """All documents, each line kept only where it first occurs."""
     return line_dedup.drop_repeated_lines(Tables(spark, folder).read("documents"))
 
 
