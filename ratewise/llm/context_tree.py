@@ -1,12 +1,14 @@
-"""Language-model scores by context-tree weighting over the bytes of words.
+"""Language-model scores by context-tree weighting over the bytes of texts.
 
 A text is a sequence of lower-cased words and one end. The model predicts each word byte by byte, with a closing
 byte after the last. Each byte is eight binary decisions, and each decision mixes Krichevsky-Trofimov estimates
 of all context depths, from no context to the last ``DEPTH`` bytes of the word, with the weights that context-tree
-weighting gives them. Words do not depend on each other, so every distinct word is scored once per block of texts.
+weighting gives them.
 
-Counts come from all training texts. The tree keeps every context that holds at least one part in ``CONTEXTS`` of
-all bytes, so its size has a fixed bound; rarer contexts of a node share one branch.
+Counts come from all training texts. The tree keeps every context that was seen ``LEAST`` times, so it grows with the
+texts; rarer contexts of a node share one branch. It is cut into branches by the last ``TOP`` bytes, which lie on the
+executors. Only what joins them, whose size the alphabet bounds, is gathered. Texts send their distinct codes to the
+branches and get the probabilities back.
 """
 
 from __future__ import annotations
@@ -21,10 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.graph import saved
-from ratewise.llm.wordhash import LOWER, chunks, named, numbered, span_hashes, word_bounds
+from ratewise.llm.wordhash import LOWER, chunks, distinct, named, numbered, span_hashes, word_bounds
 
 DEPTH = 7
-CONTEXTS = 32768
+TOP = 2
+LEAST = 2
+CHUNK = 1 << 22
 FREQUENT_WORDS = 1 << 18
 FLUSH = 1 << 20
 END_OF_TEXT = np.uint64(1)
@@ -40,22 +44,34 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[new], np.add.reduceat(counts[order], new)
 
 
-def _transitions(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each word and its closing byte: the word, and a code of the last bytes and this one.
+def _stream(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-cased words of all texts, each with its closing byte, and where each text begins (with the end)."""
+    stop = np.cumsum(ends - starts + 1)
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[starts] += 1
+    inside[ends] -= 1
+    letter = np.ones(stop[-1] if len(stop) else 0, bool)
+    letter[stop - 1] = False
+    stream = np.zeros(len(letter), np.uint8)
+    stream[letter] = LOWER[data[np.cumsum(inside[:-1], dtype=np.int8) > 0]]
+    return stream, np.append(0, stop)[bounds]
+
+
+def _codes(stream: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each byte a code of the ``DEPTH`` bytes before it and itself; a 1 stands before the begin of a word."""
+    first = np.append(0, np.flatnonzero(stream == 0) + 1)
+    code = stream.astype(np.uint64)
+    for step in (1, 2, 4):
+        code[step:] |= code[:-step] << np.uint64(8 * step)
+    for place in range(DEPTH):
+        at = first[:-1][np.diff(first) > place] + place
+        code[at] = code[at] & np.uint64((1 << 8 * (place + 1)) - 1) | np.uint64(1 << 8 * (place + 1))
+    return code
 
-    The code holds this byte lowest, then the byte before it and so on; 0 closes a word, 1 stands before it.
-    """
-    lengths = ends - starts + 1
-    word = np.repeat(np.arange(len(starts)), lengths)
-    place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    lower = np.append(LOWER[data], 0)
-    byte = np.where(place == lengths[word] - 1, 0, lower[np.minimum(starts[word] + place, len(data))]).astype(np.uint64)
-    code = byte.copy()
-    for d in range(1, DEPTH + 1):
-        before = np.zeros(len(word), np.uint64)
-        before[d:] = byte[:-d] if d else byte
-        code |= np.where(place >= d, before, np.where(place == d - 1, 1, 0).astype(np.uint64)) << np.uint64(8 * d)
-    return word, code
+
+def _branch(codes: np.ndarray) -> np.ndarray:
+    """A number for the branch of the tree that each code belongs to."""
+    return ((codes >> np.uint64(8) & np.uint64((1 << 8 * TOP) - 1)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
 
 
 def _spread(kind: int, keys: np.ndarray, counts: np.ndarray, part: np.ndarray, parts: int) -> pa.RecordBatch:
@@ -69,31 +85,28 @@ def _spread(kind: int, keys: np.ndarray, counts: np.ndarray, part: np.ndarray, p
 
 
 def _count(parts: int):
-    """Words (kind -1) and contexts of each depth with the next byte (kind 0 and up) of a task's texts, added up."""
+    """Words (kind -1) and codes (kind -2) of a task's texts, added up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, codes = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        words, codes = [], []
 
         def out() -> Iterator[pa.RecordBatch]:
             keys, counts = add_up(*(np.concatenate(x) for x in zip(*words)))
             yield _spread(-1, keys, counts, keys, parts)
             keys, counts = add_up(*(np.concatenate(x) for x in zip(*codes)))
-            for d in range(DEPTH, -1, -1):
-                keys, counts = add_up(keys & np.uint64((1 << 8 * (d + 1)) - 1), counts)
-                yield _spread(d, keys, counts, ((keys >> np.uint64(8)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33), parts)
+            yield _spread(-2, keys, counts, _branch(keys), parts)
             words.clear()
             codes.clear()
 
         for batch in batches:
-            for _, _, data, offsets in chunks(batch.column("text")):
-                starts, ends, _ = word_bounds(data, offsets)
-                found, first, count = np.unique(span_hashes(data, starts, ends), return_index=True, return_counts=True)
+            for _, _, data, offsets in chunks(batch.column("text"), CHUNK):
+                starts, ends, bounds = word_bounds(data, offsets)
+                found, count = np.unique(span_hashes(data, starts, ends), return_counts=True)
                 words.append((np.append(found, END_OF_TEXT), np.append(count, len(offsets) - 1)))
-                word, code = _transitions(data, starts[first], ends[first])
-                codes.append(add_up(code, count[word]))
+                codes.append(np.unique(_codes(*_stream(data, starts, ends, bounds)), return_counts=True))
                 if sum(len(x[0]) for x in words) + sum(len(x[0]) for x in codes) > 4 * FLUSH:
                     yield from out()
-        if len(words) > 1 or len(codes) > 1:
+        if words:
             yield from out()
 
     return run
@@ -103,19 +116,10 @@ def _joined(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return add_up(*(np.concatenate([np.frombuffer(x.as_py(), kind) for x in table.column(name)]) for name, kind in (("keys", np.uint64), ("counts", np.int64))))
 
 
-def _total(least: float):
-    """Counts of all tasks; of contexts, only those that are frequent enough for the tree."""
-
-    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        kind = key[0].as_py()
-        keys, counts = _joined(table)
-        if kind > 0:
-            new = np.flatnonzero(np.r_[True, keys[1:] >> np.uint64(8) != keys[:-1] >> np.uint64(8)])
-            keep = np.repeat(np.add.reduceat(counts, new) >= least, np.diff(np.r_[new, len(keys)]))
-            keys, counts = keys[keep], counts[keep]
-        return pa.table({"kind": pa.array([kind], pa.int32()), "part": pa.array([key[1].as_py()], pa.int32()), "keys": pa.array([keys.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary())})
-
-    return run
+def _total(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """Counts of all tasks."""
+    keys, counts = _joined(table)
+    return pa.table({"kind": pa.array([key[0].as_py()], pa.int32()), "part": pa.array([key[1].as_py()], pa.int32()), "keys": pa.array([keys.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary())})
 
 
 def _frequent(least: float):
@@ -130,159 +134,234 @@ def _frequent(least: float):
 
 
 _log_gamma = np.vectorize(math.lgamma, otypes=[float])
+#: Log gamma of n + 0.5 and of n + 1 for small n.
+_GAMMA = {plus: _log_gamma(np.arange(1 << 14) + plus) for plus in (0.5, 1.0)}
 
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of so many zeros and ones."""
-    known, at = np.unique(np.concatenate([zeros.ravel() + 0.5, ones.ravel() + 0.5, (zeros + ones).ravel() + 1.0]), return_inverse=True)
-    a, b, n = _log_gamma(known)[at].reshape(3, *zeros.shape)
-    return a + b - n - math.log(math.pi)
+
+    def log_gamma(n: np.ndarray, plus: float) -> np.ndarray:
+        known = _GAMMA[plus]
+        out = known[np.minimum(n, len(known) - 1)]
+        large = np.flatnonzero(n >= len(known))
+        if len(large):
+            out[large] = _log_gamma(n[large] + plus)
+        return out
+
+    return log_gamma(zeros, 0.5) + log_gamma(ones, 0.5) - log_gamma(zeros + ones, 1.0) - math.log(math.pi)
 
 
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones of the 255 binary decisions that make up a byte, from counts of the 256 bytes."""
-    tree = np.zeros((len(counts), 512))
-    tree[:, 256:] = counts
-    for k in range(255, 0, -1):
-        tree[:, k] = tree[:, 2 * k] + tree[:, 2 * k + 1]
-    return tree[:, 2:512:2], tree[:, 3:512:2]
+def _sums(at: np.ndarray, n: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(at, n, size).astype(np.int64)
 
 
-class ContextTree:
-    """Probabilities of the next byte for all contexts of a tree, given counts by depth.
+class Decisions:
+    """The context tree of one of the eight decisions of a byte, or a part of it from depth ``first`` to ``last``.
 
-    ``levels[d]`` has codes (d context bytes above the next byte) and counts. ``contexts[d]`` are the contexts of
-    depth d in ascending order, ``rows[d]`` their rows in ``log10``, which has log10 of the probability of each byte.
+    A node is a context with the bits of the byte that are already decided. ``keys``, ``zeros`` and ``ones`` are the nodes
+    of depth ``last`` in ascending order; ``below`` has their log weighted probabilities where the tree goes on below.
     """
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        self.contexts, counts = [], []
-        for codes, n in levels:
-            contexts, at = np.unique(codes >> np.uint64(8), return_inverse=True)
-            table = np.zeros((len(contexts), 256))
-            table[at, (codes & np.uint64(255)).astype(int)] = n
-            if self.contexts and len(contexts):  # a context stays only below its own parent
-                up = contexts & np.uint64((1 << 8 * (len(self.contexts) - 1)) - 1)
-                keep = np.isin(up, self.contexts[-1])
-                contexts, table = contexts[keep], table[keep]
-            self.contexts.append(contexts)
-            counts.append(table)
-        parents = [np.searchsorted(self.contexts[d - 1], self.contexts[d] & np.uint64((1 << 8 * (d - 1)) - 1)) if d else None for d in range(len(levels))]
-        below, shares, rest = None, [None] * len(levels), [None] * len(levels)
-        for d in range(len(levels) - 1, -1, -1):
-            zeros, ones = _decisions(counts[d])
-            own = _log_kt(zeros, ones)
-            other, deeper = counts[d].copy(), np.zeros_like(own)
-            if below is not None and len(below):
-                np.subtract.at(other, parents[d + 1], counts[d + 1])
-                np.add.at(deeper, parents[d + 1], below)
-            rest[d] = _decisions(np.maximum(other, 0))
-            deeper += _log_kt(*rest[d])
-            if d == len(levels) - 1:
-                below, shares[d] = own, np.ones_like(own)
-            else:
-                below = np.logaddexp(own, deeper) - math.log(2)
-                shares[d] = np.exp(own - math.log(2) - below)
-        made, ahead, left = [], None, None
-        for d in range(len(levels)):
-            zeros, ones = _decisions(counts[d])
-            one = (ones + 0.5) / (zeros + ones + 1)
-            sum_, open_ = (np.zeros_like(one), np.ones_like(one)) if d == 0 else (ahead[parents[d]], left[parents[d]])
-            ahead, left = sum_ + open_ * shares[d] * one, open_ * (1 - shares[d])
-            zeros, ones = rest[d]
-            one = ahead + left * (ones + 0.5) / (zeros + ones + 1)
-            log = np.zeros((len(one), 512), np.float32)
-            for k in range(1, 256):
-                log[:, 2 * k] = log[:, k] + np.log10(1 - one[:, k - 1])
-                log[:, 2 * k + 1] = log[:, k] + np.log10(one[:, k - 1])
-            made.append(log[:, 256:])
-        self.rows = np.cumsum([0, *map(len, self.contexts)])
-        self.log10 = np.concatenate(made)
-
-    def score(self, codes: np.ndarray) -> np.ndarray:
-        """log10 of the probability of the lowest byte of each code after the bytes above it."""
-        row = np.zeros(len(codes), np.int64)
-        context, alive = codes >> np.uint64(8), np.arange(len(codes))
-        for d in range(1, len(self.contexts)):
-            have, seek = self.contexts[d], context[alive] & np.uint64((1 << 8 * d) - 1)
-            if not len(have):
-                break
-            at = np.minimum(np.searchsorted(have, seek), len(have) - 1)
-            hit = have[at] == seek
-            alive = alive[hit]
-            row[alive] = self.rows[d] + at[hit]
-        return self.log10[row, (codes & np.uint64(255)).astype(int)].astype(np.float64)
+    def __init__(self, bit: int, first: int, last: int, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None = None):
+        self.bit, self.first = bit, first
+        self.levels, self.up = [(keys, zeros, ones)], []
+        for d in range(last - 1, first - 1, -1):
+            keys, _, up = distinct(self.levels[0][0] & self._mask(d))
+            self.levels.insert(0, (keys, *(_sums(up, n, len(keys)) for n in self.levels[0][1:])))
+            self.up.insert(0, up)
+        self.kept = [zeros + ones >= LEAST for _, zeros, ones in self.levels]
+        self.shares, self.rest = [np.ones(len(self.levels[-1][0]))], [(np.zeros_like(zeros), np.zeros_like(ones))]
+        self.total = _log_kt(zeros, ones) if below is None else below
+        for k in range(len(self.up) - 1, -1, -1):
+            (keys, zeros, ones), up, kept = self.levels[k], self.up[k], self.kept[k + 1]
+            rest = tuple(_sums(up[~kept], n[~kept], len(keys)) for n in self.levels[k + 1][1:])
+            own, deeper = _log_kt(zeros, ones), _log_kt(*rest) + np.bincount(up[kept], self.total[kept], len(keys))
+            self.total = np.logaddexp(own, deeper) - math.log(2)
+            self.shares.insert(0, np.exp(own - math.log(2) - self.total))
+            self.rest.insert(0, rest)
+
+    def _mask(self, depth: int) -> np.uint64:
+        return np.uint64((1 << 8 * depth + self.bit) - 1)
+
+    def mix(self, ahead: np.ndarray, left: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Set the chance of a one for paths that stop at each node of the upper ``levels``.
+
+        ``ahead`` and ``left`` are what shallower nodes add to it, and the weight that they leave, for each node of the first
+        level. Returns the nodes of the last of these levels with the same for the nodes below them.
+        """
+        self.stops = []
+        for k in range(levels):
+            keys, zeros, ones = self.levels[k]
+            if k:
+                ahead, left = ahead[self.up[k - 1]], left[self.up[k - 1]]
+            ahead, left = ahead + left * self.shares[k] * (ones + 0.5) / (zeros + ones + 1), left * (1 - self.shares[k])
+            zeros, ones = self.rest[k]
+            kept = self.kept[k] if self.first + k else np.ones(len(keys), bool)
+            self.stops.append((keys[kept], (ahead + left * (ones + 0.5) / (zeros + ones + 1))[kept]))
+        return keys, ahead, left
+
+
+def descend(stops: list[tuple[np.ndarray, np.ndarray]], bit: int, first: int, codes: np.ndarray, one: np.ndarray) -> None:
+    """Put the chance of a one at the deepest node of each code into ``one``, where ``stops`` have a node for it."""
+    keys, alive = codes >> np.uint64(8 - bit), np.arange(len(codes))
+    for k, (have, chance) in enumerate(stops):
+        if not len(have):
+            break
+        wanted = keys[alive] & np.uint64((1 << 8 * (first + k) + bit) - 1)
+        at = np.minimum(np.searchsorted(have, wanted), len(have) - 1)
+        hit = have[at] == wanted
+        alive = alive[hit]
+        one[alive] = chance[at[hit]]
+
+
+def _nodes(bit: int, codes: np.ndarray, counts: np.ndarray) -> Decisions:
+    """The branches of one decision from depth ``TOP`` on, from ascending codes and their counts."""
+    keys = codes >> np.uint64(8 - bit)
+    new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
+    ones = counts * (codes >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64)
+    total, ones = (np.add.reduceat(n, new) if len(new) else np.zeros(0, np.int64) for n in (counts, ones))
+    return Decisions(bit, TOP, DEPTH, keys[new], total - ones, ones)
+
+
+def roots(codes: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """For each decision the first nodes of these branches: keys, zeros, ones and log weighted probabilities."""
+    trees = [_nodes(bit, codes, counts) for bit in range(8)]
+    return [(*tree.levels[0], tree.total) for tree in trees]
+
+
+def crown(branches: list[list[tuple[np.ndarray, ...]]]) -> list[tuple]:
+    """For each decision the tree above all branches: its stops, and its last nodes with what they add and leave."""
+    out = []
+    for bit in range(8):
+        if not branches:
+            out.append(([], np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)))
+            continue
+        found = [np.concatenate(x) for x in zip(*(b[bit] for b in branches))]
+        order = np.argsort(found[0])
+        tree = Decisions(bit, 0, TOP, *(x[order] for x in found))
+        n = len(tree.levels[0][0])
+        last = tree.mix(np.zeros(n), np.ones(n), TOP)
+        out.append((tree.stops, *last))
+    return out
+
+
+def score(codes: np.ndarray, counts: np.ndarray, top: list[tuple], asked: np.ndarray) -> np.ndarray:
+    """log10 of the probability of the lowest byte of each asked code after the bytes above it.
+
+    ``codes`` and ``counts`` are the branches that the asked codes belong to, ``top`` the tree above them.
+    """
+    out = np.zeros(len(asked))
+    for bit, (stops, keys, ahead, left) in enumerate(top):
+        one = np.full(len(asked), 0.5)
+        descend(stops, bit, 0, asked, one)
+        if len(codes):
+            tree = _nodes(bit, codes, counts)
+            at = np.searchsorted(keys, tree.levels[0][0] & tree._mask(TOP - 1))
+            tree.mix(ahead[at], left[at], len(tree.levels))
+            descend(tree.stops, bit, TOP, asked, one)
+        out += np.log10(np.where(asked >> np.uint64(7 - bit) & np.uint64(1), one, 1 - one))
+    return out
+
+
+def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for keys, counts in zip(batch.column("keys"), batch.column("counts")):
+            found = roots(np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64))
+            yield pa.record_batch({name: pa.array([[x[k].tobytes() for x in found]], pa.list_(pa.binary())) for k, name in enumerate(("keys", "zeros", "ones", "total"))})
 
 
 _ROWS = pa.schema([("kind", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 
 def _apply(parts: int, model):
-    """Scores of a task's texts; words that are not frequent go to the part that counts them."""
+    """Texts with the scores of their frequent words; other words and all codes go to the parts that count them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, often, log_often, end_log = model.value
+        often, log_often, end_log = model.value
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for first, end, data, offsets in chunks(batch.column("text")):
+            for first, end, data, offsets in chunks(batch.column("text"), CHUNK):
                 chunk += 1
                 starts, ends, bounds = word_bounds(data, offsets)
-                found, at, where = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-                word, code = _transitions(data, starts[at], ends[at])
-                # A text goes on with a word or ends; both have the chance they have after a word of the training texts.
-                score = np.bincount(word, tree.score(code), len(found)) + end_log[0]
-                place = np.minimum(np.searchsorted(often, found), len(often) - 1)
-                known = often[place] == found
-                base = np.where(known, log_often[place], 0)
+                hashes = span_hashes(data, starts, ends)
+                place = np.minimum(np.searchsorted(often, hashes), len(often) - 1)
+                known = often[place] == hashes
                 doc = np.repeat(np.arange(end - first), np.diff(bounds))
-                rows = np.zeros((5, end - first))
+                stream, begin = _stream(data, starts, ends, bounds)
+                rows = np.zeros((6, end - first))
                 # Ids keep their bits in this table of doubles.
                 rows[0] = numbered(batch.column("doc_id")[first:end]).view(np.float64)
                 rows[1] = np.diff(bounds)
-                rows[2] = np.bincount(doc, score[where], end - first) + end_log[1]
-                rows[3] = np.bincount(doc, base[where], end - first)
-                rows[4] = np.bincount(doc, known[where], end - first)
-                yield pa.record_batch([pa.array([0], pa.int32()), pa.array([chunk % parts], pa.int32()), pa.array([chunk]), pa.array([rows.tobytes()], pa.binary()), pa.nulls(1, pa.binary())], schema=_ROWS)
-                rare = ~known[where]
-                ask = _spread(1, found[where[rare]], doc[rare].astype(np.int32), found[where[rare]], parts)
-                yield pa.record_batch([ask["kind"], ask["part"], pa.array([chunk] * len(ask), pa.int64()), ask["keys"], ask["counts"]], schema=_ROWS)
+                # A text goes on with a word or ends; both have the chance they have after a word of the training texts.
+                rows[2] = rows[1] * end_log[0] + end_log[1]
+                rows[3] = np.bincount(doc, np.where(known, log_often[place], 0), end - first)
+                rows[4] = np.bincount(doc, known, end - first)
+                rows[5] = np.diff(begin)
+                yield pa.record_batch([pa.array([0], pa.int32()), pa.array([chunk % parts], pa.int32()), pa.array([chunk]), pa.array([rows.tobytes()], pa.binary()), pa.array([stream.tobytes()], pa.binary())], schema=_ROWS)
+                codes = np.unique(_codes(stream, begin))
+                for ask in (_spread(1, hashes[~known], doc[~known].astype(np.int32), hashes[~known], parts), _spread(2, codes, np.zeros(len(codes), "V0"), _branch(codes), parts)):
+                    yield pa.record_batch([ask["kind"], ask["part"], pa.array([chunk] * len(ask), pa.int64()), ask["keys"], ask["counts"]], schema=_ROWS)
 
     return run
 
 
-def _look_up(unseen: float, total: float):
-    """Sums over the words of each chunk that this part counts, by text."""
+def _look_up(unseen: float, total: float, top):
+    """Answers for the words and codes of each chunk that this part counts; texts pass through."""
 
     def run(table: pa.Table) -> pa.Table:
         kind = table.column("kind").to_numpy()
-        vocabulary = table.filter(pa.array(kind == -1))
-        words, counts = _joined(vocabulary) if len(vocabulary) else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
+        counted = lambda k: _joined(rows) if len(rows := table.filter(pa.array(kind == k))) else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        words, counts = counted(-1)
         words, counts = (words, counts) if len(words) else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
         logs = np.log10((counts + 0.5) / total)
-        out: dict[str, list] = {"chunk": [], "rows": [], "more": []}
-        for k in np.flatnonzero(kind >= 0):
-            chunk, keys = table["chunk"][k].as_py(), table["keys"][k].as_py()
+        answers = {}
+        if len(asks := np.flatnonzero(kind == 2)):
+            asked = [np.frombuffer(table["keys"][k].as_py(), np.uint64) for k in asks]
+            codes, _, where = distinct(np.concatenate(asked))
+            found = score(*counted(-2), top.value, codes).astype(np.float32)[where]
+            answers = dict(zip(asks, np.split(found, np.cumsum([len(x) for x in asked])[:-1])))
+        keep, out = np.flatnonzero(kind >= 0), []
+        for k in keep:
             if kind[k] == 0:
-                rows, more = keys, None
+                out.append(table["keys"][k].as_py())
+            elif kind[k] == 2:
+                out.append(answers[k].tobytes())
             else:
-                seek, doc = np.frombuffer(keys, np.uint64), np.frombuffer(table["counts"][k].as_py(), np.int32)
+                seek, doc = np.frombuffer(table["keys"][k].as_py(), np.uint64), np.frombuffer(table["counts"][k].as_py(), np.int32)
                 at = np.minimum(np.searchsorted(words, seek), len(words) - 1)
                 hit = (words[at] == seek) & (counts[at] > 0)
-                rows, more = None, np.stack([np.bincount(doc, np.where(hit, logs[at], unseen)), np.bincount(doc, hit)]).tobytes()
-            for c, v in zip(out.values(), (chunk, rows, more)):
-                c.append(v)
-        return pa.table({"chunk": pa.array(out["chunk"], pa.int64()), "rows": pa.array(out["rows"], pa.binary()), "more": pa.array(out["more"], pa.binary())})
+                out.append(np.stack([np.bincount(doc, np.where(hit, logs[at], unseen)), np.bincount(doc, hit)]).tobytes())
+        rows = table.take(pa.array(keep))
+        text = pa.array([x.as_py() if k == 0 else None for k, x in zip(kind[keep], rows["counts"])], pa.binary())
+        return pa.table([rows["kind"], rows["part"], rows["chunk"], pa.array(out, pa.binary()), text], schema=_ROWS)
 
     return run
 
 
-def _finish(table: pa.Table) -> pa.Table:
-    rows = next(np.frombuffer(x.as_py()).reshape(5, -1).copy() for x in table.column("rows") if x.is_valid)
-    for x in table.column("more"):
-        if x.is_valid:
-            more = np.frombuffer(x.as_py()).reshape(2, -1)
-            rows[3:, : more.shape[1]] += more
-    return pa.table({"doc_id": named(rows[0].view(np.int64)), "n_words": rows[1].astype(np.int64), "n_known": rows[4].astype(np.int64), "base_score": rows[3], "score": rows[2]})
+def _finish(parts: int):
+    """Sums over the words and bytes of each text of a chunk."""
+
+    def run(table: pa.Table) -> pa.Table:
+        kind = table.column("kind").to_numpy()
+        head = int(np.flatnonzero(kind == 0)[0])
+        rows = np.frombuffer(table["keys"][head].as_py()).reshape(6, -1).copy()
+        begin = np.append(0, np.cumsum(rows[5].astype(np.int64)))
+        codes, _, where = distinct(_codes(np.frombuffer(table["counts"][head].as_py(), np.uint8), begin))
+        part = (_branch(codes) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        cuts, log = np.searchsorted(part[order], np.arange(parts + 1)), np.zeros(len(codes))
+        for k in np.flatnonzero(kind > 0):
+            if kind[k] == 1:
+                more = np.frombuffer(table["keys"][k].as_py()).reshape(2, -1)
+                rows[3:5, : more.shape[1]] += more
+            else:
+                p = table["part"][k].as_py()
+                log[order[cuts[p] : cuts[p + 1]]] = np.frombuffer(table["keys"][k].as_py(), np.float32)
+        rows[2] += np.bincount(np.repeat(np.arange(rows.shape[1]), np.diff(begin)), log[where], rows.shape[1])
+        return pa.table({"doc_id": named(rows[0].view(np.int64)), "n_words": rows[1].astype(np.int64), "n_known": rows[4].astype(np.int64), "base_score": rows[3], "score": rows[2]})
+
+    return run
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -299,7 +378,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     learn = texts.where("training").select("text")
     n_docs, n_bytes = learn.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     counted = learn.mapInArrow(_count(parts), "kind int, part int, keys binary, counts binary").groupBy("kind", "part")
-    counted = saved(counted.applyInArrow(_total(n_bytes / CONTEXTS), "kind int, part int, keys binary, counts binary"))
+    counted = saved(counted.applyInArrow(_total, "kind int, part int, keys binary, counts binary"))
     words = counted.where("kind = -1").select("part", "keys", "counts")
     often = words.mapInArrow(_frequent(n_bytes / FREQUENT_WORDS / 2), "n long, v long, keys binary, counts binary").collect()
     n, v = sum(x.n for x in often), sum(x.v for x in often)
@@ -307,17 +386,18 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     read = lambda rows: add_up(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x["keys"], np.uint64) for x in rows)]), np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x["counts"], np.int64) for x in rows)]))
     keys, counts = read(often)
     keys, counts = (keys, counts) if len(keys) else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
-    kept = counted.where("kind >= 0").select("kind", "keys", "counts").collect()
-    tree = ContextTree([read([x for x in kept if x.kind == d]) if d or n_docs else (np.zeros(1, np.uint64), np.zeros(1, np.int64)) for d in range(DEPTH + 1)])
+    numbers = (np.uint64, np.int64, np.int64, np.float64)
+    branches = counted.where("kind = -2").select("keys", "counts").mapInArrow(_roots, "keys array<binary>, zeros array<binary>, ones array<binary>, total array<binary>").collect()
+    top = spark.sparkContext.broadcast(crown([[tuple(map(np.frombuffer, x, numbers)) for x in zip(*row)] for row in branches]))
     ends = np.log10([(n - n_docs + 0.5) / (n + 1), (n_docs + 0.5) / (n + 1)])
-    model = spark.sparkContext.broadcast((tree, keys, np.log10((counts + 0.5) / total), ends))
+    model = spark.sparkContext.broadcast((keys, np.log10((counts + 0.5) / total), ends))
 
     columns = "kind int, part int, chunk long, keys binary, counts binary"
     asked = texts.select("doc_id", "text").mapInArrow(_apply(parts, model), columns)
-    vocabulary = words.select(F.lit(-1).alias("kind"), "part", F.lit(0).cast("long").alias("chunk"), "keys", "counts")
+    vocabulary = counted.select("kind", "part", F.lit(0).cast("long").alias("chunk"), "keys", "counts")
     unseen = math.log10(0.5 / total)
-    answered = asked.union(vocabulary).groupBy("part").applyInArrow(_look_up(unseen, total), "chunk long, rows binary, more binary")
-    scored = answered.groupBy("chunk").applyInArrow(_finish, "doc_id long, n_words long, n_known long, base_score double, score double")
+    answered = asked.union(vocabulary).groupBy("part").applyInArrow(_look_up(unseen, total, top), columns)
+    scored = answered.groupBy("chunk").applyInArrow(_finish(parts), "doc_id long, n_words long, n_known long, base_score double, score double")
     end = math.log10(((n_docs or 0) + 0.5) / total)
     return scored.select("doc_id", (F.col("n_words") + 1).alias("n_tokens"), (F.col("n_known") + (1 if n_docs else 0)).alias("n_known"),
                          F.lit(n).cast("long").alias("train_tokens"), (F.col("base_score") + end).alias("base_score"), "score")
