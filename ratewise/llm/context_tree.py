@@ -2,8 +2,8 @@
 
 A text is a sequence of lower-cased words and one end. The model predicts each word byte by byte, with a closing
 byte after the last. Each byte is eight binary decisions, and each decision mixes Krichevsky-Trofimov estimates
-of all context depths, from no context to the last ``DEPTH`` bytes of the word, with the weights that context-tree
-weighting gives them.
+of all context depths, from no context to the last ``DEPTH`` bytes of the text, with the weights that context-tree
+weighting gives them. Contexts run on across words, so word order counts.
 
 Counts come from all training texts. The tree keeps every context that was seen ``LEAST`` times, so it grows with the
 texts; rarer contexts of a node share one branch. It is cut into branches by the last ``TOP`` bytes, which lie on the
@@ -28,7 +28,7 @@ from ratewise.llm.wordhash import LOWER, chunks, distinct, named, numbered, span
 DEPTH = 7
 TOP = 2
 LEAST = 2
-CHUNK = 1 << 22
+CHUNK = 1 << 23
 FREQUENT_WORDS = 1 << 18
 FLUSH = 1 << 20
 END_OF_TEXT = np.uint64(1)
@@ -44,6 +44,22 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[new], np.add.reduceat(counts[order], new)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """An array in little space: differences of neighbours where they are numbers of 64 bits, byte by byte."""
+    if values.dtype == np.uint64:
+        values = np.diff(values, prepend=np.uint64(0))
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    """The reverse of ``pack``."""
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+    size = np.dtype(kind).itemsize
+    values = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
+    return np.cumsum(values, dtype=np.uint64) if kind == np.uint64 else values
+
+
 def _stream(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased words of all texts, each with its closing byte, and where each text begins (with the end)."""
     stop = np.cumsum(ends - starts + 1)
@@ -58,8 +74,7 @@ def _stream(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds: np.n
 
 
 def _codes(stream: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each byte a code of the ``DEPTH`` bytes before it and itself; a 1 stands before the begin of a word."""
-    first = np.append(0, np.flatnonzero(stream == 0) + 1)
+    """For each byte a code of the ``DEPTH`` bytes before it and itself; a 1 stands before the begin of a text."""
     code = stream.astype(np.uint64)
     for step in (1, 2, 4):
         code[step:] |= code[:-step] << np.uint64(8 * step)
@@ -80,8 +95,8 @@ def _spread(kind: int, keys: np.ndarray, counts: np.ndarray, part: np.ndarray, p
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
     full = [p for p in range(parts) if cuts[p] < cuts[p + 1]]
     return pa.record_batch({"kind": pa.array([kind] * len(full), pa.int32()), "part": pa.array(full, pa.int32()),
-                            "keys": pa.array([keys[order[cuts[p]:cuts[p + 1]]].tobytes() for p in full], pa.binary()),
-                            "counts": pa.array([counts[order[cuts[p]:cuts[p + 1]]].tobytes() for p in full], pa.binary())})
+                            "keys": pa.array([pack(keys[order[cuts[p]:cuts[p + 1]]]) for p in full], pa.binary()),
+                            "counts": pa.array([pack(counts[order[cuts[p]:cuts[p + 1]]]) for p in full], pa.binary())})
 
 
 def _count(parts: int):
@@ -113,20 +128,20 @@ def _count(parts: int):
 
 
 def _joined(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return add_up(*(np.concatenate([np.frombuffer(x.as_py(), kind) for x in table.column(name)]) for name, kind in (("keys", np.uint64), ("counts", np.int64))))
+    return add_up(*(np.concatenate([unpack(x.as_py(), kind) for x in table.column(name)]) for name, kind in (("keys", np.uint64), ("counts", np.int64))))
 
 
 def _total(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     """Counts of all tasks."""
     keys, counts = _joined(table)
-    return pa.table({"kind": pa.array([key[0].as_py()], pa.int32()), "part": pa.array([key[1].as_py()], pa.int32()), "keys": pa.array([keys.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary())})
+    return pa.table({"kind": pa.array([key[0].as_py()], pa.int32()), "part": pa.array([key[1].as_py()], pa.int32()), "keys": pa.array([pack(keys)], pa.binary()), "counts": pa.array([pack(counts)], pa.binary())})
 
 
 def _frequent(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, counts in zip(batch.column("keys"), batch.column("counts")):
-                keys, counts = np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64)
+                keys, counts = unpack(keys.as_py(), np.uint64), unpack(counts.as_py(), np.int64)
                 often = counts >= least
                 yield pa.record_batch({"n": [int(counts.sum())], "v": [len(counts)], "keys": pa.array([keys[often].tobytes()], pa.binary()), "counts": pa.array([counts[often].tobytes()], pa.binary())})
 
@@ -267,7 +282,7 @@ def score(codes: np.ndarray, counts: np.ndarray, top: list[tuple], asked: np.nda
 def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for keys, counts in zip(batch.column("keys"), batch.column("counts")):
-            found = roots(np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64))
+            found = roots(unpack(keys.as_py(), np.uint64), unpack(counts.as_py(), np.int64))
             yield pa.record_batch({name: pa.array([[x[k].tobytes() for x in found]], pa.list_(pa.binary())) for k, name in enumerate(("keys", "zeros", "ones", "total"))})
 
 
@@ -298,9 +313,9 @@ def _apply(parts: int, model):
                 rows[3] = np.bincount(doc, np.where(known, log_often[place], 0), end - first)
                 rows[4] = np.bincount(doc, known, end - first)
                 rows[5] = np.diff(begin)
-                yield pa.record_batch([pa.array([0], pa.int32()), pa.array([chunk % parts], pa.int32()), pa.array([chunk]), pa.array([rows.tobytes()], pa.binary()), pa.array([stream.tobytes()], pa.binary())], schema=_ROWS)
+                yield pa.record_batch([pa.array([0], pa.int32()), pa.array([chunk % parts], pa.int32()), pa.array([chunk]), pa.array([rows.tobytes()], pa.binary()), pa.array([pack(stream)], pa.binary())], schema=_ROWS)
                 codes = np.unique(_codes(stream, begin))
-                for ask in (_spread(1, hashes[~known], doc[~known].astype(np.int32), hashes[~known], parts), _spread(2, codes, np.zeros(len(codes), "V0"), _branch(codes), parts)):
+                for ask in (_spread(1, hashes[~known], doc[~known].astype(np.int32), hashes[~known], parts), _spread(2, codes, np.zeros(len(codes), np.uint8), _branch(codes), parts)):
                     yield pa.record_batch([ask["kind"], ask["part"], pa.array([chunk] * len(ask), pa.int64()), ask["keys"], ask["counts"]], schema=_ROWS)
 
     return run
@@ -317,7 +332,7 @@ def _look_up(unseen: float, total: float, top):
         logs = np.log10((counts + 0.5) / total)
         answers = {}
         if len(asks := np.flatnonzero(kind == 2)):
-            asked = [np.frombuffer(table["keys"][k].as_py(), np.uint64) for k in asks]
+            asked = [unpack(table["keys"][k].as_py(), np.uint64) for k in asks]
             codes, _, where = distinct(np.concatenate(asked))
             found = score(*counted(-2), top.value, codes).astype(np.float32)[where]
             answers = dict(zip(asks, np.split(found, np.cumsum([len(x) for x in asked])[:-1])))
@@ -326,9 +341,9 @@ def _look_up(unseen: float, total: float, top):
             if kind[k] == 0:
                 out.append(table["keys"][k].as_py())
             elif kind[k] == 2:
-                out.append(answers[k].tobytes())
+                out.append(pack(answers[k]))
             else:
-                seek, doc = np.frombuffer(table["keys"][k].as_py(), np.uint64), np.frombuffer(table["counts"][k].as_py(), np.int32)
+                seek, doc = unpack(table["keys"][k].as_py(), np.uint64), unpack(table["counts"][k].as_py(), np.int32)
                 at = np.minimum(np.searchsorted(words, seek), len(words) - 1)
                 hit = (words[at] == seek) & (counts[at] > 0)
                 out.append(np.stack([np.bincount(doc, np.where(hit, logs[at], unseen)), np.bincount(doc, hit)]).tobytes())
@@ -347,7 +362,7 @@ def _finish(parts: int):
         head = int(np.flatnonzero(kind == 0)[0])
         rows = np.frombuffer(table["keys"][head].as_py()).reshape(6, -1).copy()
         begin = np.append(0, np.cumsum(rows[5].astype(np.int64)))
-        codes, _, where = distinct(_codes(np.frombuffer(table["counts"][head].as_py(), np.uint8), begin))
+        codes, _, where = distinct(_codes(unpack(table["counts"][head].as_py(), np.uint8), begin))
         part = (_branch(codes) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         cuts, log = np.searchsorted(part[order], np.arange(parts + 1)), np.zeros(len(codes))
@@ -357,7 +372,7 @@ def _finish(parts: int):
                 rows[3:5, : more.shape[1]] += more
             else:
                 p = table["part"][k].as_py()
-                log[order[cuts[p] : cuts[p + 1]]] = np.frombuffer(table["keys"][k].as_py(), np.float32)
+                log[order[cuts[p] : cuts[p + 1]]] = unpack(table["keys"][k].as_py(), np.float32)
         rows[2] += np.bincount(np.repeat(np.arange(rows.shape[1]), np.diff(begin)), log[where], rows.shape[1])
         return pa.table({"doc_id": named(rows[0].view(np.int64)), "n_words": rows[1].astype(np.int64), "n_known": rows[4].astype(np.int64), "base_score": rows[3], "score": rows[2]})
 
