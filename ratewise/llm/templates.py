@@ -1,15 +1,16 @@
 """Benchmark passages in documents, also where numbers, names or units were changed.
 
 Numbers, capitalised words and units become typed placeholders. Windows of ``WINDOW`` words of these templates are joined
-on their hashes. Where enough windows of an item match at one distance, the words behind the placeholders are compared:
-every value of the item must stand for the same value all over the passage. All steps are DataFrame expressions.
+on their hashes. Matches of an item at neighbouring distances are one passage, as words may have been added or left out.
+Where enough windows match, the words behind the placeholders in these windows are compared: every value of the item must
+stand for the same value all over the passage. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.graph import saved, small_side
@@ -50,11 +51,20 @@ def windows(found: Column) -> Column:
     return once(found, hashes)
 
 
+def _aligned(runs: Column) -> Column:
+    """Places of the item's words in matched windows with their places in the text, by the longest run that has them."""
+    def add(found: Column, run: Column) -> Column:
+        places = F.flatten(F.transform(run["places"], lambda k: F.sequence(k, k + WINDOW - 1)))
+        return F.concat(found, F.transform(F.array_except(places, found["item"]), lambda k: F.struct(k.alias("item"), (k + run["begin"]).alias("own"))))
+
+    return F.aggregate(F.sort_array(runs, asc=False), F.array().cast("array<struct<item: int, own: int>>"), add)
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item.
 
     ``docs`` has doc_id and text, ``benchmark`` has item_id and text. A document holds an item when at least ``share`` of the
-    item's windows match in order and its placeholders are consistent. NULL texts, and items of fewer than ``WINDOW``
+    item's windows match in order and the placeholders in them are consistent. NULL texts, and items of fewer than ``WINDOW``
     words or without a window of at least half ordinary words, match nothing. Returns one row per document and item:
     doc_id, item_id, share (of the windows) and changed (how many values differ from the item's).
     """
@@ -69,18 +79,17 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, share: float = SHA
     texts = docs.select("doc_id", "text").where("text is not null")
     met = texts.select("doc_id", F.posexplode(windows(template(words(F.col("text"))))).alias("at", "window"))
     met = met.join(F.broadcast(known) if small else known, "window")
-    met = met.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("begin")).agg(F.count("*").alias("n"))
-    met = saved(met.join(total, "item_id").withColumn("share", F.col("n") / F.col("total")).where(F.col("share") >= share))
+    met = met.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("begin")).agg(F.collect_set("item_at").alias("places"))
+    near = Window.partitionBy("doc_id", "item_id").orderBy("begin")
+    met = met.withColumn("apart", (F.col("begin") - F.lag("begin").over(near) > WINDOW).cast("int")).withColumn("passage", F.coalesce(F.sum("apart").over(near), F.lit(0)))
+    met = met.groupBy("doc_id", "item_id", "passage").agg(F.collect_list(F.struct(F.size("places").alias("n"), "begin", "places")).alias("runs"))
+    met = met.join(total, "item_id").withColumn("share", F.size(F.array_distinct(F.flatten("runs.places"))) / F.col("total"))
+    met = saved(met.where(F.col("share") >= share).select("doc_id", "item_id", "share", _aligned(F.col("runs")).alias("aligned")))
 
     both = texts.join(small_side(met), "doc_id").join(items, "item_id")
-    # A passage may begin before the text does when only its later part was copied.
-    skip = F.greatest(F.lit(0), -F.col("begin"))
-    size = F.size("item_words") - skip
-    both = both.select("doc_id", "item_id", "share", F.slice("item_words", skip + 1, size).alias("other"), F.slice("item_template", skip + 1, size).alias("kind"),
-                       F.slice(words(F.col("text")), F.greatest(F.lit(0), F.col("begin")) + 1, size).alias("own"))
-    both = saved(both.withColumn("own_kind", once(F.col("own"), template)))
-    slots = F.filter(F.arrays_zip("own", "own_kind", "other", "kind"), lambda x: x["kind"].isin("0", "A", "1") & (x["kind"] == x["own_kind"]))
-    pairs = saved(both.select("doc_id", "item_id", "share", F.array_distinct(F.transform(slots, lambda x: F.struct(x["other"].alias("other"), x["own"].alias("own")))).alias("pairs")))
+    slots = F.filter("aligned", lambda x: F.get("item_template", x["item"]).isin("0", "A", "1"))
+    value = lambda own: F.transform(slots, lambda x: F.struct(F.get("item_words", x["item"]).alias("other"), F.get(own, x["own"]).alias("own")))
+    pairs = saved(both.select("doc_id", "item_id", "share", F.array_distinct(once(words(F.col("text")), value)).alias("pairs")))
     steady = pairs.where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.other"))))
     changed = F.size(F.filter("pairs", lambda x: x["other"] != x["own"]))
     return steady.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min(changed).alias("changed"))
