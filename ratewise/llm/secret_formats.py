@@ -3,7 +3,8 @@
 The patterns find assigned credentials, access key ids and long hexadecimal strings. A sample of these becomes a prefix
 tree of character classes per kind, whose statistically compatible states are merged into a probabilistic automaton.
 All other strings that could be credentials are then scored by their likelihood under each automaton; those that fit as
-well as the credentials it was learned from are secrets too.
+well as the credentials it was learned from, and better than an automaton learned from strings without digits, which are
+mostly ordinary words, are secrets too.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ MISSED = 0.05
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{12,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
 
 _SPANS = "array<struct<kind: int, first: int, end: int, value: string>>"
 
@@ -44,7 +45,7 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Base spans, and other strings with a digit that could be credentials (kind -1)."""
+    """Base spans, and other strings that could be credentials (kind -1)."""
     for batch in batches:
         rows = []
         for text in batch.column("text"):
@@ -138,7 +139,7 @@ def _digest(automata):
     """Counts, the digest of the base spans and all spans of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learned = automata.value
+        learned, ordinary = automata.value
         write = lambda spans: ",".join(f"{name}:{a}:{b}" for name, a, b in spans)
         for batch in batches:
             out: dict[str, list] = {n: [] for n in ("n_assign", "n_access", "n_hex", "base_sha256", "spans")}
@@ -147,7 +148,9 @@ def _digest(automata):
                 more = []
                 for x in found:
                     if x["kind"] < 0:
-                        fit = [(a.score(x["value"]) - a.limit, "like_" + k) for k, a in learned if len(a.next) > 1]
+                        least = ordinary.score(x["value"]) if len(ordinary.next) > 1 else -math.inf
+                        scores = [(a.score(x["value"]), a.limit, k) for k, a in learned if len(a.next) > 1]
+                        fit = [(score - limit, "like_" + k) for score, limit, k in scores if score > least]
                         if fit and max(fit)[0] >= 0:
                             more.append((max(fit)[1], x["first"], x["end"]))
                 for name in KINDS:
@@ -173,5 +176,7 @@ def find_secrets(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     for k, name in enumerate(KINDS):
         rows = credentials.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value").limit(sample).collect()
         learned.append((name, Automaton([r["value"] for r in rows])))
-    automata = docs.sparkSession.sparkContext.broadcast(learned)
+    others = scanned.select(F.explode("found").alias("x")).where("x.kind < 0").select("x.value").where(~F.col("value").rlike("[0-9]")).distinct()
+    ordinary = Automaton([r["value"] for r in others.orderBy(F.xxhash64("value"), "value").limit(sample).collect()])
+    automata = docs.sparkSession.sparkContext.broadcast((learned, ordinary))
     return scanned.mapInArrow(_digest(automata), "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
