@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from support import rows
 from ratewise.operators import coldstart as D
 
 FACT = "review_id string, user_id string, business_id string, review_stars double, review_date date, text_word_count int, city string, categories string"

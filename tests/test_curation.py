@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from support import rows
 from ratewise.operators import curate
 
 REVIEW_SCHEMA = "review_id string, user_id string, business_id string, stars double, useful long, text string, date timestamp_ntz"

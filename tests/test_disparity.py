@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 
-from conftest import rows
+from support import rows
 from ratewise.operators import disparity as E
 
 

@@ -8,7 +8,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import rows
+from support import rows
 from ratewise.functions.stats import corr_p_value, ks_exact_p, ks_p_value
 from ratewise.functions.windows import spearman
 from ratewise.operators import drift as C

@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from support import rows
 from ratewise.operators import history as H
 
 FACT = "review_id string, user_id string, business_id string, review_date date, review_stars double"

@@ -8,7 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import rows
+from support import rows
 from ratewise.operators import audits as G
 from ratewise.sources import intake as S
 from ratewise.sources.sinks import BannedColumnError, guard_columns, guarded_sink

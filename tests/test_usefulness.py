@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from support import rows
 from ratewise.operators import usefulness as U
 
 SNAP = "review_id string, business_id string, primary_category string, age_bucket string, useful long"
