@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import byte_bpe, context_tree, embedding_groups, jaccard_join, language_spans, line_dedup, quality_model, secret_formats, templates, token_shards
+from ratewise.llm import byte_bpe, compression_rules, context_tree, embedding_groups, jaccard_join, language_spans, line_dedup, quality_model, secret_formats, templates, token_shards, vector_codes
 from ratewise.sources.tables import Tables
 
 
@@ -73,3 +73,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of benchmark items, one row per document and item."""
     tables = Tables(spark, folder)
     return templates.benchmark_passages(tables.read("documents"), tables.read("benchmark"))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with its error and that of its label."""
+    return vector_codes.compress(Tables(spark, folder).read("embeddings"))
+
+
+def texts_by_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each document, and whether it passes the rules on repetition and compression."""
+    found = compression_rules.judge_texts(Tables(spark, folder).read("documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio", "chunk_share", "reason")
