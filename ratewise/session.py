@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,3 +49,10 @@ def cut_lineage(df: DataFrame, needed: bool = False) -> DataFrame:
     if needed:
         raise ValueError("this job keeps intermediate tables: set spark.checkpoint.dir to a folder that all executors share")
     return df
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for the outputs of one run of a job that was given none, under the shared checkpoint folder."""
+    if checkpoint_dir(spark) is None:
+        raise ValueError(f"{job} writes its outputs: name a folder for them, or set spark.checkpoint.dir")
+    return f"{checkpoint_dir(spark)}/{job}/{uuid.uuid4().hex}"

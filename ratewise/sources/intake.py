@@ -113,11 +113,11 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return blanks.unionByName(bad)
 
 
-def typed_entity(lines: DataFrame, file_name: str) -> DataFrame:
+def typed_entity(lines: DataFrame, file_name: str, numbered: bool = False) -> DataFrame:
     """The complete objects of one delivery file as a typed table with the declared columns only.
 
     Values are cast with ANSI semantics, so a value that cannot be cast fails the load; date text is parsed
-    as 'YYYY-MM-DD HH:MM:SS'.
+    as 'YYYY-MM-DD HH:MM:SS'. With ``numbered``, line_number comes first.
     """
     entity = ENTITY_FILES[file_name]
     c = classify_lines(lines.where(F.col("file_name") == file_name))
@@ -132,7 +132,7 @@ def typed_entity(lines: DataFrame, file_name: str) -> DataFrame:
         else:
             v = raw.cast(typ)
         cols.append(v.alias(name))
-    return ok.select(*cols)
+    return ok.select(*(["line_number"] if numbered else []), *cols)
 
 
 PHOTO_STATUSES = [

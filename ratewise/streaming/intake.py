@@ -31,16 +31,19 @@ def delivery_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return raw.select(F.element_at(mapping, stem).alias("file_name"), "source_file", "line")
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether an output was written to its end."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _load_batch(out_dir: str):
-    def write_once(df: DataFrame, path: str) -> None:
-        if not _committed(df.sparkSession, path):
-            df.write.mode("append").parquet(path)
+def write_once(df: DataFrame, path: str) -> None:
+    """Writes a batch's output unless an earlier try of the batch has."""
+    if not committed(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
+
 
+def _load_batch(out_dir: str):
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("file_name").isNotNull()).withColumn("line_number", F.lit(None).cast("long"))
         lines = lines.persist()
