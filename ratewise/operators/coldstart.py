@@ -171,11 +171,12 @@ def cohort_feature_coverage(df: DataFrame, subtrack: str, features: list[str]) -
     )
 
 
-def popularity_asof(fact: DataFrame, business: DataFrame, dates: DataFrame, min_support: int = 3) -> DataFrame:
+def popularity_asof(fact: DataFrame, business: DataFrame, dates: DataFrame, min_support: int = 3, most: int | None = None) -> DataFrame:
     """Businesses ranked by prior popularity per city and per category at each as-of date, for both subtracks.
 
     Ranks are row numbers inside one scope (a city or a category), taken from one global sort so that a
-    city holding a large share of all businesses is still ranked by many tasks.
+    city holding a large share of all businesses is still ranked by many tasks. With ``most``, only ranks up to it
+    come back, and each task drops the others before the shuffle.
     """
     daily = fact.groupBy("business_id", "review_date").agg(F.count(F.lit(1)).alias("_n"), F.sum("review_stars").alias("_s"))
     prior = _before(daily, F.col("review_date"), dates).groupBy("business_id", "as_of_date").agg(
@@ -200,9 +201,11 @@ def popularity_asof(fact: DataFrame, business: DataFrame, dates: DataFrame, min_
             "business_id", "prior_review_count", "prior_mean_stars", first.alias("_k1"), second.alias("_k2"),
         ))
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    out = rank_by_global_sort(
-        rows, ["as_of_date", "baseline_type", "scope_value"], [F.desc("_k1"), F.desc("_k2"), F.asc("business_id")], "popularity_rank"
-    ).drop("_k1", "_k2")
+    scope, order = ["as_of_date", "baseline_type", "scope_value"], [F.desc("_k1"), F.desc("_k2"), F.asc("business_id")]
+    if most is None:
+        out = rank_by_global_sort(rows, scope, order, "popularity_rank").drop("_k1", "_k2")
+    else:
+        out = top_k_per_group(rows, scope, order, most, rank_col="popularity_rank").drop("_k1", "_k2")
     subtracks = F.explode(F.array(F.lit("D1"), F.lit("D2"))).alias("subtrack")
     return out.select(subtracks, *out.columns)
 
@@ -261,59 +264,79 @@ def business_candidates(cohorts: DataFrame, business: DataFrame, popularity: Dat
     )
 
 
-def _split_list(c: str) -> Column:
-    return F.filter(F.transform(F.split(F.col(c), "\\|"), lambda s: F.trim(s)), lambda s: s != "")
+# The most interactions of a user in the 'zero_history', 'first_interaction' and 'early' cohorts.
+FEW = 3
 
 
-def user_candidates(cohorts: DataFrame, warmup: DataFrame, popularity: DataFrame, fact: DataFrame,
-                    dates: DataFrame, k: int = 100, cap: int = 0) -> DataFrame:
-    """Candidate lists for primary-cohort users.
+def user_profiles(users: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """What users with little history reviewed before each as-of date: arrays of cities, categories and businesses.
 
-    Pool rows of the user's prior cities come first, then those of the prior categories, each part in pool
-    order (baseline type, rank, id); users with neither get the pool itself. Businesses the user reviewed
-    before the date are removed before the cut to k. The label is the business of the user's first review
-    in the label window and is never added to the list.
+    ``users`` has user_id, as_of_date and cohort_label, without the 'established' cohort, so that the arrays are short.
+    Cities and categories are in string order, blank ones left out; users without a review have empty arrays.
     """
-    pool = _pool(popularity, "D2", k)
-    entities = cap_per_group(cohorts.where("is_primary_cohort").select("user_id", "as_of_date", "cohort_label"), "user_id", cap)
-    prof = entities.join(warmup.select("user_id", "as_of_date", "prior_cities", "prior_categories"), ["user_id", "as_of_date"], "left")
-    prof = prof.select("user_id", "as_of_date", "cohort_label", _split_list("prior_cities").alias("_cities"),
-                       _split_list("prior_categories").alias("_cats"))
-    has_prior = (F.coalesce(F.size("_cities"), F.lit(0)) + F.coalesce(F.size("_cats"), F.lit(0))) > 0
     key = ["user_id", "as_of_date"]
+    rows = fact.select("user_id", "business_id", "review_date", "city", first_category("categories").alias("_cat"))
+    rows = _before(rows, F.col("review_date"), dates).join(users.select(key), key, "left_semi")
 
-    cities = prof.select(*key, F.explode("_cities").alias("scope_value"))
-    cats = prof.select(*key, F.explode("_cats").alias("scope_value"))
-    city_rows = cities.join(pool.where(F.col("baseline_type").isin(CITY_TYPES)), ["as_of_date", "scope_value"]).withColumn("_part", F.lit(0))
-    cat_rows = cats.join(pool.where(F.col("baseline_type") == CATEGORY_TYPE), ["as_of_date", "scope_value"]).withColumn("_part", F.lit(1))
-    scoped = city_rows.unionByName(cat_rows)
-    order = F.struct("_part", "baseline_type", "popularity_rank", "business_id")
-    scoped = scoped.groupBy(*key, "business_id").agg(F.min(order).alias("_o"))
-    seen = fact.select("user_id", "business_id", "review_date").join(
-        F.broadcast(dates.select("as_of_date")), F.col("review_date") < F.col("as_of_date")
-    ).select("user_id", "business_id", "as_of_date")
-    scoped = scoped.join(seen, [*key, "business_id"], "left_anti")
-    scoped = top_k_per_group(scoped, key, ["_o"], k, rank_col="candidate_rank")
-    scoped = scoped.join(prof.select(*key, "cohort_label"), key)
-
-    # Users without prior cities or categories share one list per date: the pool's first k distinct ids.
-    firsts = pool.groupBy("as_of_date", "business_id").agg(F.min(F.struct("baseline_type", "popularity_rank", "business_id")).alias("_o"))
-    global_list = top_k_per_group(firsts, ["as_of_date"], ["_o"], k, rank_col="candidate_rank").select("as_of_date", "business_id", "candidate_rank")
-    # The shared list has at most k rows per date, and the join key has one value per date: broadcast it so
-    # users are never grouped into one task per date.
-    fallback = prof.where(~has_prior).select(*key, "cohort_label").join(F.broadcast(global_list), "as_of_date")
-
-    members = scoped.select(*key, "cohort_label", "candidate_rank", "business_id").unionByName(
-        fallback.select(*key, "cohort_label", "candidate_rank", "business_id")
-    )
-    first = _label_window(fact.select("user_id", "business_id", "review_id", "review_date"), dates).groupBy(*key).agg(
-        F.min_by("business_id", F.struct("review_date", "review_id")).alias("label_business_id")
-    )
-    out = members.join(first, key, "left")
+    def known(name: str) -> Column:
+        return F.array_sort(F.collect_set(F.when(F.trim(name) != "", F.col(name))))
+
+    found = rows.groupBy(key).agg(known("city").alias("cities"), known("_cat").alias("categories"), F.collect_set("business_id").alias("seen"))
+    empty = F.array().cast("array<string>")
+    out = users.select(*key, "cohort_label").join(found, key, "left")
+    return out.select(*key, "cohort_label", *[F.coalesce(c, empty).alias(c) for c in ("cities", "categories", "seen")])
+
+
+def user_lists(profiles: DataFrame, business: DataFrame, popularity: DataFrame, k: int = 100) -> DataFrame:
+    """The popularity list of each user with little history: an array ``candidates`` of up to k business ids.
+
+    The pool holds the businesses of rank k or better in any ranking, in the order of ranking, rank and id. A user gets the pool's
+    businesses of each prior city, one city after the other, then those of each prior category; users with neither get the pool
+    itself. Businesses that the user had reviewed are taken out before the cut, so every scope needs k + FEW businesses at most.
+    """
+    meta = business.select("business_id", "city", first_category("categories").alias("category"))
+    pool = _pool(popularity, "D2", k).groupBy("as_of_date", "business_id").agg(F.min(F.struct("baseline_type", "popularity_rank", "business_id")).alias("_o"))
+    placed = pool.join(meta, "business_id")
+
+    def lists(scope: str | None) -> DataFrame:
+        keys = ["as_of_date"] + ([scope] if scope else [])
+        rows = top_k_per_group(placed.where(F.trim(scope) != "") if scope else pool, keys, ["_o"], k + FEW)
+        ids = F.transform(F.array_sort(F.collect_list("_o")), lambda o: o["business_id"])
+        return rows.groupBy(keys).agg(ids.alias("_ids"))
+
+    key, parts = ["user_id", "as_of_date"], []
+    for part, (scopes, scope) in enumerate((("cities", "city"), ("categories", "category"))):
+        own = profiles.select(*key, F.posexplode(scopes).alias("_at", scope)).join(lists(scope), ["as_of_date", scope])
+        parts.append(own.select(*key, F.struct(F.lit(part).alias("part"), "_at", "_ids").alias("_l")))
+    local = parts[0].unionByName(parts[1]).groupBy(key).agg(F.flatten(F.transform(F.array_sort(F.collect_list("_l")), lambda x: x["_ids"])).alias("_own"))
+    # One list of at most k + FEW ids per as-of date.
+    shared = F.broadcast(lists(None).withColumnRenamed("_ids", "_all"))
+    out = profiles.join(local, key, "left").join(shared, "as_of_date", "left")
+    nowhere = (F.size("cities") == 0) & (F.size("categories") == 0)
+    ids = F.coalesce(F.when(nowhere, F.col("_all")).otherwise(F.col("_own")), F.array().cast("array<string>"))
+    return out.select(*key, "cohort_label", "seen", F.slice(F.array_except(ids, "seen"), 1, k).alias("candidates"))
+
+
+def next_reviews(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """The business of each user's first review in the label window of each as-of date."""
+    window = _label_window(fact.select("user_id", "business_id", "review_id", "review_date"), dates)
+    return window.groupBy("user_id", "as_of_date").agg(F.min_by("business_id", F.struct("review_date", "review_id")).alias("label_business_id"))
+
+
+def user_candidates(cohorts: DataFrame, business: DataFrame, popularity: DataFrame, fact: DataFrame,
+                    dates: DataFrame, k: int = 100, cap: int = 0) -> DataFrame:
+    """Popularity lists (see ``user_lists``) of the primary cohort's users, one row per candidate.
+
+    The label is the business of the user's first review in the label window and is never added to the list.
+    """
+    users = cap_per_group(cohorts.where("is_primary_cohort").select("user_id", "as_of_date", "cohort_label"), "user_id", cap)
+    members = user_lists(user_profiles(users, fact, dates), business, popularity, k)
+    out = members.join(next_reviews(fact, dates), ["user_id", "as_of_date"], "left")
+    out = out.select("*", F.posexplode("candidates").alias("_at", "candidate_business_id"))
     return out.select(
-        F.lit("D2").alias("subtrack"), "as_of_date", "user_id", "cohort_label", F.col("candidate_rank").cast("int").alias("candidate_rank"),
-        F.col("business_id").alias("candidate_business_id"), "label_business_id",
-        F.coalesce(F.col("business_id") == F.col("label_business_id"), F.lit(False)).alias("is_label"),
+        F.lit("D2").alias("subtrack"), "as_of_date", "user_id", "cohort_label", (F.col("_at") + 1).cast("int").alias("candidate_rank"),
+        "candidate_business_id", "label_business_id",
+        F.coalesce(F.col("candidate_business_id") == F.col("label_business_id"), F.lit(False)).alias("is_label"),
     )
 
 

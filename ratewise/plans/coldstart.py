@@ -20,6 +20,9 @@ from ratewise.session import cut_lineage
 from ratewise.sources.tables import Tables
 
 
+FACT_COLUMNS = ("review_id", "user_id", "business_id", "review_stars", "review_date", "city", "categories")
+
+
 @dataclass
 class ColdStart:
     """The cold-start tables of one data folder, built lazily and shared between jobs."""
@@ -31,8 +34,13 @@ class ColdStart:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The curated fact (materialised once per folder): every cohort, baseline, list and label reads it."""
-        return saved_fact_of(self.t)
+        """The columns of the curated fact that cohorts, baselines, lists and labels read, materialised once per folder."""
+        return saved_fact_of(self.t, FACT_COLUMNS)
+
+    @cached_property
+    def texts(self) -> DataFrame:
+        """The fact with text lengths, for the two tables that need them."""
+        return self.fact if self.t.has("fact") else fact_of(self.t)
 
     @cached_property
     def dates(self) -> DataFrame:
@@ -49,25 +57,30 @@ class ColdStart:
 
     @cached_property
     def early_signals(self) -> DataFrame:
-        return D.business_early_signals(self.business_cohorts, self.t.business, self.fact, self.t.tip,
+        return D.business_early_signals(self.business_cohorts, self.t.business, self.texts, self.t.tip,
                                         curate.checkin_expand(self.t.checkin), self.dates)
 
     @cached_property
     def warmup(self) -> DataFrame:
-        return D.user_warmup(self.user_cohorts, self.fact, self.dates)
+        return D.user_warmup(self.user_cohorts, self.texts, self.dates)
 
     @cached_property
     def popularity(self) -> DataFrame:
-        """Popularity ranks, materialised once: both candidate builders and the concentration table read them."""
-        return cut_lineage(D.popularity_asof(self.fact, self.t.business, self.dates))
+        """The full popularity ranks."""
+        return D.popularity_asof(self.fact, self.t.business, self.dates)
+
+    @cached_property
+    def pool(self) -> DataFrame:
+        """The first k ranks, materialised once: both candidate builders read them in several branches."""
+        return cut_lineage(D.popularity_asof(self.fact, self.t.business, self.dates, most=self.k))
 
     @cached_property
     def business_candidates(self) -> DataFrame:
-        return D.business_candidates(self.business_cohorts, self.t.business, self.popularity, self.fact, self.dates, self.k, self.cap)
+        return D.business_candidates(self.business_cohorts, self.t.business, self.pool, self.fact, self.dates, self.k, self.cap)
 
     @cached_property
     def user_candidates(self) -> DataFrame:
-        return D.user_candidates(self.user_cohorts, self.warmup, self.popularity, self.fact, self.dates, self.k, self.cap)
+        return D.user_candidates(self.user_cohorts, self.t.business, self.pool, self.fact, self.dates, self.k, self.cap)
 
     @cached_property
     def evals(self) -> DataFrame:
@@ -143,6 +156,11 @@ def user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cs(spark, data_dir).user_candidates
 
 
+def user_candidates_warm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity candidate lists for users with two or three earlier interactions, from the cities and categories they know."""
+    return ColdStart(Tables(spark, data_dir), primary_k=D.FEW).user_candidates
+
+
 def candidate_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit that no user candidate is a business the user reviewed before the date; a FAIL stops the job."""
     cs = _cs(spark, data_dir)

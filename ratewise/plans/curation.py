@@ -24,12 +24,15 @@ def fact_of(t: Tables) -> DataFrame:
     return curate.review_fact(t.review, t.business, t.reviewer)
 
 
-def saved_fact_of(t: Tables) -> DataFrame:
+def saved_fact_of(t: Tables, columns: tuple[str, ...] | None = None) -> DataFrame:
     """The curated fact, written once to the checkpoint folder, for tracks that read it in many branches.
 
-    Without the cut, each branch would read reviews, drop repeats and join businesses and reviewers again.
+    Without the cut, each branch would read reviews, drop repeats and join businesses and reviewers again. A track names the
+    ``columns`` that it reads, so that no others are scanned (text for its lengths, above all) or written.
     """
-    return t.shared("fact", lambda: cut_lineage(fact_of(t)))
+    if columns is None or t.has("fact"):
+        return t.shared("fact", lambda: cut_lineage(fact_of(t)))
+    return t.shared(f"fact {columns}", lambda: cut_lineage(fact_of(t).select(*columns)))
 
 
 def review_fact(spark: SparkSession, data_dir: str) -> DataFrame:

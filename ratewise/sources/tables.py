@@ -26,6 +26,10 @@ class Tables:
             self._shared[name] = build()
         return self._shared[name]
 
+    def has(self, name: str) -> bool:
+        """Whether ``shared`` holds a table of this name."""
+        return name in self._shared
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 

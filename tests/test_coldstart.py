@@ -70,7 +70,7 @@ def test_user_candidates_drop_seen_and_label_next_review(spark):
     users = D.user_cohorts(fact, tip, dates, primary_k=3)
     warm = D.user_warmup(users, fact, dates)
     pop = D.popularity_asof(fact, business, dates)
-    cands = D.user_candidates(users, warm, pop, fact, dates)
+    cands = D.user_candidates(users, business, pop, fact, dates)
     u1 = cands.where((F.col("user_id") == "u1") & (F.col("as_of_date") == _d(10))).collect()
     assert u1 == []   # u1 already reviewed every pooled business of its city and categories
     assert D.candidate_contamination(cands, fact).first()["status"] == "PASS"
@@ -82,9 +82,8 @@ def test_user_candidates_drop_seen_and_label_next_review(spark):
 def test_fallback_users_get_global_pool(spark):
     fact, business, tip, dates = _setup(spark)
     users = D.user_cohorts(fact, tip, dates)
-    warm = D.user_warmup(users, fact, dates)
     pop = D.popularity_asof(fact, business, dates)
-    cands = D.user_candidates(users, warm, pop, fact, dates)
+    cands = D.user_candidates(users, business, pop, fact, dates)
     u4 = cands.where((F.col("user_id") == "u4") & (F.col("as_of_date") == _d(20))).orderBy("candidate_rank").collect()
     assert [r["candidate_rank"] for r in u4] == list(range(1, len(u4) + 1))
     assert len({r["candidate_business_id"] for r in u4}) == len(u4) and u4
@@ -106,3 +105,21 @@ def test_accrual_and_milestones(spark):
     assert acc[1] == 0.0 and acc[2] == 4.0   # second reviews come 1 and 7 days after the first
     ms = {r["business_id"]: r for r in D.review_milestones(fact, business).collect()}
     assert ms["b1"]["days_to_3rd_review"] == 24 and ms["b2"]["days_to_3rd_review"] is None
+
+
+def test_warm_lists_go_city_by_city(spark):
+    # Made-up reviews: the user knows "A" and "a "; names are compared as they are written.
+    history = [("u", "b1", "A", "Food"), ("u", "b7", "a ", " ")]
+    crowd = [("b2", "A", "Bars")] * 2 + [("b3", "A", "Spa")] + [("b4", "a ", "Spa")] * 4 + [("b5", "B", "Food")] * 5 + [("b6", "B", "Spa")] * 9
+    rows_ = [(f"r{k}", u, b, 4.0, _d(1), 5, c, cat) for k, (u, b, c, cat) in enumerate(history + [(f"x{k}", *x) for k, x in enumerate(crowd)])]
+    fact = spark.createDataFrame([*rows_, ("z", "u", "b6", 5.0, _d(15), 5, "B", "Spa")], FACT)
+    business = fact.select("business_id", "city", "categories").distinct()
+    dates = D.asof_dates(fact, _d(10), _d(20))
+    tip = spark.createDataFrame([("t", "b1", dt.datetime(2020, 1, 2))], "user_id string, business_id string, date timestamp_ntz")
+    cohorts = D.user_cohorts(fact, tip, dates, primary_k=3)
+    pop = D.popularity_asof(fact, business, dates, most=100)
+    found = D.user_candidates(cohorts, business, pop, fact, dates).where((F.col("user_id") == "u") & (F.col("as_of_date") == _d(10)))
+    assert rows(found, "candidate_rank", "candidate_business_id", "is_label") == [(1, "b2", False), (2, "b3", False), (3, "b4", False), (4, "b5", False)]
+    # With k = 2, the pool has ranks one and two only, so b3 is not in it; b1 and b7 leave their places to others.
+    short = D.user_candidates(cohorts, business, pop, fact, dates, k=2).where((F.col("user_id") == "u") & (F.col("as_of_date") == _d(10)))
+    assert rows(short, "candidate_rank", "candidate_business_id") == [(1, "b2"), (2, "b4")]
