@@ -265,6 +265,21 @@ def text_sample(review: DataFrame, fact: DataFrame, n: int | None = 100000, seed
     )
 
 
+def text_facts(review: DataFrame, business: DataFrame, reviewer: DataFrame, facts: list[Column], n: int | None = None, seed: int = 42) -> DataFrame:
+    """Curated reviews with non-blank text, the text replaced by what ``facts`` (named expressions over ``text``) tell of it.
+
+    The scan of the reviews evaluates the facts, so texts take no part in joins, in the removal of repeated rows or in the
+    sampling. ``n`` and ``seed`` draw the same reviews as ``text_sample``; by default all are kept.
+    """
+    told = review.where(F.col("date").isNotNull() & F.col("stars").isNotNull() & F.col("text").isNotNull() & (ws_trim("text") != "")).select(
+        "review_id", "user_id", "business_id", F.col("stars").alias("review_stars"), F.to_date("date").alias("review_date"), *facts)
+    rows = distinct_reviews(told).join(business.select("business_id", "city", "state", "categories"), "business_id")
+    rows = rows.join(reviewer.select("user_id"), "user_id", "left_semi").drop("user_id")
+    if n is None:
+        return rows
+    return smallest_n(rows.withColumn("_u", hash_unit(seed, "review_id")), n, "_u", "review_id").drop("_u")
+
+
 def stratified_sample(
     fact: DataFrame, n: int = 20000, seed: int = 42, strata: tuple[str, ...] = ("review_year", "review_stars"), id_col: str = "review_id"
 ) -> DataFrame:

@@ -112,18 +112,21 @@ def non_ascii_count(text: Column) -> Column:
 HTML_ARTIFACT = "(?i)(<[^>]+>|&[a-z]+;)"
 
 
+def quality_facts(text: Column) -> list[Column]:
+    """Words, share of non-ASCII characters, and whether there is an HTML tag or entity."""
+    rate = F.when(F.length(text) > 0, non_ascii_count(text) / F.length(text)).otherwise(F.lit(0.0))
+    return [ws_words(text).cast("double").alias("words"), rate.alias("non_ascii_rate"), text.rlike(HTML_ARTIFACT).alias("has_html")]
+
+
 def text_quality(texts: DataFrame) -> DataFrame:
-    """Length, non-ASCII and HTML-artifact metrics of the texts, as (metric_name, metric_value) rows."""
-    t = F.col("text")
-    rate = F.when(F.length(t) > 0, non_ascii_count(t) / F.length(t)).otherwise(F.lit(0.0))
-    words = ws_words(t).cast("double")
-    agg = texts.select(words.alias("_w"), rate.alias("_r"), t.rlike(HTML_ARTIFACT).alias("_h")).agg(
+    """Length, non-ASCII and HTML-artifact metrics of texts given by their ``quality_facts``, as (metric_name, metric_value) rows."""
+    agg = texts.agg(
         F.count(F.lit(1)).cast("double").alias("sample_size"),
-        F.avg("_w").alias("mean_words"),
-        F.median("_w").alias("median_words"),
-        F.percentile("_w", 0.95).alias("p95_words"),
-        F.avg("_r").alias("mean_non_ascii_rate"),
-        F.avg(F.when(F.col("_h"), 1.0).otherwise(0.0)).alias("html_artifact_rate"),
+        F.avg("words").alias("mean_words"),
+        F.median("words").alias("median_words"),
+        F.percentile("words", 0.95).alias("p95_words"),
+        F.avg("non_ascii_rate").alias("mean_non_ascii_rate"),
+        F.avg(F.when(F.col("has_html"), 1.0).otherwise(0.0)).alias("html_artifact_rate"),
     )
     names = ["sample_size", "mean_words", "median_words", "p95_words", "mean_non_ascii_rate", "html_artifact_rate"]
     stack = F.explode(F.array(*[F.struct(F.lit(n).alias("metric_name"), F.col(n).cast("double").alias("metric_value")) for n in names]))
@@ -138,8 +141,8 @@ def ascii_language(text: Column, min_ascii: float = 0.95) -> Column:
 
 
 def language_mix(texts: DataFrame) -> DataFrame:
-    """Texts per language by the ASCII rule, with their share."""
-    per = texts.groupBy(ascii_language(F.col("text")).alias("language")).agg(F.count(F.lit(1)).alias("review_count"))
+    """Texts per ``language``, with their share."""
+    per = texts.groupBy("language").agg(F.count(F.lit(1)).alias("review_count"))
     # At most one row per language.
     return per.withColumn("fraction", F.col("review_count") / F.sum("review_count").over(Window.partitionBy()))
 
@@ -153,12 +156,10 @@ def lexicon_sentiment(text: Column) -> Column:
     return F.when(text.isNull() | (n <= 0), F.lit(0.0)).otherwise((pos - neg) / n)
 
 
-def sentiment_score(texts: DataFrame) -> DataFrame:
-    """Lexicon sentiment of every text with its review's fact columns."""
-    return texts.select(
-        "review_id", "business_id", "review_stars", "review_date", "city", "state",
-        lexicon_sentiment(F.col("text")).alias("sentiment"),
-    )
+def keyword_facts(text: Column, keywords: list[str] = TOPIC_KEYWORDS) -> list[Column]:
+    """1 or 0 for each keyword that the lower-cased text contains or lacks."""
+    low = F.lower(text)
+    return [low.contains(k).cast("int").alias(f"mentions_{k}") for k in keywords]
 
 
 def analyzable_filter(df: DataFrame, cities: DataFrame) -> DataFrame:
@@ -193,16 +194,15 @@ def sentiment_star_spearman(scored: DataFrame, monthly: DataFrame, min_corr: flo
 
 
 def keyword_trends(texts: DataFrame, cities: DataFrame, keywords: list[str] = TOPIC_KEYWORDS) -> DataFrame:
-    """Share of reviews mentioning each keyword (lower-case substring) per city key, category and quarter.
+    """Share of reviews mentioning each keyword per city key, category and quarter, for texts given by their ``keyword_facts``.
 
     One pass counts every keyword per cell; the cell rows are then unpivoted and empty hits dropped.
     """
     rows = analyzable_filter(texts, cities)
-    low = F.lower(F.col("text"))
     cell = rows.select(
         *CITY_KEY, first_category("categories", blank="unknown").alias("category"),
         year_quarter("review_date").alias("year_quarter"),
-        *[F.when(F.coalesce(low.contains(k), F.lit(False)), 1).otherwise(0).alias(f"_k{i}") for i, k in enumerate(keywords)],
+        *[F.col(f"mentions_{k}").alias(f"_k{i}") for i, k in enumerate(keywords)],
     )
     agg = cell.groupBy(*CITY_KEY, "category", "year_quarter").agg(
         F.count(F.lit(1)).alias("review_count"), *[F.sum(f"_k{i}").alias(f"_f{i}") for i in range(len(keywords))]

@@ -9,11 +9,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators import disparity as E
-from ratewise.plans.curation import saved_fact_of
+from ratewise.plans.curation import fact_of, saved_fact_of
 from ratewise.session import cut_lineage
 from ratewise.sources.tables import Tables
 
 
+# What the audit reads of the curated fact; only proxy features read text lengths too.
+FACT_COLUMNS = ("review_id", "user_id", "business_id", "review_stars", "review_date", "useful")
+
+
 @dataclass
 class Audit:
     """The disparity tables of one data folder, built lazily and shared between jobs."""
@@ -22,7 +26,7 @@ class Audit:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return saved_fact_of(self.t)
+        return saved_fact_of(self.t, FACT_COLUMNS)
 
     @cached_property
     def groups(self) -> DataFrame:
@@ -51,7 +55,7 @@ class Audit:
 
     @cached_property
     def proxies(self) -> DataFrame:
-        return E.proxy_correlations(E.proxy_features(self.fact), self.groups)
+        return E.proxy_correlations(E.proxy_features(self.fact if self.t.has("fact") else fact_of(self.t)), self.groups)
 
     @cached_property
     def fairness(self) -> DataFrame:

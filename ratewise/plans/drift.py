@@ -6,7 +6,10 @@ cover the whole data set rather than a capped draw.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewise.operators import curate
 from ratewise.operators import drift as C
@@ -20,6 +23,11 @@ def texts_of(t: Tables, n: int | None = None, seed: int = 42) -> DataFrame:
     return curate.text_sample(t.review, fact_of(t), n, seed)
 
 
+def told_of(t: Tables, facts: list[Column], n: int | None = None, seed: int = 42) -> DataFrame:
+    """Curated reviews with non-blank text (all by default), given by ``facts`` about the text instead of the text itself."""
+    return curate.text_facts(t.review, t.business, t.reviewer, facts, n, seed)
+
+
 def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
@@ -56,22 +64,27 @@ def city_quarter_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, non-ASCII and HTML-artifact metrics of the review texts."""
-    return C.text_quality(texts_of(_t(spark, data_dir)))
+    return C.text_quality(told_of(_t(spark, data_dir), C.quality_facts(F.col("text"))))
+
+
+def language_mix(spark: SparkSession, data_dir: str, detector: Callable[[Column], Column] = C.ascii_language) -> DataFrame:
+    """Share of texts per language, as ``detector`` tells it from the text column (by the ASCII rule by default)."""
+    return C.language_mix(told_of(_t(spark, data_dir), [detector(F.col("text")).alias("language")]))
 
 
-def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of texts per language by the ASCII rule."""
-    return C.language_mix(texts_of(_t(spark, data_dir)))
+def _scores(t: Tables, scorer: Callable[[Column], Column], n: int | None = None, seed: int = 42) -> DataFrame:
+    told = told_of(t, [scorer(F.col("text")).alias("sentiment")], n, seed)
+    return told.select("review_id", "business_id", "review_stars", "review_date", "city", "state", "sentiment")
 
 
 def scored_of(t: Tables) -> DataFrame:
     """Sentiment of every curated text, materialised once (ids and scores only, no text)."""
-    return t.shared("sentiment", lambda: cut_lineage(C.sentiment_score(texts_of(t))))
+    return t.shared("sentiment", lambda: cut_lineage(_scores(t, C.lexicon_sentiment)))
 
 
-def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lexicon sentiment of every curated text."""
-    return scored_of(_t(spark, data_dir))
+def sentiment_score(spark: SparkSession, data_dir: str, scorer: Callable[[Column], Column] = C.lexicon_sentiment) -> DataFrame:
+    """Sentiment of every curated text, as ``scorer`` tells it from the text column (by the built-in lexicon by default)."""
+    return _scores(_t(spark, data_dir), scorer)
 
 
 def monthly_sentiment_of(t: Tables) -> DataFrame:
@@ -92,7 +105,7 @@ def sentiment_star_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trends_of(t: Tables) -> DataFrame:
     """Keyword trends of a folder."""
-    return C.keyword_trends(texts_of(t), coverage_of(t))
+    return C.keyword_trends(told_of(t, C.keyword_facts(F.col("text"))), coverage_of(t))
 
 
 def keyword_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,4 +177,4 @@ def top_city_series(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
 
 def sentiment_by_star(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
     """Lexicon sentiment per star rating over curated texts (all of them unless a sample size is given)."""
-    return C.sentiment_by_star(C.sentiment_score(texts_of(_t(spark, data_dir), n, seed)))
+    return C.sentiment_by_star(_scores(_t(spark, data_dir), C.lexicon_sentiment, n, seed))

@@ -25,7 +25,7 @@ from ratewise.plans import curation, intake, ranking
 from ratewise.plans.coldstart import ColdStart
 from ratewise.plans.curation import saved_fact_of
 from ratewise.plans.disparity import Audit
-from ratewise.plans.drift import coverage_of, drift_of, lifecycle_of, monthly_sentiment_of, scored_of, texts_of, trends_of
+from ratewise.plans.drift import coverage_of, drift_of, lifecycle_of, monthly_sentiment_of, scored_of, told_of, trends_of
 from ratewise.session import checkpoint_dir
 from ratewise.sources.sinks import guarded_sink, parquet_sink
 from ratewise.sources.tables import Tables
@@ -100,7 +100,7 @@ def write_drift_track(spark: SparkSession, data_dir: str, out_dir: str, fact: Da
     and topic drift, closures, city events and check-in links; no output may carry text."""
     t = _tables(spark, data_dir, fact)
     fact = saved_fact_of(t)
-    texts = texts_of(t)
+    texts = told_of(t, [*C.quality_facts(F.col("text")), C.ascii_language(F.col("text")).alias("language")])
     cities = coverage_of(t)
     monthly_volume = C.city_month_volume(fact)
     sentiment = monthly_sentiment_of(t)

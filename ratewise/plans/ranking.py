@@ -20,17 +20,27 @@ class NoRecommendedBucket(RuntimeError):
     """No age bucket has enough qualifying ranking groups to build labels."""
 
 
-def snapshot_of(t: Tables) -> DataFrame:
-    """The usefulness snapshot of a data folder's tables, materialised once for the jobs that branch on it."""
-    def build() -> DataFrame:
-        fact = fact_of(t)
-        snap_date = curate.snapshot_reference(t.review, t.tip)
-        return cut_lineage(U.usefulness_snapshot(curate.fact_snapshot(fact, t.business, t.reviewer), snap_date))
-    return t.shared("usefulness_snapshot", build)
+# What groups and labels read of the snapshot.
+GROUP_COLUMNS = ("review_id", "business_id", "primary_category", "age_bucket", "useful")
+
+
+def snapshot_plan(t: Tables) -> DataFrame:
+    """The usefulness snapshot of a data folder's tables as a plan, for jobs that read a few of its columns once."""
+    snap_date = curate.snapshot_reference(t.review, t.tip)
+    return U.usefulness_snapshot(curate.fact_snapshot(fact_of(t), t.business, t.reviewer), snap_date)
+
+
+def snapshot_of(t: Tables, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The snapshot, or the named columns of it, materialised once for the jobs that branch on it."""
+    return t.shared(f"usefulness_snapshot {columns}", lambda: cut_lineage(snapshot_plan(t).select(*columns or ["*"])))
 
 
 def _snap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot_of(Tables(spark, data_dir))
+    return snapshot_plan(Tables(spark, data_dir))
+
+
+def _grouping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshot_of(Tables(spark, data_dir), GROUP_COLUMNS)
 
 
 def usefulness_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +105,12 @@ def labels_of(snap: DataFrame, groups: DataFrame, min_groups: int = MIN_GROUPS,
 
 def usefulness_label_track(spark: SparkSession, data_dir: str, min_groups: int = LABEL_MIN_GROUPS) -> DataFrame:
     """Within-group ranking labels of every review in a qualifying business or category group."""
-    snap = _snap(spark, data_dir)
+    snap = _grouping(spark, data_dir)
     return labels_of(snap, U.ranking_groups(snap), min_groups)
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    snap = _snap(spark, data_dir)
+    snap = _grouping(spark, data_dir)
     return U.usefulness_labels(snap, U.ranking_groups(snap))
 
 
@@ -126,14 +136,14 @@ def pairwise_stats(spark: SparkSession, data_dir: str, min_groups: int = MIN_GRO
 
 def listwise_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listwise training feasibility per group type and age bucket."""
-    snap = _snap(spark, data_dir)
+    snap = _grouping(spark, data_dir)
     groups = U.ranking_groups(snap)
     return U.listwise_stats(U.group_pair_counts(U.usefulness_labels(snap, groups)), groups)
 
 
 def _bucketed(spark: SparkSession, data_dir: str, min_groups: int):
-    snap = _snap(spark, data_dir)
-    return snap, U.recommended_buckets(U.ranking_groups(snap), min_groups)
+    t = Tables(spark, data_dir)
+    return snapshot_plan(t), U.recommended_buckets(U.ranking_groups(snapshot_of(t, GROUP_COLUMNS)), min_groups)
 
 
 def numeric_correlates(spark: SparkSession, data_dir: str, min_groups: int = LABEL_MIN_GROUPS) -> DataFrame:
@@ -160,16 +170,17 @@ def group_hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
 COMPARATORS = [("text_length_only", "text_word_count"), ("review_stars_only", "review_stars")]
 
 
+SCORED_COLUMNS = tuple(column for _, column in COMPARATORS)
+
+
 def scored_labels(snap: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labels with the snapshot features beside them."""
-    feats = snap.select("review_id", "text_word_count", "text_char_count", "review_stars", "user_tenure_days", "fans",
-                        "elite_flag", "is_open", "review_age_days")
-    return labels.join(feats, "review_id")
+    """Labels with the comparators' scores beside them."""
+    return labels.join(snap.select("review_id", *SCORED_COLUMNS), "review_id")
 
 
 def ranking_group_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """NDCG@10 and top-decile recall@10 per group for the length-only and stars-only comparators."""
-    snap = _snap(spark, data_dir)
+    snap = snapshot_of(Tables(spark, data_dir), (*GROUP_COLUMNS, *SCORED_COLUMNS))
     # Six branches (group sizes, top by score, top by votes, for two scores) read the labelled rows:
     # they are materialised once in the checkpoint folder instead of being rebuilt per branch.
     scored = cut_lineage(scored_labels(snap, U.usefulness_labels(snap, U.ranking_groups(snap))))

@@ -74,7 +74,7 @@ def test_keyword_trends_count_substrings(spark):
         ("r3", "b", "nothing", 4.0, dt.date(2020, 3, 5), "A", "S", None),
     ], "review_id string, business_id string, text string, review_stars double, review_date date, city string, state string, categories string")
     cities = spark.createDataFrame([], "normalized_city string, is_analyzable boolean")
-    got = rows(C.keyword_trends(texts, cities), "category", "year_quarter", "keyword", "frequency", "review_count")
+    got = rows(C.keyword_trends(texts.select("*", *C.keyword_facts(F.col("text"))), cities), "category", "year_quarter", "keyword", "frequency", "review_count")
     assert got == [("Food", "2020-Q1", "delivery", 1, 2), ("Food", "2020-Q1", "wait", 1, 2)]
 
 
@@ -87,10 +87,10 @@ def test_analyzable_filter_matches_normalized_names(spark):
 def test_text_quality_and_language(spark):
     # Made-up texts with markup, accents and blanks.
     texts = spark.createDataFrame([("a b  c",), ("<br>ok",), ("ééé a",), ("  \n ",)], "text string")
-    q = dict(rows(C.text_quality(texts)))
+    q = dict(rows(C.text_quality(texts.select(*C.quality_facts(F.col("text"))))))
     assert q["sample_size"] == 4 and math.isclose(q["html_artifact_rate"], 0.25)
     assert math.isclose(q["mean_words"], (3 + 1 + 2 + 0) / 4)
-    lang = dict(rows(C.language_mix(texts), "language", "review_count"))
+    lang = dict(rows(C.language_mix(texts.select(C.ascii_language(F.col("text")).alias("language"))), "language", "review_count"))
     assert lang == {"en": 2, "unknown": 2}
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -44,3 +45,28 @@ def test_counts_do_not_read_review_text(spark, small_dir):
 
     plan = rating.stars_by_month(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "review_id" in plan and "text" not in plan.replace("text_word_count", "").lower().split("readschema")[1]
+
+
+def exchanged_columns(df) -> set[str]:
+    """Names of all columns that some exchange of the plan carries."""
+    plan = df.sparkSession._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    blocks = re.findall(r"^\(\d+\) (?:Broadcast)?Exchange[^\n]*\nInput \[\d+\]: \[(.*?)\]$", plan, re.M)
+    assert blocks
+    return {name for block in blocks for name in re.findall(r"([\w.]+)#\d+", block)}
+
+
+@pytest.mark.parametrize("job", [drift.sentiment_score, drift.keyword_trends, drift.text_quality, drift.language_mix, drift.sentiment_by_star],
+                         ids=lambda j: j.__name__)
+def test_no_exchange_carries_text(spark, data_root, job):
+    columns = exchanged_columns(job(spark, os.path.join(data_root, "sf0.001")))
+    assert "review_id" in columns and "text" not in columns
+
+
+@pytest.mark.parametrize("job", [disparity.star_disparity, coldstart.cohort_sizes, ranking.vote_distribution, ranking.ranking_groups], ids=lambda j: j.__name__)
+def test_materialised_tables_hold_no_text_lengths(spark, data_root, job, monkeypatch):
+    written = []
+    for plans in (curation, coldstart, disparity, ranking):
+        if hasattr(plans, "cut_lineage"):
+            monkeypatch.setattr(plans, "cut_lineage", lambda df, needed=False: written.append(df.columns) or df)
+    columns = exchanged_columns(job(spark, os.path.join(data_root, "sf0.001")))
+    assert not {"text", "text_char_count", "text_word_count"} & columns.union(*written)
