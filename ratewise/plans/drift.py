@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import curate
 from ratewise.operators import drift as C
+from ratewise.operators import shifts
 from ratewise.plans.curation import fact_of
-from ratewise.session import cut_lineage
+from ratewise.session import cut_lineage, run_folder
+from ratewise.sources.sinks import guarded_sink
 from ratewise.sources.tables import Tables
 
 
@@ -178,3 +180,13 @@ def top_city_series(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
 def sentiment_by_star(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
     """Lexicon sentiment per star rating over curated texts (all of them unless a sample size is given)."""
     return C.sentiment_by_star(_scores(_t(spark, data_dir), C.lexicon_sentiment, n, seed))
+
+
+def sentiment_shift_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Months in which a city's sentiment moved to a new lasting level, with the openings and closures leading up to them.
+
+    Writes the shifts; a table with a text column would be refused.
+    """
+    t = _t(spark, data_dir)
+    found = shifts.with_lifecycle(shifts.sentiment_shifts(monthly_sentiment_of(t)), lifecycle_of(t))
+    return guarded_sink(found, f"{out_dir or run_folder(spark, 'sentiment_shift_job')}/sentiment_shifts")
