@@ -363,6 +363,39 @@ def mitigation_priority(fairness: DataFrame, proxies: DataFrame, imbal: DataFram
     return out.withColumn("priority_rank", rank)
 
 
+# Dimensions whose model errors are corrected, each on its own.
+MITIGATED = ["city", "primary_category", "price_tier", "review_volume_tier"]
+
+
+def error_corrections(errors: DataFrame, min_n: int = MIN_N) -> DataFrame:
+    """The mean error (predicted - actual stars) of each subgroup over validation rows; none for subgroups with fewer than ``min_n``.
+
+    ``errors`` has one row per review and subgroup: split, review_stars, predicted_stars, subgroup_type and subgroup_value.
+    """
+    held = errors.where("split = 'validation'")
+    out = held.groupBy(*KEY).agg(F.count(F.lit(1)).alias("review_count"), F.avg(F.col("predicted_stars") - F.col("review_stars")).alias("correction"))
+    return out.where(F.col("review_count") >= min_n)
+
+
+def corrected_errors(errors: DataFrame, corrections: DataFrame, min_n: int = MIN_N) -> DataFrame:
+    """Reviews, mean stars and errors of each subgroup over test rows, before and after the correction of its predictions."""
+    # Means over few subgroups; adaptive execution sends them to all tasks if they are small.
+    rows = errors.where("split = 'test'").join(corrections.select(*KEY, "correction"), KEY, "left")
+    before = F.col("predicted_stars") - F.col("review_stars")
+    fixed = F.col("predicted_stars") - F.coalesce("correction", F.lit(0.0))
+    after = F.least(F.lit(5.0), F.greatest(F.lit(1.0), fixed)) - F.col("review_stars")
+    out = rows.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("review_count"), F.avg("review_stars").alias("mean_stars"), F.avg(before).alias("mean_error"), F.avg(F.abs(before)).alias("mae"),
+        F.avg(after).alias("corrected_mean_error"), F.avg(F.abs(after)).alias("corrected_mae"))
+    return out.where(F.col("review_count") >= min_n)
+
+
+def error_gaps(corrected: DataFrame) -> DataFrame:
+    """Per dimension, the gap between the highest and the lowest mean error, before and after correction."""
+    gap = lambda c: F.max(c) - F.min(c)
+    return corrected.groupBy("subgroup_type").agg(gap("mean_error").alias("gap"), gap("corrected_mean_error").alias("corrected_gap"))
+
+
 def small_group_audit(tables: dict[str, DataFrame], k: int = MIN_N) -> DataFrame:
     """WARN per table and count column holding values under k (NULL counts as 0), with up to three examples."""
     parts = []
