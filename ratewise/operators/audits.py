@@ -35,7 +35,7 @@ class GateFailure(RuntimeError):
 
 
 def banned_column_audit(spark: SparkSession, tables: list[tuple[str, str, DataFrame | None]]) -> DataFrame:
-    """One finding per (policy, table): the banned column names present, sorted; a missing table is a FAIL.
+    """One finding per (policy, table): the banned names present, in lower case and sorted; a missing table is a FAIL.
 
     Only column names are inspected, so no table is scanned.
     """
@@ -45,8 +45,8 @@ def banned_column_audit(spark: SparkSession, tables: list[tuple[str, str, DataFr
             rows.append((policy, name, "<missing table>", "FAIL"))
             continue
         banned = {b.lower() for b in BANNED_BY_POLICY[policy]}
-        found = sorted(c for c in df.columns if c.lower() in banned)
-        rows.append((policy, name, ", ".join(found), "FAIL" if found else "PASS"))
+        found = sorted({c.lower() for c in df.columns} & banned)
+        rows.append((policy, name, ",".join(found), "FAIL" if found else "PASS"))
     return spark.createDataFrame(rows, "policy string, table_name string, banned_found string, status string")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import curate
 from ratewise.sources.sinks import parquet_sink, record_sink
-from ratewise.session import cut_lineage
+from ratewise.session import cut_lineage, run_folder
 from ratewise.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -89,26 +89,21 @@ def business_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate.business_attributes(Tables(spark, data_dir).business)
 
 
-def stratified_review_sample(spark: SparkSession, data_dir: str, n: int = 20000, seed: int = 42) -> DataFrame:
-    """A repeatable stratified sample of curated reviews by year and star value."""
-    fact = fact_of(Tables(spark, data_dir))
-    return curate.stratified_sample(fact, n, seed).select(
-        "review_id", "user_id", "business_id", "review_stars", "review_date", "review_year"
-    )
-
-
 def write_stratified_sample(spark: SparkSession, data_dir: str, out_dir: str, n: int = 20000, seed: int = 42) -> DataFrame:
-    """Writes the sampled fact and every entity table cut to it, and returns the row count per written table."""
+    """Writes the sampled fact, every entity table cut to it, and the row count of each written table; returns the sampled fact."""
     t = Tables(spark, data_dir)
-    sample = curate.stratified_sample(fact_of(t), n, seed)
-    sample = parquet_sink(sample, f"{out_dir}/fact")
-    cut = curate.sample_closure(sample, entity_tables(t))
+    sample = parquet_sink(curate.stratified_sample(fact_of(t), n, seed), f"{out_dir}/fact")
     written = {"fact": sample}
-    for name, df in cut.items():
+    for name, df in curate.sample_closure(sample, entity_tables(t)).items():
         written[name] = parquet_sink(df, f"{out_dir}/{name}")
-    counts = curate.row_counts(written)
-    record_sink(counts, f"{out_dir}/row_counts", "csv")
-    return counts
+    record_sink(curate.row_counts(written), f"{out_dir}/row_counts", "csv")
+    return sample
+
+
+def stratified_review_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 20000, seed: int = 42) -> DataFrame:
+    """A repeatable stratified sample of curated reviews by year and star value, written with the entity rows that belong to it."""
+    sample = write_stratified_sample(spark, data_dir, out_dir or run_folder(spark, "stratified_review_sample"), n, seed)
+    return sample.select("review_id", "user_id", "business_id", "review_stars", "review_date", "review_year")
 
 
 class GateFailure(RuntimeError):

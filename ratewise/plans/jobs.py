@@ -26,7 +26,7 @@ from ratewise.plans.coldstart import ColdStart
 from ratewise.plans.curation import saved_fact_of
 from ratewise.plans.disparity import Audit
 from ratewise.plans.drift import coverage_of, drift_of, lifecycle_of, monthly_sentiment_of, scored_of, told_of, trends_of
-from ratewise.session import checkpoint_dir
+from ratewise.session import checkpoint_dir, run_folder
 from ratewise.sources.sinks import guarded_sink, parquet_sink
 from ratewise.sources.tables import Tables
 
@@ -159,6 +159,31 @@ def write_disparity_track(spark: SparkSession, data_dir: str, out_dir: str, fact
     return _write_all(tables, out_dir, "E")
 
 
+def rating_history_track(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Runs the rating-history track and returns every curated review's history from strictly earlier dates."""
+    return write_rating_track(spark, data_dir, out_dir or run_folder(spark, "rating_history_track"))["rating_history"]
+
+
+def usefulness_label_track(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_groups: int = ranking.LABEL_MIN_GROUPS) -> DataFrame:
+    """Runs the usefulness-ranking track with its leakage gate and returns the labels of every review in a qualifying group."""
+    return write_ranking_track(spark, data_dir, out_dir or run_folder(spark, "usefulness_label_track"), min_groups)["labels"]
+
+
+def sentiment_drift_track(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Runs the drift track and returns the linear drift of each city's monthly sentiment."""
+    return write_drift_track(spark, data_dir, out_dir or run_folder(spark, "sentiment_drift_track"))["sentiment_drift"]
+
+
+def cold_start_track(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Runs the cold-start track with its gate and returns label rate and list size per subtrack, date and cohort."""
+    return write_cold_start_track(spark, data_dir, out_dir or run_folder(spark, "cold_start_track"))["eval_summary"]
+
+
+def disparity_audit_track(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Runs the disparity audit and returns its fairness metrics."""
+    return write_disparity_track(spark, data_dir, out_dir or run_folder(spark, "disparity_audit_track"))["fairness_metrics"]
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
@@ -180,9 +205,7 @@ def _run_stage(spark: SparkSession, name: str, data_dir: str, out: str, curated:
     if name == "intake":
         return intake.load_delivery(spark, data_dir, out)
     if name == "photo_intake":
-        manifest = parquet_sink(intake.manifest_of(Tables(spark, data_dir)), f"{out}/manifest")
-        parquet_sink(intake.S.photo_contract(manifest), f"{out}/photo_contract")
-        return manifest
+        return intake.photo_intake_job(spark, data_dir, out)
     if name == "curation":
         return curation.review_fact_build(spark, data_dir, out, max_loss=max_loss)
     if name == "track_b":

@@ -186,6 +186,37 @@ def photo_contract(manifest: DataFrame) -> DataFrame:
     return out.select("image_status", "reason_code", n.cast("long").alias("photo_count"))
 
 
+PHOTO_TABLES = {
+    "photo_metadata": ["photo_id", "business_id", "caption", "label"],
+    "image_manifest": ["photo_id", "business_id", "image_path", "image_status", "reason_code"],
+}
+# Counted statuses and reasons of an intake; the reasons 'linked' and 'usable' are the statuses again.
+PHOTO_COUNTERS = [("image_status", s) for s in ("linked", "missing", "unreadable", "usable")] + [
+    ("reason_code", r) for r in ("archive_missing", "metadata_missing_keys", "image_file_missing", "image_unreadable")]
+
+
+def photo_counts(metadata: DataFrame, manifest: DataFrame) -> DataFrame:
+    """What an intake records of its two tables: (counter, count), with their rows and the photos per status and reason."""
+    names = {"image_status": "status", "reason_code": "reason"}
+    rows = metadata.agg(F.count(F.lit(1)).alias("count")).select(F.lit("photo_metadata_rows").alias("counter"), "count")
+    found = manifest.agg(F.count(F.lit(1)).alias("image_manifest_rows"), *[F.count_if(F.col(c) == v).alias(f"{names[c]}:{v}") for c, v in PHOTO_COUNTERS])
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("counter"), F.col(f"`{c}`").alias("count")) for c in found.columns])).alias("_c")
+    return rows.unionByName(found.select(each).select("_c.counter", "_c.count"))
+
+
+def photo_checks(metadata: DataFrame, manifest: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Twelve checks of a finished intake: column names and order of its tables, and every recorded count against a recount.
+
+    A counter missing from ``recorded`` counts as 0.
+    """
+    columns = [(f"{name}_columns", ",".join(PHOTO_TABLES[name]), ",".join(df.columns)) for name, df in (("photo_metadata", metadata), ("image_manifest", manifest))]
+    checks = metadata.sparkSession.createDataFrame(columns, "check_name string, expected string, actual string")
+    known = recorded.select("counter", F.col("count").alias("_expected"))
+    text = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("string")
+    counts = photo_counts(metadata, manifest).join(known, "counter", "left").select(F.col("counter").alias("check_name"), text("_expected").alias("expected"), text("count").alias("actual"))
+    return checks.unionByName(counts).withColumn("status", F.when(F.col("expected") == F.col("actual"), "PASS").otherwise("FAIL"))
+
+
 # Independent SQL (DuckDB dialect) for the photo manifest over the photo and photo_file tables.
 PHOTO_MANIFEST_SQL = """
 WITH p AS (

@@ -86,7 +86,7 @@ def test_banned_columns_and_guard(spark, tmp_path):
     df = spark.createDataFrame([("r", "x", 1)], "review_id string, Text string, funny long")
     found = {(r["policy"], r["table_name"]): (r["banned_found"], r["status"]) for r in G.banned_column_audit(
         spark, [("B", "t", df), ("A", "t", df), ("C", "missing", None)]).collect()}
-    assert found[("B", "t")] == ("Text, funny", "FAIL") and found[("A", "t")] == ("Text", "FAIL")
+    assert found[("B", "t")] == ("funny,text", "FAIL") and found[("A", "t")] == ("text", "FAIL")
     assert found[("C", "missing")][1] == "FAIL"
     with pytest.raises(BannedColumnError):
         guarded_sink(df, str(tmp_path / "refused"))
@@ -153,3 +153,31 @@ def test_text_after_an_object_is_invalid(spark):
     found = {r.file_name: r for r in ingest_audit(spark.createDataFrame(data, "file_name string, line_number long, line string")).collect()}
     assert (found["tip.json"].lines_checked, found["tip.json"].invalid_json_lines, found["tip.json"].loaded_rows) == (8, 6, 2)
     assert (found["user.json"].lines_checked, found["user.json"].status) == (0, "PASS")
+
+
+def test_photo_intake_is_verified(spark, small_dir, tmp_path):
+    from ratewise.plans import intake
+
+    checks = intake.photo_intake_verification(spark, small_dir, str(tmp_path / "run")).collect()
+    assert len(checks) == 12 and {r.status for r in checks} == {"PASS"} and all(r.expected == r.actual for r in checks)
+    done = str(tmp_path / "run/intake")
+    manifest = spark.read.parquet(f"{done}/image_manifest")
+    lost = tmp_path / "lost"
+    # A copy of the intake that lacks one usable photo and has its columns in another order.
+    manifest.subtract(manifest.where("image_status = 'usable'").limit(1)).select("business_id", "photo_id", "image_path", "image_status", "reason_code").write.parquet(f"{lost}/image_manifest")
+    for name in ("photo_metadata", "photo_counts"):
+        spark.read.parquet(f"{done}/{name}").write.parquet(f"{lost}/{name}")
+    with pytest.raises(G.GateFailure):
+        intake.verify_photo_intake(spark, str(lost), str(tmp_path / "report"))
+    failed = {r.check_name for r in spark.read.parquet(str(tmp_path / "report/photo_checks")).where("status = 'FAIL'").collect()}
+    assert {"image_manifest_columns", "image_manifest_rows", "status:usable"} <= failed and "photo_metadata_rows" not in failed
+
+
+def test_a_failed_hard_track_stops_after_the_table_is_written(spark, tmp_path, monkeypatch):
+    from ratewise.plans import audits
+
+    findings = spark.createDataFrame([("B", "repeated_reviews", "FAIL"), ("A", "pairs", "FAIL")], "track string, finding_name string, status string")
+    monkeypatch.setattr(audits, "findings_of", lambda spark, t: findings)
+    with pytest.raises(G.GateFailure, match="repeated_reviews"):
+        audits.findings_gate(spark, "unused", str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "findings_gate")).count() == 2

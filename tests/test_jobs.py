@@ -37,8 +37,9 @@ def test_ranking_writer_stops_without_buckets(spark, tiny, tmp_path):
 
 def test_stratified_sample_writes_closure(spark, data_root, tmp_path):
     from ratewise.plans.curation import write_stratified_sample
-    counts = dict((r["table_name"], r["row_count"]) for r in write_stratified_sample(
-        spark, os.path.join(data_root, "sf0.01"), str(tmp_path / "sample"), n=300).collect())
+    assert write_stratified_sample(spark, os.path.join(data_root, "sf0.01"), str(tmp_path / "sample"), n=300).count() == 300
+    written = spark.read.option("header", True).schema("table_name string, row_count long").csv(str(tmp_path / "sample" / "row_counts"))
+    counts = {r["table_name"]: r["row_count"] for r in written.collect()}
     assert counts["fact"] == 300
     assert {"business", "checkin", "reviewer", "tip_by_business", "tip_by_user"} <= set(counts)
     sample = spark.read.parquet(str(tmp_path / "sample" / "fact"))
