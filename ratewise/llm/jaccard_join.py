@@ -28,6 +28,8 @@ CELL_BITS = 26
 CELL_SHIFT = np.uint64(64 - CELL_BITS)
 POSTINGS_PER_PART = 1 << 21
 GRAMS_PER_BLOCK = 1 << 21
+#: Bytes of text worked on at once; each takes some 60 bytes of memory on the way to its shingles.
+TEXT_BYTES = 1 << 19
 
 
 def _set_key(grams: np.ndarray) -> int:
@@ -36,7 +38,7 @@ def _set_key(grams: np.ndarray) -> int:
 
 def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     for batch in batches:
-        for first, end, data, offsets in chunks(batch.column("text")):
+        for first, end, data, offsets in chunks(batch.column("text"), TEXT_BYTES):
             yield batch.column("doc_id")[first:end], list(shingle_sets(data, offsets, width))
 
 
@@ -169,7 +171,7 @@ def _grams(width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in chunks(batch.column("text")):
+            for first, end, data, offsets in chunks(batch.column("text"), TEXT_BYTES):
                 part = batch.slice(first, end - first)
                 sets = list(shingle_sets(data, offsets, width))
                 # Where an id comes twice, each of its texts has met the keys of both.
