@@ -230,11 +230,15 @@ def _round_trip(ranks):
     return run
 
 
+# Bytes of text encoded at once where whole documents pass through.
+TEXT_BYTES = 1 << 19
+
+
 def _encode(ranks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = coder(ranks.value)
         for batch in batches:
-            for first, end, data, offsets in chunks(batch.column("text")):
+            for first, end, data, offsets in chunks(batch.column("text"), TEXT_BYTES):
                 ids, at = code.encode(data, offsets)
                 kept = {n: c[first:end] for n, c in zip(batch.schema.names, batch.columns)}
                 yield pa.record_batch(kept | {"ids": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids))})

@@ -66,18 +66,6 @@ def _profile(width: int):
     return run
 
 
-_unpacked: dict[int, np.ndarray] = {}
-
-
-def _levels(packed) -> np.ndarray:
-    """The counts of all n-grams, unpacked once per process; a new table replaces the one before."""
-    key = hash(packed.value)
-    if key not in _unpacked:
-        _unpacked.clear()
-        _unpacked[key] = _unpack(packed.value)
-    return _unpacked[key]
-
-
 def _add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << CELL_BITS, np.uint8)
     for batch in batches:
@@ -109,7 +97,8 @@ def _postings(width: int, percent: int, parts: int, levels):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level = _levels(levels)
+        # 64 MB that go when the task ends: kept in the process, they would weigh on later stages.
+        level = _unpack(levels.value)
         grams, keys, held = [], [], 0
 
         def out() -> Iterator[pa.RecordBatch]:
