@@ -18,6 +18,8 @@ from ratewise.llm.graph import components, saved, small_side
 
 EDITS = 2
 PER_EDIT = 40
+#: A segment that more lines have gets a centre.
+CROWD = 32
 #: Letters whose counts tell most unlike lines apart before their texts are compared.
 LETTERS = "etaonisr"
 
@@ -66,16 +68,14 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("hash", F.xxhash64("line"))
 
 
-def similar_lines(docs: DataFrame) -> DataFrame:
-    """Pairs of different lines within the edits that their length allows: columns a and b hold their hashes."""
-    lines = _lines(docs).where(F.col("length") >= PER_EDIT)
-    line, length = F.col("line"), F.col("length")
-    keyed = saved(lines.select("hash", _letters(line).alias("letters"), _own_keys(line, length).alias("own"), _other_keys(line, length).alias("other")).dropDuplicates(["hash"]))
-    own, other = (keyed.select("hash", "letters", F.explode(c).alias("key")) for c in ("own", "other"))
+def _unlike(a: str, b: str) -> Column:
+    """How much the letter counts in two columns differ; one edit changes the sum by two at most."""
     byte = lambda c, k: F.shiftrightunsigned(c, 8 * k).bitwiseAND(255)
-    unlike = sum((F.abs(byte("x.letters", k) - byte("y.letters", k)) for k in range(len(LETTERS))), F.lit(0))
-    near = (F.col("x.key") == F.col("y.key")) & (F.col("x.hash") != F.col("y.hash")) & (unlike <= 2 * EDITS)
-    pairs = saved(own.alias("x").join(other.alias("y"), near).select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")).distinct())
+    return sum((F.abs(byte(a, k) - byte(b, k)) for k in range(len(LETTERS))), F.lit(0))
+
+
+def _close(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` of hashes whose lines are within the edits that their length allows."""
     asked = saved(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct())
     texts = saved(lines.select("hash", "line").join(small_side(asked), "hash").dropDuplicates(["hash"]))
     pairs = pairs.join(texts.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a").join(texts.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b")
@@ -83,6 +83,36 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     return pairs.where(F.levenshtein("line_a", "line_b", EDITS).between(0, allowed)).select("a", "b")
 
 
+def _centres(own: DataFrame) -> DataFrame:
+    """One line for each segment that more than ``CROWD`` lines have: the one that shares its segments with most lines.
+
+    In a group of near copies that is the text they were made from, as each edit spoils a segment.
+    """
+    crowded = saved(own.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > CROWD))
+    own = saved(own.join(small_side(crowded), "key"))
+    known = own.groupBy("hash").agg(F.sum("n").alias("known"))
+    return own.join(known, "hash").groupBy("key").agg(F.max(F.struct("known", "hash", "letters")).alias("centre")).select("key", "centre.hash", "centre.letters")
+
+
+def similar_lines(docs: DataFrame) -> DataFrame:
+    """Links between different lines within the edits that their length allows: columns a and b hold their hashes.
+
+    Every such pair is linked, directly or over others. Lines with a segment that many have are compared with its centre first;
+    after that, only lines that are not yet linked are. So a group of near copies makes one link for each, not all pairs.
+    """
+    lines = _lines(docs).where(F.col("length") >= PER_EDIT)
+    line, length = F.col("line"), F.col("length")
+    keyed = saved(lines.select("hash", _letters(line).alias("letters"), _own_keys(line, length).alias("own"), _other_keys(line, length).alias("other")).dropDuplicates(["hash"]))
+    own, other = (keyed.select("hash", "letters", F.explode(c).alias("key")) for c in ("own", "other"))
+    pair = (F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b"))
+    alike = (F.col("x.key") == F.col("y.key")) & (F.col("x.hash") != F.col("y.hash")) & (_unlike("x.letters", "y.letters") <= 2 * EDITS)
+    links = saved(_close(saved(other.alias("y").join(small_side(saved(_centres(own))).alias("x"), alike).select(*pair).distinct()), lines))
+    groups = small_side(saved(components(links).select(F.col("node").alias("hash"), F.col("component").alias("group"))))
+    own, other = (df.join(groups, "hash", "left") for df in (own, other))
+    apart = F.coalesce("x.group", "x.hash") != F.coalesce("y.group", "y.hash")
+    return links.union(_close(saved(own.alias("x").join(other.alias("y"), alike & apart).select(*pair).distinct()), lines))
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with each line kept only where it first occurs, by doc_id and place.
 
