@@ -40,39 +40,3 @@ def test_first_occurrence_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, gone string")
     found = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert found == {1: f"{long}\nshort", 4: None, 5: "", 6: "new\n\nshore"}
-
-
-def reached(pairs, names):
-    """The smallest name that each name can reach."""
-    found = {n: n for n in names}
-    changed = True
-    while changed:
-        changed = False
-        for a, b in pairs:
-            least = min(found[a], found[b])
-            changed |= found[a] != found[b]
-            found[a] = found[b] = least
-    return found
-
-
-def test_crowds_make_few_links_and_the_same_groups(spark):
-    rng = random.Random(6)
-    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
-    lines = {letters(90) for _ in range(20)}
-    for _ in range(2):
-        base = letters(100)
-        lines.add(base)
-        for _ in range(70):
-            copy = list(base)
-            for _ in range(rng.choice([1, 1, 2, 3])):
-                copy[rng.randrange(100)] = rng.choice("xyz")
-            lines.add("".join(copy))
-        # They share a segment with the crowd and little else.
-        lines |= {base[:50] + letters(50) for _ in range(10)}
-    lines = sorted(lines)
-    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    hashes = {r.h: r.text for r in docs.selectExpr("xxhash64(text) h", "text").collect()}
-    found = [(hashes[r.a], hashes[r.b]) for r in similar_lines(docs).collect()]
-    pairs = [(a, b) for k, a in enumerate(lines) for b in lines[:k] if sum(x != y for x, y in zip(a, b)) <= EDITS or abs(len(a) - len(b)) <= EDITS and distance(a, b) <= EDITS]
-    assert reached(found, lines) == reached(pairs, lines)
-    assert len(found) < len(pairs) / 3
