@@ -423,6 +423,13 @@ def accrual_curve(fact: DataFrame) -> DataFrame:
     )
 
 
+def milestone_ecdf(fact: DataFrame, milestones: tuple[int, ...] = (3, 5, 10)) -> DataFrame:
+    """Per milestone, the share of the businesses that reached it within each number of days since their first review."""
+    reached = first_reviews(fact, max(milestones)).where(F.col("review_rank").isin(*milestones))
+    out = ecdf(reached.select(F.col("review_rank").cast("int").alias("milestone"), "days"), "days", ["milestone"])
+    return out.select("milestone", "days", F.col("count").alias("business_count"), "ecdf")
+
+
 def popularity_concentration(popularity: DataFrame, top_cities: int = 10) -> DataFrame:
     """Share of each city's prior reviews held by its ten most-reviewed businesses, top cities per date."""
     p = popularity.where((F.col("subtrack") == "D1") & (F.col("baseline_type") == "most_reviewed_in_city"))
@@ -455,6 +462,15 @@ SELECT m.business_id, b.city,
 FROM m LEFT JOIN business b USING (business_id)
 """
 
+# Days to the third, fifth and tenth review as cumulative shares.
+MILESTONE_ECDF_SQL = "WITH " + _FIRST_REVIEWS_CTE + """, reached AS (
+    SELECT CAST(rn AS INTEGER) AS milestone, CAST(review_date - first_date AS INTEGER) AS days FROM ranked WHERE rn IN (3, 5, 10)
+)
+SELECT milestone, days, count(*) AS business_count,
+       (SELECT count(*) FROM reached u WHERE u.milestone = r.milestone AND u.days <= r.days) / (SELECT count(*) FROM reached u WHERE u.milestone = r.milestone) AS ecdf
+FROM reached r GROUP BY milestone, days
+"""
+
 ACCRUAL_CURVE_SQL = "WITH " + _FIRST_REVIEWS_CTE + """
 SELECT CAST(rn AS INTEGER) AS review_rank, count(*) AS business_count, quantile_cont(review_date - first_date, 0.5) AS median_days
 FROM ranked WHERE rn <= 10 GROUP BY rn

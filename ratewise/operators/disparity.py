@@ -135,6 +135,20 @@ def star_disparity(fact: DataFrame, groups: DataFrame, min_n: int = MIN_N) -> Da
     return suppress(out, "review_count", min_n)
 
 
+def subgroup_star_share(fact: DataFrame, groups: DataFrame, min_n: int = MIN_N) -> DataFrame:
+    """Reviews and percentage per whole star value 1 to 5 of each subgroup, zeros filled.
+
+    The percentage is of all reviews of the subgroup, so reviews with another or no star value leave a gap to 100.
+    """
+    stars = range(1, 6)
+    n = F.col("_c")
+    counts = _value_counts(fact, groups, "review_stars").groupBy(*KEY).agg(
+        F.sum(n).alias("_all"), *[F.sum(F.when(F.col("review_stars") == s, n).otherwise(0)).alias(f"_{s}") for s in stars])
+    each = F.inline(F.array(*[F.struct(F.lit(float(s)).alias("review_stars"), F.col(f"_{s}").alias("review_count")) for s in stars]))
+    out = suppress(counts, "_all", min_n).select(*KEY, "_all", each)
+    return out.select(*KEY, "review_stars", "review_count", (100 * F.col("review_count") / F.col("_all")).alias("pct"))
+
+
 def usefulness_disparity(fact: DataFrame, groups: DataFrame, min_n: int = MIN_N) -> DataFrame:
     """Vote count, mean, exact median and zero share per subgroup, flagging visibility deserts."""
     vc = _value_counts(fact, groups, "useful")
@@ -470,6 +484,17 @@ SELECT l.subgroup_type, l.subgroup_value, count(*) AS review_count, avg(f.review
 FROM fact f JOIN long l USING (business_id) GROUP BY ALL HAVING count(*) >= 10
 """
 
+# Share of each whole star value per subgroup.
+SUBGROUP_STAR_SHARE_SQL = "WITH " + SUBGROUPS_CTE + """, sized AS (
+    SELECT l.subgroup_type, l.subgroup_value, count(*) AS n FROM fact f JOIN long l USING (business_id) GROUP BY ALL HAVING count(*) >= 10
+), stars AS (
+    SELECT l.subgroup_type, l.subgroup_value, f.review_stars, count(*) AS c FROM fact f JOIN long l USING (business_id) GROUP BY ALL
+)
+SELECT g.subgroup_type, g.subgroup_value, s.star AS review_stars, coalesce(c, 0) AS review_count, 100.0 * coalesce(c, 0) / n AS pct
+FROM sized g CROSS JOIN (SELECT unnest([1.0, 2.0, 3.0, 4.0, 5.0]) AS star) s
+LEFT JOIN stars v ON v.subgroup_type = g.subgroup_type AND v.subgroup_value IS NOT DISTINCT FROM g.subgroup_value AND v.review_stars = s.star
+"""
+
 USEFULNESS_DISPARITY_SQL = "WITH " + SUBGROUPS_CTE + """, overall AS (SELECT avg(CASE WHEN useful = 0 THEN 1.0 ELSE 0.0 END) AS z FROM fact)
 SELECT l.subgroup_type, l.subgroup_value, count(f.useful) AS review_count, avg(f.useful) AS mean_useful,
        quantile_cont(f.useful, 0.5) AS median_useful, avg(CASE WHEN f.useful = 0 THEN 1.0 ELSE 0.0 END) AS pct_zero_useful,

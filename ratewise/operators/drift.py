@@ -352,6 +352,20 @@ def top_city_series(monthly: DataFrame, n: int = 5) -> DataFrame:
     return monthly.join(F.broadcast(top), CITY_KEY).select("city", "state", "city_rank", "year_month", "review_count", "mean_sentiment")
 
 
+def top_keyword_series(trends: DataFrame, n: int = 4) -> DataFrame:
+    """Quarterly frequency of the ``n`` most mentioned keywords of ``keyword_trends``.
+
+    The mean share is plain: each city and category with a mention counts alike.
+    """
+    per = trends.groupBy("keyword", "year_quarter").agg(
+        F.sum("frequency").alias("frequency"), F.avg("relative_frequency").alias("mean_relative_frequency"))
+    # One row per keyword; at most n are kept and sent out.
+    totals = per.groupBy("keyword").agg(F.sum("frequency").alias("_total"))
+    rank = F.row_number().over(Window.orderBy(F.desc("_total"), "keyword")).cast("int")
+    top = totals.select("keyword", rank.alias("keyword_rank")).where(F.col("keyword_rank") <= n)
+    return per.join(F.broadcast(top), "keyword").select("keyword", "year_quarter", "keyword_rank", "frequency", "mean_relative_frequency")
+
+
 def topic_clusters(texts: DataFrame, seed: int = 42, vocab: int = 1000, min_texts: int = 10) -> DataFrame:
     """TF-IDF over the most frequent terms and k-means with k = max(2, min(10, n // 100)).
 
@@ -588,6 +602,15 @@ WHERE contains(low, k)
 GROUP BY city, normalized_city, state, category, year_quarter, k
 """
 
+# Quarterly frequency of the four most mentioned keywords.
+TOP_KEYWORD_SERIES_SQL = "WITH trends AS (" + KEYWORD_TRENDS_SQL + """), top AS (
+    SELECT keyword, row_number() OVER (ORDER BY sum(frequency) DESC, keyword) AS keyword_rank FROM trends GROUP BY keyword
+)
+SELECT keyword, year_quarter, CAST(any_value(keyword_rank) AS INTEGER) AS keyword_rank, sum(frequency) AS frequency,
+       avg(relative_frequency) AS mean_relative_frequency
+FROM trends JOIN top USING (keyword) WHERE keyword_rank <= 4 GROUP BY keyword, year_quarter
+"""
+
 # Monthly volume and sentiment of the five heaviest city keys.
 TOP_CITY_SERIES_SQL = SENTIMENT_BY_CITY_MONTH_SQL.replace(
     "\nSELECT city, normalized_city, state, year_month, avg(sentiment)", "\n, monthly AS (SELECT city, normalized_city, state, year_month, avg(sentiment)", 1

@@ -202,6 +202,25 @@ def ranking_groups(snap: DataFrame) -> DataFrame:
     )
 
 
+def group_size_histogram(groups: DataFrame, bins: int = 30) -> DataFrame:
+    """Ranking groups per equal-width bin of their size, from the smallest to the largest group of each group type.
+
+    Every bin has a row. The largest size falls in the last bin; where all groups have one size, they fall in bin 0.
+    """
+    sizes = groups.groupBy("group_type", "review_count").agg(F.count(F.lit(1)).alias("_c"))
+    bounds = sizes.groupBy("group_type").agg(F.min("review_count").alias("_lo"), F.max("review_count").alias("_hi"))
+    span = F.col("_hi") - F.col("_lo")
+    place = F.floor(bins * (F.col("review_count") - F.col("_lo")) / span)
+    found = F.when(span == 0, 0).otherwise(F.least(place, F.lit(bins - 1))).cast("int")
+    # One row of bounds per group type.
+    counts = sizes.join(F.broadcast(bounds), "group_type").groupBy("group_type", found.alias("bin")).agg(F.sum("_c").alias("group_count"))
+    grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    edge = lambda k: F.col("_lo") + k * span / bins
+    return grid.join(counts, ["group_type", "bin"], "left").select(
+        "group_type", "bin", edge(F.col("bin")).alias("bin_start"), edge(F.col("bin") + 1).alias("bin_end"),
+        F.coalesce("group_count", F.lit(0)).alias("group_count"))
+
+
 def recommended_buckets(groups: DataFrame, min_groups: int = 1000) -> DataFrame:
     """Qualifying groups per age bucket and group type; a bucket is recommended with at least ``min_groups``."""
     q = F.col("qualifies")
@@ -592,6 +611,18 @@ groups AS (
 )"""
 RANKING_GROUPS_SQL = "WITH " + GROUPS_CTE + " SELECT * FROM groups"
 
+# Groups per thirtieth of the range of sizes.
+GROUP_SIZE_HISTOGRAM_SQL = "WITH " + GROUPS_CTE + """, b AS (
+    SELECT group_type, CAST(min(review_count) AS BIGINT) AS lo, CAST(max(review_count) AS BIGINT) AS hi FROM groups GROUP BY group_type
+), placed AS (
+    SELECT group_type, CASE WHEN hi = lo THEN 0 WHEN review_count = hi THEN 29 ELSE 30 * (CAST(review_count AS BIGINT) - lo) // (hi - lo) END AS bin
+    FROM groups JOIN b USING (group_type)
+)
+SELECT b.group_type, CAST(r.bin AS INTEGER) AS bin, lo + r.bin * (hi - lo) / 30.0 AS bin_start, lo + (r.bin + 1) * (hi - lo) / 30.0 AS bin_end,
+       (SELECT count(*) FROM placed p WHERE p.group_type = b.group_type AND p.bin = r.bin) AS group_count
+FROM b CROSS JOIN (SELECT unnest(range(30)) AS bin) r
+"""
+
 # Qualifying groups per age bucket against the default minimum of 1,000.
 RECOMMENDED_BUCKETS_SQL = "WITH " + GROUPS_CTE + """
 SELECT age_bucket, count(*) FILTER (WHERE qualifies AND group_type = 'business') AS business_qualifying_groups,

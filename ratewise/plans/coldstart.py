@@ -102,6 +102,11 @@ def accrual_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.accrual_curve(fact_of(Tables(spark, data_dir)))
 
 
+def milestone_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days businesses take to their third, fifth and tenth review, as cumulative shares."""
+    return D.milestone_ecdf(fact_of(Tables(spark, data_dir)))
+
+
 def business_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every business at both cut dates, labelled by how many curated reviews it had before the date."""
     return _cs(spark, data_dir).business_cohorts

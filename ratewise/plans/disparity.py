@@ -97,6 +97,12 @@ def star_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _a(spark, data_dir).stars
 
 
+def subgroup_star_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of each star value per subgroup."""
+    a = _a(spark, data_dir)
+    return E.subgroup_star_share(a.fact, a.groups)
+
+
 def usefulness_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vote distribution per subgroup with visibility-desert flags."""
     return _a(spark, data_dir).useful

@@ -115,6 +115,11 @@ def keyword_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends_of(_t(spark, data_dir))
 
 
+def top_keyword_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly trend of the four most mentioned topic keywords."""
+    return C.top_keyword_series(cut_lineage(trends_of(_t(spark, data_dir))))
+
+
 def topic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear trend tests of each city's keyword shares."""
     return C.topic_drift(trends_of(_t(spark, data_dir)))

@@ -89,6 +89,11 @@ def ranking_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.ranking_groups(_snap(spark, data_dir))
 
 
+def group_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many candidate ranking groups there are of each size."""
+    return U.group_size_histogram(cut_lineage(U.ranking_groups(_snap(spark, data_dir))))
+
+
 def recommended_buckets(spark: SparkSession, data_dir: str, min_groups: int = MIN_GROUPS) -> DataFrame:
     """Age buckets with enough qualifying ranking groups."""
     return U.recommended_buckets(U.ranking_groups(_snap(spark, data_dir)), min_groups)
