@@ -323,6 +323,20 @@ def next_reviews(fact: DataFrame, dates: DataFrame) -> DataFrame:
     return window.groupBy("user_id", "as_of_date").agg(F.min_by("business_id", F.struct("review_date", "review_id")).alias("label_business_id"))
 
 
+def customer_origins(fact: DataFrame, businesses: DataFrame, dates: DataFrame) -> DataFrame:
+    """Where the customers of ``businesses`` (business_id, as_of_date) come from.
+
+    One row per business and user who reviewed it in the label window, with the business that the user had reviewed last before the
+    as-of date. Users without an earlier review, and those who come back to the same business, are left out.
+    """
+    key = ["business_id", "as_of_date"]
+    came = _label_window(fact.select("business_id", "user_id", "review_date"), dates).join(businesses.select(key), key, "left_semi")
+    last = _before(fact.select("user_id", "business_id", "review_id", "review_date"), F.col("review_date"), dates)
+    last = last.groupBy("user_id", "as_of_date").agg(F.max_by("business_id", F.struct("review_date", "review_id")).alias("label_business_id"))
+    out = came.select(*key, "user_id").distinct().join(last, ["user_id", "as_of_date"])
+    return out.where("business_id <> label_business_id").select(*key, "user_id", "label_business_id")
+
+
 def user_candidates(cohorts: DataFrame, business: DataFrame, popularity: DataFrame, fact: DataFrame,
                     dates: DataFrame, k: int = 100, cap: int = 0) -> DataFrame:
     """Popularity lists (see ``user_lists``) of the primary cohort's users, one row per candidate.

@@ -26,6 +26,42 @@ def test_ranking_quality(spark):
     assert found == [(2, 3, 0.0, 0.0), (3, 3, pytest.approx(1 / 3), pytest.approx(1 / math.log2(4) / 3))]
 
 
+def test_customers_come_from_the_business_they_reviewed_last(spark):
+    day = lambda n: START + dt.timedelta(n)
+    reviews = [("u1", "old", 10), ("u1", "cafe", 90), ("u1", "new", 120), ("u1", "new", 130),  # counts once, from cafe
+               ("u2", "new", 150),  # no earlier review
+               ("u3", "new", 50), ("u3", "new", 140),  # comes back
+               ("u4", "a", 80), ("u4", "b", 80), ("u4", "new", 101),  # same day: the later review_id
+               ("u5", "old", 10), ("u5", "other", 120)]  # not a business asked for
+    fact = spark.createDataFrame([(f"r{k:02}", u, b, 4.0, day(n), "A", None) for k, (u, b, n) in enumerate(reviews)], FACT)
+    dates = D.asof_dates(fact, day(100), day(200))
+    asked = spark.createDataFrame([("new", day(100)), ("unseen", day(100))], "business_id string, as_of_date date")
+    assert rows(D.customer_origins(fact, asked, dates), "business_id", "user_id", "label_business_id") == [("new", "u1", "cafe"), ("new", "u4", "b")]
+    assert D.customer_origins(fact.limit(0), asked, dates).count() == 0
+
+
+def test_learns_that_customers_come_from_similar_places(spark):
+    # Made-up reviews: people move on to a new place of the price range that they know; activity is alike everywhere.
+    places = [(f"{kind}{n}{price}", "A", "Food", str({"RestaurantsPriceRange2": str(price)}).replace("'", '"'), None) for kind in ("old", "new", "next") for n in range(6) for price in (1, 2)]
+    business = spark.createDataFrame([*places, ("bare", " ", None, None, None)], "business_id string, city string, categories string, attributes string, hours string")
+    reviews = []
+    for k in range(480):
+        price, n = k % 2 + 1, k // 2 % 6
+        reviews += [(f"u{k}", f"old{n}{price}", 50 + k % 40), (f"u{k}", f"new{k // 12 % 6}{price}", 110 + k % 60)]
+    fact = spark.createDataFrame([(f"r{k}", u, b, 4.0, START + dt.timedelta(n), "A", "Food") for k, (u, b, n) in enumerate(reviews)], FACT).cache()
+    tip = spark.createDataFrame([], "user_id string, business_id string, date timestamp_ntz")
+    dates = D.asof_dates(fact, START + dt.timedelta(100), START + dt.timedelta(180)).where(f"as_of_date = date'{START + dt.timedelta(100)}'")
+    young = D.business_cohorts(fact, business, dates).where("cohort_label = 'zero_history'")
+    profiles = R.business_profiles(young, business).cache()
+    bare = profiles.where("business_id = 'bare'").first()
+    assert (bare.cities, bare.categories, bare.prices, bare.seen) == ([], [], [], ["bare"])
+    activity = R.business_activity(fact, tip, business, dates).join(R.price_ranges(business), "business_id").cache()
+    weights = R.learn_weights(profiles, activity, D.customer_origins(fact, profiles, dates), k=20, audience=R.BUSINESSES)
+    assert weights.matches["same_price"] > 1
+    lists = {r.business_id: r.candidates for r in R.recommend(profiles, activity, weights, k=20, audience=R.BUSINESSES).collect()}
+    assert set(lists["next02"][:6]) == {f"old{n}2" for n in range(6)} and len(lists["next02"]) == 12 and len(lists["bare"]) == 12
+
+
 def test_learns_that_new_users_go_where_others_went_lately(spark):
     # Made-up reviews: "old" places were busy once, "hot" places are busy now, and users with one review stay in its city.
     rng, reviews = random.Random(1), []
