@@ -14,6 +14,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,10 +31,8 @@ MISSED = 0.05
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
-
-_SPANS = "array<struct<kind: int, first: int, end: int, value: string>>"
-
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,}")
+DIGIT = re.compile("[0-9]")
 
 def base_spans(text: str) -> list[tuple[int, int, int, str]]:
     """Matches of the fixed patterns as (start, kind, end, credential), by start and kind."""
@@ -44,17 +43,15 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Base spans, and other strings that could be credentials (kind -1)."""
-    for batch in batches:
-        rows = []
-        for text in batch.column("text"):
-            text = text.as_py() or ""
-            base = base_spans(text)
-            other = [(m.start(), -1, m.end(), m[0]) for m in CANDIDATE.finditer(text) if not any(s < m.end() and m.start() < e for s, _, e, _ in base)]
-            rows.append([{"kind": k, "first": s, "end": e, "value": v} for s, k, e, v in base + other])
-        kind = pa.list_(pa.struct([("kind", pa.int32()), ("first", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
-        yield pa.record_batch({"doc_id": batch.column("doc_id"), "found": pa.array(rows, kind)})
+def free_strings(text: str, base: list[tuple[int, int, int, str]]) -> Iterator[re.Match]:
+    """Strings that could be credentials and touch no span of ``base``, which is ordered by start."""
+    at = reach = 0
+    for found in CANDIDATE.finditer(text):
+        while at < len(base) and base[at][0] < found.end():
+            reach = max(reach, base[at][2])
+            at += 1
+        if reach <= found.start():
+            yield found
 
 
 _CLASS = str.maketrans({c: s for s, group in (("0", "0123456789"), ("a", "abcdef"), ("g", "ghijklmnopqrstuvwxyz"), ("A", "ABCDEF"), ("G", "GHIJKLMNOPQRSTUVWXYZ")) for c in group})
@@ -135,28 +132,64 @@ class Automaton:
         return total / (len(text) + 1)
 
 
-def _digest(automata):
+def _examples(sample: int):
+    """Per task, the shapes of the ``sample`` distinct credentials of each kind, and ordinary strings (kind -1), with the smallest hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[int, dict[int, str]] = {k: {} for k in (-1, 0, 1, 2)}
+        most = dict.fromkeys(kept, 1 << 63)
+
+        @lru_cache(1 << 16)
+        def add(kind: int, value: str) -> None:
+            key = int.from_bytes(hashlib.blake2b(value.encode(), digest_size=8).digest(), signed=True)
+            if key < most[kind]:
+                kept[kind][key] = value.translate(_CLASS)
+                if len(kept[kind]) > 4 * sample:
+                    kept[kind] = dict(sorted(kept[kind].items())[:sample])
+                    most[kind] = max(kept[kind])
+
+        for batch in batches:
+            for text in batch.column("text"):
+                text = text.as_py() or ""
+                base = base_spans(text)
+                for _, kind, _, value in base:
+                    add(kind, value)
+                for found in free_strings(text, base):
+                    if not DIGIT.search(found[0]):
+                        add(-1, found[0])
+        rows = [(kind, *x) for kind, found in kept.items() for x in sorted(found.items())[:sample]]
+        yield pa.record_batch({n: pa.array([r[k] for r in rows], t) for k, (n, t) in enumerate((("kind", pa.int32()), ("hash", pa.int64()), ("shape", pa.string())))})
+
+    return run
+
+
+def _find(automata):
     """Counts, the digest of the base spans and all spans of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned, ordinary = automata.value
-        write = lambda spans: ",".join(f"{name}:{a}:{b}" for name, a, b in spans)
+        names = [*KINDS, *("like_" + k for k in KINDS)]
+        write = lambda spans: ",".join(f"{names[kind]}:{a}:{b}" for a, kind, b in spans)
+
+        @lru_cache(1 << 16)
+        def format_of(shape: str) -> int | None:
+            """The kind whose format a string of this shape fits best, if it fits one."""
+            least = ordinary.score(shape) if len(ordinary.next) > 1 else -math.inf
+            scores = [(a.score(shape), a.limit, k) for k, a in enumerate(learned) if len(a.next) > 1]
+            fit = max(((score - limit, k) for score, limit, k in scores if score > least), default=(-1.0, 0))
+            return fit[1] if fit[0] >= 0 else None
+
         for batch in batches:
             out: dict[str, list] = {n: [] for n in ("n_assign", "n_access", "n_hex", "base_sha256", "spans")}
-            for found in batch.column("found").to_pylist():
-                base = [(KINDS[x["kind"]], x["first"], x["end"]) for x in found if x["kind"] >= 0]
-                more = []
-                for x in found:
-                    if x["kind"] < 0:
-                        least = ordinary.score(x["value"]) if len(ordinary.next) > 1 else -math.inf
-                        scores = [(a.score(x["value"]), a.limit, k) for k, a in learned if len(a.next) > 1]
-                        fit = [(score - limit, "like_" + k) for score, limit, k in scores if score > least]
-                        if fit and max(fit)[0] >= 0:
-                            more.append((max(fit)[1], x["first"], x["end"]))
-                for name in KINDS:
-                    out["n_" + name].append(sum(k == name for k, _, _ in base))
-                out["base_sha256"].append(hashlib.sha256(write(base).encode()).hexdigest())
-                out["spans"].append(write(sorted(base + more, key=lambda s: (s[1], [*KINDS, *("like_" + k for k in KINDS)].index(s[0])))))
+            for text in batch.column("text"):
+                text = text.as_py() or ""
+                base = base_spans(text)
+                spans = [(a, kind, b) for a, kind, b, _ in base]
+                for kind, name in enumerate(KINDS):
+                    out["n_" + name].append(sum(k == kind for _, k, _ in spans))
+                out["base_sha256"].append(hashlib.sha256(write(spans).encode()).hexdigest())
+                more = [(m.start(), format_of(m[0].translate(_CLASS)), m.end()) for m in free_strings(text, base)]
+                out["spans"].append(write(sorted(spans + [(a, kind + len(KINDS), b) for a, kind, b in more if kind is not None])))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), **{n: pa.array(v, pa.int64() if n[0] == "n" else pa.string()) for n, v in out.items()}})
 
     return run
@@ -165,18 +198,15 @@ def _digest(automata):
 def find_secrets(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Credentials in each text, by pattern and by learned format.
 
-    ``docs`` has doc_id and text; NULL is an empty text. At most ``sample`` distinct credentials of each kind, drawn by
-    hash, teach an automaton; a kind without examples adds nothing. Returns doc_id, n_assign, n_access and n_hex (pattern
+    ``docs`` has doc_id and text; NULL is an empty text, and repeated rows are searched one by one. At most ``sample`` distinct
+    credentials of each kind, drawn by hash, teach an automaton; a kind without examples adds nothing. Only their shapes (character
+    classes) leave the tasks, so that no credential is written anywhere. Returns doc_id, n_assign, n_access and n_hex (pattern
     matches), base_sha256 (of the pattern matches as ``kind:start:end`` joined by commas) and spans (all findings in that
     form; learned ones are like_assign, like_access and like_hex). Positions count characters; the end is exclusive.
     """
-    scanned = saved(docs.select("doc_id", "text").mapInArrow(_scan, f"doc_id long, found {_SPANS}"))
-    credentials = scanned.select(F.explode("found").alias("x")).where("x.kind >= 0").select("x.kind", "x.value").distinct()
-    learned = []
-    for k, name in enumerate(KINDS):
-        rows = credentials.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value").limit(sample).collect()
-        learned.append((name, Automaton([r["value"] for r in rows])))
-    others = scanned.select(F.explode("found").alias("x")).where("x.kind < 0").select("x.value").where(~F.col("value").rlike("[0-9]")).distinct()
-    ordinary = Automaton([r["value"] for r in others.orderBy(F.xxhash64("value"), "value").limit(sample).collect()])
-    automata = docs.sparkSession.sparkContext.broadcast((learned, ordinary))
-    return scanned.mapInArrow(_digest(automata), "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+    texts = docs.select("doc_id", "text")
+    examples = saved(texts.select("text").mapInArrow(_examples(sample), "kind int, hash long, shape string").distinct())
+    shapes = lambda kind: [r["shape"] for r in examples.where(F.col("kind") == kind).orderBy("hash").limit(sample).collect()]
+    learned = [Automaton(shapes(kind)) for kind in range(len(KINDS))]
+    automata = docs.sparkSession.sparkContext.broadcast((learned, Automaton(shapes(-1))))
+    return texts.mapInArrow(_find(automata), "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
