@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.wordhash import chunks, span_hashes, word_bounds
 
-SAMPLE = 4000
+SAMPLE = 6000
 BUCKET_BITS = 16
 DIMENSIONS = 8
 EPOCHS = 6
