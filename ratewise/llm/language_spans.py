@@ -19,7 +19,6 @@ from ratewise.llm.wordhash import LOWER, chunks, word_bounds
 
 TRIGRAM_BITS = 16
 SWITCH = 12.0
-STRETCH = 1024
 WRONG_SCRIPT = -30.0
 UNDETERMINED = "und"
 
@@ -129,11 +128,7 @@ def _label(model):
                 cuts = np.searchsorted(word, np.arange(len(starts)))
                 scores = np.add.reduceat(table[gram], cuts) if len(starts) else np.zeros((0, len(names)), np.float32)
                 scores += allowed[_scripts(data, starts)]
-                pieces = -(-n_words // STRETCH)
-                lengths = np.full(pieces.sum(), STRETCH)
-                last = np.cumsum(pieces)[n_words > 0] - 1
-                lengths[last] = (n_words - (pieces - 1) * STRETCH)[n_words > 0]
-                labels = best_labels(scores, lengths)
+                labels = best_labels(scores, n_words)
                 doc = np.repeat(np.arange(end - first), n_words)
                 share = np.zeros((end - first, len(names)))
                 np.add.at(share, (doc, labels), 1)
