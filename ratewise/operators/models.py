@@ -1,22 +1,19 @@
 """Baseline models: leak-free rating features, a boosted-tree star-rating model against naive baselines,
 and a usefulness ranker evaluated per group against length-only and stars-only comparators.
 
-Fitting and scoring are MLlib stages on the executors. Missing-value handling (median imputation plus a
+Fitting and scoring run on the executors (``ratewise.operators.boosting``). Missing-value handling (median imputation plus a
 missing flag per feature) is fitted on training rows only.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.functions.windows import hash_unit, smallest_n
+from ratewise.functions.windows import smallest_n
+from ratewise.operators.boosting import fit as fit
+from ratewise.operators.boosting import score as score
 from ratewise.operators.usefulness import GROUP_KEY, ranking_group_metrics
-from ratewise.session import cut_lineage
 
 RATING_FEATURES = [
     "text_char_count", "text_word_count", "user_tenure_days", "review_year", "review_month", "latitude", "longitude",
@@ -56,83 +53,6 @@ def rating_features(fact: DataFrame, history: DataFrame, splits: DataFrame) -> D
     )
 
 
-# Share of the training rows that tell when to stop, and the rounds without gain on them after which boosting ends.
-HELD_SHARE = 0.2
-PATIENCE = 10
-RATE = 0.05
-
-
-def model_inputs(df: DataFrame, features: list[str]) -> DataFrame:
-    """Adds a double copy and a 0/1 missing flag of every feature."""
-    extra = []
-    for f in features:
-        x = F.col(f).cast("double")
-        extra += [x.alias(f"_x_{f}"), F.when(x.isNull(), 1.0).otherwise(0.0).alias(f"_miss_{f}")]
-    return df.select("*", *extra)
-
-
-@dataclass
-class Fitted:
-    """Boosted trees with the mean they start from and the fill value of each feature."""
-
-    mean: float
-    trees: list[DecisionTreeRegressionModel]
-    fills: dict[str, float]
-
-
-def _assembled(df: DataFrame, features: list[str], fills: dict[str, float]) -> DataFrame:
-    """Adds ``_features``: the filled features and their missing flags."""
-    filled = df.select("*", *[F.coalesce(F.col(f"_x_{f}"), F.lit(fills[f])).alias(f"_imp_{f}") for f in features])
-    names = [f"{start}{f}" for start in ("_imp_", "_miss_") for f in features]
-    return VectorAssembler(inputCols=names, outputCol="_features").transform(filled).drop(*names, *[f"_x_{f}" for f in features])
-
-
-def _add(tree: DecisionTreeRegressionModel, df: DataFrame) -> DataFrame:
-    return tree.transform(df).withColumn("prediction", F.col("prediction") + F.lit(RATE) * F.col("_step")).drop("_step")
-
-
-def fit(train: DataFrame, features: list[str], label: str, seed: int = 42, max_iter: int = 200) -> Fitted:
-    """Fits the fill values (training medians, 0 for a feature missing on every training row), then boosted trees.
-
-    Squared loss, rate 0.05, depth 6, at least 50 rows per leaf. Boosting starts from the mean of the label and grows each tree
-    on what the trees before leave over. A fifth of the rows, drawn by a hash of review_id, grows no trees: when ten trees in a row
-    don't predict it better, or after ``max_iter`` trees, the best number of trees so far is kept. Rows are dealt and ordered by
-    review_id, so the same input and seed give the same trees.
-    """
-    inputs = model_inputs(train, features)
-    row = inputs.agg(F.avg(label).alias("_mean"), *[F.percentile_approx(f"_x_{f}", 0.5).alias(f) for f in features]).first()
-    mean, fills = float(row["_mean"] or 0.0), {f: float(row[f]) if row[f] is not None else 0.0 for f in features}
-    rows = _assembled(inputs, features, fills).select(
-        "review_id", "_features", F.col(label).cast("double").alias("_y"), (hash_unit(seed, "review_id") < HELD_SHARE).alias("_held"), F.lit(mean).alias("prediction"))
-    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = cut_lineage(rows.repartition(parts, "review_id").sortWithinPartitions("review_id")).persist()
-    error = F.avg(F.when(F.col("_held"), F.pow(F.col("_y") - F.col("prediction"), 2)))
-    best, kept, trees = rows.agg(error).first()[0], 0, []
-    grower = DecisionTreeRegressor(featuresCol="_features", labelCol="_left", predictionCol="_step", maxDepth=6, minInstancesPerNode=50, seed=seed)
-    if rows.where("not _held").limit(1).count() == 0:
-        return Fitted(mean, [], fills)
-    while len(trees) < max_iter and len(trees) < kept + PATIENCE:
-        trees.append(grower.fit(rows.where("not _held").withColumn("_left", F.col("_y") - F.col("prediction"))))
-        following = _add(trees[-1], rows)
-        # Every tenth round is written, so that a lost executor repeats ten rounds at most.
-        following = (cut_lineage(following) if len(trees) % 10 == 0 else following).persist()
-        now = following.agg(error).first()[0]
-        rows.unpersist()
-        rows = following
-        if best is None or now < best:
-            best, kept = now, len(trees)
-    rows.unpersist()
-    return Fitted(mean, trees[:kept], fills)
-
-
-def score(fitted: Fitted, df: DataFrame, features: list[str]) -> DataFrame:
-    """``df`` with the ``prediction`` of a fitted model, with the same fills applied."""
-    out = _assembled(model_inputs(df, features), features, fitted.fills).withColumn("prediction", F.lit(fitted.mean))
-    for tree in fitted.trees:
-        out = _add(tree, out)
-    return out.drop("_features")
-
-
 def regression_metrics(scored: DataFrame, train: DataFrame, splits: tuple[str, ...] = ("validation", "test")) -> DataFrame:
     """MAE, RMSE and within-one-star accuracy per model and split, predictions clipped to [1, 5].
 
