@@ -123,3 +123,19 @@ def test_warm_lists_go_city_by_city(spark):
     # With k = 2, the pool has ranks one and two only, so b3 is not in it; b1 and b7 leave their places to others.
     short = D.user_candidates(cohorts, business, pop, fact, dates, k=2).where((F.col("user_id") == "u") & (F.col("as_of_date") == _d(10)))
     assert rows(short, "candidate_rank", "candidate_business_id") == [(1, "b2"), (2, "b4")]
+
+
+def test_lists_are_unfolded_after_all_joins_and_counted_per_set(spark):
+    fact, business, tip, dates = _setup(spark)
+    # A business without a city and one without categories, made up for the test.
+    business = business.unionByName(spark.createDataFrame([("b5", None, "Food"), ("b6", "A", None)], business.schema))
+    pop = D.popularity_asof(fact, business, dates)
+    lists = D.business_candidates(D.business_cohorts(fact, business, dates), business, pop, fact, dates)
+    users = D.user_candidates(D.user_cohorts(fact, tip, dates), business, pop, fact, dates)
+    found = D.eval_cohorts(lists, users)
+    sizes = {(r["entity_id"], r["as_of_date"]): (r["candidate_set_size"], r["has_label"]) for r in found.where("subtrack = 'D1'").collect()}
+    assert sizes[("b5", _d(20))][0] == lists.where("business_id = 'b5' and as_of_date = date'2020-01-20'").count() > 0
+    assert sizes[("b1", _d(20))][1] and not sizes[("b6", _d(20))][1]
+    # Every join comes before the lists are unfolded, so none sorts or moves a row per candidate.
+    plan = lists._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate posexplode") < plan.index("Join")
