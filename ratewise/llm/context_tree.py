@@ -241,8 +241,13 @@ def _nodes(bit: int, codes: np.ndarray, counts: np.ndarray) -> Decisions:
 
 def roots(codes: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
     """For each decision the first nodes of these branches: keys, zeros, ones and log weighted probabilities."""
-    trees = [_nodes(bit, codes, counts) for bit in range(8)]
-    return [(*tree.levels[0], tree.total) for tree in trees]
+
+    def first(bit: int) -> tuple[np.ndarray, ...]:
+        # Only one tree is in memory at a time; its first nodes are a small part of it.
+        tree = _nodes(bit, codes, counts)
+        return *tree.levels[0], tree.total
+
+    return [first(bit) for bit in range(8)]
 
 
 def crown(branches: list[list[tuple[np.ndarray, ...]]]) -> list[tuple]:
@@ -261,20 +266,27 @@ def crown(branches: list[list[tuple[np.ndarray, ...]]]) -> list[tuple]:
     return out
 
 
+def _ones(bit: int, codes: np.ndarray, counts: np.ndarray, above: tuple, asked: np.ndarray) -> np.ndarray:
+    """The chance that this decision is a one for each asked code; ``above`` is its part of the tree above the branches."""
+    stops, keys, ahead, left = above
+    one = np.full(len(asked), 0.5)
+    descend(stops, bit, 0, asked, one)
+    if len(codes):
+        tree = _nodes(bit, codes, counts)
+        at = np.searchsorted(keys, tree.levels[0][0] & tree._mask(TOP - 1))
+        tree.mix(ahead[at], left[at], len(tree.levels))
+        descend(tree.stops, bit, TOP, asked, one)
+    return one
+
+
 def score(codes: np.ndarray, counts: np.ndarray, top: list[tuple], asked: np.ndarray) -> np.ndarray:
     """log10 of the probability of the lowest byte of each asked code after the bytes above it.
 
     ``codes`` and ``counts`` are the branches that the asked codes belong to, ``top`` the tree above them.
     """
     out = np.zeros(len(asked))
-    for bit, (stops, keys, ahead, left) in enumerate(top):
-        one = np.full(len(asked), 0.5)
-        descend(stops, bit, 0, asked, one)
-        if len(codes):
-            tree = _nodes(bit, codes, counts)
-            at = np.searchsorted(keys, tree.levels[0][0] & tree._mask(TOP - 1))
-            tree.mix(ahead[at], left[at], len(tree.levels))
-            descend(tree.stops, bit, TOP, asked, one)
+    for bit, above in enumerate(top):
+        one = _ones(bit, codes, counts, above, asked)
         out += np.log10(np.where(asked >> np.uint64(7 - bit) & np.uint64(1), one, 1 - one))
     return out
 
