@@ -268,7 +268,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     total = profile.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // POSTINGS_PER_PART)
-    postings = docs.mapInArrow(_postings(width, percent, parts, levels), "part long, grams binary, keys binary, gram long, anchor long, set_key long")
+    # Saved, as the n-grams of several tasks and those within a task are read from it: the texts are shingled once for all of them.
+    postings = saved(docs.mapInArrow(_postings(width, percent, parts, levels), "part long, grams binary, keys binary, gram long, anchor long, set_key long"))
     met = saved(postings.where("part is not null").groupBy("part").applyInArrow(_meet, "gram long, anchor long, set_key long"))
     local = postings.where("part is null").select("gram", "anchor", "set_key")
     local = local.join(met.groupBy("gram").agg(F.min("anchor").alias("over_all")), "gram", "left").select("gram", F.coalesce("over_all", "anchor").alias("anchor"), "set_key", F.col("anchor").alias("near"))

@@ -2,7 +2,9 @@
 
 import random
 import re
+import uuid
 
+from ratewise.llm import jaccard_join
 from ratewise.llm.jaccard_join import jaccard_components
 
 
@@ -40,3 +42,24 @@ def test_groups_match_brute_force(spark):
 
 def test_empty_table(spark):
     assert jaccard_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_first_shingles_are_worked_out_once(spark, tmp_path, monkeypatch):
+    postings = jaccard_join._postings
+
+    def noted(*args):
+        run = postings(*args)
+
+        def once(batches):
+            (tmp_path / uuid.uuid4().hex).touch()
+            yield from run(batches)
+
+        return once
+
+    monkeypatch.setattr(jaccard_join, "_postings", noted)
+    # Made-up texts: two near copies and another one.
+    texts = [" ".join(f"w{k}" for k in range(60)), " ".join(f"w{k}" for k in range(61)), " ".join(f"v{k}" for k in range(60))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.jaccard_components(docs).collect()}
+    assert found == {0: 0, 1: 0, 2: 2}
+    assert len(list(tmp_path.iterdir())) == 1
