@@ -15,7 +15,7 @@ from ratewise.operators import history as H
 from ratewise.operators import models as M
 from ratewise.operators import usefulness as U
 from ratewise.plans import ranking
-from ratewise.plans.curation import fact_of
+from ratewise.plans.curation import fact_of, saved_fact_of
 from ratewise.plans.rating import temporal_split_of
 from ratewise.session import cut_lineage, run_folder
 from ratewise.sources.sinks import parquet_sink
@@ -23,11 +23,16 @@ from ratewise.sources.tables import Tables
 
 # Boosting rounds of both models.
 ROUNDS = 200
+# What the features, the history and the split of a review read of the fact.
+FACT_COLUMNS = (
+    "review_id", "user_id", "business_id", "review_date", "review_stars", "text_char_count", "text_word_count", "user_tenure_days",
+    "review_year", "review_month", "latitude", "longitude", "categories",
+)
 
 
 def features_of(t: Tables) -> DataFrame:
     """Rating features of a folder."""
-    fact = fact_of(t)
+    fact = saved_fact_of(t, FACT_COLUMNS)
     return M.rating_features(fact, H.rating_history(fact), temporal_split_of(fact))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ratewise.operators import ablation as A
 from ratewise.operators import disparity as E
 from ratewise.plans import models
+from ratewise.sources.tables import Tables
 from support import rows
 
 
@@ -26,6 +27,11 @@ def test_predictions_agree_with_the_reported_errors(spark, small_dir, tmp_path):
     assert mean[5.0] > mean[1.0]
 
 
+def test_features_read_reviews_from_the_saved_fact(spark, data_root):
+    found = models.features_of(Tables(spark, f"{data_root}/sf0.001"))
+    assert found.count() and not found.inputFiles()
+
+
 def test_corrections_equal_a_plain_recount(spark):
     rng = random.Random(4)
     table = [(f"r{k}", rng.choice(["validation", "test"]), float(rng.randint(1, 5)), rng.uniform(1, 5), "city", rng.choice("AAAABBC") if k % 40 else "D") for k in range(400)]
