@@ -21,6 +21,8 @@ BUCKET_BITS = 16
 DIMENSIONS = 8
 EPOCHS = 6
 RATE = 0.5
+#: Bytes of text whose features are in memory at once; these take about eighty times as much.
+TEXT_BYTES = 1 << 18
 
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +49,7 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Labelled texts as distinct features with their shares."""
     for batch in batches:
-        for first, end, data, offsets in chunks(batch.column("text")):
+        for first, end, data, offsets in chunks(batch.column("text"), TEXT_BYTES):
             features, n = _features(data, offsets)
             keys, shares = [], []
             for k, count in zip(np.cumsum(n) - n, n):
@@ -92,7 +94,7 @@ def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gains, bias = model.value
         for batch in batches:
-            for first, end, data, offsets in chunks(batch.column("text")):
+            for first, end, data, offsets in chunks(batch.column("text"), TEXT_BYTES):
                 features, n = _features(data, offsets)
                 total = np.r_[0.0, np.cumsum(gains[features], dtype=np.float64)]
                 ends = np.cumsum(n)
