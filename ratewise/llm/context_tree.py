@@ -23,12 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.graph import saved
-from ratewise.llm.wordhash import LOWER, chunks, distinct, named, numbered, span_hashes, word_bounds
+from ratewise.llm.wordhash import CHUNK_BYTES, LOWER, chunks, distinct, named, numbered, span_hashes, word_bounds
 
 DEPTH = 7
 TOP = 2
 LEAST = 2
 CHUNK = 1 << 23
+#: About so many codes grow a tree at once; the branches of a part are grown in slices of this size.
+SLICE = 1 << 18
 FREQUENT_WORDS = 1 << 18
 FLUSH = 1 << 20
 END_OF_TEXT = np.uint64(1)
@@ -60,6 +62,13 @@ def unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.cumsum(values, dtype=np.uint64) if kind == np.uint64 else values
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``span_hashes`` of the words, some bytes at a time: it works with several 64-bit numbers for each byte."""
+    cuts = np.append(np.searchsorted(starts, np.arange(0, len(data), CHUNK_BYTES // 2)), len(starts))
+    spans = [(starts[a:b], ends[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
+    return np.concatenate([np.zeros(0, np.uint64), *(span_hashes(data[s[0] : e[-1]], s - s[0], e - s[0]) for s, e in spans)])
+
+
 def _stream(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased words of all texts, each with its closing byte, and where each text begins (with the end)."""
     stop = np.cumsum(ends - starts + 1)
@@ -89,6 +98,12 @@ def _branch(codes: np.ndarray) -> np.ndarray:
     return ((codes >> np.uint64(8) & np.uint64((1 << 8 * TOP) - 1)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
 
 
+def _slice(codes: np.ndarray, slices: int) -> np.ndarray:
+    """The slice of a part that each code belongs to; a branch lies in one slice."""
+    # Parts follow the lower bits of the branch.
+    return (_branch(codes) >> np.uint64(16)) % np.uint64(slices)
+
+
 def _spread(kind: int, keys: np.ndarray, counts: np.ndarray, part: np.ndarray, parts: int) -> pa.RecordBatch:
     part = (part % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
@@ -116,7 +131,7 @@ def _count(parts: int):
         for batch in batches:
             for _, _, data, offsets in chunks(batch.column("text"), CHUNK):
                 starts, ends, bounds = word_bounds(data, offsets)
-                found, count = np.unique(span_hashes(data, starts, ends), return_counts=True)
+                found, count = np.unique(_word_hashes(data, starts, ends), return_counts=True)
                 words.append((np.append(found, END_OF_TEXT), np.append(count, len(offsets) - 1)))
                 codes.append(np.unique(_codes(*_stream(data, starts, ends, bounds)), return_counts=True))
                 if sum(len(x[0]) for x in words) + sum(len(x[0]) for x in codes) > 4 * FLUSH:
@@ -242,12 +257,17 @@ def _nodes(bit: int, codes: np.ndarray, counts: np.ndarray) -> Decisions:
 def roots(codes: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
     """For each decision the first nodes of these branches: keys, zeros, ones and log weighted probabilities."""
 
-    def first(bit: int) -> tuple[np.ndarray, ...]:
+    def first(bit: int, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         # Only one tree is in memory at a time; its first nodes are a small part of it.
         tree = _nodes(bit, codes, counts)
         return *tree.levels[0], tree.total
 
-    return [first(bit) for bit in range(8)]
+    slices = len(codes) // SLICE + 1
+    of, found = _slice(codes, slices), []
+    for k in range(slices):
+        own = of == k
+        found.append([first(bit, codes[own], counts[own]) for bit in range(8)])
+    return [tuple(map(np.concatenate, zip(*(x[bit] for x in found)))) for bit in range(8)]
 
 
 def crown(branches: list[list[tuple[np.ndarray, ...]]]) -> list[tuple]:
@@ -291,6 +311,19 @@ def score(codes: np.ndarray, counts: np.ndarray, top: list[tuple], asked: np.nda
     return out
 
 
+def answer(codes: np.ndarray, counts: np.ndarray, top: list[tuple], asks: list[np.ndarray]) -> list[np.ndarray]:
+    """``score`` of the codes of each ask, with a slice of the branches in memory at a time."""
+    slices = len(codes) // SLICE + 1
+    out, of, wanted = [np.zeros(len(x), np.float32) for x in asks], _slice(codes, slices), [_slice(x, slices).astype(np.uint16) for x in asks]
+    for k in range(slices):
+        own, places = of == k, [np.flatnonzero(x == k) for x in wanted]
+        asked, _, where = distinct(np.concatenate([x[at] for x, at in zip(asks, places)]))
+        found = score(codes[own], counts[own], top, asked).astype(np.float32)[where]
+        for into, at, part in zip(out, places, np.split(found, np.cumsum([*map(len, places)])[:-1])):
+            into[at] = part
+    return out
+
+
 def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for keys, counts in zip(batch.column("keys"), batch.column("counts")):
@@ -311,7 +344,7 @@ def _apply(parts: int, model):
             for first, end, data, offsets in chunks(batch.column("text"), CHUNK):
                 chunk += 1
                 starts, ends, bounds = word_bounds(data, offsets)
-                hashes = span_hashes(data, starts, ends)
+                hashes = _word_hashes(data, starts, ends)
                 place = np.minimum(np.searchsorted(often, hashes), len(often) - 1)
                 known = often[place] == hashes
                 doc = np.repeat(np.arange(end - first), np.diff(bounds))
@@ -344,10 +377,7 @@ def _look_up(unseen: float, total: float, top):
         logs = np.log10((counts + 0.5) / total)
         answers = {}
         if len(asks := np.flatnonzero(kind == 2)):
-            asked = [unpack(table["keys"][k].as_py(), np.uint64) for k in asks]
-            codes, _, where = distinct(np.concatenate(asked))
-            found = score(*counted(-2), top.value, codes).astype(np.float32)[where]
-            answers = dict(zip(asks, np.split(found, np.cumsum([len(x) for x in asked])[:-1])))
+            answers = dict(zip(asks, answer(*counted(-2), top.value, [unpack(table["keys"][k].as_py(), np.uint64) for k in asks])))
         keep, out = np.flatnonzero(kind >= 0), []
         for k in keep:
             if kind[k] == 0:
