@@ -404,10 +404,17 @@ def _finish(parts: int):
         head = int(np.flatnonzero(kind == 0)[0])
         rows = np.frombuffer(table["keys"][head].as_py()).reshape(6, -1).copy()
         begin = np.append(0, np.cumsum(rows[5].astype(np.int64)))
-        codes, _, where = distinct(_codes(unpack(table["counts"][head].as_py(), np.uint8), begin))
+        every = _codes(unpack(table["counts"][head].as_py(), np.uint8), begin)
+        # Large arrays go as soon as they have served: each has a number for every byte of the chunk.
+        place = np.argsort(every)
+        every = every[place]
+        new = np.ones(len(every), bool)
+        np.not_equal(every[1:], every[:-1], out=new[1:])
+        codes, times = every[new], np.diff(np.flatnonzero(new), append=len(new))
+        del every, new
         part = (_branch(codes) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
-        cuts, log = np.searchsorted(part[order], np.arange(parts + 1)), np.zeros(len(codes))
+        cuts, log = np.searchsorted(part[order], np.arange(parts + 1)), np.zeros(len(codes), np.float32)
         for k in np.flatnonzero(kind > 0):
             if kind[k] == 1:
                 more = np.frombuffer(table["keys"][k].as_py()).reshape(2, -1)
@@ -415,7 +422,10 @@ def _finish(parts: int):
             else:
                 p = table["part"][k].as_py()
                 log[order[cuts[p] : cuts[p + 1]]] = unpack(table["keys"][k].as_py(), np.float32)
-        rows[2] += np.bincount(np.repeat(np.arange(rows.shape[1]), np.diff(begin)), log[where], rows.shape[1])
+        found = np.empty(len(place), np.float32)
+        found[place] = np.repeat(log, times)
+        del place
+        rows[2] += np.bincount(np.repeat(np.arange(rows.shape[1]), np.diff(begin)), found, rows.shape[1])
         return pa.table({"doc_id": named(rows[0].view(np.int64)), "n_words": rows[1].astype(np.int64), "n_known": rows[4].astype(np.int64), "base_score": rows[3], "score": rows[2]})
 
     return run
