@@ -26,6 +26,8 @@ from ratewise.llm.wordhash import chunks, shingle_sets
 
 CELL_BITS = 26
 CELL_SHIFT = np.uint64(64 - CELL_BITS)
+#: The table of counts travels and is added up in slices of so many cells, so that no task holds several whole tables.
+SLICE = 1 << 20
 POSTINGS_PER_PART = 1 << 21
 GRAMS_PER_BLOCK = 1 << 21
 #: Bytes of text worked on at once; each takes some 60 bytes of memory on the way to its shingles.
@@ -47,12 +49,12 @@ def _pack(cells: np.ndarray) -> bytes:
 
 
 def _unpack(cells: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(cells, 1 << CELL_BITS, codec="zstd"), np.uint8)
+    return np.frombuffer(pa.decompress(cells, SLICE, codec="zstd"), np.uint8)
 
 
 def _profile(width: int):
-    """Per document its number of shingles and the key of its set; one more row per task with n-gram counts."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64()), ("cells", pa.binary())])
+    """Per document its number of shingles and the key of its set; one more row per task and slice with n-gram counts."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64()), ("slice", pa.int64()), ("cells", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(1 << CELL_BITS, np.uint8)
@@ -60,21 +62,22 @@ def _profile(width: int):
             cell, count = np.unique((np.concatenate(sets) >> CELL_SHIFT).astype(np.int32), return_counts=True)
             cells[cell] += np.minimum(count, 255 - cells[cell]).astype(np.uint8)
             yield pa.record_batch([ids, pa.array([len(s) for s in sets], pa.int64()),
-                                   pa.array([_set_key(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.binary())], schema=schema)
-        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([_pack(cells)], pa.binary())], schema=schema)
+                                   pa.array([_set_key(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int64()), pa.nulls(len(sets), pa.binary())], schema=schema)
+        for k in range(len(cells) // SLICE):
+            own = cells[k * SLICE : (k + 1) * SLICE]
+            if own.any():
+                yield pa.record_batch([*[pa.nulls(1, pa.int64())] * 3, pa.array([k], pa.int64()), pa.array([_pack(own)], pa.binary())], schema=schema)
 
     return run
 
 
-def _add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << CELL_BITS, np.uint8)
+def _add_cells(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of one slice over all tasks, 255 at most."""
+    total = np.zeros(SLICE, np.uint8)
     for batch in batches:
         for cells in batch.column("cells"):
-            more = _unpack(cells.as_py())
-            for at in range(0, len(total), 1 << 20):
-                own = total[at : at + (1 << 20)]
-                own += np.minimum(more[at : at + (1 << 20)], 255 - own)
-    yield pa.record_batch({"cells": pa.array([_pack(total)], pa.binary())})
+            total += np.minimum(_unpack(cells.as_py()), 255 - total)
+    yield pa.record_batch({"slice": pa.array([key[0].as_py()], pa.int64()), "cells": pa.array([_pack(total)], pa.binary())})
 
 
 def _anchored(grams: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,7 +101,9 @@ def _postings(width: int, percent: int, parts: int, levels):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # 64 MB that go when the task ends: kept in the process, they would weigh on later stages.
-        level = _unpack(levels.value)
+        level = np.zeros(1 << CELL_BITS, np.uint8)
+        for k, cells in levels.value.items():
+            level[k * SLICE : (k + 1) * SLICE] = _unpack(cells)
         grams, keys, held = [], [], 0
 
         def out() -> Iterator[pa.RecordBatch]:
@@ -261,10 +266,10 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    profile = saved(docs.mapInArrow(_profile(width), "doc_id long, n_shingles long, set_key long, cells binary"))
-    sums = profile.where("cells is not null").select("cells").repartition(16).mapInArrow(_add_cells, "cells binary").repartition(1).mapInArrow(_add_cells, "cells binary")
-    levels = spark.sparkContext.broadcast(bytes(sums.first()[0]))
-    profile = profile.where("cells is null").drop("cells")
+    profile = saved(docs.mapInArrow(_profile(width), "doc_id long, n_shingles long, set_key long, slice long, cells binary"))
+    sums = profile.where("cells is not null").groupBy("slice").applyInArrow(_add_cells, "slice long, cells binary")
+    levels = spark.sparkContext.broadcast({r.slice: bytes(r.cells) for r in sums.collect()})
+    profile = profile.where("cells is null").drop("slice", "cells")
     total = profile.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // POSTINGS_PER_PART)

@@ -2,8 +2,12 @@
 
 import random
 import re
+import tracemalloc
 import uuid
 
+import numpy as np
+import pyarrow as pa
+
 from ratewise.llm import jaccard_join
 from ratewise.llm.jaccard_join import jaccard_components
 
@@ -63,3 +67,16 @@ def test_first_shingles_are_worked_out_once(spark, tmp_path, monkeypatch):
     found = {r["doc_id"]: r["component_id"] for r in jaccard_join.jaccard_components(docs).collect()}
     assert found == {0: 0, 1: 0, 2: 2}
     assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_counts_are_added_up_in_slices():
+    # Made-up counts of three tasks; together they pass the largest count that a cell holds.
+    packed = jaccard_join._pack(np.full(jaccard_join.SLICE, 100, np.uint8))
+    batches = [pa.record_batch({"slice": pa.array([5]), "cells": pa.array([packed], pa.binary())}) for _ in range(3)]
+    tracemalloc.start()
+    (found,) = jaccard_join._add_cells((pa.scalar(5),), iter(batches))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.column("slice").to_pylist() == [5]
+    assert set(jaccard_join._unpack(found.column("cells")[0].as_py())) == {255}
+    assert peak < 10e6, peak
