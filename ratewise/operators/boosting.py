@@ -6,9 +6,11 @@ histogram per node and feature; the histograms are added up, and the best splits
 
 from __future__ import annotations
 
+import gc
 import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -143,8 +145,18 @@ def _block(row) -> Block:
     return np.frombuffer(row.codes, np.uint8).reshape(-1, len(rest)), rest, row.growing
 
 
+@cache
+def _settle() -> None:
+    """Keeps the modules a worker has loaded out of its later garbage collections.
+
+    A worker collects garbage after every task. Looking through all modules then takes longer than a pass over the rows.
+    """
+    gc.freeze()
+
+
 def _histogram(block: Block, levels: Levels, smaller: np.ndarray | None, width: int) -> np.ndarray:
     """Rows and their rest per feature, node and bin: of the root, or of the smaller child of each node of the last level."""
+    _settle()
     codes, rest, growing = block
     codes, rest = codes[:, :growing], rest[:growing]
     node, nodes = np.zeros(growing, np.int64), 1

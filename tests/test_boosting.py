@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
 import pytest
 
+from ratewise.operators import boosting
 from ratewise.operators import models as M
 
 COLUMNS = "review_id string, a double, b double, c double, y double"
@@ -47,3 +50,14 @@ def test_few_rows_grow_no_tree(spark):
     found = M.score(M.fit(df, ["a", "b", "c"], "y", 42, 60), df, ["a", "b", "c"]).toPandas()
     assert found["prediction"].to_numpy() == pytest.approx(np.full(40, found["y"].mean()), abs=0.2)
     assert M.score(M.fit(df.limit(0), ["a", "b", "c"], "y"), df, ["a", "b", "c"]).first()["prediction"] == 0
+
+
+def test_workers_do_not_search_their_modules_for_garbage_after_each_pass(spark):
+    # A made-up block of four rows with one feature.
+    block = (np.zeros((1, 4), np.uint8), np.ones(4), 4)
+
+    def kept(_) -> int:
+        boosting._histogram(block, [], None, 2)
+        return gc.get_freeze_count()
+
+    assert spark.sparkContext.range(1, numSlices=1).map(kept).first() > 10_000
